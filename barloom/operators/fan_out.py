@@ -1,0 +1,30 @@
+"""Many-to-many joins whose output for one key can be far larger than their input."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fan_out_join(
+    requests: DataFrame, rows: DataFrame, key: str, slice_size: int = 64, max_slices: int = 4096
+) -> DataFrame:
+    """Inner join in which every request receives all ``rows`` of its key.
+
+    Adaptive execution judges skew by input bytes and would leave a popular key's whole output to
+    one task. So the requests for such a key are salted into slices of about ``slice_size``, and
+    its rows are copied once per slice. Other keys are not copied.
+    """
+    popular = (
+        requests.groupBy(key)
+        .agg(F.expr(f"least(ceil(count(*) / {slice_size}), {max_slices}) AS _slices"))
+        .where("_slices > 1")
+    )
+    slices = F.expr("coalesce(_slices, 1)")
+    sliced = requests.join(popular, key, "left").withColumn(
+        "_slice", F.pmod(F.xxhash64(*requests.columns), slices)
+    )
+    copied = rows.join(popular, key, "left").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    # A shuffled join reuses this partitioning; a broadcast join needs it to spread the slices.
+    spread = copied.drop("_slices").repartition(key, "_slice")
+    return spread.join(sliced.drop("_slices"), [key, "_slice"]).drop("_slice")
