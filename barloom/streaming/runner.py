@@ -1,0 +1,23 @@
+"""Running a file stream until it has caught up."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from barloom.warehouse.layout import Warehouse
+
+
+def catch_up(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], None]
+) -> None:
+    """Hand the files that arrived since the last call to ``handle``, batch by batch, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
