@@ -1,8 +1,11 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from barloom.plans.statements import statement
 from barloom.schemas import INPUT_TABLES
+from barloom.sources.dated_table import DatedTable
 
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
@@ -43,6 +47,42 @@ def write_tables(data_dir: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(data_dir)
 
 
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a local folder."""
+    return {str(file) for file in Path(folder.removeprefix("file:")).rglob("part-*.parquet")}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the job being stopped."""
+
+
+@contextmanager
+def stopping_at_write(number: int) -> Iterator[None]:
+    """Within the block, the n-th write to any dated table raises instead of writing."""
+    write, calls = DatedTable._write, count(1)
+
+    def write_or_stop(*arguments, **options):
+        if next(calls) == number:
+            raise Stopped("stopped for the test")
+        write(*arguments, **options)
+
+    with patch.object(DatedTable, "_write", write_or_stop):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables."""
     with duckdb.connect() as connection:
