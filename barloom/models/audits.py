@@ -10,6 +10,7 @@ from barloom.functions.numbers import is_finite_sql
 from barloom.functions.text import CLEAN_TICKER_SQL
 from barloom.models import staging
 from barloom.models.payloads import with_entries
+from barloom.operators.series import with_previous
 from barloom.schemas import PRICE_KEY
 
 
@@ -99,33 +100,35 @@ def missing_sessions(
 ) -> DataFrame:
     """Stretches of exchange sessions between a ticker's first and last date that are not stored.
 
-    A ticker's dates travel as one array, which the calendar bounds, so calendars are joined per
-    ticker instead of per bar, and days are only spelled out where the history has a hole.
+    Days are only spelled out inside the holes of a history. A closed day, stored or not, neither
+    counts nor interrupts a stretch.
     """
-    is_session = "(trades_weekends OR weekday(day) < 5) AND array_position(holidays, day) = 0"
-    stored = (
-        raw_prices.where(F.col("date") <= as_of)
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_set("date")).alias("stored"))
-    )
+    history = Window.partitionBy("ticker").orderBy("date")
     calendars = instruments.select("ticker", "exchange_code").join(exchanges, "exchange_code")
-    # A row stored for a closed day interrupts no gap, but it can be an end of the history.
-    anchors = f"filter(stored, (day, place) -> place IN (0, size(stored) - 1) OR {is_session})"
-    holes = """
-        filter(transform(anchors, (day, place) -> struct(day AS before, get(anchors, place + 1) AS after)),
-               hole -> hole.after > hole.before + 1)"""
+
+    def is_session(day: str) -> str:
+        return f"(trades_weekends OR weekday({day}) < 5) AND array_position(holidays, {day}) = 0"
+
+    stored = raw_prices.where(F.col("date") <= as_of).select(*PRICE_KEY)
+    missing = (
+        with_previous(stored, ["ticker"], ["date"], "date")
+        .where("date > prev_date + 1")
+        .join(calendars, "ticker")
+        .withColumn("date", F.expr("explode(sequence(prev_date + 1, date - 1))"))
+        .where(is_session("date"))
+    )
+    follows_stored_session = f"""
+        exists(sequence(prev_date, date), day -> day NOT IN (prev_date, date) AND {is_session("day")})"""
     return (
-        stored.join(calendars, "ticker")
-        .withColumn("anchors", F.expr(anchors))
-        .selectExpr("ticker", "trades_weekends", "holidays", f"inline({holes})")
-        .selectExpr("ticker", f"filter(sequence(before + 1, after - 1), day -> {is_session}) AS gap")
-        .where("size(gap) > 0")
-        .selectExpr(
-            "ticker",
-            "array_min(gap) AS gap_start",
-            "array_max(gap) AS gap_end",
-            "bigint(size(gap)) AS missing_sessions",
+        with_previous(missing, ["ticker"], ["date"], "date")
+        .withColumn("gap_no", F.count_if(F.expr(follows_stored_session)).over(history))
+        .groupBy("ticker", "gap_no")
+        .agg(
+            F.min("date").alias("gap_start"),
+            F.max("date").alias("gap_end"),
+            F.count("*").alias("missing_sessions"),
         )
+        .drop("gap_no")
     )
 
 

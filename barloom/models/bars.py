@@ -34,11 +34,12 @@ def normalized_bars(bars: DataFrame) -> DataFrame:
     return dated_bars(bars).fillna(0.0, list(ACTIONS)).selectExpr("bar_id", "fetch_id", *PRICE_COLUMNS)
 
 
-def judge_fetches(fetches: DataFrame, bars: DataFrame) -> DataFrame:
+def judge_fetches(fetches: DataFrame, bars: DataFrame, with_empty: bool = True) -> DataFrame:
     """Every fetch with its ``run_date``, ``bar_count`` and ``verdict``.
 
     A fetch stands or falls as a whole. Bars are reduced to one row per fetch before the join, and
-    the distinct count is only computed for callers that select it.
+    the distinct count is only computed for callers that select it. Fetches without bars are left
+    out unless ``with_empty``.
     """
     findings = (
         dated_bars(bars)
@@ -48,17 +49,17 @@ def judge_fetches(fetches: DataFrame, bars: DataFrame) -> DataFrame:
             *(F.expr(f"bool_or({fault}) AS {name}") for name, fault in BAR_FAULTS.items()),
         )
     )
-    absent = F.array_except(F.lit(list(VENDOR_OHLCV_COLUMNS)), "column_names")
+    delivered = (f"array_contains(column_names, '{name}')" for name in VENDOR_OHLCV_COLUMNS)
     faults = {
         "empty": "bad_date IS NULL",
         "bad_date": "bad_date",
-        "missing_columns": absent.isNull() | (F.size(absent) > 0),
+        "missing_columns": f"({' AND '.join(delivered)}) IS NOT TRUE",
         "high_below_low": "high_below_low",
         "non_positive_close": "non_positive_close",
         "long_ticker": LONG_TICKER,
     }
     return (
-        fetches.join(findings, "fetch_id", "left")
+        fetches.join(findings, "fetch_id", "left" if with_empty else "inner")
         .withColumn("verdict", verdict(faults))
         .selectExpr(
             "fetch_id",

@@ -12,12 +12,8 @@ from barloom.functions.numbers import (
 )
 from barloom.operators.asof import with_series_values
 from barloom.operators.fan_out import fan_out_join
-from barloom.operators.series import (
-    full_windows,
-    rolling_correlation,
-    with_previous,
-    without_repeated_dates,
-)
+from barloom.operators.rolling import rolling_correlation, rolling_deviation
+from barloom.operators.series import with_previous, without_repeated_dates
 from barloom.schemas import PAIR, PRICE_KEY
 
 
@@ -65,15 +61,10 @@ def volatility(
     returns: DataFrame, window: int = ROLLING_WINDOW, sessions_per_year: int = SESSIONS_PER_YEAR
 ) -> DataFrame:
     """Sample deviation of each full window of returns, in percent per year and per session."""
-    windows = full_windows(
-        returns.selectExpr(*PRICE_KEY, "double(daily_return) AS daily_return"),
-        ["ticker"],
-        ["date", "daily_return"],
-        window,
-        deviation=F.stddev_samp("daily_return"),
-    )
+    rows = returns.selectExpr(*PRICE_KEY, "double(daily_return) AS daily_return")
+    rolled = rolling_deviation(rows, ["ticker"], ["date", "daily_return"], window, "daily_return")
     deviation = F.col("deviation")
-    return windows.select(
+    return rolled.where(f"obs_count = {window}").select(
         *PRICE_KEY,
         to_measure(annualized_pct(deviation, sessions_per_year), 4).alias(
             f"volatility_{window}d_annualized_pct"
@@ -115,11 +106,9 @@ def matched_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
 def correlations(matched: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Pearson correlation over each full window of :func:`matched_returns`; null if a side is flat."""
     order = ["date", "return_a", "return_b"]
-    return rolling_correlation(matched, PAIR, order, window, "return_a", "return_b").select(
-        "date",
-        *PAIR,
-        to_measure(F.col("correlation"), 4).alias(f"correlation_{window}d"),
-        "obs_count",
+    rolled = rolling_correlation(matched, PAIR, order, window, "return_a", "return_b")
+    return rolled.where(f"obs_count = {window}").selectExpr(
+        "date", *PAIR, f"CAST(correlation AS DECIMAL(5, 4)) AS correlation_{window}d", "obs_count"
     )
 
 

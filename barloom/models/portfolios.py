@@ -12,6 +12,7 @@ from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
 from barloom.models.marts import watchlist_members
 from barloom.operators.fan_out import fan_out_join
+from barloom.operators.rolling import rolling_deviation
 from barloom.operators.vectors import as_matrix, sum_over_vectors
 from barloom.schemas import PRICE_KEY
 from barloom.sources.scratch import materialize
@@ -23,20 +24,18 @@ def equal_weight_performance(
     returns: DataFrame, watchlists: DataFrame, window: int = ROLLING_WINDOW
 ) -> DataFrame:
     """Each list's daily mean return over the members that traded, its growth and its volatility."""
-    history = Window.partitionBy("watchlist_id").orderBy("date")
-    deviation = F.stddev_samp("daily_return").over(history.rowsBetween(1 - window, 0))
-    return (
-        fan_out_join(watchlist_members(watchlists), returns.select(*PRICE_KEY, "daily_return"), "ticker")
+    moves = returns.select(*PRICE_KEY, "daily_return")
+    days = (
+        fan_out_join(watchlist_members(watchlists), moves, "ticker")
         .groupBy("watchlist_id", "date")
         .agg(F.count("*").alias("member_count"), F.avg("daily_return").alias("daily_return"))
-        .withColumns(
-            {
-                "growth": F.product(F.expr("1 + daily_return")).over(history),
-                f"volatility_{window}d_annualized_pct": F.when(
-                    F.row_number().over(history) >= window, annualized_pct(deviation)
-                ),
-            }
-        )
+    )
+    history = Window.partitionBy("watchlist_id").orderBy("date")
+    volatility = F.when(F.col("obs_count") == window, annualized_pct(F.col("deviation")))
+    return rolling_deviation(days, ["watchlist_id"], ["date"], window, "daily_return").select(
+        *days.columns,
+        F.product(F.expr("1 + daily_return")).over(history).alias("growth"),
+        volatility.alias(f"volatility_{window}d_annualized_pct"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
 from barloom.operators.histories import map_histories, reduce_histories
-from barloom.operators.series import rolling_correlation
+from barloom.operators.rolling import rolling_correlation
 from barloom.schemas import PRICE_KEY
 
 _MAX_PERSISTENCE = 0.999
@@ -23,7 +23,8 @@ def rolling_betas(returns: DataFrame, benchmark: str, window: int = ROLLING_WIND
     market = returns.where(is_benchmark).selectExpr("date", "daily_return AS market_return")
     matched = returns.where(~is_benchmark).join(F.broadcast(market), "date")
     rolled = rolling_correlation(matched, ["ticker"], ["date"], window, "market_return", "daily_return")
-    return rolled.selectExpr(*PRICE_KEY, "slope AS beta", "correlation")
+    full = rolled.where(f"obs_count = {window}")
+    return full.selectExpr(*PRICE_KEY, "slope AS beta", "correlation")
 
 
 def exponential_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:

@@ -11,20 +11,15 @@ def fan_out_join(
 
     Adaptive execution judges skew by input bytes and would leave a popular key's whole output to
     one task. So the requests for such a key are salted into slices of about ``slice_size``, and
-    its rows are copied once per slice. Other keys are not copied.
+    its rows are copied once per slice. Rows that nobody requests are dropped before the shuffle.
     """
-    popular = (
-        requests.groupBy(key)
-        .agg(F.expr(f"least(ceil(count(*) / {slice_size}), {max_slices}) AS _slices"))
-        .where("_slices > 1")
+    slices = requests.groupBy(key).agg(
+        F.expr(f"least(ceil(count(*) / {slice_size}), {max_slices}) AS _slices")
     )
-    slices = F.expr("coalesce(_slices, 1)")
-    sliced = requests.join(popular, key, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*requests.columns), slices)
-    )
-    copied = rows.join(popular, key, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    sliced = requests.join(slices, key).withColumn(
+        "_slice", F.pmod(F.xxhash64(*requests.columns), "_slices")
     )
+    copied = rows.join(slices, key).selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
     # A shuffled join reuses this partitioning; a broadcast join needs it to spread the slices.
-    spread = copied.drop("_slices").repartition(key, "_slice")
-    return spread.join(sliced.drop("_slices"), [key, "_slice"]).drop("_slice")
+    left, right = (side.drop("_slices").repartition(key, "_slice") for side in (copied, sliced))
+    return left.join(right, [key, "_slice"]).drop("_slice")

@@ -1,11 +1,13 @@
 """Recomputing only the part of a windowed table that a change can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.sources.dated_table import DatedTable
+from barloom.sources.scratch import materialized
 
 
 def changed_spans(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,25 +17,51 @@ def changed_spans(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def around_changes(history: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Of rows that carry their series' span, those in it or within ``reach`` dates of it.
+@contextmanager
+def change_context(
+    history: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    reach: int,
+    attach: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> Iterator[DataFrame]:
+    """Each changed series' rows in its span, and on ``reach`` dates before and after it.
 
-    The dates before are the context that a window needs; those after are the ones whose windows
-    hold a changed row.
+    The dates before are what a window needs; those after have windows that hold a changed row.
+    Only the recent history is shuffled. The older part is searched just for the series that a long
+    gap or a recent start leaves short of dates. ``attach(history, spans)`` gives the rows of the
+    series with their span's columns, where that takes more than a join on the keys.
     """
+    attach = attach or (lambda rows, bounds: rows.join(bounds, list(keys)))
+    recent_from = F.col("first_changed") - (2 * reach + 14)
+    scanned = history.where(F.col("date") >= spans.agg(F.min(recent_from)).scalar())
     series = Window.partitionBy(*keys)
-    before = F.expr("max(IF(date < first_changed, _place, 0))").over(series)
-    through = F.expr("max(IF(date <= last_changed, _place, 0))").over(series)
-    return (
-        history.withColumn("_place", F.dense_rank().over(series.orderBy("date")))
-        .withColumn("_near", F.col("_place").between(before - reach + 1, through + reach))
-        .where("_near")
-        .drop("_place", "_near")
+    near = (
+        attach(scanned, spans)
+        .where(F.col("date") >= recent_from)
+        .withColumn("_place", F.dense_rank().over(series.orderBy("date")))
+        .withColumns(
+            {
+                "_before": F.expr("max(IF(date < first_changed, _place, 0))").over(series),
+                "_through": F.expr("max(IF(date <= last_changed, _place, 0))").over(series),
+            }
+        )
+        .where(f"_place > _before - {reach} AND _place <= _through + {reach}")
     )
+    with materialized(near) as near:
+        short = near.where(f"_before < {reach} AND _place = _before + 1").select(*spans.columns)
+        far = (
+            attach(history, short.distinct())
+            .where(F.col("date") < recent_from)
+            .withColumn("_place", F.dense_rank().over(series.orderBy(F.desc("date"))))
+            .where(f"_place <= {reach}")
+        )
+        with materialized(far) as far:
+            yield far.unionByName(near.select(*far.columns)).drop("_place")
 
 
 def reached_spans(spans: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The spans, each prolonged to the last date that :func:`around_changes` found for it."""
+    """The spans, each prolonged to the last date that :func:`change_context` found for it."""
     ends = context.selectExpr(*keys, "first_changed", "date AS last_changed")
     return (
         spans.unionByName(ends)
@@ -42,15 +70,10 @@ def reached_spans(spans: DataFrame, context: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def months_of(spans: DataFrame) -> DataFrame:
-    """The first ``date`` of every month that a span overlaps."""
-    months = "sequence(trunc(first_changed, 'month'), last_changed, INTERVAL 1 MONTH)"
-    return spans.selectExpr(f"explode({months}) AS date")
-
-
 def splice(table: DatedTable, fresh: DataFrame, spans: DataFrame, keys: Sequence[str]) -> None:
     """Within the spans, replace a monthly table's rows with the ``fresh`` ones, or with none."""
-    months = table.periods_of(months_of(spans))
+    overlapped = "sequence(trunc(first_changed, 'month'), last_changed, INTERVAL 1 MONTH)"
+    months = table.periods_of(spans.selectExpr(f"explode({overlapped}) AS date"))
     bounds = spans.withColumnsRenamed({key: f"_{key}" for key in keys})
     same_series = " AND ".join(f"{key} = _{key}" for key in keys)
     within = F.expr(f"{same_series} AND date BETWEEN first_changed AND last_changed")

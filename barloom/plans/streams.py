@@ -7,42 +7,36 @@ limits the size of a micro-batch; by default all waiting files make one.
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.defaults import ANOMALY_THRESHOLD
-from barloom.schemas import MACRO_COLUMNS, PRICE_COLUMNS
-from barloom.sources.inputs import read_table, read_tables, stream_table
+from barloom.sources.inputs import read_table, stream_table
 from barloom.streaming import closes, feed, ingest
-from barloom.streaming.runner import catch_up
 from barloom.warehouse import loading
 from barloom.warehouse.layout import Warehouse
 
 
 def stream_price_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold price deliveries into the stored table as they arrive. A file holds whole fetches."""
     warehouse = Warehouse.at(spark, output_dir)
     loading.start_prices(warehouse, read_table(spark, data_dir, "raw_prices"))
-    catch_up(
-        warehouse,
-        "price_ingest",
-        stream_table(spark, data_dir, "delivered_bars", files_per_batch),
-        lambda bars: ingest.fold_bars(warehouse, bars, read_table(spark, data_dir, "price_fetches")),
-    )
-    return warehouse.prices.read().select(*PRICE_COLUMNS)
+    prices = ingest.StoredPrices(warehouse, lambda: read_table(spark, data_dir, "price_fetches"))
+    return prices.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_macro_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold macro answers and their revisions into the stored table as they arrive."""
     warehouse = Warehouse.at(spark, output_dir)
     loading.start_macro(warehouse, read_table(spark, data_dir, "raw_macro"))
-    catch_up(
-        warehouse,
-        "macro_ingest",
-        stream_table(spark, data_dir, "macro_payloads", files_per_batch),
-        lambda payloads: ingest.fold_payloads(warehouse, payloads, read_table(spark, data_dir, "macro_series")),
-    )
-    return warehouse.macro.read().select(*MACRO_COLUMNS)
+    macro = ingest.StoredMacro(warehouse, lambda: read_table(spark, data_dir, "macro_series"))
+    return macro.catch_up(stream_table(spark, data_dir, "macro_payloads", files_per_batch))
 
 
 def stream_anomaly_alerts(
@@ -53,79 +47,68 @@ def stream_anomaly_alerts(
     threshold: float = ANOMALY_THRESHOLD,
 ) -> DataFrame:
     """Keep a live table of large price moves, withdrawing those that corrections undo."""
-    warehouse = Warehouse.at(spark, output_dir)
-    alerts = closes.StandingAlerts(warehouse, threshold)
-    bars = stream_table(spark, data_dir, "delivered_bars", files_per_batch)
-    catch_up(warehouse, "price_alerts", bars, alerts.apply)
-    return alerts.read()
+    alerts = closes.StandingAlerts(Warehouse.at(spark, output_dir), threshold)
+    return alerts.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_latest_volatility(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each ticker's current 30-session volatility up to date as bars and corrections arrive."""
-    warehouse = Warehouse.at(spark, output_dir)
-    volatility = closes.LatestVolatility(warehouse)
-    bars = stream_table(spark, data_dir, "delivered_bars", files_per_batch)
-    catch_up(warehouse, "latest_volatility", bars, volatility.apply)
-    return volatility.read()
+    """Keep each ticker's 30-session volatility current as bars and corrections arrive."""
+    volatility = closes.LatestVolatility(Warehouse.at(spark, output_dir))
+    return volatility.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count bad bars per hour of extraction while deliveries arrive, to spot a failing vendor."""
-    warehouse = Warehouse.at(spark, output_dir)
-    monitor = feed.QualityMonitor(warehouse)
-    bars = stream_table(spark, data_dir, "delivered_bars", files_per_batch)
-    catch_up(warehouse, "feed_quality", bars, monitor.apply)
-    return monitor.read()
+    monitor = feed.QualityMonitor(Warehouse.at(spark, output_dir))
+    return monitor.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_new_bar_versions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Strip the overlap from the price feed, passing on each distinct version of a bar once."""
-    warehouse = Warehouse.at(spark, output_dir)
-    versions = feed.BarVersions(warehouse)
-    bars = stream_table(spark, data_dir, "delivered_bars", files_per_batch)
-    catch_up(warehouse, "bar_versions", bars, versions.apply)
-    return versions.read()
+    versions = feed.BarVersions(Warehouse.at(spark, output_dir))
+    return versions.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_hourly_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Build hourly bars from minute-level bars that are redelivered and revised."""
     warehouse = Warehouse.at(spark, output_dir)
-    hourly = feed.HourlyBars(warehouse)
-    catch_up(
-        warehouse,
-        "hourly_bars",
-        stream_table(spark, data_dir, "delivered_bars", files_per_batch),
-        lambda bars: hourly.apply(bars, read_table(spark, data_dir, "price_fetches")),
-    )
-    return hourly.read()
+    hourly = feed.HourlyBars(warehouse, lambda: read_table(spark, data_dir, "price_fetches"))
+    return hourly.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_macro_overlay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep delivered closes joined to the six macro indicators while both feeds stream in.
-
-    The two streams share one query, so the joined table has a single writer.
-    """
-    warehouse = Warehouse.at(spark, output_dir)
-    overlay = closes.LiveOverlay(warehouse)
-    bars = stream_table(spark, data_dir, "delivered_bars", files_per_batch)
-    payloads = stream_table(spark, data_dir, "macro_payloads", files_per_batch)
-
-    def handle(batch: DataFrame) -> None:
-        overlay.apply(
-            batch.where("bar_id IS NOT NULL").select(*bars.columns),
-            batch.where("payload_id IS NOT NULL").select(*payloads.columns),
-            *read_tables(spark, data_dir, "macro_series", "raw_macro"),
-        )
-
-    catch_up(warehouse, "macro_overlay", bars.unionByName(payloads, allowMissingColumns=True), handle)
-    return overlay.read()
+    """Keep delivered closes joined to the six macro indicators while both feeds stream in."""
+    overlay = closes.LiveOverlay(
+        Warehouse.at(spark, output_dir),
+        read_table(spark, data_dir, "raw_macro"),
+        lambda: read_table(spark, data_dir, "macro_series"),
+    )
+    return overlay.catch_up(
+        stream_table(spark, data_dir, "delivered_bars", files_per_batch),
+        stream_table(spark, data_dir, "macro_payloads", files_per_batch),
+    )

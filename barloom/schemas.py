@@ -35,7 +35,7 @@ MARTS = {
         "volatility_30d_daily_pct DECIMAL(28, 6), obs_count BIGINT"
     ),
     "fct_correlations": (
-        "date DATE, ticker_a STRING, ticker_b STRING, correlation_30d DECIMAL(28, 4), "
+        "date DATE, ticker_a STRING, ticker_b STRING, correlation_30d DECIMAL(5, 4), "
         "obs_count BIGINT"
     ),
     "fct_macro_overlay": (

@@ -1,16 +1,25 @@
-"""Parquet tables partitioned by day or month, changed one period at a time."""
+"""Parquet tables partitioned by day, month or year, changed one period at a time."""
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from barloom.functions.dates import among_dates_sql
 from barloom.sources import files
 
 
+@cache
+def _column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """An ordinary partitioned Parquet folder, as seen by the one job that writes it.
@@ -24,7 +33,7 @@ class DatedTable:
     path: str
     schema: str
     date_column: str = "date"
-    by_month: bool = True
+    period: Literal["day", "month", "year"] = "month"
     sort_by: Sequence[str] = ()
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
@@ -39,7 +48,7 @@ class DatedTable:
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
-        return sorted(period for (period,) in rows.select(self._period).distinct().collect())
+        return sorted(period for (period,) in rows.select(self._period_start).distinct().collect())
 
     def is_created(self) -> bool:
         """Whether :meth:`create_if_absent` or :meth:`overwrite` has run to its end."""
@@ -97,26 +106,23 @@ class DatedTable:
 
     @property
     def _partition(self) -> str:
-        return "month" if self.by_month else self.date_column
-
-    @property
-    def _period(self) -> Column:
-        return F.trunc(self.date_column, "month") if self.by_month else F.col(self.date_column)
+        return self.date_column if self.period == "day" else self.period
 
     @property
-    def _columns(self) -> list[str]:
-        return self.spark.read.schema(self.schema).parquet().columns
+    def _period_start(self) -> Column:
+        day = F.col(self.date_column)
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def _dates_after(self, folder: str, prefix: str) -> list[date]:
         return [date.fromisoformat(name) for name in files.names_after(self.spark, folder, prefix)]
 
     def _scan(self, folder: str, periods: Collection[date] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, month DATE" if self.by_month else self.schema)
+        derived = "" if self.period == "day" else f", {self.period} DATE"
+        reader = self.spark.read.schema(self.schema + derived)
         rows = reader.parquet(folder) if files.exists(self.spark, folder) else reader.parquet()
         if periods is not None:
-            days = ", ".join(f"DATE '{period}'" for period in periods)
-            rows = rows.where(f"{self._partition} IN ({days})" if days else "false")
-        return rows.selectExpr(*self._columns)
+            rows = rows.where(among_dates_sql(self._partition, periods))
+        return rows.selectExpr(*_column_names(self.schema))
 
     def _write(
         self,
@@ -126,7 +132,7 @@ class DatedTable:
         scope: str = "dynamic",
         rebalance: bool = True,
     ) -> None:
-        rows = rows.selectExpr(*self._columns).withColumn(self._partition, self._period)
+        rows = rows.selectExpr(*_column_names(self.schema)).withColumn(self._partition, self._period_start)
         if rebalance:
             # Gathers small periods into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", self._partition)

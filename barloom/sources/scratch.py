@@ -56,13 +56,3 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         system, location = files.locate(frame.sparkSession, folder)
         system.delete(location, True)
         system.cancelDeleteOnExit(location)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the block. Its lineage restores whatever they lose."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -1,5 +1,7 @@
 """Live tables built on the current close of each date and ticker."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,80 +11,98 @@ from barloom.models.alerts import large_moves
 from barloom.models.bars import dated_bars
 from barloom.models.payloads import judge_payloads, labelled, observations
 from barloom.operators.asof import with_series_values
-from barloom.operators.incremental import around_changes, changed_spans, reached_spans, splice
+from barloom.operators.incremental import change_context, changed_spans, reached_spans, splice
 from barloom.operators.series import with_previous
 from barloom.operators.upsert import keep_latest, replace_keys, upsert
 from barloom.schemas import MACRO_KEY, PRICE_KEY
 from barloom.sources.scratch import materialized
-from barloom.warehouse import loading
+from barloom.streaming.live_table import LiveTable, Lookup
 from barloom.warehouse.layout import STORED_MACRO, Warehouse
+from barloom.warehouse.loading import stored_macro, with_observations
 
 _CLOSES = "date DATE, ticker STRING, bar_id BIGINT, close DOUBLE"
 
 
-def current_closes(bars: DataFrame) -> DataFrame:
-    """The last usable close of each date and ticker in a batch, however often it was polled."""
+def _usable_closes(bars: DataFrame) -> DataFrame:
     usable = dated_bars(bars).where("date IS NOT NULL AND close > 0")
-    return keep_latest(usable.select(*PRICE_KEY, "bar_id", "close"), PRICE_KEY, "bar_id")
+    return usable.select(*PRICE_KEY, "bar_id", "close")
+
+
+def _last_closes(closes: DataFrame) -> DataFrame:
+    """One close per date and ticker, however often it was polled."""
+    return keep_latest(closes.select(*PRICE_KEY, "bar_id", "close"), PRICE_KEY, "bar_id")
 
 
 def _newer_closes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return upsert(stored.select(*arrived.columns), arrived, PRICE_KEY, "bar_id")
 
 
-class StandingAlerts:
+class StandingAlerts(LiveTable):
     """The large moves that stand, given every close and correction so far."""
 
+    name = "price_alerts"
+
     def __init__(self, warehouse: Warehouse, threshold: float = ANOMALY_THRESHOLD) -> None:
+        super().__init__(warehouse)
         self.threshold = threshold
         self.closes = warehouse.table("state/alert_closes", _CLOSES, sort_by=["ticker", "date"])
         self.alerts = warehouse.table(
             "live/price_alerts",
-            "ticker STRING, date DATE, prev_date DATE, close DOUBLE, prev_close DOUBLE, price_move DOUBLE",
+            "ticker STRING, date DATE, prev_date DATE, close DOUBLE, prev_close DOUBLE, "
+            "price_move DOUBLE",
         )
 
-    def apply(self, bars: DataFrame) -> None:
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return _usable_closes(bars)
+
+    def apply(self, batch: DataFrame) -> None:
         """Raise, change or withdraw the alerts on the batch's dates and on the date after them."""
         ticker = ["ticker"]
-        with materialized(current_closes(bars)) as arrived:
+        with materialized(_last_closes(batch)) as arrived:
             self.closes.merge(arrived, _newer_closes)
             spans = changed_spans(arrived, ticker)
-            history = self.closes.read().drop("bar_id").join(spans, ticker)
-            with materialized(around_changes(history, ticker, reach=1)) as context:
+            history = self.closes.read().drop("bar_id")
+            with change_context(history, spans, ticker, reach=1) as context:
                 moves = large_moves(context, self.threshold)
                 splice(self.alerts, moves, reached_spans(spans, context, ticker), ticker)
 
     def read(self) -> DataFrame:
-        """The alerts that stand."""
         return self.alerts.read()
 
 
-class LatestVolatility:
+class LatestVolatility(LiveTable):
     """Each ticker's latest close and volatility.
 
     A row carries the ticker's last 31 closes. Dates are never withdrawn, so an older one cannot
     matter again and the state does not grow with the history.
     """
 
+    name = "latest_volatility"
+
     def __init__(self, warehouse: Warehouse) -> None:
-        self.tickers = warehouse.table(
+        super().__init__(warehouse)
+        self.table = warehouse.table(
             "live/latest_volatility",
             "ticker STRING, date DATE, close DOUBLE, obs_count BIGINT, "
             "volatility_30d_annualized_pct DOUBLE, "
             "recent ARRAY<STRUCT<date: DATE, bar_id: BIGINT, close: DOUBLE>>",
         )
 
-    def apply(self, bars: DataFrame) -> None:
-        """Fold the batch into the rows of its tickers."""
-        with materialized(current_closes(bars)) as arrived:
-            touched = self.tickers.read().join(arrived.select("ticker").distinct(), "ticker", "left_semi")
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return _usable_closes(bars)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Fold the batch into the rows of its tickers, which may move on to a later month."""
+        with materialized(_last_closes(batch)) as arrived:
+            tickers = arrived.select("ticker").distinct()
+            touched = self.table.read().join(tickers, "ticker", "left_semi")
             closes = _newer_closes(touched.selectExpr("ticker", "inline(recent)"), arrived)
-            months = self.tickers.periods_of(touched.select("date").union(arrived.select("date")))
-            self.tickers.replace(months, replace_keys(self.tickers.read(months), self._summary(closes), ["ticker"]))
+            months = self.table.periods_of(touched.select("date").union(arrived.select("date")))
+            rows = replace_keys(self.table.read(months), self._summary(closes), ["ticker"])
+            self.table.replace(months, rows)
 
     def read(self) -> DataFrame:
-        """One row per ticker."""
-        return self.tickers.read().drop("recent")
+        return self.table.read().drop("recent")
 
     @staticmethod
     def _summary(closes: DataFrame) -> DataFrame:
@@ -103,33 +123,50 @@ class LatestVolatility:
         )
 
 
-class LiveOverlay:
-    """Current closes with the six macro indicators, while both feeds deliver and revise."""
+class LiveOverlay(LiveTable):
+    """Current closes with the six macro indicators, while both feeds deliver and revise.
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        indicators = ", ".join(f"{name} DOUBLE" for name in OVERLAY_COLUMNS.values())
-        self.values = warehouse.table("state/overlay_values", STORED_MACRO)
-        self.overlay = warehouse.table("live/macro_overlay", f"{_CLOSES}, {indicators}", sort_by=["ticker", "date"])
+    The two streams share one query, so the joined table has a single writer.
+    """
+
+    name = "macro_overlay"
+
+    def __init__(self, warehouse: Warehouse, snapshot: DataFrame, series: Lookup) -> None:
+        super().__init__(warehouse)
+        self.snapshot = stored_macro(self._indicators(snapshot))
+        self.series = series
+        columns = ", ".join(f"{name} DOUBLE" for name in OVERLAY_COLUMNS.values())
+        self.delivered = warehouse.table("state/overlay_values", STORED_MACRO, period="year")
+        self.overlay = warehouse.table("live/macro_overlay", f"{_CLOSES}, {columns}", sort_by=["ticker", "date"])
+
+    def prepare(self, bars: DataFrame, payloads: DataFrame) -> DataFrame:
+        return _usable_closes(bars).unionByName(self._indicators(payloads), allowMissingColumns=True)
 
-    def apply(self, bars: DataFrame, payloads: DataFrame, series: DataFrame, snapshot: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Rewrite the months with new closes, and those from the earliest changed value onward."""
-        is_indicator = F.col("series_id").isin(*OVERLAY_COLUMNS)
-        known = loading.with_observations(loading.stored_macro(snapshot.where(is_indicator)), self.values.read())
-        delivered = observations(judge_payloads(labelled(payloads.where(is_indicator), series)))
+        payloads = batch.where("payload_id IS NOT NULL").drop("date")
+        known = with_observations(self.snapshot, self.delivered.read())
+        arrived = observations(judge_payloads(labelled(payloads, self.series())))
         with (
-            materialized(current_closes(bars)) as arrived,
-            materialized(loading.with_observations(known, delivered)) as values,
+            materialized(_last_closes(batch.where("bar_id IS NOT NULL"))) as closes,
+            materialized(with_observations(known, arrived).dropna(subset="value")) as values,
         ):
-            revised_from = values.join(known, [*MACRO_KEY, "value"], "left_anti").dropna(subset="value").agg(F.min("date")).first()[0]
-            months = set(self.overlay.periods_of(arrived))
-            if revised_from:
-                months.update(month for month in self.overlay.periods() if month >= revised_from.replace(day=1))
-            closes = _newer_closes(self.overlay.read(months), arrived)
-            self.overlay.replace(months, with_series_values(closes, values.dropna(subset="value"), OVERLAY_COLUMNS))
-            # The values are saved last: a batch that is repeated after a stop finds the same changes.
+            months = {*self.overlay.periods_of(closes), *self._revised_months(known, values)}
+            current = _newer_closes(self.overlay.read(months), closes)
+            self.overlay.replace(months, with_series_values(current, values, OVERLAY_COLUMNS))
+            # Saved last, so that a batch repeated after a stop finds the same revisions.
             newer = values.join(known, [*MACRO_KEY, "payload_id"], "left_anti")
-            self.values.merge(newer, loading.with_observations)
+            self.delivered.merge(newer, with_observations)
 
     def read(self) -> DataFrame:
-        """The joined table."""
         return self.overlay.read().drop("bar_id")
+
+    def _revised_months(self, before: DataFrame, after: DataFrame) -> list[date]:
+        stored = self.overlay.periods()
+        revised = after.join(before, [*MACRO_KEY, "value"], "left_anti")
+        first = revised.agg(F.trunc(F.min("date"), "month")).first()[0] if stored else None
+        return [month for month in stored if first and month >= first]
+
+    @staticmethod
+    def _indicators(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("series_id").isin(*OVERLAY_COLUMNS))

@@ -5,99 +5,109 @@ from pyspark.sql import functions as F
 
 from barloom.functions.dates import hour_start, wall_clock_hour
 from barloom.models.bars import BAR_FAULTS, dated_bars, roll_up
+from barloom.operators.rows import with_column_once
 from barloom.operators.upsert import replace_keys, upsert
 from barloom.schemas import OHLCV, OHLCV_FIELDS
+from barloom.streaming.live_table import LiveTable, Lookup
 from barloom.warehouse.layout import Warehouse
 
+_VERSION = ("ticker", "bar_time", *OHLCV)
 
-class BarVersions:
+_COUNTED_FAULTS = {
+    "bad_dates": BAR_FAULTS["bad_date"],
+    "null_values": " OR ".join(f"{name} IS NULL" for name in OHLCV),
+    "high_below_low": BAR_FAULTS["high_below_low"],
+    "non_positive_close": BAR_FAULTS["non_positive_close"],
+    "negative_volume": "volume < 0",
+}
+
+_MINUTE_INTERVALS = ("1m", "5m", "15m")
+_HOUR = ("date", "ticker", "bar_interval", "hour_start")
+
+
+class BarVersions(LiveTable):
     """An append-only folder with each distinct version of a bar once."""
 
-    VERSION = ("ticker", "bar_time", *OHLCV)
+    name = "bar_versions"
 
     def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         schema = f"date DATE, ticker STRING, bar_time STRING, {OHLCV_FIELDS}"
-        self.versions = warehouse.table("live/bar_versions", schema, by_month=False)
+        self.versions = warehouse.table("live/bar_versions", schema, period="day")
 
-    def apply(self, bars: DataFrame) -> None:
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return dated_bars(bars).where("date IS NOT NULL").select("date", *_VERSION)
+
+    def apply(self, batch: DataFrame) -> None:
         """Pass on the versions that the stored days of this batch do not hold yet."""
-        arrived = dated_bars(bars).where("date IS NOT NULL").select("date", *self.VERSION)
-        self.versions.append_new(arrived.distinct(), self.VERSION)
+        self.versions.append_new(batch.distinct(), _VERSION)
 
     def read(self) -> DataFrame:
-        """Everything passed on so far."""
         return self.versions.read().drop("date")
 
 
-class QualityMonitor:
+class QualityMonitor(LiveTable):
     """Counts of bars and their faults per hour of extraction, each bar counted once."""
 
-    FAULTS = {
-        "bad_dates": BAR_FAULTS["bad_date"],
-        "null_values": " OR ".join(f"{name} IS NULL" for name in OHLCV),
-        "high_below_low": BAR_FAULTS["high_below_low"],
-        "non_positive_close": BAR_FAULTS["non_positive_close"],
-        "negative_volume": "volume < 0",
-    }
+    name = "feed_quality"
 
     def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
         hour = "run_date DATE, hour_start TIMESTAMP_NTZ"
-        flags = ", ".join(f"{name} BOOLEAN" for name in self.FAULTS)
-        counts = ", ".join(f"{name} BIGINT" for name in ("bar_count", *self.FAULTS))
+        flags = ", ".join(f"{name} BOOLEAN" for name in _COUNTED_FAULTS)
+        counts = ", ".join(f"{name} BIGINT" for name in ("bar_count", *_COUNTED_FAULTS))
         self.seen = warehouse.table(
-            "state/monitored_bars", f"{hour}, bar_id BIGINT, {flags}", date_column="run_date", by_month=False
+            "state/monitored_bars", f"{hour}, bar_id BIGINT, {flags}", date_column="run_date", period="day"
         )
         self.report = warehouse.table("live/feed_quality", f"{hour}, {counts}", date_column="run_date")
 
-    def apply(self, bars: DataFrame) -> None:
-        """Note the batch's new bars, then count its days again."""
-        flagged = (
-            dated_bars(bars)
-            .withColumn("hour_start", hour_start(F.col("extracted_at")))
-            .selectExpr(
-                "date(extracted_at) AS run_date",
-                "hour_start",
-                "bar_id",
-                *(f"{fault} AS {name}" for name, fault in self.FAULTS.items()),
-            )
-        )
-        days = self.seen.append_new(flagged.distinct(), ["bar_id"])
-        counts = (
-            self.seen.read(days)
-            .groupBy("run_date", "hour_start")
-            .agg(F.count("*").alias("bar_count"), *(F.count_if(name).alias(name) for name in self.FAULTS))
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return dated_bars(bars).select(
+            F.to_date("extracted_at").alias("run_date"),
+            hour_start(F.col("extracted_at")).alias("hour_start"),
+            "bar_id",
+            *(F.expr(fault).alias(name) for name, fault in _COUNTED_FAULTS.items()),
         )
+
+    def apply(self, batch: DataFrame) -> None:
+        """Note the batch's new bars, then count its days again."""
+        days = self.seen.append_new(batch.distinct(), ["bar_id"])
+        faults = [F.count_if(name).alias(name) for name in _COUNTED_FAULTS]
+        hours = self.seen.read(days).groupBy("run_date", "hour_start")
+        counts = hours.agg(F.count("*").alias("bar_count"), *faults)
         self.report.merge(counts, lambda old, new: replace_keys(old, new, ["hour_start"]))
 
     def read(self) -> DataFrame:
-        """The hourly report."""
         return self.report.read().drop("run_date")
 
 
-class HourlyBars:
+class HourlyBars(LiveTable):
     """Hourly bars from the latest version of each minute-level bar."""
 
-    INTERVALS = ("1m", "5m", "15m")
-    HOUR = ("date", "ticker", "bar_interval", "hour_start")
+    name = "hourly_bars"
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, fetches: Lookup) -> None:
+        super().__init__(warehouse)
+        self.fetches = fetches
         bar = f"date DATE, ticker STRING, bar_interval STRING, hour_start TIMESTAMP_NTZ, {OHLCV_FIELDS}"
-        self.minutes = warehouse.table("state/minute_bars", f"{bar}, bar_time STRING, bar_id BIGINT", by_month=False)
-        self.hours = warehouse.table("live/hourly_bars", f"{bar}, bar_count BIGINT", by_month=False)
+        self.minutes = warehouse.table("state/minute_bars", f"{bar}, bar_time STRING, bar_id BIGINT", period="day")
+        self.hours = warehouse.table("live/hourly_bars", f"{bar}, bar_count BIGINT", period="day")
+
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return bars.select("bar_id", "fetch_id", *_VERSION)
 
-    def apply(self, bars: DataFrame, fetches: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Merge the batch into the minute bars, then roll up its days again."""
-        minute_level = fetches.where(F.col("bar_interval").isin(*self.INTERVALS))
+        minute_level = self.fetches().where(F.col("bar_interval").isin(*_MINUTE_INTERVALS))
         arrived = (
-            dated_bars(bars.join(minute_level.select("fetch_id", "bar_interval"), "fetch_id"))
-            .withColumn("hour_start", wall_clock_hour(F.col("bar_time")))
+            dated_bars(batch.join(minute_level.select("fetch_id", "bar_interval"), "fetch_id"))
+            .transform(with_column_once, "hour_start", wall_clock_hour(F.col("bar_time")))
             .where("hour_start IS NOT NULL")
         )
-        key = [*self.HOUR, "bar_time"]
+        key = [*_HOUR, "bar_time"]
         days = self.minutes.merge(arrived, lambda old, new: upsert(old, new, key, "bar_id"))
-        rolled = self.minutes.read(days).groupBy(*self.HOUR)
-        self.hours.replace(days, rolled.agg(*roll_up("bar_time"), F.count("*").alias("bar_count")))
+        hours = self.minutes.read(days).groupBy(*_HOUR)
+        self.hours.replace(days, hours.agg(*roll_up("bar_time"), F.count("*").alias("bar_count")))
 
     def read(self) -> DataFrame:
-        """The hourly bars."""
         return self.hours.read().drop("date")

@@ -1,27 +1,66 @@
-"""Batch handlers that fold deliveries into the stored tables."""
+"""The stored tables themselves as live tables. Batch and streaming loads can take turns on them."""
 
 from pyspark.sql import DataFrame
 
 from barloom.models.bars import judge_fetches, normalized_bars, passing
 from barloom.models.payloads import judge_payloads, labelled, observations
 from barloom.operators.rows import spread_over_cores
-from barloom.sources.scratch import cached, materialized
+from barloom.schemas import MACRO_COLUMNS, PRICE_COLUMNS
+from barloom.session import side_by_side
+from barloom.sources.scratch import materialized
+from barloom.streaming.live_table import LiveTable, Lookup
 from barloom.warehouse import gates, loading
 from barloom.warehouse.layout import Warehouse
 
 
-def fold_bars(warehouse: Warehouse, bars: DataFrame, fetches: DataFrame) -> None:
-    """Gate and upsert a batch of whole fetches. One without bars is not judged: they may yet come."""
-    with cached(bars):
-        arrived = judge_fetches(fetches, bars).drop("bar_count").where("verdict != 'empty'")
+class StoredPrices(LiveTable):
+    """The stored prices, fed by a stream of bars in which each fetch arrives whole."""
+
+    name = "price_ingest"
+
+    def __init__(self, warehouse: Warehouse, fetches: Lookup) -> None:
+        super().__init__(warehouse)
+        self.fetches = fetches
+
+    def prepare(self, bars: DataFrame) -> DataFrame:
+        return bars
+
+    def apply(self, batch: DataFrame) -> None:
+        """Gate and upsert the batch. A fetch without bars is not judged, as they may yet come."""
+        arrived = judge_fetches(self.fetches(), batch, with_empty=False).drop("bar_count")
         with materialized(arrived) as judged:
-            gates.record_rejections(warehouse, "price_fetches", judged)
-            accepted = normalized_bars(bars).join(passing(judged), "fetch_id", "left_semi")
-            loading.merge_bars(warehouse, accepted)
+            accepted = normalized_bars(batch).join(passing(judged), "fetch_id", "left_semi")
+            side_by_side(
+                self.warehouse.spark,
+                lambda: loading.merge_bars(self.warehouse, accepted),
+                lambda: gates.record_rejections(self.warehouse, "price_fetches", judged),
+            )
+
+    def read(self) -> DataFrame:
+        return self.warehouse.prices.read().select(*PRICE_COLUMNS)
+
+
+class StoredMacro(LiveTable):
+    """The stored macro observations, fed by a stream of JSON answers."""
+
+    name = "macro_ingest"
+
+    def __init__(self, warehouse: Warehouse, series: Lookup) -> None:
+        super().__init__(warehouse)
+        self.series = series
+
+    def prepare(self, payloads: DataFrame) -> DataFrame:
+        return payloads
 
+    def apply(self, batch: DataFrame) -> None:
+        """Gate and upsert the batch's answers for configured series."""
+        configured = labelled(spread_over_cores(batch), self.series())
+        with materialized(judge_payloads(configured)) as judged:
+            side_by_side(
+                self.warehouse.spark,
+                lambda: self.warehouse.macro.merge(observations(judged), loading.with_observations),
+                lambda: gates.record_rejections(self.warehouse, "macro_payloads", judged),
+            )
 
-def fold_payloads(warehouse: Warehouse, payloads: DataFrame, series: DataFrame) -> None:
-    """Gate and upsert a batch of macro payloads."""
-    with materialized(judge_payloads(labelled(spread_over_cores(payloads), series))) as judged:
-        gates.record_rejections(warehouse, "macro_payloads", judged)
-        warehouse.macro.merge(observations(judged), loading.with_observations)
+    def read(self) -> DataFrame:
+        return self.warehouse.macro.read().select(*MACRO_COLUMNS)

@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.dates import among_dates_sql
 from barloom.functions.text import macro_landing_key, price_landing_key
 from barloom.models.bars import normalized_bars, passing
 from barloom.models.payloads import newest_passing, observations
 from barloom.operators.checks import QualityError
-from barloom.operators.upsert import replace_keys
 from barloom.sources import files
 from barloom.warehouse.layout import Warehouse
 
@@ -27,7 +27,7 @@ class EmptyBatchError(ValueError):
 def land_price_batch(
     warehouse: Warehouse, judged: DataFrame, bars: DataFrame, keep_reruns: bool = False
 ) -> list[date]:
-    """Land the bars of passing fetches, update the manifest and return the run dates.
+    """Land the bars of passing fetches and return their run dates.
 
     Per run date and ticker the last fetch replaces the earlier ones, unless ``keep_reruns``.
     """
@@ -48,15 +48,21 @@ def land_price_batch(
     run_dates = table.merge(fetches, combine)
     if not run_dates:
         raise EmptyBatchError("No accepted price bars to land")
+    return run_dates
+
+
+def update_manifest(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
+    """List the landed fetches of some runs in the manifest, with their rows as read back."""
+    table = warehouse.landed_prices
+    folder = F.concat(F.lit(f"{table.path}/run_date="), F.col("run_date").cast("string"))
     entries = (
         table.read(run_dates)
         .groupBy("run_date", F.col("fetch_ticker").alias("ticker"), "fetch_id")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("landing_key", price_landing_key("ticker", "run_date"))
-        .withColumn("path", F.concat(F.lit(f"{table.path}/run_date="), F.col("run_date").cast("string")))
+        .withColumns({"landing_key": price_landing_key("ticker", "run_date"), "path": folder})
     )
-    warehouse.manifest.merge(entries, lambda old, new: replace_keys(old, new, ["run_date", "ticker"]))
-    return run_dates
+    others = f"NOT {among_dates_sql('run_date', run_dates)}"
+    warehouse.manifest.merge(entries, lambda old, new: old.where(others).unionByName(new))
 
 
 def require_landed(warehouse: Warehouse, judged: DataFrame, run_dates: Sequence[date]) -> None:

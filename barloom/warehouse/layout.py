@@ -51,14 +51,14 @@ class Warehouse:
     def landed_prices(self) -> DatedTable:
         schema = f"bar_id BIGINT, fetch_id BIGINT, {RAW_PRICES}, fetch_ticker STRING, run_date DATE"
         return self.table(
-            "landing/prices", schema, date_column="run_date", by_month=False, sort_by=["fetch_ticker", "bar_id"]
+            "landing/prices", schema, date_column="run_date", period="day", sort_by=["fetch_ticker", "bar_id"]
         )
 
     @property
     def landed_macro(self) -> DatedTable:
         schema = f"{STORED_MACRO}, run_date DATE"
         return self.table(
-            "landing/macro", schema, date_column="run_date", by_month=False, sort_by=["series_id", "date"]
+            "landing/macro", schema, date_column="run_date", period="day", sort_by=["series_id", "date"]
         )
 
     @property
@@ -72,7 +72,8 @@ class Warehouse:
 
     @property
     def macro(self) -> DatedTable:
-        return self.table("raw/raw_macro", STORED_MACRO, sort_by=["series_id", "date"])
+        # Each answer restates a whole history, so finer partitions would save no rewriting.
+        return self.table("raw/raw_macro", STORED_MACRO, period="year", sort_by=["series_id", "date"])
 
     def rejections(self, feed: str) -> DatedTable:
         """The deliveries of one feed that its gate turned down."""
@@ -92,4 +93,4 @@ class Warehouse:
     @property
     def outbox(self) -> DatedTable:
         schema = "kind STRING, subject STRING, run_date DATE, message STRING, payload STRING"
-        return self.table("outbox", schema, date_column="run_date", by_month=False)
+        return self.table("outbox", schema, date_column="run_date", period="day")

@@ -83,20 +83,31 @@ def merge_bars_with_outcomes(warehouse: Warehouse, normalized: DataFrame) -> Dat
 def load_prices(
     warehouse: Warehouse, fetches: DataFrame, bars: DataFrame, snapshot: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Gate, land and upsert price deliveries; return the landed bars of these fetches."""
+    """Gate, land and upsert price deliveries; return the landed bars of these fetches.
+
+    Every passing fetch is applied, so same-day reruns all stay in the landing zone.
+    """
 
     def land() -> list[date]:
-        with materialized(judge_fetches(fetches, bars).drop("bar_count")) as judged:
-            gates.record_rejections(warehouse, "price_fetches", judged, strict)
-            with suppress(landing.EmptyBatchError):
-                run_dates = landing.land_price_batch(warehouse, judged, bars, keep_reruns=True)
-                landing.require_landed(warehouse, judged, run_dates)
-                return run_dates
+        with suppress(landing.EmptyBatchError):
+            return landing.land_price_batch(warehouse, judged, bars, keep_reruns=True)
         return []
 
-    run_dates, _ = side_by_side(warehouse.spark, land, lambda: start_prices(warehouse, snapshot))
-    landed = warehouse.landed_prices.read(run_dates)
-    merge_bars(warehouse, landed)
+    def account() -> None:
+        landing.update_manifest(warehouse, run_dates)
+        landing.require_landed(warehouse, judged, run_dates)
+
+    with materialized(judge_fetches(fetches, bars).drop("bar_count")) as judged:
+        if strict:
+            gates.record_rejections(warehouse, "price_fetches", judged, strict)
+        run_dates, *_ = side_by_side(
+            warehouse.spark,
+            land,
+            lambda: start_prices(warehouse, snapshot),
+            lambda: gates.record_rejections(warehouse, "price_fetches", judged),
+        )
+        landed = warehouse.landed_prices.read(run_dates)
+        side_by_side(warehouse.spark, lambda: merge_bars(warehouse, landed), account)
     return landed.join(fetches, "fetch_id", "left_semi")
 
 
@@ -104,14 +115,18 @@ def load_macro(warehouse: Warehouse, payloads: DataFrame, series: DataFrame, sna
     """Gate, land and upsert the payloads of the configured series; fail if none passes."""
 
     def land() -> list[date]:
-        with materialized(judge_payloads(labelled(payloads, series))) as judged:
-            gates.record_rejections(warehouse, "macro_payloads", judged)
-            with suppress(landing.EmptyBatchError):
-                return landing.land_macro_batch(warehouse, judged, keep_reruns=True)
-            gates.require_any_passing(judged)
+        with suppress(landing.EmptyBatchError):
+            return landing.land_macro_batch(warehouse, judged, keep_reruns=True)
+        gates.require_any_passing(judged)
         return []
 
-    run_dates, _ = side_by_side(warehouse.spark, land, lambda: start_macro(warehouse, snapshot))
+    with materialized(judge_payloads(labelled(payloads, series))) as judged:
+        run_dates, *_ = side_by_side(
+            warehouse.spark,
+            land,
+            lambda: start_macro(warehouse, snapshot),
+            lambda: gates.record_rejections(warehouse, "macro_payloads", judged),
+        )
     warehouse.macro.merge(warehouse.landed_macro.read(run_dates), with_observations)
 
 

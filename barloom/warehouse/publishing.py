@@ -7,7 +7,7 @@ from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.text import CLEAN_TICKER_SQL
 from barloom.models import marts
 from barloom.models.staging import StagingModel
-from barloom.operators.incremental import around_changes, changed_spans, reached_spans, splice
+from barloom.operators.incremental import change_context, changed_spans, reached_spans, splice
 from barloom.schemas import INPUT_TABLES, MARTS, PAIR
 from barloom.session import side_by_side
 from barloom.sources.scratch import materialized
@@ -64,7 +64,7 @@ def update_marts(
     closes = prices.select("date", "ticker", "close", "volume", "extracted_at")
     with (
         materialized(spans) as spans,
-        materialized(around_changes(closes.join(spans, ticker), ticker, ROLLING_WINDOW)) as context,
+        change_context(closes, spans, ticker, ROLLING_WINDOW) as context,
         materialized(reached_spans(spans, context, ticker)) as reached,
     ):
         returns = marts.daily_returns(context)
@@ -94,8 +94,10 @@ def _update_correlations(warehouse: Warehouse, ticker_spans: DataFrame, pairs: D
         .groupBy(*PAIR)
         .agg(F.min("first_changed").alias("first_changed"), F.max("last_changed").alias("last_changed"))
     )
-    with materialized(spans) as spans:
-        matched = marts.matched_returns(warehouse.mart("fct_daily_returns").read(), spans)
-        with materialized(around_changes(matched, PAIR, ROLLING_WINDOW)) as context:
-            reached = reached_spans(spans, context, PAIR)
-            splice(warehouse.mart("fct_correlations"), marts.correlations(context), reached, PAIR)
+    returns = warehouse.mart("fct_daily_returns").read()
+    with (
+        materialized(spans) as spans,
+        change_context(returns, spans, PAIR, ROLLING_WINDOW, marts.matched_returns) as context,
+        materialized(reached_spans(spans, context, PAIR)) as reached,
+    ):
+        splice(warehouse.mart("fct_correlations"), marts.correlations(context), reached, PAIR)

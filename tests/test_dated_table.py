@@ -16,9 +16,9 @@ BATCH = [(FEBRUARY, "a", 1), (MARCH, "c", 1)]
 MERGED = [(JANUARY, "a", 0), (FEBRUARY, "a", 1), (FEBRUARY, "b", 0), (MARCH, "c", 1)]
 
 
-@pytest.fixture(params=[True, False], ids=["monthly", "daily"])
+@pytest.fixture(params=["month", "day"])
 def table(spark, tmp_path, request):
-    table = DatedTable(spark, str(tmp_path / "table"), SCHEMA, by_month=request.param)
+    table = DatedTable(spark, str(tmp_path / "table"), SCHEMA, period=request.param)
     table.create_if_absent(frame(spark, SCHEMA, STORED))
     return table
 
