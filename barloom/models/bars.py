@@ -9,6 +9,7 @@ from barloom.defaults import DAILY_INTERVAL, MAX_TICKER_LENGTH, VENDOR_OHLCV_COL
 from barloom.functions.dates import in_period, session_date
 from barloom.functions.numbers import is_finite_sql, with_finite_numbers
 from barloom.functions.text import OK, verdict
+from barloom.operators.skew import lookup_join
 from barloom.operators.upsert import keep_latest
 from barloom.schemas import ACTIONS, OHLCV, PRICE_COLUMNS, PRICE_KEY
 
@@ -85,7 +86,7 @@ def rejected(judged: DataFrame) -> DataFrame:
 def accepted_bars(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """The :func:`dated_bars` of passing fetches, with their ``bar_interval``. Copies stay."""
     accepted = passing(judge_fetches(fetches, bars)).select("fetch_id", "bar_interval")
-    return dated_bars(bars).join(accepted, "fetch_id")
+    return lookup_join(dated_bars(bars), accepted, "fetch_id")
 
 
 def arrival_batches(fetches: DataFrame, count: int) -> list[str]:
@@ -101,8 +102,10 @@ def fetches_of_ticker(fetches: DataFrame, bars: DataFrame, ticker: str, interval
     """Judge only the fetches of one interval that asked for a ticker or brought bars of it."""
     wanted = F.col("ticker") == ticker
     ids = fetches.where(wanted).select("fetch_id").union(bars.where(wanted).select("fetch_id"))
-    chosen = fetches.where(F.col("bar_interval") == interval).join(ids.distinct(), "fetch_id", "left_semi")
-    return judge_fetches(chosen, bars.join(chosen, "fetch_id", "left_semi"))
+    chosen = fetches.where(F.col("bar_interval") == interval).join(ids.distinct(), "fetch_id")
+    # Sound bars of other tickers cannot change these verdicts, so they are not shuffled.
+    relevant = dated_bars(bars).where(wanted | F.expr(" OR ".join(BAR_FAULTS.values())))
+    return judge_fetches(chosen, relevant)
 
 
 def trailing_history(normalized: DataFrame, period: str, as_of: date) -> DataFrame:

@@ -11,7 +11,7 @@ from barloom.functions.numbers import (
     with_decimals_as_doubles,
 )
 from barloom.operators.asof import with_series_values
-from barloom.operators.fan_out import fan_out_join
+from barloom.operators.skew import fan_out_join
 from barloom.operators.rolling import rolling_correlation, rolling_deviation
 from barloom.operators.series import with_previous, without_repeated_dates
 from barloom.schemas import PAIR, PRICE_KEY

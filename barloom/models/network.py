@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.defaults import ROLLING_WINDOW
 from barloom.models.marts import correlations
 from barloom.operators.graph import connected_components, spanning_forest
+from barloom.operators.skew import lookup_join
 from barloom.schemas import PAIR
 from barloom.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ def clusters(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Groups of tickers joined by chains of correlations that reach the threshold."""
     pairs = materialize(pairs)
     roots = connected_components(pairs.where(F.col("correlation") >= threshold), PAIR)
-    members = (
+    members = materialize(
         pairs.selectExpr("explode(array(ticker_a, ticker_b)) AS node")
         .distinct()
         .join(roots, "node", "left")
@@ -31,7 +32,7 @@ def clusters(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
     )
-    return members.join(groups, "root").drop("root")
+    return lookup_join(members, groups, "root").drop("root")
 
 
 def backbone(pairs: DataFrame) -> DataFrame:

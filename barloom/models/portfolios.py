@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
 from barloom.models.marts import watchlist_members
-from barloom.operators.fan_out import fan_out_join
+from barloom.operators.skew import fan_out_join, lookup_join
 from barloom.operators.rolling import rolling_deviation
 from barloom.operators.vectors import as_matrix, sum_over_vectors
 from barloom.schemas import PRICE_KEY
@@ -52,7 +52,7 @@ def risk_parity(
     members = watchlist_members(watchlists)
     sizes = members.groupBy("watchlist_id").count()
     long_lists = [row.watchlist_id for row in sizes.where(F.col("count") > task_members).collect()]
-    holdings = members.join(vectors, "ticker")
+    holdings = lookup_join(members, vectors, "ticker")
     if long_lists:
         holdings = materialize(holdings)
 

@@ -17,7 +17,7 @@ from barloom.sources.scratch import materialize
 def bar_versions(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """Each version of each accepted daily bar, with the arrivals between which it was current."""
     daily = accepted_bars(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
-    arrivals = materialize(daily.select(*PRICE_KEY, "bar_id", *OHLCV))
+    arrivals = materialize(daily.select(*PRICE_KEY, "bar_id", *OHLCV).distinct())
     return value_versions(arrivals, PRICE_KEY, "bar_id", OHLCV).selectExpr(
         *PRICE_KEY, "version_no", *OHLCV, "bar_id AS from_bar_id", "replaced_at AS to_bar_id"
     )

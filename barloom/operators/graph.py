@@ -2,7 +2,7 @@
 
 In each pass every component takes its best edge, which is an aggregate and so unaffected by hubs,
 and the components that these edges connect are merged. That at least halves their number. Once
-no more than ``task_edges`` edges are left between components, one task finishes them.
+a pass leaves at most ``task_edges`` edges between components, one task finishes that remainder.
 """
 
 from collections.abc import Iterator, Sequence
@@ -50,7 +50,7 @@ def _contract(
     links = edges.selectExpr(f"{ends[0]} AS a", f"{ends[1]} AS b", f"{edge} AS edge")
     links = materialize(links.where("a != b"))
     chosen, levels = [], []
-    while links.count() > task_edges:
+    while not levels or links.count() > task_edges:
         best = materialize(
             links.selectExpr("stack(2, a, b, b, a) AS (node, root)", "edge")
             .groupBy("node")

@@ -1,9 +1,19 @@
-"""Many-to-many joins whose output for one key can be far larger than their input."""
+"""Joins in which one key may hold a large share of the input or of the output."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join to a derived table with one row per key, where a key of ``rows`` may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from their shuffles, and
+    a lookup that was grouped or joined by the key would have none. The hint gives it one. That
+    also reveals its size, so that it is broadcast if it turns out small.
+    """
+    return rows.join(lookup.hint("rebalance"), key)
+
+
 def fan_out_join(
     requests: DataFrame, rows: DataFrame, key: str, slice_size: int = 64, max_slices: int = 4096
 ) -> DataFrame:
@@ -16,10 +26,12 @@ def fan_out_join(
     slices = requests.groupBy(key).agg(
         F.expr(f"least(ceil(count(*) / {slice_size}), {max_slices}) AS _slices")
     )
-    sliced = requests.join(slices, key).withColumn(
+    sliced = lookup_join(requests, slices, key).withColumn(
         "_slice", F.pmod(F.xxhash64(*requests.columns), "_slices")
     )
-    copied = rows.join(slices, key).selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
+    copied = lookup_join(rows, slices, key).withColumn(
+        "_slice", F.expr("explode(sequence(0, _slices - 1))")
+    )
     # A shuffled join reuses this partitioning; a broadcast join needs it to spread the slices.
     left, right = (side.drop("_slices").repartition(key, "_slice") for side in (copied, sliced))
     return left.join(right, [key, "_slice"]).drop("_slice")

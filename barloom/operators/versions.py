@@ -13,7 +13,7 @@ def value_versions(
     keys: Sequence[str],
     order: str,
     values: Sequence[str],
-    block_rows: int = 1_000_000,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``values`` differ from the row before.
 

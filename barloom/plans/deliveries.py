@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.defaults import DAILY_INTERVAL, LATEST_RUN_DATE, OBSERVATION_START
 from barloom.models import bars, history_files, payloads
 from barloom.operators.checks import QualityError
+from barloom.operators.skew import lookup_join
 from barloom.schemas import MACRO_COLUMNS
 from barloom.sources.inputs import read_table, read_tables
 from barloom.sources.scratch import materialize, materialized
@@ -49,7 +50,8 @@ def price_history_scan(
     fetches, delivered = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
     judged = bars.fetches_of_ticker(fetches, delivered, ticker, interval)
     own = bars.normalized_bars(delivered.where(F.col("ticker") == ticker))
-    history = bars.trailing_history(own.join(bars.passing(judged), "fetch_id", "left_semi"), period, as_of)
+    accepted = lookup_join(own, bars.passing(judged).select("fetch_id"), "fetch_id")
+    history = bars.trailing_history(accepted, period, as_of)
     if strict and (invalid := bars.rejected(judged).first()):
         raise QualityError(f"Fetch {invalid.fetch_id} of {ticker!r} is invalid: {invalid.verdict}")
     if strict and history.isEmpty():

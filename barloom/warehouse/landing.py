@@ -16,6 +16,7 @@ from barloom.functions.text import macro_landing_key, price_landing_key
 from barloom.models.bars import normalized_bars, passing
 from barloom.models.payloads import newest_passing, observations
 from barloom.operators.checks import QualityError
+from barloom.operators.skew import lookup_join
 from barloom.sources import files
 from barloom.warehouse.layout import Warehouse
 
@@ -43,7 +44,7 @@ def land_price_batch(
                 .agg(F.max("fetch_id").alias("fetch_id"))
             )
             kept, arriving = (rows.join(last, "fetch_id", "left_semi") for rows in (kept, arriving))
-        return kept.unionByName(normalized_bars(bars).distinct().join(arriving, "fetch_id"))
+        return kept.unionByName(lookup_join(normalized_bars(bars).distinct(), arriving, "fetch_id"))
 
     run_dates = table.merge(fetches, combine)
     if not run_dates:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join, with_series_values
-from barloom.operators.fan_out import fan_out_join
+from barloom.operators.skew import fan_out_join
 from barloom.operators.ranking import median_of_ranks, number_rows, value_ranks
 from barloom.operators.upsert import keep_latest
 from barloom.operators.versions import value_versions
