@@ -43,11 +43,11 @@ def among_dates_sql(name: str, days: Iterable[date]) -> str:
     return f"{name} IN ({listed})" if listed else "false"
 
 
-def in_period(period: str, as_of: date, day: Column, recency: Column) -> Column:
+def in_period(period: str, as_of: date, day: Column, recency: str = "recency") -> Column:
     """Whether a session up to ``as_of`` lies in a trailing period.
 
-    ``Nd`` means the last N sessions, told by ``recency`` (1 for a ticker's latest). Months and
-    years are calendar spans that exclude their first day, and ``ytd`` starts on 1 January.
+    ``Nd`` means the last N sessions, told by the column ``recency`` (1 for a ticker's latest).
+    Months and years are calendar spans that exclude their first day; ``ytd`` starts on 1 January.
     """
     if period not in PERIODS:
         raise ValueError(f"Unknown period {period!r}; expected one of {', '.join(PERIODS)}")
@@ -56,6 +56,6 @@ def in_period(period: str, as_of: date, day: Column, recency: Column) -> Column:
     if period == "ytd":
         return day >= date(as_of.year, 1, 1)
     if period.endswith("d"):
-        return recency <= int(period[:-1])
+        return F.col(recency) <= int(period[:-1])
     months = int(period[:-2]) if period.endswith("mo") else 12 * int(period[:-1])
     return day > F.add_months(F.lit(as_of), -months)

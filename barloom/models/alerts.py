@@ -15,6 +15,7 @@ from barloom.defaults import (
 )
 from barloom.functions.numbers import relative_change, with_finite_numbers
 from barloom.functions.text import chat_payload, two_decimals
+from barloom.operators.ranking import number_rows
 from barloom.operators.series import with_previous
 from barloom.schemas import PRICE_KEY
 
@@ -49,6 +50,11 @@ def recent_anomalies(
     )
 
 
+def numbered(anomalies: DataFrame) -> DataFrame:
+    """Add ``alert_no``, counting from the newest date and then by ticker."""
+    return number_rows(anomalies, [F.desc("date"), "ticker"], "alert_no")
+
+
 def with_alert_count(moves: DataFrame, lookback_days: int = ANOMALY_LOOKBACK_DAYS) -> DataFrame:
     """Count the nightly runs whose lookback holds both dates of a move."""
     runs = f"""
@@ -60,8 +66,8 @@ def with_alert_count(moves: DataFrame, lookback_days: int = ANOMALY_LOOKBACK_DAY
 def digest(anomalies: DataFrame, *pages: str) -> DataFrame:
     """The message that lists the anomalies, newest first; no row if there are none.
 
-    A message is one value and must fit one task. Where a run can hold millions of anomalies, name
-    the columns that split them into ``pages``, one message each.
+    There is one message per value of the ``pages`` columns. A message is a single string and must
+    fit one task, so use :func:`paged_digest` where a run can hold millions of anomalies.
     """
     numbers = map(two_decimals, ("return_pct", "close", "prev_close"))
     line = F.format_string(
@@ -79,6 +85,12 @@ def digest(anomalies: DataFrame, *pages: str) -> DataFrame:
     )
 
 
+def paged_digest(anomalies: DataFrame, lines_per_page: int) -> DataFrame:
+    """The digest as numbered messages of bounded length."""
+    page_no = F.expr(f"(alert_no - 1) div {lines_per_page} + 1")
+    return digest(numbered(anomalies).withColumn("page_no", page_no), "page_no")
+
+
 def _failure_message() -> Column:
     return F.format_string(
         "Task failed\n  DAG: %s\n  Task: %s\n  Run: %s\n  Error: %s",

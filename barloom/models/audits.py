@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.defaults import ROLLING_WINDOW
+from barloom.defaults import PERIODS, ROLLING_WINDOW
+from barloom.functions.dates import in_period
 from barloom.functions.numbers import is_finite_sql
 from barloom.functions.text import CLEAN_TICKER_SQL
 from barloom.models import staging
@@ -132,6 +133,21 @@ def missing_sessions(
     )
 
 
+def refetch_requests(gaps: DataFrame, as_of: date) -> DataFrame:
+    """Per ticker with :func:`missing_sessions`, the shortest calendar period that covers them all."""
+    calendar_periods = [period for period in PERIODS if not period.endswith("d")]
+    covering = [F.when(in_period(period, as_of, F.col("first_missing")), period) for period in calendar_periods]
+    return (
+        gaps.groupBy("ticker")
+        .agg(
+            F.count("*").alias("gap_count"),
+            F.sum("missing_sessions").alias("missing_sessions"),
+            F.min("gap_start").alias("first_missing"),
+        )
+        .withColumn("fetch_period", F.coalesce(*covering))
+    )
+
+
 def flat_runs(prices: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Runs of at least ``min_sessions`` consecutive rows with the same close."""
     history = Window.partitionBy("ticker").orderBy("date")

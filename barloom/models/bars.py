@@ -114,7 +114,7 @@ def trailing_history(normalized: DataFrame, period: str, as_of: date) -> DataFra
     recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
     return (
         latest.withColumn("recency", recency)
-        .where(in_period(period, as_of, F.col("date"), F.col("recency")))
+        .where(in_period(period, as_of, F.col("date")))
         .selectExpr(*PRICE_COLUMNS)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import ANOMALY_THRESHOLD, SESSIONS_PER_YEAR
 from barloom.operators.histories import map_histories
-from barloom.operators.ranking import median_of_ranks, value_ranks
+from barloom.operators.ranking import exact_medians, value_ranks
 from barloom.operators.series import without_repeated_dates
 from barloom.schemas import PRICE_KEY
 from barloom.sources.scratch import materialize
@@ -36,21 +36,18 @@ def sector_breadth(
 ) -> DataFrame:
     """Breadth, mean and exact median of each day's returns, per sector and for the whole market."""
     groups = ["date", "grain", "sector"]
-    rows = with_attribute(returns, instruments, "sector").selectExpr(
+    by_sector = with_attribute(returns, instruments, "sector").select("date", "sector", "daily_return")
+    rows = materialize(by_sector).selectExpr(
         "date", "daily_return", "stack(2, 'sector', sector, 'market', 'all') AS (grain, sector)"
     )
-    return (
-        value_ranks(rows, groups, "daily_return")
-        .groupBy(*groups)
-        .agg(
-            F.sum("ties").alias("ticker_count"),
-            F.expr("sum(IF(daily_return > 0, ties, 0)) AS advancers"),
-            F.expr("sum(IF(daily_return < 0, ties, 0)) AS decliners"),
-            F.expr(f"sum(IF(abs(daily_return) > {threshold}D, ties, 0)) AS large_moves"),
-            F.expr("sum(daily_return * ties) / sum(ties) AS mean_return"),
-            median_of_ranks("daily_return").alias("median_return"),
-        )
+    breadth = rows.groupBy(*groups).agg(
+        F.count("*").alias("ticker_count"),
+        F.expr("count_if(daily_return > 0) AS advancers"),
+        F.expr("count_if(daily_return < 0) AS decliners"),
+        F.count_if(F.abs("daily_return") > threshold).alias("large_moves"),
+        F.avg("daily_return").alias("mean_return"),
     )
+    return breadth.join(exact_medians(rows, groups, "daily_return", "median_return"), groups)
 
 
 def _share_of_lower(values: np.ndarray, lookback: int) -> np.ndarray:

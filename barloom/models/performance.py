@@ -10,6 +10,7 @@ from barloom.defaults import PERIODS
 from barloom.functions.dates import in_period
 from barloom.functions.numbers import with_decimals_as_doubles
 from barloom.models.bars import roll_up
+from barloom.operators.series import with_previous
 from barloom.schemas import OHLC, PRICE_KEY
 
 # Report intervals, with the calendar unit that starts each bar.
@@ -19,8 +20,8 @@ _RESAMPLE_UNITS = {"1wk": "week", "1mo": "month"}
 def period_returns(prices: DataFrame, as_of: date, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Sessions and price change of each ticker in each trailing period that holds any."""
     recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-    day, place = F.col("date"), F.col("recency")
-    names = [F.when(in_period(period, as_of, day, place), period) for period in periods]
+    day = F.col("date")
+    names = [F.when(in_period(period, as_of, day), period) for period in periods]
     return (
         prices.where(day <= as_of)
         .select(*PRICE_KEY, F.expr("double(close) AS close"), recency.alias("recency"))
@@ -59,6 +60,26 @@ def split_adjusted(prices: DataFrame) -> DataFrame:
     )
 
 
+def holder_returns(prices: DataFrame) -> DataFrame:
+    """What a holder earned each session, counting splits and dividends, beside the bare price move.
+
+    ``growth`` reinvests the dividends. Closes of 0 are left out, as they would end it for good.
+    """
+    shares = "IF(stock_splits > 0, double(stock_splits), 1)"
+    worth = f"double(close + greatest(dividends, 0)) * {shares} / double(prev_close)"
+    growth = F.product(F.expr(worth)).over(Window.partitionBy("ticker").orderBy("date"))
+    return (
+        with_previous(prices.where("close > 0"), ["ticker"], ["date"], "close")
+        .where("prev_close IS NOT NULL")
+        .select(
+            *PRICE_KEY,
+            F.expr("double(close) / double(prev_close) - 1 AS price_return"),
+            F.expr(f"{worth} - 1 AS total_return"),
+            growth.alias("growth"),
+        )
+    )
+
+
 def deepest_drawdowns(prices: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier high, with its peak, trough and recovery dates."""
     so_far = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

@@ -102,3 +102,17 @@ def missed_actions(fetches: DataFrame, bars: DataFrame, raw_prices: DataFrame) -
         .selectExpr(*PRICE_KEY, f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
         .where("stored_value != delivered_value")
     )
+
+
+def overwritten_by_older(fetches: DataFrame, bars: DataFrame) -> DataFrame:
+    """Keys whose last arrival, which the upsert keeps, differs from a bar extracted after it."""
+    orders = {"stored": "bar_id", "freshest": "struct(extracted_at, bar_id)"}
+    bar = f"struct(bar_id, close, extracted_at, struct({', '.join(OHLCV)}) AS numbers)"
+    shown = ("bar_id", "close", "extracted_at")
+    return (
+        accepted_bars(fetches, bars)
+        .groupBy(*PRICE_KEY)
+        .agg(*(F.expr(f"max_by({bar}, {order}) AS {side}") for side, order in orders.items()))
+        .where("NOT stored.numbers <=> freshest.numbers")
+        .selectExpr(*PRICE_KEY, *(f"{side}.{name} AS {side}_{name}" for side in orders for name in shown))
+    )

@@ -47,7 +47,15 @@ class RowCountCheck:
     more_than: int = 0
 
 
-Check = RowCheck | LookupCheck | UniqueCheck | RowCountCheck
+@dataclass(frozen=True, eq=False)
+class QueryCheck:
+    """Fails once for every row that ``sql`` returns, in which ``{table}`` is the checked table."""
+
+    name: str
+    sql: str
+
+
+Check = RowCheck | LookupCheck | UniqueCheck | RowCountCheck | QueryCheck
 
 
 @dataclass(frozen=True)
@@ -83,8 +91,8 @@ def run_suites(tables: Mapping[str, DataFrame], suites: Iterable[Suite]) -> Data
     """Report every check, whether or not others fail.
 
     Columns: ``suite_name``, ``model_name``, ``check_name``, ``element_count``,
-    ``unexpected_count`` and ``success``. All suites on a model share one scan of it; only a unique
-    key that does not cover the looked-up columns, or a second one, needs another.
+    ``unexpected_count`` and ``success``. All suites on a model share one scan of it. Only a query
+    check, a second unique key or one that does not cover the looked-up columns needs another.
     """
     by_model: dict[str, list[tuple[str, Check]]] = {}
     for suite in suites:
@@ -137,6 +145,9 @@ def _report(
     totals = counts.agg(*sums([*counted, *lookups])).selectExpr(
         "*", *(f"bigint(_rows <= {checks[slot].more_than}) AS {slot}" for slot in slots(RowCountCheck))
     )
+    for slot in slots(QueryCheck):
+        found = table.sparkSession.sql(checks[slot].sql, table=table)
+        totals = totals.withColumn(slot, found.agg(F.count("*")).scalar())
     cells = ", ".join(
         f"{_quoted(suite)}, {_quoted(check.name)}, {slot}"
         for slot, (suite, check) in zip(checks, entries)

@@ -1,4 +1,8 @@
-"""Exact ranks within groups that are too large for one task."""
+"""Exact ranks, medians and row numbers over groups that are too large for one task.
+
+A group is cut into narrow bands of values. Only one count per band meets in a single task; the
+bands themselves are ranked independently, after equal values have been counted together.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -9,47 +13,57 @@ from pyspark.sql import functions as F
 from barloom.sources.scratch import materialize
 
 
-def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Place each distinct non-null number within its group.
-
-    Returns the groups and the value with ``ties`` (rows that have it), ``below`` (rows with a
-    lower one) and ``total`` (rows of the group). Equal values are counted before the shuffle.
-    A group is then cut into narrow value bands that are ranked independently, and only one count
-    per band meets in a single task.
-    """
+def _with_band(rows: DataFrame, value: str) -> DataFrame:
+    """Bands are about an eighth of their values wide, so any range needs only some hundred."""
     band = f"int(signum({value}) * floor(8 * log1p(abs({value}) * 1e4)))"
-    counts = (
-        rows.groupBy(*groups, value)
-        .agg(F.count("*").alias("ties"))
-        .withColumn("_band", F.expr(f"coalesce({band}, 0)"))
-        .repartition(*groups, "_band")
-    )
+    return rows.withColumn("_band", F.expr(band))
+
+
+def _band_offsets(banded: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per band its ``_rows``, the ``_offset`` of rows in lower bands and the group's ``total``."""
     group = Window.partitionBy(*groups)
-    bands = (
-        counts.groupBy(*groups, "_band")
-        .agg(F.expr(f"sum(IF({value} IS NULL, 0, ties)) AS _rows"))
-        .select(
-            *groups,
-            "_band",
-            (F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows")).alias("_offset"),
-            F.sum("_rows").over(group).alias("total"),
-        )
+    so_far = F.sum("_rows").over(group.orderBy("_band"))
+    return (
+        banded.groupBy(*groups, "_band")
+        .agg(F.count("*").alias("_rows"))
+        .withColumns({"_offset": so_far - F.col("_rows"), "total": F.sum("_rows").over(group)})
     )
-    up_to = F.sum("ties").over(Window.partitionBy(*groups, "_band").orderBy(value))
+
+
+def _ranks_in_bands(banded: DataFrame, bands: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    so_far = F.sum("ties").over(Window.partitionBy(*groups, "_band").orderBy(value))
     return (
-        counts.withColumn("_up_to", up_to)
+        banded.groupBy(*groups, "_band", value)
+        .agg(F.count("*").alias("ties"))
         .join(bands, [*groups, "_band"])
-        .selectExpr(*groups, value, "ties", "_offset + _up_to - ties AS below", "total")
+        .withColumn("below", F.col("_offset") + so_far - F.col("ties"))
+        .select(*groups, value, "ties", "below", "total")
     )
 
 
-def median_of_ranks(value: str) -> Column:
-    """Aggregate over :func:`value_ranks`: the exact median, the mean of the middle two if even."""
+def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Place each distinct value of a non-null column within its group. ``rows`` is read twice.
+
+    Returns the groups and the value with ``ties`` (rows that have it), ``below`` (rows with a
+    lower one) and ``total`` (rows of the group).
+    """
+    banded = _with_band(rows, value)
+    return _ranks_in_bands(banded, _band_offsets(banded, groups), groups, value)
 
-    def at(place: str) -> str:
-        return f"max(IF(below <= {place}, {value}, NULL))"
 
-    return F.expr(f"({at('(total - 1) div 2')} + {at('total div 2')}) / 2")
+def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's median of a non-null column, without the buffer per group of Spark's ``median``.
+
+    A first reading of ``rows`` finds the bands that hold the middle; only those are then ranked.
+    """
+    banded = _with_band(rows, value)
+    low, high = "(total - 1) div 2", "total div 2"
+    bands = _band_offsets(banded, groups)
+    middle = materialize(bands.where(f"_offset <= {high} AND _offset + _rows > {low}"))
+    candidates = banded.join(middle, [*groups, "_band"], "left_semi")
+    both = " + ".join(f"max(IF(below <= {place}, {value}, NULL))" for place in (low, high))
+    ranked = _ranks_in_bands(candidates, middle, groups, value)
+    return ranked.groupBy(*groups).agg(F.expr(f"({both}) / 2").alias(name))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.defaults import ANOMALY_LOOKBACK_DAYS, ANOMALY_THRESHOLD, SNAPSHOT_DATE, TASK_RETRIES
 from barloom.models import alerts
-from barloom.operators.ranking import number_rows
 from barloom.plans import quality
 from barloom.sources.inputs import read_table
 from barloom.warehouse.layout import Warehouse
@@ -25,7 +23,7 @@ def price_anomalies(
     """Flag recent raw price moves above the threshold, numbered from the newest."""
     prices = read_table(spark, data_dir, "raw_prices")
     anomalies = alerts.recent_anomalies(prices, as_of, threshold, lookback_days, lag_before_filter)
-    return number_rows(anomalies, [F.desc("date"), "ticker"], "alert_no")
+    return alerts.numbered(anomalies)
 
 
 def anomaly_digest(
@@ -35,6 +33,14 @@ def anomaly_digest(
     return alerts.digest(alerts.recent_anomalies(read_table(spark, data_dir, "raw_prices"), as_of, threshold))
 
 
+def anomaly_digest_pages(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, lines_per_page: int = 50
+) -> DataFrame:
+    """List all recent price anomalies in as many messages as it takes to fit a chat webhook."""
+    anomalies = alerts.recent_anomalies(read_table(spark, data_dir, "raw_prices"), as_of)
+    return alerts.paged_digest(anomalies, lines_per_page)
+
+
 def anomaly_schedule_replay(
     spark: SparkSession,
     data_dir: str,

@@ -39,6 +39,11 @@ def session_gaps(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
     return audits.missing_sessions(*read_tables(spark, data_dir, "raw_prices", "instruments", "exchanges"), as_of)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Plan one vendor request per ticker with gaps: the shortest period that would fill them."""
+    return audits.refetch_requests(session_gaps(spark, data_dir, as_of), as_of)
+
+
 def flat_price_runs(spark: SparkSession, data_dir: str, min_sessions: int = 5) -> DataFrame:
     """Find runs of unchanged closes: halted or stale tickers, the cause of zero volatility."""
     return audits.flat_runs(shared.unambiguous_prices(spark, data_dir), min_sessions)

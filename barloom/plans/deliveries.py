@@ -10,6 +10,7 @@ from barloom.models import bars, history_files, payloads
 from barloom.operators.checks import QualityError
 from barloom.operators.skew import lookup_join
 from barloom.schemas import MACRO_COLUMNS
+from barloom.sources import vendor
 from barloom.sources.inputs import read_table, read_tables
 from barloom.sources.scratch import materialize, materialized
 from barloom.warehouse import gates
@@ -70,11 +71,19 @@ def intraday_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_history_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    from_files: bool = False,
 ) -> DataFrame:
-    """Import downloaded CSV histories in the stored price schema, skipping invalid files whole."""
+    """Import downloaded CSV histories in the stored price schema, skipping invalid files whole.
+
+    With ``from_files``, ``data_dir`` holds the ``TICKER.csv`` files themselves.
+    """
     warehouse = Warehouse.at(spark, output_dir)
-    with materialized(history_files.judge_files(read_table(spark, data_dir, "history_files"))) as judged:
+    texts = (vendor.read_files if from_files else read_table)(spark, data_dir, "history_files")
+    with materialized(history_files.judge_files(texts)) as judged:
         gates.record_rejections(warehouse, "history_files", judged, strict)
         return warehouse.save("imports/price_history", history_files.imported_bars(judged))
 
@@ -97,9 +106,14 @@ def macro_series_parse(
     observation_start: date = OBSERVATION_START,
     observation_end: date | None = date(2024, 9, 30),
     strict: bool = False,
+    from_files: bool = False,
 ) -> DataFrame:
-    """Turn all passing macro answers into typed observations within an inclusive date range."""
-    judged = materialize(payloads.judge_payloads(read_table(spark, data_dir, "macro_payloads")))
+    """Turn all passing macro answers into typed observations within an inclusive date range.
+
+    With ``from_files``, ``data_dir`` holds the ``SERIES.json`` files themselves.
+    """
+    answers = (vendor.read_files if from_files else read_table)(spark, data_dir, "macro_payloads")
+    judged = materialize(payloads.judge_payloads(answers))
     gates.record_rejections(Warehouse.at(spark, output_dir), "macro_payloads", judged, strict)
     return payloads.observations(judged, observation_start, observation_end).select(
         "payload_id", "entry_no", "date", "value", "series_id", "extracted_at"

@@ -30,6 +30,11 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.split_adjusted(shared.unambiguous_prices(spark, data_dir))
 
 
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give daily returns that count dividends and splits, so that a split is no longer a crash."""
+    return performance.holder_returns(shared.unambiguous_prices(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each ticker's deepest fall from an earlier high, and when it recovered."""
     return performance.deepest_drawdowns(shared.unambiguous_prices(spark, data_dir))

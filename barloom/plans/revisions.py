@@ -28,3 +28,9 @@ def point_in_time_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dividends and splits that are stored wrong because the upsert keeps their first value."""
     return revisions.missed_actions(*read_tables(spark, data_dir, "price_fetches", "delivered_bars", "raw_prices"))
+
+
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find bars that are stored in an outdated version because an older extract arrived late."""
+    deliveries = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
+    return revisions.overwritten_by_older(*deliveries)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.defaults import ANOMALY_THRESHOLD
 from barloom.sources.inputs import read_table, stream_table
-from barloom.streaming import closes, feed, ingest
+from barloom.streaming import closes, failures, feed, ingest
 from barloom.warehouse import loading
 from barloom.warehouse.layout import Warehouse
 
@@ -112,3 +112,14 @@ def stream_macro_overlay(
         stream_table(spark, data_dir, "delivered_bars", files_per_batch),
         stream_table(spark, data_dir, "macro_payloads", files_per_batch),
     )
+
+
+def stream_failure_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Queue an alert as soon as a task's last retry fails, instead of at the next nightly run."""
+    outbox = failures.FailureOutbox(Warehouse.at(spark, output_dir))
+    return outbox.catch_up(stream_table(spark, data_dir, "task_failures", files_per_batch))

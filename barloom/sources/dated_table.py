@@ -139,6 +139,8 @@ class DatedTable:
         (
             rows.sortWithinPartitions(self._partition, *self.sort_by)
             .write.option("partitionOverwriteMode", scope)
+            # Under an attempt id of its own, a job does not commit the tasks that a killed one left.
+            .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
             .parquet(folder, mode=mode, partitionBy=self._partition, compression="snappy")
         )
 

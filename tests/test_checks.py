@@ -27,6 +27,7 @@ def declared(spark):
         checks.UniqueCheck(("id", "ticker")),
         checks.UniqueCheck(("id",), "unique_id"),
         checks.RowCountCheck(),
+        checks.QueryCheck("lone_ids", "SELECT id FROM {table} GROUP BY id HAVING count(*) > 2"),
     ]
 
 
@@ -52,6 +53,7 @@ def test_every_check_counts_its_own_failures(spark, declared):
         "unique_key": 1,
         "unique_id": 2,
         "not_empty": 0,
+        "lone_ids": 1,
     }
 
 

@@ -78,3 +78,11 @@ def test_append_new_adds_each_key_once_even_if_null(table):
     for _ in range(2):
         table.append_new(rows, ["date", "key"])
     assert rows_of(table.read([FEBRUARY])) == [(FEBRUARY, None, 5), *STORED[1:]]
+
+
+def test_append_new_ignores_the_task_output_of_a_killed_job(table):
+    rows = frame(table.spark, SCHEMA, [(FEBRUARY, "c", 5)])
+    (partition,) = Path(table.path).glob(f"*={FEBRUARY}")
+    rows.write.parquet(f"{table.path}/_temporary/0/task_0_m_000000/{partition.name}")
+    table.append_new(rows, ["date", "key"])
+    assert rows_of(table.read()) == [*STORED, (FEBRUARY, "c", 5)]

@@ -36,7 +36,7 @@ def test_hours_ignore_offsets_and_daylight_saving(spark):
 
 def test_unknown_period_is_refused(spark):
     with pytest.raises(ValueError, match="2wk"):
-        dates.in_period("2wk", date(2024, 1, 1), F.col("date"), F.col("recency"))
+        dates.in_period("2wk", date(2024, 1, 1), F.col("date"))
 
 
 def test_parse_number_takes_only_plain_finite_decimals(spark):

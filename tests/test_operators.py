@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join, with_series_values
-from barloom.operators.skew import fan_out_join
-from barloom.operators.ranking import median_of_ranks, number_rows, value_ranks
+from barloom.operators.ranking import exact_medians, number_rows, value_ranks
+from barloom.operators.rolling import rolling_correlation, rolling_deviation
+from barloom.operators.skew import fan_out_join, lookup_join
 from barloom.operators.upsert import keep_latest
 from barloom.operators.versions import value_versions
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
 START = date(2023, 12, 20)
 
@@ -92,7 +93,7 @@ def test_value_ranks_and_median(spark, rng):
     assert rows_of(ranks) == sorted(
         (g, x, xs.count(x), sum(y < x for y in xs), len(xs)) for g, xs in groups.items() for x in set(xs)
     )
-    medians = ranks.groupBy("g").agg(median_of_ranks("x"))
+    medians = exact_medians(rows, ["g"], "x", "median")
     assert dict(rows_of(medians)) == {g: statistics.median(xs) for g, xs in groups.items()}
 
 
@@ -122,3 +123,39 @@ def test_value_versions(spark, rng, block_rows):
     versions = value_versions(frame(spark, "key STRING, n BIGINT, x DOUBLE", rows), ["key"], "n", ["x"], block_rows)
     found = versions.selectExpr("key", "version_no", "n", "x", "previous.x AS old", "replaced_at")
     assert rows_of(found) == expected
+
+
+@pytest.mark.parametrize("size", [2, 7, 30])
+def test_rolling_statistics(spark, rng, size):
+    def value(day):
+        if 60 <= day < 100:
+            return 0.1
+        return None if 120 <= day < 150 else rng.choice([None, 1e6] + [rng.gauss(5, 0.01)] * 30)
+
+    pairs = [(value(day), value(day + 5)) for day in range(200)]
+    rows = frame(spark, "key INT, day INT, x DOUBLE, y DOUBLE", [(1, day, *pair) for day, pair in enumerate(pairs)])
+    deviations = rows_of(rolling_deviation(rows, ["key"], ["day"], size, "x"), "day", "obs_count", "deviation")
+    correlations = dict(rows_of(rolling_correlation(rows, ["key"], ["day"], size, "x", "y"), "day", "correlation"))
+    assert len(deviations) == len(pairs)
+    for day, held, deviation in deviations:
+        window = pairs[max(day + 1 - size, 0) : day + 1]
+        xs = [x for x, _ in window if x is not None]
+        assert held == len(window)
+        assert deviation == (pytest.approx(statistics.stdev(xs), rel=1e-10, abs=0) if len(xs) > 1 else None)
+        sides = list(zip(*(pair for pair in window if None not in pair)))
+        varies = sides and all(len(set(side)) > 1 for side in sides)
+        assert correlations[day] == (pytest.approx(statistics.correlation(*sides), abs=1e-10) if varies else None)
+
+
+def test_lookup_join_lets_a_hot_key_be_split(spark):
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    joined = lookup_join(rows, rows.groupBy("key").count(), "key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    with settings(spark, as_if_large):
+        assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan_of(joined)

@@ -17,10 +17,12 @@ def run_in_pieces(spark, folder, name):
     """Deliver three interleaved parts and a replay, over two starts with a lost commit between."""
     tables = awkward_tables()
     bars, payloads = tables.pop("delivered_bars"), tables.pop("macro_payloads")
+    failures = tables.pop("task_failures")
     parts = [
         {
             "delivered_bars": [bar for bar in bars if bar["fetch_id"] % 3 == part],
             "macro_payloads": [payload for payload in payloads if payload[0] % 3 == part],
+            "task_failures": failures[part::3],
         }
         for part in (2, 0, 1, 2)
     ]
