@@ -64,7 +64,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: job
         for module in _JOB_MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
@@ -76,14 +78,18 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        command.add_argument("--result", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument(
+            "--result", metavar="PATH", help="write the result to a new Parquet folder"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = parameter.annotation
             if isinstance(kind, UnionType):
                 (kind,) = set(get_args(kind)) - {NoneType}
             if kind in _OPTIONS:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[kind])
+                command.add_argument(
+                    flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[kind]
+                )
     return parser
 
 

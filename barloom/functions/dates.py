@@ -13,17 +13,17 @@ _TIME_AFTER_DATE = r"\A.{10}T([01]\d|2[0-3]):[0-5]\d"
 
 
 def parse_date(text: Column) -> Column:
-    """Exactly a valid ``yyyy-MM-dd``, else null. A plain cast would also take ``2024`` or ``2024-1-5``."""
+    """Exactly a valid ``yyyy-MM-dd``, else null. A plain cast would also take ``2024-1-5``."""
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
 def session_date(bar_time: Column) -> Column:
-    """The exchange's own date of a bar; applying the UTC offset would move Asian sessions a day back."""
+    """The exchange's own date of a bar; in UTC an Asian session would start a day earlier."""
     return parse_date(F.substring(bar_time, 1, 10))
 
 
 def wall_clock_hour(bar_time: Column) -> Column:
-    """Start of the exchange-local hour of a ``yyyy-MM-ddTHH:mm...`` text; null if it has no such start."""
+    """The exchange-local hour of a text that starts with ``yyyy-MM-ddTHH:mm``, else null."""
     hour = F.when(bar_time.rlike(_TIME_AFTER_DATE), F.substring(bar_time, 12, 2).try_cast("int"))
     return _at_hour(session_date(bar_time), hour)
 

@@ -34,7 +34,7 @@ def with_decimals_as_doubles(frame: DataFrame) -> DataFrame:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal with optional sign and exponent; null for spaces, units, ``NaN`` and such."""
+    """A finite decimal with optional sign and exponent; null for spaces, units or ``NaN``."""
     number = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
     return F.when(F.abs(number) < math.inf, text.try_cast("double"))
 

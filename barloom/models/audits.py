@@ -26,10 +26,11 @@ def manifest_gaps(manifest: DataFrame, instruments: DataFrame) -> DataFrame:
         F.expr("collect_set(IF(path != '', run_date, NULL)) AS landed_runs"),
     )
     expected = F.when(F.col("tracked"), manifest.agg(F.collect_set("run_date")).scalar())
+    unlanded = F.expr("array_except(expected_runs, coalesce(landed_runs, array()))")
     return (
         listed.join(instruments.selectExpr("ticker", "true AS tracked"), "ticker", "full")
         .withColumn("expected_runs", expected.otherwise(F.col("listed_runs")))
-        .withColumn("run_date", F.expr("explode(array_except(expected_runs, coalesce(landed_runs, array())))"))
+        .withColumn("run_date", F.explode(unlanded))
         .selectExpr(
             "run_date",
             "ticker",
@@ -119,7 +120,8 @@ def missing_sessions(
         .where(is_session("date"))
     )
     follows_stored_session = f"""
-        exists(sequence(prev_date, date), day -> day NOT IN (prev_date, date) AND {is_session("day")})"""
+        exists(sequence(prev_date, date),
+               day -> day NOT IN (prev_date, date) AND {is_session("day")})"""
     return (
         with_previous(missing, ["ticker"], ["date"], "date")
         .withColumn("gap_no", F.count_if(F.expr(follows_stored_session)).over(history))
@@ -134,9 +136,12 @@ def missing_sessions(
 
 
 def refetch_requests(gaps: DataFrame, as_of: date) -> DataFrame:
-    """Per ticker with :func:`missing_sessions`, the shortest calendar period that covers them all."""
+    """Per ticker with gaps, the shortest calendar period that covers them all."""
     calendar_periods = [period for period in PERIODS if not period.endswith("d")]
-    covering = [F.when(in_period(period, as_of, F.col("first_missing")), period) for period in calendar_periods]
+    covering = [
+        F.when(in_period(period, as_of, F.col("first_missing")), period)
+        for period in calendar_periods
+    ]
     return (
         gaps.groupBy("ticker")
         .agg(

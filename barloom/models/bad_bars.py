@@ -28,7 +28,8 @@ _FEATURES = {
 
 _HINDSIGHT = """
     CASE WHEN has_split THEN 'split'
-         WHEN abs(ln(close / settled_close)) > greatest(abs(move) / 2, ln(1.25D)) THEN 'contradicted'
+         WHEN abs(ln(close / settled_close)) > greatest(abs(move) / 2, ln(1.25D))
+             THEN 'contradicted'
          WHEN abs(move) > ln(2) AND abs(ln(next_close / prev_close)) < abs(move) / 5 THEN 'undone'
          WHEN abs(move) > ln(2) AND abs(ln(close / earlier_close)) < abs(move) / 5 THEN 'rebound'
          WHEN next_close IS NOT NULL THEN 'confirmed' END"""
@@ -37,8 +38,12 @@ _HINDSIGHT = """
 def _sightings(raw_prices: DataFrame, fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """Each close ever stored or delivered for a session, with how often, and its latest bar."""
     columns = (*PRICE_KEY, *OHLCV, "stock_splits")
-    daily = bars.join(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), "fetch_id", "left_semi")
-    stored = with_finite_numbers(raw_prices).selectExpr(*columns, f"{BEFORE_ANY_DELIVERY}L AS bar_id")
+    daily = bars.join(
+        fetches.where(F.col("bar_interval") == DAILY_INTERVAL), "fetch_id", "left_semi"
+    )
+    stored = with_finite_numbers(raw_prices).selectExpr(
+        *columns, f"{BEFORE_ANY_DELIVERY}L AS bar_id"
+    )
     return (
         stored.unionByName(dated_bars(daily).select(*columns, "bar_id"))
         .where("date IS NOT NULL AND close > 0")
@@ -56,6 +61,9 @@ def _surroundings(sightings: DataFrame) -> DataFrame:
     """Per session, the close that most deliveries agree on, and the settled history around it."""
     history = Window.partitionBy("ticker").orderBy("date")
     before = history.rowsBetween(Window.unboundedPreceding, -1)
+    volume = F.expr("IF(settled.volume >= 0, settled.volume, NULL)")
+    # A history starts with an ordinary move of 2%, and no single move counts for more than 25%.
+    step = F.expr("least(coalesce(abs(ln(settled_close / prev_close)), 0.02D), 0.25D)")
     return (
         sightings.groupBy(*PRICE_KEY)
         .agg(
@@ -68,12 +76,11 @@ def _surroundings(sightings: DataFrame) -> DataFrame:
                 "prev_close": F.lag("settled_close").over(history),
                 "earlier_close": F.lag("settled_close", 2).over(history),
                 "next_close": F.lead("settled_close").over(history),
-                "usual_volume": F.expr("avg(IF(settled.volume >= 0, settled.volume, NULL))").over(before),
+                "usual_volume": F.avg(volume).over(before),
             }
         )
-        .withColumn("step", F.expr("IF(prev_close IS NULL, 0.02D, least(abs(ln(settled_close / prev_close)), 0.25D))"))
-        .withColumn("usual_move", F.avg("step").over(before))
-        .drop("settled", "step")
+        .withColumn("usual_move", F.avg(step).over(before))
+        .drop("settled")
     )
 
 
@@ -94,15 +101,22 @@ def error_scores(
     moves = (
         sightings.drop("has_split")
         .join(_surroundings(sightings), list(PRICE_KEY))
-        .selectExpr("*", "(close - prev_close) / prev_close AS price_move", "ln(close) - ln(prev_close) AS move")
+        .selectExpr(
+            "*",
+            "(close - prev_close) / prev_close AS price_move",
+            "ln(close) - ln(prev_close) AS move",
+        )
         .where(F.abs("price_move") > threshold)
     )
     shown = (*PRICE_KEY, "close", "prev_close", "price_move")
     moves = materialize(
         with_attribute(moves, instruments, "asset_class").selectExpr(
-            *shown, f"{_HINDSIGHT} AS hindsight", *(f"{sql} AS {name}" for name, sql in _FEATURES.items())
+            *shown,
+            f"{_HINDSIGHT} AS hindsight",
+            *(f"{sql} AS {name}" for name, sql in _FEATURES.items()),
         )
     )
     known = moves.where(F.col("date") <= train_until).dropna(subset="hindsight")
-    probability = fit_probability(known.withColumn("label", F.expr("hindsight != 'confirmed'")), _FEATURES)
+    examples = known.withColumn("label", F.expr("hindsight != 'confirmed'"))
+    probability = fit_probability(examples, list(_FEATURES))
     return moves.select(*shown, "hindsight", probability.alias("error_probability"))

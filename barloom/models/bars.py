@@ -32,7 +32,8 @@ def dated_bars(bars: DataFrame) -> DataFrame:
 
 def normalized_bars(bars: DataFrame) -> DataFrame:
     """Delivered bars in the stored price schema, with their ids; absent actions become 0."""
-    return dated_bars(bars).fillna(0.0, list(ACTIONS)).selectExpr("bar_id", "fetch_id", *PRICE_COLUMNS)
+    filled = dated_bars(bars).fillna(0.0, list(ACTIONS))
+    return filled.selectExpr("bar_id", "fetch_id", *PRICE_COLUMNS)
 
 
 def judge_fetches(fetches: DataFrame, bars: DataFrame, with_empty: bool = True) -> DataFrame:
@@ -124,7 +125,8 @@ def dividend_events(raw_prices: DataFrame, bars: DataFrame) -> DataFrame:
     reported = f"{is_finite_sql('dividends')} AND dividends != 0"
     columns = (*PRICE_KEY, "dividends AS dividend", "extracted_at")
     stored = raw_prices.where(reported).selectExpr(*columns, f"{BEFORE_ANY_DELIVERY}L AS bar_id")
-    delivered = dated_bars(bars.where(reported)).where("date IS NOT NULL").selectExpr(*columns, "bar_id")
+    dated = dated_bars(bars.where(reported)).where("date IS NOT NULL")
+    delivered = dated.selectExpr(*columns, "bar_id")
     latest = keep_latest(stored.unionByName(delivered), PRICE_KEY, "bar_id")
     return latest.select("date", "dividend", "ticker", "extracted_at")
 
@@ -144,5 +146,7 @@ def daily_from_intraday(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """True daily bars from the latest version of each intraday bar; intervals are never mixed."""
     intraday = accepted_bars(fetches.where(F.col("bar_interval") != DAILY_INTERVAL), bars)
     day = ("ticker", "bar_interval", "date")
-    latest = keep_latest(intraday.select(*day, "bar_time", "bar_id", *OHLCV), [*day, "bar_time"], "bar_id")
+    latest = keep_latest(
+        intraday.select(*day, "bar_time", "bar_id", *OHLCV), [*day, "bar_time"], "bar_id"
+    )
     return latest.groupBy(*day).agg(*roll_up("bar_time"), F.count("*").alias("bar_count"))

@@ -14,13 +14,13 @@ from barloom.sources.scratch import materialize
 
 
 def with_attribute(rows: DataFrame, instruments: DataFrame, name: str) -> DataFrame:
-    """Add a column of the instrument table; ``unknown`` where the ticker or the value is missing."""
+    """Add a column of the instrument table; ``unknown`` where ticker or value is missing."""
     joined = rows.join(instruments.select("ticker", name), "ticker", "left")
     return joined.fillna("unknown", [name])
 
 
 def biggest_movers(returns: DataFrame, count: int = 10) -> DataFrame:
-    """Each day's largest gains and losses. Spark trims to ``count`` in each task before the shuffle."""
+    """Each day's largest gains and losses. Every task trims to ``count`` before the shuffle."""
     day = Window.partitionBy("date", "direction").orderBy(F.abs("daily_return").desc(), "ticker")
     return (
         returns.where("daily_return != 0")
@@ -36,8 +36,8 @@ def sector_breadth(
 ) -> DataFrame:
     """Breadth, mean and exact median of each day's returns, per sector and for the whole market."""
     groups = ["date", "grain", "sector"]
-    by_sector = with_attribute(returns, instruments, "sector").select("date", "sector", "daily_return")
-    rows = materialize(by_sector).selectExpr(
+    by_sector = with_attribute(returns, instruments, "sector")
+    rows = materialize(by_sector.select("date", "sector", "daily_return")).selectExpr(
         "date", "daily_return", "stack(2, 'sector', sector, 'market', 'all') AS (grain, sector)"
     )
     breadth = rows.groupBy(*groups).agg(
@@ -59,11 +59,13 @@ def _share_of_lower(values: np.ndarray, lookback: int) -> np.ndarray:
 
 
 def volatility_percentiles(volatility: DataFrame, lookback: int = SESSIONS_PER_YEAR) -> DataFrame:
-    """The share of the day's other tickers, and of the ticker's own past, that was less volatile."""
+    """The share of the day's other tickers, and of the ticker's past, that was less volatile."""
     value = "volatility_30d_annualized_pct"
     rows = volatility.selectExpr(*PRICE_KEY, f"double({value}) AS {value}")
     rows = without_repeated_dates(rows, ["ticker"]).where(f"{value} IS NOT NULL")
-    rows = map_histories(rows, value, "own_percentile", lambda past: _share_of_lower(past, lookback))
+    rows = map_histories(
+        rows, value, "own_percentile", lambda past: _share_of_lower(past, lookback)
+    )
     rows = materialize(rows.drop("obs_count"))
     return rows.join(value_ranks(rows, ["date"], value), ["date", value]).selectExpr(
         *PRICE_KEY, value, "try_divide(below, total - 1) AS market_percentile", "own_percentile"

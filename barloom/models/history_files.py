@@ -43,7 +43,9 @@ def judge_files(history_files: DataFrame) -> DataFrame:
     files = with_column_once(history_files, "lines", lines)
     files = files.withColumn("header", F.expr("split(get(lines, 0), ',')"))
     files = with_column_once(files, "places", _column_places())
-    records = F.expr("transform(filter(lines, (line, place) -> place > 0), line -> split(line, ','))")
+    records = F.expr(
+        "transform(filter(lines, (line, place) -> place > 0), line -> split(line, ','))"
+    )
     files = with_column_once(files, "bars", F.transform(records, _bar))
     faults = {
         "empty": "bars IS NULL OR size(bars) = 0",

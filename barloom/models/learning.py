@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.defaults import ANOMALY_THRESHOLD, ROLLING_WINDOW
@@ -40,29 +40,33 @@ def volatility_forecasts(
         )
     )
     history = Window.partitionBy("ticker").orderBy(F.desc("age"))
-    long_run = F.coalesce(F.try_divide(F.sum("moved").over(history), F.sum("moves").over(history)), F.lit(0))
+    long_run = F.coalesce(
+        F.try_divide(F.sum("moved").over(history), F.sum("moves").over(history)), F.lit(0)
+    )
     features = {"long_run": F.ln(long_run + _SMALLEST_MOVE)}
     for name, span in (("last_block", 1), ("last_quarter", 3)):
         recent = history.rowsBetween(1 - span, 0)
         # Three long-run moves are mixed in, so that a halted month does not read as a calm one.
         size = (F.sum("moved").over(recent) + 3 * long_run) / (F.sum("moves").over(recent) + 3)
         features[name] = F.ln(size + _SMALLEST_MOVE)
-    outcome = F.expr(f"IF(moves >= {horizon_days // 2} AND largest <= {_CREDIBLE_MOVE}, ln(deviation), NULL)")
+    outcome = F.expr(
+        f"IF(moves >= {horizon_days // 2} AND largest <= {_CREDIBLE_MOVE}, ln(deviation), NULL)"
+    )
     label = F.when(F.lead("age").over(history) == F.col("age") - 1, F.lead(outcome).over(history))
-    states = materialize(
-        blocks.withColumns(features).select(
-            "ticker",
-            *features,
-            label.alias("label"),
-            F.sum("sessions").over(history).alias("train_count"),
-            F.lead("age").over(history).isNull().alias("is_latest"),
-        )
-        .where(F.col("train_count") >= min_sessions)
+    states = blocks.withColumns(features).select(
+        "ticker",
+        *features,
+        label.alias("label"),
+        F.sum("sessions").over(history).alias("train_count"),
+        F.lead("age").over(history).isNull().alias("is_latest"),
     )
-    fitted = fit_linear(states.dropna(subset="label"), features, min_examples=50)
+    states = materialize(states.where(F.col("train_count") >= min_sessions))
+    fitted = fit_linear(states.dropna(subset="label"), list(features), min_examples=50)
     # A normal distribution's deviation is 1.25 times its mean absolute value.
     deviation = 1.25 * F.exp("long_run") if fitted is None else F.exp(fitted)
-    return states.where("is_latest").select("ticker", "train_count", annualized_pct(deviation).alias("forecast_pct"))
+    return states.where("is_latest").select(
+        "ticker", "train_count", annualized_pct(deviation).alias("forecast_pct")
+    )
 
 
 def large_move_probabilities(
@@ -71,10 +75,10 @@ def large_move_probabilities(
     threshold: float = ANOMALY_THRESHOLD,
     min_sessions: int = ROLLING_WINDOW,
 ) -> DataFrame:
-    """For each return after the cutoff, how likely a large move was, judged from earlier rows only."""
+    """For each return after the cutoff, how likely a large move was, given only earlier rows."""
     history = Window.partitionBy("ticker").orderBy("date")
 
-    def total_until(expression: str, rows_back: int):
+    def total_until(expression: str, rows_back: int) -> Column:
         frame = history.rowsBetween(Window.unboundedPreceding, -rows_back)
         return F.coalesce(F.expr(f"sum({expression})").over(frame), F.lit(0))
 
@@ -102,7 +106,7 @@ def large_move_probabilities(
             *PRICE_KEY, "label", *(f"{sql} AS {name}" for name, sql in features.items())
         )
     )
-    probability = fit_probability(rows.where(F.col("date") <= cutoff), features)
+    probability = fit_probability(rows.where(F.col("date") <= cutoff), list(features))
     return rows.where(F.col("date") > cutoff).select(
         *PRICE_KEY, probability.alias("probability"), F.col("label").alias("is_large")
     )
@@ -122,8 +126,11 @@ def risk_segments(
     }
     tickers = (
         returns.groupBy("ticker")
-        .agg(F.count("*").alias("sessions"), *(F.expr(sql).alias(name) for name, sql in features.items()))
+        .agg(
+            F.count("*").alias("sessions"),
+            *(F.expr(sql).alias(name) for name, sql in features.items()),
+        )
         .where(F.col("sessions") >= min_sessions)
         .drop("sessions")
     )
-    return with_segments(materialize(tickers), features, count)
+    return with_segments(materialize(tickers), list(features), count)

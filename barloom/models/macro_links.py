@@ -25,7 +25,10 @@ def latest_values(macro: DataFrame, cutoff: date) -> DataFrame:
 
 
 def with_linked_series(
-    prices: DataFrame, instruments: DataFrame, macro: DataFrame, price_dates: DataFrame | None = None
+    prices: DataFrame,
+    instruments: DataFrame,
+    macro: DataFrame,
+    price_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Each price with the latest value, and its age, of the series that its ticker follows."""
     linked = prices.select(*PRICE_KEY, "close").join(
@@ -42,9 +45,11 @@ def with_linked_series(
     )
 
 
-def regime_statistics(returns: DataFrame, macro: DataFrame, spread_series: str = "T10Y2Y") -> DataFrame:
+def regime_statistics(
+    returns: DataFrame, macro: DataFrame, spread_series: str = "T10Y2Y"
+) -> DataFrame:
     """Each ticker's returns while the yield curve is inverted, normal or not yet observed."""
-    regime = "CASE WHEN spread < 0 THEN 'inverted' WHEN spread >= 0 THEN 'normal' ELSE 'unknown' END"
+    regime = "IF(spread IS NULL, 'unknown', IF(spread < 0, 'inverted', 'normal'))"
     return (
         with_series_values(returns, macro, {spread_series: "spread"})
         .groupBy("ticker", F.expr(regime).alias("regime"))
@@ -86,9 +91,13 @@ def sensitivities(
         .groupBy("ticker")
         .agg(F.count("*").alias("obs_count"), *means, *moments)
         .where(F.col("obs_count") >= min_sessions)
-        .selectExpr("*", f"IF({determinant} > {_COLLINEAR} * mm * yy, {determinant}, NULL) AS scale")
         .selectExpr(
-            "*", "(rm * yy - ry * my) / scale AS market_beta", "(ry * mm - rm * my) / scale AS yield_beta"
+            "*", f"IF({determinant} > {_COLLINEAR} * mm * yy, {determinant}, NULL) AS scale"
+        )
+        .selectExpr(
+            "*",
+            "(rm * yy - ry * my) / scale AS market_beta",
+            "(ry * mm - rm * my) / scale AS yield_beta",
         )
         .selectExpr(
             "ticker",

@@ -11,9 +11,9 @@ from barloom.functions.numbers import (
     with_decimals_as_doubles,
 )
 from barloom.operators.asof import with_series_values
-from barloom.operators.skew import fan_out_join
 from barloom.operators.rolling import rolling_correlation, rolling_deviation
 from barloom.operators.series import with_previous, without_repeated_dates
+from barloom.operators.skew import fan_out_join
 from barloom.schemas import PAIR, PRICE_KEY
 
 
@@ -104,7 +104,7 @@ def matched_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def correlations(matched: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
-    """Pearson correlation over each full window of :func:`matched_returns`; null if a side is flat."""
+    """Pearson correlation over each full window of matched returns; null if a side is flat."""
     order = ["date", "return_a", "return_b"]
     rolled = rolling_correlation(matched, PAIR, order, window, "return_a", "return_b")
     return rolled.where(f"obs_count = {window}").selectExpr(

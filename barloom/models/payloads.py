@@ -3,13 +3,13 @@
 A payload is judged inside its own row, so accepting or rejecting it whole needs no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.defaults import MACRO_SERIES, MISSING_VALUE_MARK, OBSERVATION_START
+from barloom.defaults import MISSING_VALUE_MARK, OBSERVATION_START
 from barloom.functions.dates import parse_date
 from barloom.functions.numbers import parse_number
 from barloom.functions.text import verdict
@@ -19,11 +19,6 @@ from barloom.operators.rows import with_column_once
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def series_table(spark: SparkSession, names: Mapping[str, str] = MACRO_SERIES) -> DataFrame:
-    """The configured series as a table, from a mapping of id to friendly name."""
-    return spark.createDataFrame(list(names.items()), "series_id STRING, metric_name STRING")
-
-
 def _parsed(element_type: str) -> Column:
     """The payload as ``body``, and ``complete`` only if it is one whole JSON value.
 

@@ -41,16 +41,23 @@ def resampled(prices: DataFrame) -> DataFrame:
     """Weekly and monthly bars, named by the first calendar day of their period."""
     starts = ", ".join(f"'{name}', trunc(date, '{unit}')" for name, unit in _RESAMPLE_UNITS.items())
     bars = (
-        prices.selectExpr("*", f"stack({len(_RESAMPLE_UNITS)}, {starts}) AS (bar_interval, period_start)")
+        prices.selectExpr(
+            "*", f"stack({len(_RESAMPLE_UNITS)}, {starts}) AS (bar_interval, period_start)"
+        )
         .groupBy("ticker", "bar_interval", "period_start")
-        .agg(*roll_up("date"), F.sum("dividends").alias("dividends"), F.count("*").alias("session_count"))
+        .agg(
+            *roll_up("date"),
+            F.sum("dividends").alias("dividends"),
+            F.count("*").alias("session_count"),
+        )
     )
     return with_decimals_as_doubles(bars)
 
 
 def split_adjusted(prices: DataFrame) -> DataFrame:
     """Prices and volumes restated for all later splits; their product stays the same."""
-    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     factor = F.product(F.expr("IF(stock_splits > 0, double(stock_splits), NULL)")).over(later)
     return prices.withColumn("split_factor", F.coalesce(factor, F.lit(1.0))).selectExpr(
         *PRICE_KEY,
@@ -82,13 +89,13 @@ def holder_returns(prices: DataFrame) -> DataFrame:
 
 def deepest_drawdowns(prices: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier high, with its peak, trough and recovery dates."""
-    so_far = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    from_now = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("ticker").orderBy("date")
+    from_now = Window.partitionBy("ticker").orderBy(F.desc("date"))
     path = (
         prices.where("close > 0")
         .selectExpr(*PRICE_KEY, "double(close) AS close")
         .withColumn("peak", F.max("close").over(so_far))
-        .withColumn("old_peak", F.lag("peak").over(Window.partitionBy("ticker").orderBy("date")))
+        .withColumn("old_peak", F.lag("peak").over(so_far))
         .withColumn("peak_date", F.expr("max(IF(peak <=> old_peak, NULL, date))").over(so_far))
         .withColumn("recovery_date", F.expr("min(IF(close = peak, date, NULL))").over(from_now))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
 from barloom.models.marts import watchlist_members
-from barloom.operators.skew import fan_out_join, lookup_join
 from barloom.operators.rolling import rolling_deviation
+from barloom.operators.skew import fan_out_join, lookup_join
 from barloom.operators.vectors import as_matrix, sum_over_vectors
 from barloom.schemas import PRICE_KEY
 from barloom.sources.scratch import materialize
@@ -61,7 +61,8 @@ def risk_parity(
         rows = as_matrix(group["vector"])
         exposure = _minimize(lambda at: _newton_terms(rows, at, shrinkage), rows.shape[1])
         weights = _stakes(rows, exposure, shrinkage) / group["length"].to_numpy()
-        return group.select(["watchlist_id", "ticker"]).append_column("weight", [weights / weights.sum()])
+        weights /= weights.sum()
+        return group.select(["watchlist_id", "ticker"]).append_column("weight", [weights])
 
     weights = (
         holdings.where(~F.col("watchlist_id").isin(long_lists))
@@ -78,7 +79,9 @@ def _solve_distributed(holdings: DataFrame, shrinkage: float) -> DataFrame:
     size = holdings.agg(F.max(F.size("vector"))).first()[0] or 1
 
     def summed_terms(at: np.ndarray) -> np.ndarray:
-        return sum_over_vectors(holdings, lambda rows: _newton_terms(rows, at, shrinkage), size * (size + 1))
+        return sum_over_vectors(
+            holdings, lambda rows: _newton_terms(rows, at, shrinkage), size * (size + 1)
+        )
 
     exposure = _minimize(summed_terms, size)
 
@@ -86,7 +89,9 @@ def _solve_distributed(holdings: DataFrame, shrinkage: float) -> DataFrame:
     def stakes(batch: pd.Series) -> pd.Series:
         return pd.Series(_stakes(np.stack(batch.to_numpy()), exposure, shrinkage))
 
-    unscaled = holdings.select("watchlist_id", "ticker", (stakes("vector") / F.col("length")).alias("weight"))
+    unscaled = holdings.select(
+        "watchlist_id", "ticker", (stakes("vector") / F.col("length")).alias("weight")
+    )
     return unscaled.withColumn("weight", F.col("weight") / unscaled.agg(F.sum("weight")).scalar())
 
 

@@ -114,5 +114,7 @@ def overwritten_by_older(fetches: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy(*PRICE_KEY)
         .agg(*(F.expr(f"max_by({bar}, {order}) AS {side}") for side, order in orders.items()))
         .where("NOT stored.numbers <=> freshest.numbers")
-        .selectExpr(*PRICE_KEY, *(f"{side}.{name} AS {side}_{name}" for side in orders for name in shown))
+        .selectExpr(
+            *PRICE_KEY, *(f"{side}.{name} AS {side}_{name}" for side in orders for name in shown)
+        )
     )

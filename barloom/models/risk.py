@@ -22,7 +22,9 @@ def rolling_betas(returns: DataFrame, benchmark: str, window: int = ROLLING_WIND
     is_benchmark = F.col("ticker") == benchmark
     market = returns.where(is_benchmark).selectExpr("date", "daily_return AS market_return")
     matched = returns.where(~is_benchmark).join(F.broadcast(market), "date")
-    rolled = rolling_correlation(matched, ["ticker"], ["date"], window, "market_return", "daily_return")
+    rolled = rolling_correlation(
+        matched, ["ticker"], ["date"], window, "market_return", "daily_return"
+    )
     full = rolled.where(f"obs_count = {window}")
     return full.selectExpr(*PRICE_KEY, "slope AS beta", "correlation")
 
@@ -39,7 +41,7 @@ def exponential_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame
 
 
 def garch_fits(returns: DataFrame, min_sessions: int = 100) -> DataFrame:
-    """A variance-targeted GARCH(1,1) per ticker (Bollerslev, 1986), and its next-session forecast."""
+    """A variance-targeted GARCH(1,1) per ticker (Bollerslev, 1986), with a one-day forecast."""
     fits = reduce_histories(
         returns,
         "daily_return",

@@ -50,7 +50,9 @@ def return_vectors(
     )
     return (
         with_column_once(packed, "centred", F.expr("transform(returns, value -> value - mean)"))
-        .withColumn("length", F.expr("sqrt(aggregate(centred, 0D, (sum, value) -> sum + value * value))"))
+        .withColumn(
+            "length", F.expr("sqrt(aggregate(centred, 0D, (sum, value) -> sum + value * value))")
+        )
         .selectExpr("ticker", "transform(centred, value -> value / length) AS vector", "length")
     )
 
@@ -58,7 +60,8 @@ def return_vectors(
 def closest_peers(vectors: DataFrame, count: int = 5) -> DataFrame:
     """Each ticker's most correlated peers, exactly."""
     indexed = materialize(vectors.selectExpr("ticker AS id", "vector"))
-    return neighbours.nearest(indexed, count, places=4).toDF("ticker", "rank_no", "peer", "correlation")
+    peers = neighbours.nearest(indexed, count, places=4)
+    return peers.toDF("ticker", "rank_no", "peer", "correlation")
 
 
 def near_twins(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -67,14 +70,18 @@ def near_twins(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     return neighbours.similar_pairs(indexed, threshold).toDF("ticker_a", "ticker_b", "correlation")
 
 
-def factor_loadings(vectors: DataFrame, factors: int = 3, weekdays: int = ROLLING_WINDOW) -> DataFrame:
+def factor_loadings(
+    vectors: DataFrame, factors: int = 3, weekdays: int = ROLLING_WINDOW
+) -> DataFrame:
     """Each ticker's loadings on the leading right singular vectors, and the share they explain.
 
     Executors add up the day-by-day Gram matrix; only that small matrix is decomposed centrally.
     """
     vectors = materialize(vectors.select("ticker", "vector"))
     sums = sum_over_vectors(
-        vectors, lambda rows: np.vstack([rows.T @ rows, rows.sum(axis=0)]).ravel(), weekdays * (weekdays + 1)
+        vectors,
+        lambda rows: np.vstack([rows.T @ rows, rows.sum(axis=0)]).ravel(),
+        weekdays * (weekdays + 1),
     ).reshape(-1, weekdays)
     gram, total = sums[:-1], sums[-1]
     variances, directions = np.linalg.eigh(gram)

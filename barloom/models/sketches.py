@@ -59,7 +59,7 @@ def distinct_keys(bars: DataFrame) -> DataFrame:
 
 
 def heavy_tickers(bars: DataFrame, share: float = 0.01) -> DataFrame:
-    """Tickers with more than ``share`` of a run's rows; those within 0.1 points below may appear."""
+    """Tickers with over ``share`` of a run's rows; those up to 0.1 points below may appear."""
     cut = share - _FREQUENCY_ERROR
     if cut < _FREQUENCY_ERROR:
         raise ValueError(f"share must be at least {2 * _FREQUENCY_ERROR}")

@@ -58,7 +58,9 @@ MACRO = StagingModel(
     name="stg_macro",
     source="raw_macro",
     keep=f"date IS NOT NULL AND series_id IS NOT NULL AND {is_finite_sql('value')}",
-    columns=("date", "series_id", "metric_name", f"{_six_places('value')} AS value", "extracted_at"),
+    columns=(
+        "date", "series_id", "metric_name", f"{_six_places('value')} AS value", "extracted_at"
+    ),
 )
 
 

@@ -71,7 +71,9 @@ def volatility_suite() -> Suite:
     return Suite("fct_volatility", "fct_volatility", checks)
 
 
-def staging_tests(tickers: Universe = TICKERS, series: Universe = tuple(MACRO_SERIES)) -> list[Suite]:
+def staging_tests(
+    tickers: Universe = TICKERS, series: Universe = tuple(MACRO_SERIES)
+) -> list[Suite]:
     """Fifteen key, not-null and accepted-value tests on the staging views."""
     tests = {
         "stg_prices": [*_keyed(PRICE_KEY, *OHLCV), _known_ticker(tickers)],

@@ -39,11 +39,8 @@ def with_series_values(
     """
     last_day = observations.where(F.col("series_id").isin(*columns)).agg(F.max("date")).scalar()
     by_day = daily_values(observations, columns).withColumnRenamed("date", "_day")
-    return (
-        facts.withColumn("_day", F.when(F.col("date") > last_day, last_day).otherwise(F.col("date")))
-        .join(F.broadcast(by_day), "_day", "left")
-        .drop("_day")
-    )
+    day = F.when(F.col("date") > last_day, last_day).otherwise(F.col("date"))
+    return facts.withColumn("_day", day).join(F.broadcast(by_day), "_day", "left").drop("_day")
 
 
 def asof_join(

@@ -136,14 +136,19 @@ def _report(
         *(F.count_if(as_column(checks[slot].fails)).alias(slot) for slot in counted),
     )
     if key:
-        counts = counts.selectExpr("*", *(f"int(_rows > 1) AS {slot}" for slot in slots(UniqueCheck)))
+        counts = counts.selectExpr(
+            "*", *(f"int(_rows > 1) AS {slot}" for slot in slots(UniqueCheck))
+        )
         counted += slots(UniqueCheck)
         counts = counts.groupBy(*looked_up).agg(*sums(counted))
     # Lookups see one row per distinct value, so a frequent value costs no more than a rare one.
     for slot, check in lookups.items():
-        counts = _flag_unknown(counts, check, slot).withColumn(slot, F.expr(f"IF({slot}, _rows, 0)"))
+        counts = _flag_unknown(counts, check, slot).withColumn(
+            slot, F.expr(f"IF({slot}, _rows, 0)")
+        )
     totals = counts.agg(*sums([*counted, *lookups])).selectExpr(
-        "*", *(f"bigint(_rows <= {checks[slot].more_than}) AS {slot}" for slot in slots(RowCountCheck))
+        "*",
+        *(f"bigint(_rows <= {checks[slot].more_than}) AS {slot}" for slot in slots(RowCountCheck)),
     )
     for slot in slots(QueryCheck):
         found = table.sparkSession.sql(checks[slot].sql, table=table)
@@ -197,7 +202,9 @@ def summarize(report: DataFrame) -> DataFrame:
     return report.groupBy("suite_name").agg(
         F.count("*").alias("check_count"),
         F.expr("count_if(NOT success) AS failed_count"),
-        F.expr(f"array_join(sort_array(collect_list(IF(success, NULL, {name}))), ',') AS failed_checks"),
+        F.expr(
+            f"array_join(sort_array(collect_list(IF(success, NULL, {name}))), ',') AS failed_checks"
+        ),
         F.bool_and("success").alias("success"),
     )
 

@@ -31,7 +31,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], min_examples: int)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
-    """The logistic probability of the boolean ``label``; its smoothed share if a class is absent."""
+    """The logistic probability of the boolean ``label``; its smoothed share if it is constant."""
     total, positive = examples.agg(F.count("*"), F.count_if("label")).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))

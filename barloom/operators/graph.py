@@ -11,7 +11,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
 
 from barloom.sources.scratch import materialize
 
@@ -25,7 +24,7 @@ def spanning_forest(
     others = [name for name in edges.columns if name not in ends]
     edge = f"struct({cost} AS _cost, {', '.join([*ends, *others])})"
     chosen, _ = _contract(edges, ends, edge, task_edges)
-    return reduce(DataFrame.unionByName, chosen).selectExpr(*(f"edge.{name}" for name in edges.columns))
+    return reduce(DataFrame.unionByName, chosen).select("edge.*").select(*edges.columns)
 
 
 def connected_components(
@@ -64,10 +63,12 @@ def _contract(
             links.join(roots.selectExpr("node AS a", "root AS root_a"), "a")
             .join(roots.selectExpr("node AS b", "root AS root_b"), "b")
             .where("root_a != root_b")
-            .groupBy(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+            .groupBy(
+                F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
+            )
             .agg(F.min("edge").alias("edge"))
         )
-    schema = StructType(list(links.schema)).add("taken", BooleanType()).add("root", links.schema["a"].dataType)
+    schema = links.selectExpr("*", "true AS taken", "a AS root").schema
     rest = links.coalesce(1).sortWithinPartitions("edge").mapInArrow(_merge_in_order, schema)
     chosen.append(rest.where("taken").select("edge"))
     levels.append(rest.selectExpr("explode(array(a, b)) AS node", "root").distinct())
@@ -75,7 +76,7 @@ def _contract(
 
 
 def _follow_to_roots(pointers: DataFrame) -> DataFrame:
-    """Double every pointer until it rests. Of two nodes that chose each other, the smaller is root."""
+    """Double each pointer until it rests. Of two nodes that chose each other, the lesser leads."""
     while True:
         pointers = materialize(
             pointers.join(pointers.selectExpr("node AS root", "root AS onward"), "root")
@@ -102,7 +103,8 @@ def _merge_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return a != b
 
     marked = [
-        (batch, list(map(merge, batch["a"].to_pylist(), batch["b"].to_pylist()))) for batch in batches
+        (batch, list(map(merge, batch["a"].to_pylist(), batch["b"].to_pylist())))
+        for batch in batches
     ]
     for batch, taken in marked:
         roots = pa.array(map(find, batch["a"].to_pylist()), batch["a"].type)

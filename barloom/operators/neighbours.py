@@ -57,7 +57,7 @@ def similar_pairs(
 
     Random hyperplanes (Charikar, 2002) sort the vectors into buckets of about ``bucket_rows``, and
     this is repeated until a pair at the threshold is missed with probability ``miss_rate``. Crowded
-    buckets are split into blocks, not cut short. Only the first bucket that holds a pair reports it.
+    buckets are split into blocks, not cut short. A pair is reported by its first shared bucket.
     """
     bits = max(0, math.ceil(math.log2(max(vectors.count(), 1) / bucket_rows)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits

@@ -30,7 +30,9 @@ def _band_offsets(banded: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _ranks_in_bands(banded: DataFrame, bands: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def _ranks_in_bands(
+    banded: DataFrame, bands: DataFrame, groups: Sequence[str], value: str
+) -> DataFrame:
     so_far = F.sum("ties").over(Window.partitionBy(*groups, "_band").orderBy(value))
     return (
         banded.groupBy(*groups, "_band", value)

@@ -3,7 +3,7 @@
 Spark evaluates a sliding frame from scratch for every row, which for a correlation over 30 rows
 costs more than all else in its job. Here each row gets the moments of a short block, and a window
 is merged from a few blocks found with ``lag`` (Chan, Golub and LeVeque, 1979). Nothing is ever
-subtracted from a running total, so an outlier leaves no trace and a constant window gives exactly 0.
+subtracted from a running total, so an outlier leaves no trace and a flat window gives exactly 0.
 """
 
 import math
@@ -22,7 +22,9 @@ def rolling_deviation(
 ) -> DataFrame:
     """Add ``obs_count``, the rows in the window, and the sample ``deviation`` of their values."""
     return _window_moments(rows, keys, order, size, {"x": value}).selectExpr(
-        *rows.columns, "obs_count", "IF(_all_n > 1, sqrt(_all_xx / (_all_n - 1)), NULL) AS deviation"
+        *rows.columns,
+        "obs_count",
+        "IF(_all_n > 1, sqrt(_all_xx / (_all_n - 1)), NULL) AS deviation",
     )
 
 
@@ -57,7 +59,8 @@ def _window_moments(
     width = math.isqrt(size)
     covered = size - size % width
     rows, block = _merge(rows, series, list(values), dict.fromkeys(range(width), row), "_block")
-    parts = dict.fromkeys(range(0, covered, width), block) | dict.fromkeys(range(covered, size), row)
+    parts = dict.fromkeys(range(0, covered, width), block)
+    parts |= dict.fromkeys(range(covered, size), row)
     return _merge(rows, series, list(values), parts, "_all")[0]
 
 
@@ -90,7 +93,9 @@ def _merge(
     merged = {axis: f"{prefix}_from_{axis} + {prefix}_by_{axis}" for axis in axes}
     merged |= {a + b: products(a, b) for a, b in combinations_with_replacement(axes, 2)}
     count = f"{' + '.join(part['n'] for part in parts)} AS {prefix}_n"
-    shifts = [f"({weighted(axis)}) / greatest({prefix}_n, 1D) AS {prefix}_by_{axis}" for axis in axes]
+    shifts = [
+        f"({weighted(axis)}) / greatest({prefix}_n, 1D) AS {prefix}_by_{axis}" for axis in axes
+    ]
     rows = (
         rows.selectExpr("*", *fetched)
         .selectExpr("*", count, *map(anchor, axes))

@@ -40,7 +40,7 @@ def upsert(
     insert_only: Collection[str] = (),
     insert_order: str | None = None,
 ) -> DataFrame:
-    """Insert the new keys of ``batch`` and update the known ones, as :func:`keep_latest` decides."""
+    """Insert the new keys of ``batch`` and update the known ones, by :func:`keep_latest`."""
     rows = stored.unionByName(batch.selectExpr(*stored.columns))
     return keep_latest(rows, keys, order, insert_only, insert_order)
 

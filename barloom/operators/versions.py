@@ -50,15 +50,21 @@ def _versions_within(rows: DataFrame, keys: Sequence[str], order: str) -> DataFr
         rows.withColumn("previous", F.lag("_values").over(arrivals))
         .where("NOT _values <=> previous")
         .withColumns(
-            {"version_no": F.row_number().over(arrivals), "replaced_at": F.lead(order).over(arrivals)}
+            {
+                "version_no": F.row_number().over(arrivals),
+                "replaced_at": F.lead(order).over(arrivals),
+            }
         )
     )
 
 
 def _stitch(versions: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Join per-block versions up. A block's first is none if the block before ends the same way."""
+    """Join the blocks' versions up, dropping a first one that only continues the block before."""
     forward = Window.partitionBy(*keys).orderBy("_block")
-    later = Window.partitionBy(*keys).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(*keys).orderBy(F.desc("_block"))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
+    versions_so_far = F.expr("sum(_count - int(_continues))").over(forward)
+    first_real_version = F.expr(f"IF(_continues, _first.replaced_at, _first.{order})")
     seams = (
         versions.groupBy(*keys, "_block")
         .agg(
@@ -73,8 +79,8 @@ def _stitch(versions: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
             "_block",
             "_carried",
             "_continues",
-            (F.expr("sum(_count - int(_continues))").over(forward) - F.col("_count")).alias("_shift"),
-            F.expr(f"min(IF(_continues, _first.replaced_at, _first.{order}))").over(later).alias("_next"),
+            (versions_so_far - F.col("_count")).alias("_shift"),
+            F.min(first_real_version).over(later).alias("_next"),
         )
     )
     return (

@@ -27,10 +27,14 @@ def price_anomalies(
 
 
 def anomaly_digest(
-    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, threshold: float = ANOMALY_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = SNAPSHOT_DATE,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> DataFrame:
     """Compose the one message that lists all recent price anomalies, if there are any."""
-    return alerts.digest(alerts.recent_anomalies(read_table(spark, data_dir, "raw_prices"), as_of, threshold))
+    prices = read_table(spark, data_dir, "raw_prices")
+    return alerts.digest(alerts.recent_anomalies(prices, as_of, threshold))
 
 
 def anomaly_digest_pages(
@@ -66,10 +70,11 @@ def alert_outbox(
     """Queue anomaly, failed check and failed task alerts as JSON, once each; return the outbox."""
     warehouse = Warehouse.at(spark, output_dir)
     anomalies = alerts.recent_anomalies(read_table(spark, data_dir, "raw_prices"), as_of)
+    suites = quality.suite_failure_summary(spark, data_dir, warehouse.root, as_of)
     queue_alerts(
         warehouse,
         alerts.anomaly_alerts(anomalies, as_of),
-        alerts.check_alerts(quality.suite_failure_summary(spark, data_dir, warehouse.root, as_of), as_of),
+        alerts.check_alerts(suites, as_of),
         alerts.task_alerts(read_table(spark, data_dir, "task_failures")),
     )
     return warehouse.outbox.read()

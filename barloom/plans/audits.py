@@ -15,13 +15,17 @@ def manifest_check(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Find the tickers for which a run's manifest shows no upload; if ``strict``, fail on one."""
     gaps = audits.manifest_gaps(*read_tables(spark, data_dir, "landing_manifest", "instruments"))
     if strict and (gap := gaps.first()):
-        raise QualityError(f"The run of {gap.run_date} has no upload of {gap.ticker!r}: {gap.problem}")
+        raise QualityError(
+            f"The run of {gap.run_date} has no upload of {gap.ticker!r}: {gap.problem}"
+        )
     return gaps
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count deliveries, empty deliveries and rows of both feeds per symbol, per run and in total."""
-    return audits.delivery_counts(*read_tables(spark, data_dir, "price_fetches", "delivered_bars", "macro_payloads"))
+    """Count each feed's deliveries, empty deliveries and rows per symbol, per run and in all."""
+    return audits.delivery_counts(
+        *read_tables(spark, data_dir, "price_fetches", "delivered_bars", "macro_payloads")
+    )
 
 
 def staging_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_gaps(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Find stretches of trading days missing from each ticker's history, to fetch them again."""
-    return audits.missing_sessions(*read_tables(spark, data_dir, "raw_prices", "instruments", "exchanges"), as_of)
+    return audits.missing_sessions(
+        *read_tables(spark, data_dir, "raw_prices", "instruments", "exchanges"), as_of
+    )
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:

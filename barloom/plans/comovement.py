@@ -30,13 +30,14 @@ def correlated_pairs_approx(
 def return_factors(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, factors: int = 3
 ) -> DataFrame:
-    """Learn the main common factors of the last 30 weekdays, and how much of each ticker they explain."""
+    """Learn the main common factors of the last 30 weekdays, and each ticker's share in them."""
     return similarity.factor_loadings(_vectors(spark, data_dir, as_of), factors)
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Group watched tickers that chains of strong current correlation link, across watchlists."""
-    return network.clusters(network.current_correlations(shared.matched_returns(spark, data_dir)), threshold)
+    pairs = network.current_correlations(shared.matched_returns(spark, data_dir))
+    return network.clusters(pairs, threshold)
 
 
 def correlation_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:

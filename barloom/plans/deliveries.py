@@ -67,7 +67,9 @@ def dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll intraday deliveries up to true daily bars; the upsert would keep only a day's last."""
-    return bars.daily_from_intraday(*read_tables(spark, data_dir, "price_fetches", "delivered_bars"))
+    return bars.daily_from_intraday(
+        *read_tables(spark, data_dir, "price_fetches", "delivered_bars")
+    )
 
 
 def import_history_files(
@@ -132,7 +134,9 @@ def macro_bundle(
     """
     answers, series = read_tables(spark, data_dir, "macro_payloads", "macro_series")
     judged = materialize(payloads.judge_payloads(payloads.labelled(answers, series)))
-    unanswered = series.join(bars.passing(judged).select("series_id").distinct(), "series_id", "left_anti")
+    unanswered = series.join(
+        bars.passing(judged).select("series_id").distinct(), "series_id", "left_anti"
+    )
     failed = Warehouse.at(spark, output_dir).save("reports/failed_series", unanswered)
     if bars.passing(judged).isEmpty() and not failed.isEmpty():
         raise QualityError("Every configured macro series failed")

@@ -15,7 +15,7 @@ from barloom.models.bars import arrival_batches
 from barloom.operators.checks import enforce
 from barloom.plans import shared
 from barloom.session import side_by_side
-from barloom.sources.inputs import read_table, read_tables, table_path
+from barloom.sources.inputs import read_snapshot, read_tables, table_path
 from barloom.sources.scratch import materialized
 from barloom.warehouse import loading, publishing, reporting
 from barloom.warehouse.layout import Warehouse
@@ -52,7 +52,9 @@ def stg_macro(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return with_decimals_as_doubles(view)
 
 
-def fct_daily_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fct_daily_returns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the mart of simple close-to-close returns."""
     return _publish_mart(output_dir, "fct_daily_returns", shared.daily_returns(spark, data_dir))
 
@@ -74,7 +76,9 @@ def fct_correlations(
     return _publish_mart(output_dir, "fct_correlations", marts.correlations(matched))
 
 
-def fct_macro_overlay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fct_macro_overlay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the mart of daily returns with six forward-filled macro indicators."""
     returns = shared.daily_returns(spark, data_dir, carried=("volume",))
     overlay = marts.macro_overlay(returns, shared.staged_macro(spark, data_dir))
@@ -121,17 +125,23 @@ def incremental_mart_refresh(
     The marts end up equal to a full rebuild. Returns the volatility mart.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    snapshot = read_table(spark, data_dir, "raw_prices")
+    snapshot = read_snapshot(spark, data_dir, "raw_prices")
     fetches, bars = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
     macro = shared.staged_macro(spark, data_dir)
     with materialized(shared.watched_pairs(spark, data_dir)) as pairs:
         _, cuts = side_by_side(
-            spark, lambda: loading.start_prices(warehouse, snapshot), lambda: arrival_batches(fetches, batches)
+            spark,
+            lambda: loading.start_prices(warehouse, snapshot),
+            lambda: arrival_batches(fetches, batches),
         )
         if not publishing.has_marts(warehouse):
-            publishing.rebuild_marts(warehouse, staging.staged_prices(warehouse.prices.read()), macro, pairs)
+            publishing.rebuild_marts(
+                warehouse, staging.staged_prices(warehouse.prices.read()), macro, pairs
+            )
         for in_batch in cuts:
-            landed = loading.load_prices(warehouse, fetches.where(in_batch), bars.where(in_batch), snapshot)
+            landed = loading.load_prices(
+                warehouse, fetches.where(in_batch), bars.where(in_batch), snapshot
+            )
             prices = staging.staged_prices(warehouse.prices.read())
             publishing.update_marts(warehouse, landed, prices, macro, pairs)
     return with_decimals_as_doubles(warehouse.mart("fct_volatility").read())

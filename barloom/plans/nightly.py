@@ -10,7 +10,7 @@ from barloom.models import alerts, audits, staging, suites
 from barloom.operators.checks import enforce, summarize
 from barloom.plans import shared
 from barloom.session import side_by_side
-from barloom.sources.inputs import read_tables
+from barloom.sources.inputs import read_snapshot, read_tables
 from barloom.warehouse import loading, publishing, reporting
 from barloom.warehouse.layout import Warehouse
 
@@ -29,8 +29,11 @@ def daily_run(
     starting it again. Returns the published macro overlay.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    price_inputs = read_tables(spark, data_dir, "price_fetches", "delivered_bars", "raw_prices")
-    macro_inputs = read_tables(spark, data_dir, "macro_payloads", "macro_series", "raw_macro")
+    fetches, bars, payloads = read_tables(
+        spark, data_dir, "price_fetches", "delivered_bars", "macro_payloads"
+    )
+    price_snapshot = read_snapshot(spark, data_dir, "raw_prices")
+    macro_snapshot = read_snapshot(spark, data_dir, "raw_macro")
     tickers, series = read_tables(spark, data_dir, "instruments", "macro_series")
 
     def alert_on(report: DataFrame, *others: DataFrame) -> None:
@@ -41,8 +44,8 @@ def daily_run(
     with reporting.alerting_step(warehouse, "load_deliveries", as_of):
         side_by_side(
             spark,
-            lambda: loading.load_prices(warehouse, *price_inputs),
-            lambda: loading.load_macro(warehouse, *macro_inputs),
+            lambda: loading.load_prices(warehouse, fetches, bars, price_snapshot),
+            lambda: loading.load_macro(warehouse, payloads, series, macro_snapshot),
         )
 
     with reporting.alerting_step(warehouse, "check_stored_prices", as_of):
@@ -54,7 +57,8 @@ def daily_run(
             lambda: reporting.write_report(warehouse, "raw_prices", stored, checks, as_of),
             lambda: warehouse.save("reports/manifest_gaps", gaps),
         )
-        alert_on(report, alerts.anomaly_alerts(alerts.recent_anomalies(stored["raw_prices"], as_of), as_of))
+        anomalies = alerts.recent_anomalies(stored["raw_prices"], as_of)
+        alert_on(report, alerts.anomaly_alerts(anomalies, as_of))
 
     with reporting.alerting_step(warehouse, "publish_models", as_of):
         prices = publishing.publish_staging(warehouse, staging.PRICES, warehouse.prices.path)

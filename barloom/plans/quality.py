@@ -1,6 +1,6 @@
 """Jobs that run the quality suites. Every check runs; with ``strict`` a failure then raises."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,19 @@ def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         case "fct_correlations":
             return marts.correlations(shared.matched_returns(spark, data_dir))
         case "fct_macro_overlay":
-            return marts.macro_overlay(shared.daily_returns(spark, data_dir), shared.staged_macro(spark, data_dir))
+            return marts.macro_overlay(
+                shared.daily_returns(spark, data_dir), shared.staged_macro(spark, data_dir)
+            )
     raise ValueError(f"Unknown model {name!r}")
 
 
 def _report(
-    warehouse: Warehouse, data_dir: str, name: str, checks: Iterable[Suite], as_of: date, strict: bool
+    warehouse: Warehouse,
+    data_dir: str,
+    name: str,
+    checks: Sequence[Suite],
+    as_of: date,
+    strict: bool,
 ) -> DataFrame:
     tables = {suite.model: _model(warehouse.spark, data_dir, suite.model) for suite in checks}
     report = write_report(warehouse, name, tables, checks, as_of)
@@ -46,8 +53,11 @@ def _report(
     return report
 
 
-def _suite_report(warehouse: Warehouse, data_dir: str, suite: Suite, as_of: date, strict: bool) -> DataFrame:
-    return _report(warehouse, data_dir, suite.name, [suite], as_of, strict).drop("suite_name", "model_name")
+def _suite_report(
+    warehouse: Warehouse, data_dir: str, suite: Suite, as_of: date, strict: bool
+) -> DataFrame:
+    report = _report(warehouse, data_dir, suite.name, [suite], as_of, strict)
+    return report.drop("suite_name", "model_name")
 
 
 def suite_raw_prices(
@@ -96,7 +106,9 @@ def staging_model_tests(
 ) -> DataFrame:
     """Report the fifteen key, not-null and accepted-value tests on the staging models."""
     tests = suites.staging_tests(*read_tables(spark, data_dir, "instruments", "macro_series"))
-    report = _report(Warehouse.at(spark, output_dir), data_dir, "staging_models", tests, as_of, strict)
+    report = _report(
+        Warehouse.at(spark, output_dir), data_dir, "staging_models", tests, as_of, strict
+    )
     return report.drop("suite_name")
 
 
@@ -122,8 +134,14 @@ def suite_failure_summary(
 ) -> DataFrame:
     """Say for the raw price, returns and volatility suites whether they passed, and what failed."""
     tickers = read_table(spark, data_dir, "instruments")
-    checks = [suites.raw_price_suite(as_of, tickers), suites.daily_return_suite(tickers), suites.volatility_suite()]
-    return summarize(_report(Warehouse.at(spark, output_dir), data_dir, "suites", checks, as_of, strict))
+    checks = [
+        suites.raw_price_suite(as_of, tickers),
+        suites.daily_return_suite(tickers),
+        suites.volatility_suite(),
+    ]
+    return summarize(
+        _report(Warehouse.at(spark, output_dir), data_dir, "suites", checks, as_of, strict)
+    )
 
 
 def raw_price_quarantine(
@@ -131,5 +149,7 @@ def raw_price_quarantine(
 ) -> DataFrame:
     """Copy the stored price rows that break a check to a quarantine table, naming those checks."""
     suite = suites.raw_price_suite(as_of, read_table(spark, data_dir, "instruments"))
-    failing = failing_rows(_model(spark, data_dir, suite.model).select(*PRICE_KEY, *OHLCV), suite.checks)
+    failing = failing_rows(
+        _model(spark, data_dir, suite.model).select(*PRICE_KEY, *OHLCV), suite.checks
+    )
     return Warehouse.at(spark, output_dir).save(f"quarantine/raw_prices/run_date={as_of}", failing)

@@ -1,4 +1,4 @@
-"""Reporting jobs on prices and returns: per ticker, across a day's tickers, and against macro data."""
+"""Reports on prices and returns: per ticker, across a day's tickers, and against macro data."""
 
 from datetime import date
 
@@ -15,8 +15,10 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.log_returns(shared.staged_prices(spark, data_dir))
 
 
-def trailing_period_returns(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
-    """Give each ticker's price change over the eleven standard trailing periods, ``1d`` to ``max``."""
+def trailing_period_returns(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Give each ticker's price change over the eleven trailing periods from ``1d`` to ``max``."""
     return performance.period_returns(shared.unambiguous_prices(spark, data_dir), as_of)
 
 
@@ -62,7 +64,9 @@ def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_section.volatility_percentiles(volatility)
 
 
-def latest_observation(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 30)) -> DataFrame:
+def latest_observation(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 30)
+) -> DataFrame:
     """Give every macro series' most recent value at a cutoff date."""
     return macro_links.latest_values(shared.staged_macro(spark, data_dir), cutoff)
 
@@ -79,4 +83,6 @@ def linked_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each ticker's returns while the yield curve is inverted and while it is not."""
-    return macro_links.regime_statistics(shared.usable_returns(spark, data_dir), shared.staged_macro(spark, data_dir))
+    return macro_links.regime_statistics(
+        shared.usable_returns(spark, data_dir), shared.staged_macro(spark, data_dir)
+    )

@@ -7,27 +7,37 @@ from barloom.sources.inputs import read_tables
 from barloom.warehouse.layout import Warehouse
 
 
-def price_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every version of each delivered daily bar, with the arrivals that began and ended it."""
-    versions = revisions.bar_versions(*read_tables(spark, data_dir, "price_fetches", "delivered_bars"))
+def price_revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each daily bar, with the arrivals that began and ended it."""
+    versions = revisions.bar_versions(
+        *read_tables(spark, data_dir, "price_fetches", "delivered_bars")
+    )
     return Warehouse.at(spark, output_dir).save("history/price_versions", versions)
 
 
 def macro_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every change to a macro value, with its old and new value and the answer that made it."""
-    return revisions.macro_revisions(*read_tables(spark, data_dir, "raw_macro", "macro_payloads", "macro_series"))
+    """List every change to a macro value, with both values and the answer that made it."""
+    return revisions.macro_revisions(
+        *read_tables(spark, data_dir, "raw_macro", "macro_payloads", "macro_series")
+    )
 
 
 def point_in_time_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each delivered session the macro value known that day, for honest backtests."""
     return revisions.known_values(
-        *read_tables(spark, data_dir, "delivered_bars", "instruments", "raw_macro", "macro_payloads")
+        *read_tables(
+            spark, data_dir, "delivered_bars", "instruments", "raw_macro", "macro_payloads"
+        )
     )
 
 
 def missed_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dividends and splits that are stored wrong because the upsert keeps their first value."""
-    return revisions.missed_actions(*read_tables(spark, data_dir, "price_fetches", "delivered_bars", "raw_prices"))
+    """Find dividends and splits that are stored wrong because the upsert keeps the first value."""
+    return revisions.missed_actions(
+        *read_tables(spark, data_dir, "price_fetches", "delivered_bars", "raw_prices")
+    )
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

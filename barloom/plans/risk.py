@@ -38,26 +38,34 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.equal_weight_performance(shared.usable_returns(spark, data_dir), watchlists)
 
 
-def risk_parity_weights(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
-    """Weight each watchlist's members so that all added equally to its risk of the last 30 weekdays."""
+def risk_parity_weights(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Weight each watchlist's members for equal shares in its risk over the last 30 weekdays."""
     vectors = similarity.return_vectors(shared.staged_prices(spark, data_dir), as_of)
     return portfolios.risk_parity(vectors, read_table(spark, data_dir, "watchlists"))
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 8, 30)) -> DataFrame:
-    """Learn from returns up to the cutoff to forecast each ticker's volatility for four weeks on."""
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 8, 30)
+) -> DataFrame:
+    """Learn from returns up to the cutoff to forecast the next four weeks' volatility."""
     known = shared.staged_prices(spark, data_dir).where(F.col("date") <= cutoff)
     return learning.volatility_forecasts(marts.usable_returns(known), cutoff)
 
 
-def large_move_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 30)) -> DataFrame:
-    """Learn up to the cutoff how likely a session is to raise an alert, and score the later ones."""
+def large_move_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 30)
+) -> DataFrame:
+    """Learn up to the cutoff how likely a session is to raise an alert, and score later ones."""
     return learning.large_move_probabilities(shared.usable_returns(spark, data_dir), cutoff)
 
 
 def ticker_risk_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Sort tickers into segments of similar move size, trading volume and jump frequency."""
-    return learning.risk_segments(shared.usable_returns(spark, data_dir, carried=("volume",)), segments)
+    return learning.risk_segments(
+        shared.usable_returns(spark, data_dir, carried=("volume",)), segments
+    )
 
 
 def bad_bar_scores(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
@@ -65,5 +73,7 @@ def bad_bar_scores(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_D
 
     The model learns from sessions up to the cutoff, so later ones show its accuracy on new data.
     """
-    tables = read_tables(spark, data_dir, "raw_prices", "price_fetches", "delivered_bars", "instruments")
+    tables = read_tables(
+        spark, data_dir, "raw_prices", "price_fetches", "delivered_bars", "instruments"
+    )
     return bad_bars.error_scores(*tables, cutoff)

@@ -7,7 +7,7 @@ limits the size of a micro-batch; by default all waiting files make one.
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.defaults import ANOMALY_THRESHOLD
-from barloom.sources.inputs import read_table, stream_table
+from barloom.sources.inputs import read_snapshot, read_table, stream_table
 from barloom.streaming import closes, failures, feed, ingest
 from barloom.warehouse import loading
 from barloom.warehouse.layout import Warehouse
@@ -21,7 +21,7 @@ def stream_price_ingest(
 ) -> DataFrame:
     """Fold price deliveries into the stored table as they arrive. A file holds whole fetches."""
     warehouse = Warehouse.at(spark, output_dir)
-    loading.start_prices(warehouse, read_table(spark, data_dir, "raw_prices"))
+    loading.start_prices(warehouse, read_snapshot(spark, data_dir, "raw_prices"))
     prices = ingest.StoredPrices(warehouse, lambda: read_table(spark, data_dir, "price_fetches"))
     return prices.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
@@ -34,7 +34,7 @@ def stream_macro_ingest(
 ) -> DataFrame:
     """Fold macro answers and their revisions into the stored table as they arrive."""
     warehouse = Warehouse.at(spark, output_dir)
-    loading.start_macro(warehouse, read_table(spark, data_dir, "raw_macro"))
+    loading.start_macro(warehouse, read_snapshot(spark, data_dir, "raw_macro"))
     macro = ingest.StoredMacro(warehouse, lambda: read_table(spark, data_dir, "macro_series"))
     return macro.catch_up(stream_table(spark, data_dir, "macro_payloads", files_per_batch))
 
@@ -105,7 +105,7 @@ def stream_macro_overlay(
     """Keep delivered closes joined to the six macro indicators while both feeds stream in."""
     overlay = closes.LiveOverlay(
         Warehouse.at(spark, output_dir),
-        read_table(spark, data_dir, "raw_macro"),
+        read_snapshot(spark, data_dir, "raw_macro"),
         lambda: read_table(spark, data_dir, "macro_series"),
     )
     return overlay.catch_up(

@@ -68,7 +68,7 @@ class DatedTable:
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> list[date]:
-        """Replace the periods that ``batch`` touches with ``combine(stored, batch)``; return them."""
+        """Replace the periods of ``batch`` with ``combine(stored, batch)``, and return them."""
         if not self.periods():
             self._write(combine(self.read([]), batch), self.path)
             return self.periods()
@@ -132,14 +132,15 @@ class DatedTable:
         scope: str = "dynamic",
         rebalance: bool = True,
     ) -> None:
-        rows = rows.selectExpr(*_column_names(self.schema)).withColumn(self._partition, self._period_start)
+        rows = rows.selectExpr(*_column_names(self.schema))
+        rows = rows.withColumn(self._partition, self._period_start)
         if rebalance:
             # Gathers small periods into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", self._partition)
         (
             rows.sortWithinPartitions(self._partition, *self.sort_by)
             .write.option("partitionOverwriteMode", scope)
-            # Under an attempt id of its own, a job does not commit the tasks that a killed one left.
+            # With its own attempt id, a job does not commit the tasks that a killed one left.
             .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
             .parquet(folder, mode=mode, partitionBy=self._partition, compression="snappy")
         )

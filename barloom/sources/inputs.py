@@ -1,15 +1,27 @@
 """The input tables, read by name with their declared schemas."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.defaults import MACRO_SERIES, TICKERS
 from barloom.operators.rows import spread_over_cores
 from barloom.schemas import INPUT_TABLES
+from barloom.sources import files
+
+logger = logging.getLogger(__name__)
 
 # Text compresses so well that a file too small to be split can hold much parsing work.
 _DOCUMENT_TABLES = ("macro_payloads", "history_files")
 
+# What stands in for a missing configuration table.
+_BUILT_IN_ROWS = {
+    "instruments": [{"ticker": ticker} for ticker in TICKERS],
+    "watchlists": [(1, ticker) for ticker in TICKERS],
+    "macro_series": [(series_id, name, None) for series_id, name in MACRO_SERIES.items()],
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them."""
@@ -17,11 +29,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
-    table = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one input table. A missing configuration table means the built-in universe."""
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    if name in _BUILT_IN_ROWS and not files.exists(spark, path):
+        logger.warning("%s does not exist; using the built-in %s", path, name)
+        return spark.createDataFrame(_BUILT_IN_ROWS[name], schema)
+    table = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
     return spread_over_cores(table) if name in _DOCUMENT_TABLES else table
 
 
+def read_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows that a new stored table starts with; none if the inputs hold no such table."""
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return spark.read.schema(INPUT_TABLES[name]).parquet()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

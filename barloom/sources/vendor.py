@@ -25,18 +25,24 @@ def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     as long as files are only added.
     """
     extension, id_column, symbol, text = _DOCUMENTS[name]
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+    files = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
+    )
     documents = files.select(
         "path",
         F.regexp_extract("path", rf"([^/]*)\.{extension}$", 1).alias(symbol),
         F.col("content").cast("string").alias(text),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND").alias("extracted_at"),
+        F.expr(
+            "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
+        ).alias("extracted_at"),
     )
     numbered = number_rows(documents, ["extracted_at", "path"], id_column)
     return numbered.select(id_column, symbol, text, "extracted_at")
 
 
-def normalize_history(history: DataFrame, extracted_at: datetime, ticker: str | None = None) -> DataFrame:
+def normalize_history(
+    history: DataFrame, extracted_at: datetime, ticker: str | None = None
+) -> DataFrame:
     """Bars under the vendor's column names, from any Spark source, in the stored price schema.
 
     Without ``ticker`` the frame must have that column. Other columns are dropped, and absent

@@ -137,10 +137,14 @@ class LiveOverlay(LiveTable):
         self.series = series
         columns = ", ".join(f"{name} DOUBLE" for name in OVERLAY_COLUMNS.values())
         self.delivered = warehouse.table("state/overlay_values", STORED_MACRO, period="year")
-        self.overlay = warehouse.table("live/macro_overlay", f"{_CLOSES}, {columns}", sort_by=["ticker", "date"])
+        self.overlay = warehouse.table(
+            "live/macro_overlay", f"{_CLOSES}, {columns}", sort_by=["ticker", "date"]
+        )
 
     def prepare(self, bars: DataFrame, payloads: DataFrame) -> DataFrame:
-        return _usable_closes(bars).unionByName(self._indicators(payloads), allowMissingColumns=True)
+        return _usable_closes(bars).unionByName(
+            self._indicators(payloads), allowMissingColumns=True
+        )
 
     def apply(self, batch: DataFrame) -> None:
         """Rewrite the months with new closes, and those from the earliest changed value onward."""

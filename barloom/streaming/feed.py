@@ -57,9 +57,14 @@ class QualityMonitor(LiveTable):
         flags = ", ".join(f"{name} BOOLEAN" for name in _COUNTED_FAULTS)
         counts = ", ".join(f"{name} BIGINT" for name in ("bar_count", *_COUNTED_FAULTS))
         self.seen = warehouse.table(
-            "state/monitored_bars", f"{hour}, bar_id BIGINT, {flags}", date_column="run_date", period="day"
+            "state/monitored_bars",
+            f"{hour}, bar_id BIGINT, {flags}",
+            date_column="run_date",
+            period="day",
+        )
+        self.report = warehouse.table(
+            "live/feed_quality", f"{hour}, {counts}", date_column="run_date"
         )
-        self.report = warehouse.table("live/feed_quality", f"{hour}, {counts}", date_column="run_date")
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         return dated_bars(bars).select(
@@ -89,8 +94,11 @@ class HourlyBars(LiveTable):
     def __init__(self, warehouse: Warehouse, fetches: Lookup) -> None:
         super().__init__(warehouse)
         self.fetches = fetches
-        bar = f"date DATE, ticker STRING, bar_interval STRING, hour_start TIMESTAMP_NTZ, {OHLCV_FIELDS}"
-        self.minutes = warehouse.table("state/minute_bars", f"{bar}, bar_time STRING, bar_id BIGINT", period="day")
+        hour = "date DATE, ticker STRING, bar_interval STRING, hour_start TIMESTAMP_NTZ"
+        bar = f"{hour}, {OHLCV_FIELDS}"
+        self.minutes = warehouse.table(
+            "state/minute_bars", f"{bar}, bar_time STRING, bar_id BIGINT", period="day"
+        )
         self.hours = warehouse.table("live/hourly_bars", f"{bar}, bar_count BIGINT", period="day")
 
     def prepare(self, bars: DataFrame) -> DataFrame:

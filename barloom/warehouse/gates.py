@@ -16,7 +16,9 @@ _FEEDS = {
 }
 
 
-def record_rejections(warehouse: Warehouse, feed: str, judged: DataFrame, strict: bool = False) -> None:
+def record_rejections(
+    warehouse: Warehouse, feed: str, judged: DataFrame, strict: bool = False
+) -> None:
     """Add rejected deliveries to the feed's record, once each; if ``strict``, then fail on any."""
     id_column, symbol_column = _FEEDS[feed]
     rows = rejected(judged).selectExpr(
@@ -25,7 +27,7 @@ def record_rejections(warehouse: Warehouse, feed: str, judged: DataFrame, strict
     warehouse.rejections(feed).append_new(rows, ["delivery_id", "reason"])
     if strict and (example := rows.first()):
         raise QualityError(
-            f"Rejected delivery {example.delivery_id} of {feed} for {example.symbol!r}: {example.reason}"
+            f"{feed}: rejected {example.delivery_id} for {example.symbol!r}: {example.reason}"
         )
 
 

@@ -71,10 +71,14 @@ def require_landed(warehouse: Warehouse, judged: DataFrame, run_dates: Sequence[
     listed = warehouse.manifest.read({day.replace(day=1) for day in run_dates}).where("path != ''")
     missing = passing(judged).join(listed, ["run_date", "ticker"], "left_anti").first()
     if missing:
-        raise QualityError(f"Nothing was landed for {missing.ticker!r} in the run of {missing.run_date}")
+        raise QualityError(
+            f"Nothing was landed for {missing.ticker!r} in the run of {missing.run_date}"
+        )
 
 
-def land_macro_batch(warehouse: Warehouse, judged: DataFrame, keep_reruns: bool = False) -> list[date]:
+def land_macro_batch(
+    warehouse: Warehouse, judged: DataFrame, keep_reruns: bool = False
+) -> list[date]:
     """Land one bundle of labelled observations per run date and return the run dates.
 
     A bundle holds each series' last passing payload and replaces that of an earlier landing. With
@@ -84,7 +88,7 @@ def land_macro_batch(warehouse: Warehouse, judged: DataFrame, keep_reruns: bool
     def combine(landed: DataFrame, arriving: DataFrame) -> DataFrame:
         if not keep_reruns:
             return arriving
-        return landed.join(judged.select("payload_id"), "payload_id", "left_anti").unionByName(arriving)
+        return landed.join(judged, "payload_id", "left_anti").unionByName(arriving)
 
     chosen = judged if keep_reruns else newest_passing(judged, ["run_date", "series_id"])
     run_dates = warehouse.landed_macro.merge(observations(chosen), combine)
@@ -117,7 +121,8 @@ def inventory(warehouse: Warehouse, prefixes: Sequence[str]) -> DataFrame:
         reader = spark.read.schema("date DATE").option("recursiveFileLookup", True)
         rows = reader.parquet(folder) if files.exists(spark, folder) else reader.parquet()
         counts = rows.groupBy(F.col("_metadata.file_path").alias("path")).count()
-        return files.list_files(spark, folder).join(counts, "path").withColumn("prefix", F.lit(prefix))
+        listing = files.list_files(spark, folder).withColumn("prefix", F.lit(prefix))
+        return listing.join(counts, "path")
 
     run_date = F.regexp_extract("path", r".*/run_date=([^/]+)/", 1).try_cast("date")
     return (

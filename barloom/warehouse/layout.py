@@ -17,7 +17,7 @@ STORED_MACRO = f"{RAW_MACRO}, payload_id BIGINT, entry_no INT"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """All outputs under one root folder."""
+    """All outputs under one root. Its ``raw`` folder can serve other jobs as their ``data_dir``."""
 
     spark: SparkSession
     root: str
@@ -25,7 +25,7 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> "Warehouse":
-        """The warehouse in ``output_dir``; without one, a new one that lasts for the application."""
+        """The warehouse in ``output_dir``, or else a new one that lasts for the application."""
         if output_dir:
             return cls(spark, files.qualified(spark, output_dir))
         folder = files.qualified(spark, scratch.new_folder(spark))
@@ -51,29 +51,42 @@ class Warehouse:
     def landed_prices(self) -> DatedTable:
         schema = f"bar_id BIGINT, fetch_id BIGINT, {RAW_PRICES}, fetch_ticker STRING, run_date DATE"
         return self.table(
-            "landing/prices", schema, date_column="run_date", period="day", sort_by=["fetch_ticker", "bar_id"]
+            "landing/prices",
+            schema,
+            date_column="run_date",
+            period="day",
+            sort_by=["fetch_ticker", "bar_id"],
         )
 
     @property
     def landed_macro(self) -> DatedTable:
         schema = f"{STORED_MACRO}, run_date DATE"
         return self.table(
-            "landing/macro", schema, date_column="run_date", period="day", sort_by=["series_id", "date"]
+            "landing/macro",
+            schema,
+            date_column="run_date",
+            period="day",
+            sort_by=["series_id", "date"],
         )
 
     @property
     def manifest(self) -> DatedTable:
-        schema = "run_date DATE, ticker STRING, fetch_id BIGINT, landing_key STRING, row_count BIGINT, path STRING"
+        schema = (
+            "run_date DATE, ticker STRING, fetch_id BIGINT, landing_key STRING, row_count BIGINT, "
+            "path STRING"
+        )
         return self.table("landing/manifest", schema, date_column="run_date")
 
     @property
     def prices(self) -> DatedTable:
-        return self.table("raw/raw_prices", STORED_PRICES, sort_by=["ticker", "date"])
+        return self.table("raw/raw_prices.parquet", STORED_PRICES, sort_by=["ticker", "date"])
 
     @property
     def macro(self) -> DatedTable:
         # Each answer restates a whole history, so finer partitions would save no rewriting.
-        return self.table("raw/raw_macro", STORED_MACRO, period="year", sort_by=["series_id", "date"])
+        return self.table(
+            "raw/raw_macro.parquet", STORED_MACRO, period="year", sort_by=["series_id", "date"]
+        )
 
     def rejections(self, feed: str) -> DatedTable:
         """The deliveries of one feed that its gate turned down."""

@@ -81,7 +81,11 @@ def merge_bars_with_outcomes(warehouse: Warehouse, normalized: DataFrame) -> Dat
 
 
 def load_prices(
-    warehouse: Warehouse, fetches: DataFrame, bars: DataFrame, snapshot: DataFrame, strict: bool = False
+    warehouse: Warehouse,
+    fetches: DataFrame,
+    bars: DataFrame,
+    snapshot: DataFrame,
+    strict: bool = False,
 ) -> DataFrame:
     """Gate, land and upsert price deliveries; return the landed bars of these fetches.
 
@@ -111,7 +115,9 @@ def load_prices(
     return landed.join(fetches, "fetch_id", "left_semi")
 
 
-def load_macro(warehouse: Warehouse, payloads: DataFrame, series: DataFrame, snapshot: DataFrame) -> None:
+def load_macro(
+    warehouse: Warehouse, payloads: DataFrame, series: DataFrame, snapshot: DataFrame
+) -> None:
     """Gate, land and upsert the payloads of the configured series; fail if none passes."""
 
     def land() -> list[date]:
@@ -131,9 +137,11 @@ def load_macro(warehouse: Warehouse, payloads: DataFrame, series: DataFrame, sna
 
 
 def restore_prices(warehouse: Warehouse, snapshot: DataFrame, last_run: date) -> DataFrame:
-    """Replay the landed runs up to ``last_run`` on a snapshot, run by run, into a table of its own."""
+    """Replay the landed runs up to ``last_run`` on a snapshot, in order, into a new table."""
     runs = [day for day in warehouse.landed_prices.periods() if day <= last_run]
-    restored = warehouse.table(f"restored/raw_prices_{last_run:%Y%m%d}", STORED_PRICES, sort_by=["ticker", "date"])
+    restored = warehouse.table(
+        f"restored/raw_prices_{last_run:%Y%m%d}", STORED_PRICES, sort_by=["ticker", "date"]
+    )
     restored.overwrite(
         upsert(
             _stored_prices(snapshot).withColumn("run_date", F.lit(None).cast("date")),

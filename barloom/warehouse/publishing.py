@@ -38,7 +38,9 @@ def has_marts(warehouse: Warehouse) -> bool:
     return all(warehouse.mart(name).is_created() for name in MARTS)
 
 
-def rebuild_marts(warehouse: Warehouse, prices: DataFrame, macro: DataFrame, pairs: DataFrame) -> None:
+def rebuild_marts(
+    warehouse: Warehouse, prices: DataFrame, macro: DataFrame, pairs: DataFrame
+) -> None:
     """Replace all four marts from staged data: the returns first, then the three that read them."""
     returns = publish_mart(warehouse, "fct_daily_returns", marts.daily_returns(prices))
     matched = marts.matched_returns(returns, pairs)
@@ -92,7 +94,10 @@ def _update_correlations(warehouse: Warehouse, ticker_spans: DataFrame, pairs: D
         pairs.withColumn("ticker", F.explode(F.array(*PAIR)))
         .join(ticker_spans, "ticker")
         .groupBy(*PAIR)
-        .agg(F.min("first_changed").alias("first_changed"), F.max("last_changed").alias("last_changed"))
+        .agg(
+            F.min("first_changed").alias("first_changed"),
+            F.max("last_changed").alias("last_changed"),
+        )
     )
     returns = warehouse.mart("fct_daily_returns").read()
     with (

@@ -15,7 +15,11 @@ logger = logging.getLogger(__name__)
 
 
 def write_report(
-    warehouse: Warehouse, name: str, tables: Mapping[str, DataFrame], checks: Iterable[Suite], as_of: date
+    warehouse: Warehouse,
+    name: str,
+    tables: Mapping[str, DataFrame],
+    checks: Iterable[Suite],
+    as_of: date,
 ) -> DataFrame:
     """Run suites, keep their report under the run's date and return it as read back."""
     return warehouse.save(f"reports/{name}/run_date={as_of}", run_suites(tables, checks))
@@ -36,7 +40,7 @@ def check_published_models(
 
 
 def queue_alerts(warehouse: Warehouse, *batches: DataFrame) -> None:
-    """Add alerts to the outbox, except those it already holds for that run date. Nothing is sent."""
+    """Add alerts to the outbox, except those it holds for that run date. Nothing is sent."""
     warehouse.outbox.append_new(alerts.with_payloads(*batches), ["run_date", "kind", "subject"])
 
 

@@ -42,7 +42,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
                 "ticker": ticker,
                 "asset_class": rng.choice(["equity", "crypto", None]),
                 "sector": rng.choice(["energy", "all", "unknown", None]),
-                "exchange_code": "COIN" if "COIN" in ticker else rng.choice(["WEST"] * 4 + ["GONE", None]),
+                "exchange_code": "COIN" if "COIN" in ticker else rng.choice(
+                    ["WEST"] * 4 + ["GONE", None]
+                ),
                 "series_id": rng.choice(["DGS10", "DGS10", "GDP", "SILENT", "EXTRA", None]),
             }
             for ticker in [*TICKERS[:-1], "UNPRICED"]
@@ -61,8 +63,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             for ticker in rng.choices([*TICKERS, "DROPPED"], k=18)
         ],
         "task_failures": [
-            (number, "load", "fetch", f"run_{number}", 1 + number % 6, datetime(2024, 9, 1 + number % 3), error)
-            for number, error in enumerate([None, "", 'said "no"\\\t100%s', "zwei\nZeilen ü 📉", "timeout"] * 4)
+            (
+                number,
+                "load",
+                "fetch",
+                f"run_{number}",
+                1 + number % 6,
+                datetime(2024, 9, 1 + number % 3),
+                error,
+            )
+            for number, error in enumerate(
+                [None, "", 'said "no"\\\t100%s', "zwei\nZeilen ü 📉", "timeout"] * 4
+            )
             for _ in range(1 + number % 2)
         ],
     }
@@ -90,7 +102,9 @@ def _stored_prices(rng: random.Random) -> list[dict]:
     rows = {}
     for ticker in TICKERS:
         price = rng.uniform(20, 200)
-        trading = [day for day in days if day.weekday() < 5 or "COIN" in ticker or rng.random() < 0.03]
+        trading = [
+            day for day in days if day.weekday() < 5 or "COIN" in ticker or rng.random() < 0.03
+        ]
         for place, day in enumerate(trading[-12:] if ticker == "YOUNG" else trading):
             moves = {
                 "MAININDEX": market[day],
@@ -102,21 +116,31 @@ def _stored_prices(rng: random.Random) -> list[dict]:
             if rng.random() < 0.03:
                 continue
             spellings = [ticker]
-            if ticker in ("ALFA", "BRAVO", LONG_NAME) and (place == 0 or day.day == 16 or rng.random() < 0.02):
-                spellings += [ticker.lower(), ticker + (" " if len(ticker) < 20 else "X"), ticker + "\t"]
+            if ticker in ("ALFA", "BRAVO", LONG_NAME) and (
+                place == 0 or day.day == 16 or rng.random() < 0.02
+            ):
+                spellings += [
+                    ticker.lower(), ticker + (" " if len(ticker) < 20 else "X"), ticker + "\t"
+                ]
             for spelling in spellings:
                 close = round(price * (1 if spelling == ticker else rng.choice([1, 1, 1.5])), 7)
                 if ticker == "TINY" and day.day in (5, 6, 7):
                     close = 3e-7
-                stamp = rng.choice([None, datetime.combine(day, time(1, 0, 0, rng.randrange(10**6)))])
+                stamp = rng.choice(
+                    [None, datetime.combine(day, time(1, 0, 0, rng.randrange(10**6)))]
+                )
                 bar = _bar(rng, close, 0 if ticker in ("TWIN", "MAININDEX") else 0.04)
-                rows[day, spelling] = {"date": day, "ticker": spelling, "extracted_at": stamp, **bar}
+                rows[day, spelling] = {
+                    "date": day, "ticker": spelling, "extracted_at": stamp, **bar
+                }
     return rng.sample(list(rows.values()), len(rows))
 
 
 def _deliveries(rng: random.Random) -> tuple[list[dict], list[dict]]:
     full = ["Date", "Open", "High", "Low", "Close", "Volume"]
-    bad_times = [None, "", "NaT", "2024-02-30", "2024-10-1T00:00", "2024", " 2024-10-01", "10/01/2024"]
+    bad_times = [
+        None, "", "NaT", "2024-02-30", "2024-10-1T00:00", "2024", " 2024-10-01", "10/01/2024"
+    ]
     runs = [date(2024, 10, 1), date(2024, 10, 31), date(2024, 11, 3), date(2024, 12, 7)]
     fetches, bars = [], []
     for fetch_id in range(-5, 230):
@@ -124,7 +148,9 @@ def _deliveries(rng: random.Random) -> tuple[list[dict], list[dict]]:
         run = rng.choice(runs)
         stamp = datetime.combine(run, time(rng.randrange(4), rng.randrange(60)))
         interval = rng.choice(["1d"] * 6 + ["1h", "15m", "5m"])
-        columns = rng.choice([full] * 20 + [None, [], full[:-1], [*full, None], [name.lower() for name in full]])
+        columns = rng.choice(
+            [full] * 20 + [None, [], full[:-1], [*full, None], [name.lower() for name in full]]
+        )
         if rng.random() > 0.03:
             fetches.append(
                 {
@@ -139,7 +165,10 @@ def _deliveries(rng: random.Random) -> tuple[list[dict], list[dict]]:
         if interval == "1d":
             end = run - timedelta(days=rng.choice([0, 1, 1, 1, 1, 1, 1, 20, 130]))
             suffix = rng.choice(["T00:00:00+09:00", " 00:00:00-04:00", ""])
-            times = [f"{end - timedelta(days=back)}{suffix}" for back in range(rng.choice([0, 5, 5, 5, 5, 22]))]
+            times = [
+                f"{end - timedelta(days=back)}{suffix}"
+                for back in range(rng.choice([0, 5, 5, 5, 5, 22]))
+            ]
         else:
             clock = ["T09:30", "T09:45", "T10:00", "T23:45", " 09:30", "T24:00", "T9:30:"]
             times = [f"{run}{moment}:00-05:00" for moment in rng.choices(clock, k=6)]
@@ -198,18 +227,38 @@ def _payloads(rng: random.Random) -> list[tuple]:
 
     def answer(*extra: object) -> str:
         entries = [
-            {"date": day, "value": rng.choice(["1.5", "1.50", "-2", "+.5e1", "0", "."]), "vintage": 1}
+            {
+                "date": day,
+                "value": rng.choice(["1.5", "1.50", "-2", "+.5e1", "0", "."]),
+                "vintage": 1,
+            }
             for day in rng.choices(days, k=6)
         ]
-        return json.dumps({"count": 6, "observations": [*entries, *extra]}, indent=rng.choice([None, 1]))
+        return json.dumps(
+            {"count": 6, "observations": [*entries, *extra]}, indent=rng.choice([None, 1])
+        )
 
     texts = [answer() for _ in range(50)]
-    texts += [answer({"date": "2024-01-01", "value": bad}) for bad in ["1,5", " 1", "1\n", "NaN", "1e999", "1d", "", None]]
-    texts += [answer({"date": bad, "value": "1"}) for bad in ["2024-1-1", "2024-02-30", "2024-01-01T00", None]]
-    texts += [answer({"date": "unknown", "value": "."}), answer(7), answer(None), answer([1]), answer({})]
+    texts += [
+        answer({"date": "2024-01-01", "value": bad})
+        for bad in ["1,5", " 1", "1\n", "NaN", "1e999", "1d", "", None]
+    ]
+    texts += [
+        answer({"date": bad, "value": "1"})
+        for bad in ["2024-1-1", "2024-02-30", "2024-01-01T00", None]
+    ]
+    texts += [
+        answer({"date": "unknown", "value": "."}), answer(7), answer(None), answer([1]), answer({})
+    ]
     texts += [answer()[:-1], answer()[:40], answer() + " trailing", answer() + "}", f"[{answer()}]"]
-    texts += [answer().replace('"', "'"), None, "", "null", "<html>", '{"error":1}', '{"observations":[]}']
-    texts += ['{"observations":null}', '{"observations":"[]"}', '{"observations":{"date":"2024-01-01","value":"1"}}']
+    texts += [
+        answer().replace('"', "'"), None, "", "null", "<html>", '{"error":1}', '{"observations":[]}'
+    ]
+    texts += [
+        '{"observations":null}',
+        '{"observations":"[]"}',
+        '{"observations":{"date":"2024-01-01","value":"1"}}',
+    ]
     texts += ['{"observations":[{"date":"2024-01-01","value":"."}]}']
     return [
         (

@@ -10,6 +10,9 @@ from barloom.warehouse.layout import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Tests run thousands of tiny stages, for which the optimizing compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         os.cpu_count(),
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving time shows up any dependence on the session's zone.

@@ -96,7 +96,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            connection.execute(
+                f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'"
+            )
         return pa.table(connection.sql(sql))
 
 
@@ -114,7 +116,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by summation noise."""
-    actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
+    actual, expected = (
+        side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected)
+    )
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     exact_first = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())

@@ -20,7 +20,9 @@ def declared(spark):
     return [
         *checks.not_null("ticker"),
         checks.in_set("listed", "ticker", ["A", "B"]),
-        checks.in_set("looked_up", "ticker", frame(spark, "ticker STRING", [("A",), ("A",), ("B",), (None,)])),
+        checks.in_set(
+            "looked_up", "ticker", frame(spark, "ticker STRING", [("A",), ("A",), ("B",), (None,)])
+        ),
         checks.between("bounded", "move", -1, 1),
         checks.between("positive", "move", 0, strict_low=True),
         checks.RowCheck("owner's rule", F.col("id") > 2),
@@ -32,7 +34,9 @@ def declared(spark):
 
 
 def report(spark, declared, rows):
-    return checks.run_suites({"moves": frame(spark, SCHEMA, rows)}, [Suite("moves", "moves", declared)])
+    return checks.run_suites(
+        {"moves": frame(spark, SCHEMA, rows)}, [Suite("moves", "moves", declared)]
+    )
 
 
 def test_clean_rows_pass(spark, declared):
@@ -64,7 +68,9 @@ def test_an_empty_table_fails_only_the_row_count(spark, declared):
 
 def test_the_default_universe_applies_without_an_instrument_table(spark):
     rows = [(date(2024, 1, 2), ticker, 1.0, 1.0, 1.0, 1.0, 1) for ticker in ("SPY", "ZZZ")]
-    failing = checks.failing_rows(frame(spark, "raw_prices", rows), suites.raw_price_suite(date(2024, 1, 2)).checks)
+    failing = checks.failing_rows(
+        frame(spark, "raw_prices", rows), suites.raw_price_suite(date(2024, 1, 2)).checks
+    )
     assert rows_of(failing, "ticker", "failed_checks") == [("ZZZ", "known_ticker")]
 
 

@@ -14,7 +14,9 @@ def keep_the_time_zone(spark):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_path):
     result = str(tmp_path / "result")
-    assert main(["latest_observation", awkward_dir, "--cutoff", "2024-05-01", "--result", result]) == 0
+    assert main(
+        ["latest_observation", awkward_dir, "--cutoff", "2024-05-01", "--result", result]
+    ) == 0
     assert "2024-04-06" <= str(max(rows_of(spark.read.parquet(result), "date"))[0]) <= "2024-05-01"
 
 

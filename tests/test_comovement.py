@@ -35,7 +35,12 @@ def edges():
     chain = [(f"c{n:03}", f"c{n + 1:03}", n / 100) for n in range(70)]
     star = [("hub", f"t{n}", rng.choice([0.1, 0.5])) for n in range(20)]
     pairs = rng.sample(list(combinations(sorted(f"t{n}" for n in range(60)), 2)), 90)
-    return [*chain, *star, *((a, b, rng.choice([-0.3, 0.0, 0.5, 0.9])) for a, b in pairs), ("y", "é", 0.0)]
+    return [
+        *chain,
+        *star,
+        *((a, b, rng.choice([-0.3, 0.0, 0.5, 0.9])) for a, b in pairs),
+        ("y", "é", 0.0),
+    ]
 
 
 @pytest.mark.parametrize("task_edges", [0, 30, 10_000])
@@ -74,25 +79,41 @@ def vector_table(spark, matrix, name="id"):
 def crowd():
     """Unit vectors in loose groups; a third of them are exact copies of one."""
     rng = np.random.default_rng(5)
-    groups = np.repeat(rng.standard_normal((100, 30)), 4, axis=0) + 0.22 * rng.standard_normal((400, 30))
+    groups = np.repeat(
+        rng.standard_normal((100, 30)), 4, axis=0
+    ) + 0.22 * rng.standard_normal((400, 30))
     return rng.permutation(unit(np.vstack([groups, np.repeat(groups[:1], 200, axis=0)])))
 
 
-@pytest.mark.parametrize(("size", "block_rows"), [(1, 5), (2, 1), (4, 1), (7, 3), (600, 64), (600, 10_000)])
+@pytest.mark.parametrize(
+    ("size", "block_rows"), [(1, 5), (2, 1), (4, 1), (7, 3), (600, 64), (600, 10_000)]
+)
 def test_nearest_is_exact(spark, crowd, size, block_rows):
     expected = []
     for number, products in enumerate((crowd[:size] @ crowd[:size].T).tolist()):
-        rounded = [float(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in products]
+        rounded = [
+            float(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in products
+        ]
         others = sorted(set(range(size)) - {number}, key=lambda other: (-rounded[other], other))
-        expected += [(f"v{number:04}", rank, f"v{other:04}", rounded[other]) for rank, other in enumerate(others[:5], 1)]
-    found = neighbours.nearest(vector_table(spark, crowd[:size]), 5, places=2, block_rows=block_rows)
+        expected += [
+            (f"v{number:04}", rank, f"v{other:04}", rounded[other])
+            for rank, other in enumerate(others[:5], 1)
+        ]
+    found = neighbours.nearest(
+        vector_table(spark, crowd[:size]), 5, places=2, block_rows=block_rows
+    )
     assert rows_of(found) == expected
 
 
 def test_similar_pairs_with_many_buckets_and_a_crowded_one(spark, crowd):
     products = crowd @ crowd.T
-    true = {(f"v{a:04}", f"v{b:04}"): products[a, b] for a, b in np.argwhere(np.triu(products, 1) >= 0.95)}
-    found = rows_of(neighbours.similar_pairs(vector_table(spark, crowd), 0.95, bucket_rows=16, block_rows=80))
+    true = {
+        (f"v{a:04}", f"v{b:04}"): products[a, b]
+        for a, b in np.argwhere(np.triu(products, 1) >= 0.95)
+    }
+    found = rows_of(
+        neighbours.similar_pairs(vector_table(spark, crowd), 0.95, bucket_rows=16, block_rows=80)
+    )
     assert len(found) == len({row[:2] for row in found})
     assert all(abs(true[a, b] - value) < 1e-12 for a, b, value in found)
     missed = set(true) - {row[:2] for row in found}
@@ -107,7 +128,9 @@ def stated_vectors(data_dir):
 def test_correlated_pairs_approx(spark, large_dir):
     tickers, vectors = stated_vectors(large_dir)
     matrix = np.corrcoef(vectors)
-    true = {(tickers[a], tickers[b]): matrix[a, b] for a, b in np.argwhere(np.triu(matrix, 1) >= 0.95)}
+    true = {
+        (tickers[a], tickers[b]): matrix[a, b] for a, b in np.argwhere(np.triu(matrix, 1) >= 0.95)
+    }
     found = rows_of(comovement.correlated_pairs_approx(spark, large_dir))
     assert all(true[a, b] == pytest.approx(value) for a, b, value in found)
     assert len(true) >= len(found) >= 0.97 * len(true) > 0
@@ -144,7 +167,11 @@ def assert_equal_risk(weights, vectors):
 def test_risk_parity_weights(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     vectors = dict(zip(*stated_vectors(data_dir)))
-    members = [row for row in rows_of(run_sql(data_dir, "SELECT DISTINCT * FROM watchlists")) if row[1] in vectors]
+    members = [
+        row
+        for row in rows_of(run_sql(data_dir, "SELECT DISTINCT * FROM watchlists"))
+        if row[1] in vectors
+    ]
     weights = rows_of(risk.risk_parity_weights(spark, data_dir))
     assert [row[:2] for row in weights] == members
     assert_equal_risk(weights, vectors)
@@ -155,7 +182,13 @@ def test_risk_parity_of_a_list_too_long_for_one_task(spark, crowd):
     members = [(1, f"v{number:04}") for number in range(601)] + [(2, "v0000"), (2, "v0600")]
     members += [(3, f"unpriced{number}") for number in range(200)]
     weights = rows_of(
-        portfolios.risk_parity(vector_table(spark, matrix, "ticker"), frame(spark, "watchlists", members), task_members=100)
+        portfolios.risk_parity(
+            vector_table(spark, matrix, "ticker"),
+            frame(spark, "watchlists", members),
+            task_members=100,
+        )
     )
     assert len(weights) == 603
-    assert_equal_risk(weights, {f"v{number:04}": row * (1 + number) for number, row in enumerate(matrix)})
+    assert_equal_risk(
+        weights, {f"v{number:04}": row * (1 + number) for number, row in enumerate(matrix)}
+    )

@@ -43,7 +43,9 @@ def test_distinct_keys(spark, data_dir):
     for (run_date, keys), row in zip(runs, found, strict=True):
         seen.update(zip(keys.date, keys.ticker))
         assert row[:2] == (run_date, keys.copies.sum())
-        assert row[2:] == pytest.approx((keys.ticker.nunique(), len(keys), len(seen)), rel=0.05, abs=2)
+        assert row[2:] == pytest.approx(
+            (keys.ticker.nunique(), len(keys), len(seen)), rel=0.05, abs=2
+        )
 
 
 def assert_heavy(found, counts):
@@ -54,7 +56,9 @@ def assert_heavy(found, counts):
         assert abs(estimate - counts[run_date][ticker]) <= 0.001 * total
     for run_date, run in counts.items():
         cut = 0.01 * run.total()
-        assert {(run_date, ticker) for ticker in run if run[ticker] > cut} <= {row[:2] for row in found}
+        assert {
+            (run_date, ticker) for ticker in run if run[ticker] > cut
+        } <= {row[:2] for row in found}
 
 
 def counted(rows):
@@ -65,13 +69,20 @@ def counted(rows):
 
 
 def test_heavy_tickers(spark, data_dir):
-    sql = "SELECT extracted_at::DATE AS run_date, ticker, count(*) AS n FROM delivered_bars GROUP BY ALL"
-    assert_heavy(rows_of(estimates.heavy_tickers_approx(spark, data_dir)), counted(rows_of(run_sql(data_dir, sql))))
+    sql = "SELECT extracted_at::DATE, ticker, count(*) FROM delivered_bars GROUP BY ALL"
+    assert_heavy(
+        rows_of(estimates.heavy_tickers_approx(spark, data_dir)),
+        counted(rows_of(run_sql(data_dir, sql))),
+    )
 
 
 def test_heavy_tickers_among_more_tickers_than_counters(spark):
     ticker = """CASE WHEN id % 3 = 0 THEN 'FLOOD' WHEN id < 3060 THEN 'ABOVE'
                      WHEN id > 197350 THEN 'BELOW' ELSE string(id) END"""
-    bars = spark.range(200_000).selectExpr(f"{ticker} AS ticker", "TIMESTAMP_NTZ '2024-10-01' AS extracted_at")
-    exact = bars.selectExpr("date(extracted_at) AS run_date", "ticker").groupBy("run_date", "ticker").count()
+    bars = spark.range(200_000).selectExpr(
+        f"{ticker} AS ticker", "TIMESTAMP_NTZ '2024-10-01' AS extracted_at"
+    )
+    exact = bars.selectExpr("date(extracted_at) AS run_date", "ticker").groupBy(
+        "run_date", "ticker"
+    ).count()
     assert_heavy(rows_of(sketches.heavy_tickers(bars)), counted(rows_of(exact)))

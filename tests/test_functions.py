@@ -17,8 +17,12 @@ def mapped(spark, kind, function, inputs):
 
 
 def test_session_date_keeps_the_wall_clock_and_is_strict(spark):
-    good = {"2024-01-02T00:00:00+09:00": date(2024, 1, 2), "2024-02-29 23:00-05:00": date(2024, 2, 29)}
-    bad = dict.fromkeys(["2023-02-29", "2024-1-2", "2024-01-2T", "2024", "0000-01-01", "٢٠٢٤-01-02", "", None])
+    good = {
+        "2024-01-02T00:00:00+09:00": date(2024, 1, 2), "2024-02-29 23:00-05:00": date(2024, 2, 29)
+    }
+    bad = dict.fromkeys(
+        ["2023-02-29", "2024-1-2", "2024-01-2T", "2024", "0000-01-01", "٢٠٢٤-01-02", "", None]
+    )
     assert mapped(spark, "STRING", dates.session_date, good | bad) == good | bad
 
 
@@ -41,7 +45,9 @@ def test_unknown_period_is_refused(spark):
 
 def test_parse_number_takes_only_plain_finite_decimals(spark):
     good = {"1": 1.0, "-.5": -0.5, "+2.": 2.0, "1E-2": 0.01}
-    bad = dict.fromkeys([".", " 1", "1\n", "1,000", "5%", "NaN", "Infinity", "1e999", "1d", "0x10", "", None])
+    bad = dict.fromkeys(
+        [".", " 1", "1\n", "1,000", "5%", "NaN", "Infinity", "1e999", "1d", "0x10", "", None]
+    )
     assert mapped(spark, "STRING", numbers.parse_number, good | bad) == good | bad
 
 
@@ -52,11 +58,19 @@ def test_parse_integer(spark):
 
 def test_non_finite_numbers_become_null(spark):
     rows = frame(spark, "x DOUBLE", [(math.nan,), (math.inf,), (-math.inf,), (-1e308,)])
-    assert numbers.with_finite_numbers(rows).toArrow()["x"].to_pylist() == [None, None, None, -1e308]
+    assert numbers.with_finite_numbers(rows).toArrow()["x"].to_pylist() == [
+        None, None, None, -1e308
+    ]
 
 
 def test_two_decimals_rounds_the_shortest_form_away_from_zero(spark):
-    cases = {2.675: "2.68", -1.005: "-1.01", 1234567.0: "1234567.00", 1e21: f"1{'0' * 21}.00", -0.0: "0.00"}
+    cases = {
+        2.675: "2.68",
+        -1.005: "-1.01",
+        1234567.0: "1234567.00",
+        1e21: f"1{'0' * 21}.00",
+        -0.0: "0.00",
+    }
     assert mapped(spark, "DOUBLE", text.two_decimals, cases) == cases
 
 

@@ -17,12 +17,14 @@ def returns(large_dir):
 
 def area_under_curve(scores, labels):
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    return (
+        scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    ) / positives / (~labels).sum()
 
 
 def with_prices_changed_after(data_dir, day, folder):
-    sql = f"""SELECT * REPLACE (if(date > DATE '{day}', close * (1 + dayofmonth(date) % 3), close) AS close)
-              FROM raw_prices"""
+    changed = f"if(date > DATE '{day}', close * (1 + dayofmonth(date) % 3), close)"
+    sql = f"SELECT * REPLACE ({changed} AS close) FROM raw_prices"
     add_file(folder, "raw_prices", run_sql(data_dir, sql))
     return str(folder)
 
@@ -33,7 +35,9 @@ def test_volatility_forecast_beats_the_median(spark, large_dir, returns):
     assert found.train_count.to_dict() == known[known >= 30].to_dict()
     assert found.forecast_pct.between(0, math.inf, inclusive="neither").all()
 
-    later = returns[returns.date.between(date(2024, 8, 31), date(2024, 9, 28))].groupby("ticker").daily_return
+    later = returns[
+        returns.date.between(date(2024, 8, 31), date(2024, 9, 28))
+    ].groupby("ticker").daily_return
     actual = (later.std() * math.sqrt(252) * 100)[later.size() >= 15]
     actual = actual[(actual > 0) & actual.index.isin(found.index)]
     error = np.log(found.forecast_pct[actual.index] / actual).abs().median()
@@ -43,14 +47,19 @@ def test_volatility_forecast_beats_the_median(spark, large_dir, returns):
 
 def test_volatility_forecast_ignores_later_prices(spark, sample_dir, tmp_path):
     changed = with_prices_changed_after(sample_dir, date(2024, 8, 30), tmp_path)
-    before, after = (rows_of(risk.volatility_forecast(spark, tables), "ticker", "forecast_pct") for tables in (sample_dir, changed))
+    before, after = (
+        rows_of(risk.volatility_forecast(spark, tables), "ticker", "forecast_pct")
+        for tables in (sample_dir, changed)
+    )
     assert dict(after) == pytest.approx(dict(before), rel=1e-9)
 
 
 def test_large_move_risk_ranks_and_is_calibrated(spark, large_dir, returns):
     found = risk.large_move_risk(spark, large_dir).toPandas().sort_values(["ticker", "date"])
     due = returns[(returns.groupby("ticker").cumcount() >= 30) & (returns.date > date(2024, 6, 30))]
-    assert list(zip(found.ticker, found.date, found.is_large)) == list(zip(due.ticker, due.date, due.daily_return.abs() > 0.1))
+    assert list(zip(found.ticker, found.date, found.is_large)) == list(
+        zip(due.ticker, due.date, due.daily_return.abs() > 0.1)
+    )
     assert found.probability.between(0, 1).all()
     assert area_under_curve(found.probability, found.is_large) >= 0.75
     assert 0.5 <= found.probability.mean() / found.is_large.mean() <= 2
@@ -59,7 +68,11 @@ def test_large_move_risk_ranks_and_is_calibrated(spark, large_dir, returns):
 def test_large_move_risk_ignores_the_day_it_predicts(spark, sample_dir, tmp_path):
     changed = with_prices_changed_after(sample_dir, date(2024, 7, 31), tmp_path)
     before, after = (
-        rows_of(risk.large_move_risk(spark, tables).where("date = '2024-08-01'"), "ticker", "probability")
+        rows_of(
+            risk.large_move_risk(spark, tables).where("date = '2024-08-01'"),
+            "ticker",
+            "probability",
+        )
         for tables in (sample_dir, changed)
     )
     assert before and dict(after) == pytest.approx(dict(before), rel=1e-9)
@@ -68,10 +81,16 @@ def test_large_move_risk_ignores_the_day_it_predicts(spark, sample_dir, tmp_path
 def test_risk_segments_are_tight_and_settled(spark, large_dir, returns):
     found = risk.ticker_risk_segments(spark, large_dir).toPandas().set_index("ticker").sort_index()
     tickers = returns.assign(
-        move=returns.daily_return.abs(), jump=returns.daily_return.abs() > 0.1, volume=returns.volume.where(returns.volume >= 0)
+        move=returns.daily_return.abs(),
+        jump=returns.daily_return.abs() > 0.1,
+        volume=returns.volume.where(returns.volume >= 0),
     ).groupby("ticker")
     expected = np.column_stack(
-        [np.log(0.001 + tickers.move.median()), np.log1p(tickers.volume.mean().fillna(0)), tickers.jump.mean()]
+        [
+            np.log(0.001 + tickers.move.median()),
+            np.log1p(tickers.volume.mean().fillna(0)),
+            tickers.jump.mean(),
+        ]
     )[tickers.size() >= 30]
     np.testing.assert_allclose(found.drop(columns="segment"), expected, rtol=1e-9)
 
@@ -101,12 +120,16 @@ def test_garch_is_at_least_as_good_as_the_grid(spark, request, tables):
     histories = {ticker: group.to_numpy() for ticker, group in rows.groupby("ticker").daily_return}
     grid = np.array([(a, b) for a in range(20) for b in range(20 - a)]).T * 0.05
     found = rows_of(risk.garch_volatility(spark, data_dir))
-    assert [row[0] for row in found] == [name for name, past in histories.items() if len(past) >= 100 and past.any()]
+    assert [row[0] for row in found] == [
+        name for name, past in histories.items() if len(past) >= 100 and past.any()
+    ]
     for ticker, count, alpha, beta, loss, forecast in found:
         own_loss, variance = garch_path(histories[ticker], alpha, beta)
         assert count == len(histories[ticker])
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.999
-        assert (loss, forecast) == pytest.approx((own_loss, math.sqrt(252 * variance) * 100), rel=1e-8)
+        assert (loss, forecast) == pytest.approx(
+            (own_loss, math.sqrt(252 * variance) * 100), rel=1e-8
+        )
         assert loss <= garch_path(histories[ticker], *grid)[0].min() + 1e-9
 
 

@@ -17,12 +17,28 @@ DAY = date(2024, 9, 30)
 
 
 def delivery(folder, *fetches, **tables):
-    """Input tables with one bar per fetch, each given as id, ticker, run day, close and dividend."""
+    """Input tables with one bar per fetch, given as id, ticker, run day, close and dividend."""
     return write_tables(
         folder,
-        price_fetches=[(n, ticker, "5d", "1d", COLUMNS, datetime(2024, 10, run)) for n, ticker, run, _, _ in fetches],
+        price_fetches=[
+            (n, ticker, "5d", "1d", COLUMNS, datetime(2024, 10, run))
+            for n, ticker, run, _, _ in fetches
+        ],
         delivered_bars=[
-            (n, n, ticker, str(DAY), 1.0, 2.0, 1.0, close, 10, dividend, None, datetime(2024, 10, run))
+            (
+                n,
+                n,
+                ticker,
+                str(DAY),
+                1.0,
+                2.0,
+                1.0,
+                close,
+                10,
+                dividend,
+                None,
+                datetime(2024, 10, run),
+            )
             for n, ticker, run, close, dividend in fetches
         ],
         **tables,
@@ -30,17 +46,21 @@ def delivery(folder, *fetches, **tables):
 
 
 def answers(folder, *payloads):
-    """Input tables with one observation per payload, each given as id, series, run day and value."""
+    """Input tables with one observation per payload, given as id, series, run day and value."""
     text = '{"observations":[{"date":"2024-09-30","value":"%s"}]}'
     return write_tables(
         folder,
         macro_series=[("GDP", "output"), ("CPI", "prices")],
-        macro_payloads=[(n, series, text % value, datetime(2024, 10, run)) for n, series, run, value in payloads],
+        macro_payloads=[
+            (n, series, text % value, datetime(2024, 10, run)) for n, series, run, value in payloads
+        ],
     )
 
 
 def test_a_rerun_replaces_its_ticker_and_a_failed_one_does_not(spark, tmp_path, warehouse):
-    first = delivery(tmp_path / "1", (1, "A", 1, 5.0, 0.0), (2, "B", 1, 6.0, 0.0), (3, "A", 2, 7.0, 0.0))
+    first = delivery(
+        tmp_path / "1", (1, "A", 1, 5.0, 0.0), (2, "B", 1, 6.0, 0.0), (3, "A", 2, 7.0, 0.0)
+    )
     rerun = delivery(tmp_path / "2", (4, "A", 1, 8.0, 0.0), (5, "B", 1, -1.0, 0.0))
     for tables in (first, rerun, first):
         manifest = storage.land_prices(spark, tables, warehouse.root)
@@ -53,7 +73,11 @@ def test_a_rerun_replaces_its_ticker_and_a_failed_one_does_not(spark, tmp_path,
 
 
 def test_landing_a_macro_run_again_replaces_only_that_bundle(spark, tmp_path, warehouse):
-    storage.land_macro(spark, answers(tmp_path / "1", (1, "GDP", 1, 1), (2, "CPI", 1, 2), (3, "GDP", 2, 3)), warehouse.root)
+    storage.land_macro(
+        spark,
+        answers(tmp_path / "1", (1, "GDP", 1, 1), (2, "CPI", 1, 2), (3, "GDP", 2, 3)),
+        warehouse.root,
+    )
     storage.land_macro(spark, answers(tmp_path / "2", (4, "GDP", 1, 4)), warehouse.root)
     assert rows_of(warehouse.landed_macro.read(), "value") == [(3.0,), (4.0,)]
 
@@ -63,31 +87,56 @@ def test_inventory_matches_the_files_and_the_manifests(spark, awkward_dir, tmp_p
     found = rows_of(storage.landing_inventory(spark, awkward_dir, str(root)))
     expected = []
     for prefix in ("macro", "prices"):
-        landed = stated(awkward_dir, f"land_{prefix}").group_by("run_date").aggregate([("row_count", "sum")])
+        landed = stated(awkward_dir, f"land_{prefix}").group_by("run_date").aggregate(
+            [("row_count", "sum")]
+        )
         for run_date, rows in rows_of(landed):
             names = data_files(f"{root}/landing/{prefix}/run_date={run_date}")
-            expected.append((f"{prefix}/", run_date, rows, len(names), sum(Path(name).stat().st_size for name in names)))
-            assert {pq.read_metadata(name).row_group(0).column(0).compression for name in names} == {"SNAPPY"}
+            expected.append(
+                (
+                    f"{prefix}/",
+                    run_date,
+                    rows,
+                    len(names),
+                    sum(Path(name).stat().st_size for name in names),
+                )
+            )
+            assert {
+                pq.read_metadata(name).row_group(0).column(0).compression for name in names
+            } == {"SNAPPY"}
     assert found == expected
 
 
 def test_the_last_arrival_sets_prices_and_the_first_sets_dividends(spark, tmp_path, warehouse):
-    stored = [(DAY, ticker, 1.0, 2.0, 1.0, 100.0, 10, 0.0, None, datetime(2024, 10, 9)) for ticker in ("OLD", "IDLE")]
-    bars = [(1, "OLD", 1, 101.0, 0.25), (2, "NEW", 2, 103.0, 0.1), (3, "NEW", 1, 104.0, 0.2), (4, "X" * 21, 1, 1.0, 0.0)]
+    stored = [
+        (DAY, ticker, 1.0, 2.0, 1.0, 100.0, 10, 0.0, None, datetime(2024, 10, 9))
+        for ticker in ("OLD", "IDLE")
+    ]
+    bars = [
+        (1, "OLD", 1, 101.0, 0.25),
+        (2, "NEW", 2, 103.0, 0.1),
+        (3, "NEW", 1, 104.0, 0.2),
+        (4, "X" * 21, 1, 1.0, 0.0),
+    ]
     tables = delivery(tmp_path, *bars, raw_prices=stored)
     for outcomes in (["inserted", "updated"], ["unchanged", "unchanged"]):
         report = storage.upsert_prices(spark, tables, warehouse.root)
         assert rows_of(report, "ticker", "outcome") == list(zip(["NEW", "OLD"], outcomes))
-        assert rows_of(warehouse.prices.read(), "ticker", "close", "dividends", "stock_splits", "extracted_at") == [
+        shown = ("ticker", "close", "dividends", "stock_splits", "extracted_at")
+        assert rows_of(warehouse.prices.read(), *shown) == [
             ("IDLE", 100.0, 0.0, None, datetime(2024, 10, 9)),
             ("NEW", 104.0, 0.1, 0.0, datetime(2024, 10, 1)),
             ("OLD", 101.0, 0.0, None, datetime(2024, 10, 1)),
         ]
-        assert rows_of(warehouse.quarantined_bars.read(), "bar_id", "verdict") == [(4, "long_ticker")]
+        assert rows_of(
+            warehouse.quarantined_bars.read(), "bar_id", "verdict"
+        ) == [(4, "long_ticker")]
 
 
 @pytest.mark.parametrize("name", ["ingest_prices", "ingest_macro"])
-def test_overlapping_parts_in_any_order_equal_one_load(spark, awkward_dir, tmp_path, warehouse, name):
+def test_overlapping_parts_in_any_order_equal_one_load(
+    spark, awkward_dir, tmp_path, warehouse, name
+):
     tables = awkward_tables()
     for part, kept in enumerate([range(40, 1000), range(-1000, 60)]):
         arrived = {
@@ -95,17 +144,29 @@ def test_overlapping_parts_in_any_order_equal_one_load(spark, awkward_dir, tmp_p
             "delivered_bars": [row for row in tables["delivered_bars"] if row["fetch_id"] in kept],
             "macro_payloads": [row for row in tables["macro_payloads"] if row[0] in kept],
         }
-        stored = getattr(storage, name)(spark, write_tables(tmp_path / str(part), **tables | arrived), warehouse.root)
+        stored = getattr(storage, name)(
+            spark, write_tables(tmp_path / str(part), **tables | arrived), warehouse.root
+        )
     assert_same_rows(stored, stated(awkward_dir, name))
     if name == "ingest_prices":
-        refused = [row for row in rows_of(stated(awkward_dir, "ohlcv_gate"), "fetch_id", "verdict") if row[1] != "ok"]
-        assert rows_of(warehouse.rejections("price_fetches").read(), "delivery_id", "reason") == refused
-        assert warehouse.landed_prices.read().count() == stated(awkward_dir, "extract_prices_bulk").num_rows
+        refused = [
+            row
+            for row in rows_of(stated(awkward_dir, "ohlcv_gate"), "fetch_id", "verdict")
+            if row[1] != "ok"
+        ]
+        assert rows_of(
+            warehouse.rejections("price_fetches").read(), "delivery_id", "reason"
+        ) == refused
+        assert warehouse.landed_prices.read().count() == stated(
+            awkward_dir, "extract_prices_bulk"
+        ).num_rows
 
 
 @pytest.mark.parametrize("job", [storage.ingest_macro, deliveries.macro_bundle])
 def test_macro_jobs_fail_only_if_every_series_fails(spark, tmp_path, job):
-    assert job(spark, answers(tmp_path / "one", (1, "GDP", 1, "n/a"), (2, "CPI", 1, "."))).count() == 0
+    assert job(
+        spark, answers(tmp_path / "one", (1, "GDP", 1, "n/a"), (2, "CPI", 1, "."))
+    ).count() == 0
     with pytest.raises(QualityError, match="Every configured macro series failed"):
         job(spark, answers(tmp_path / "all", (1, "GDP", 1, "n/a"), (2, "OTHER", 1, 5)))
 
@@ -125,7 +186,9 @@ def test_a_database_reload_replaces_keys_and_adds_no_duplicates(spark, awkward_d
     spellings = ["A", "A ", "a", "📉" * 20]
     for close, tickers in ((1.0, spellings), (2.0, ["A "])):
         rows = [{"date": DAY, "ticker": ticker, "close": close} for ticker in tickers]
-        loaded = storage.warehouse_roundtrip(spark, write_tables(tmp_path / str(close), raw_prices=rows), url, "other")
+        loaded = storage.warehouse_roundtrip(
+            spark, write_tables(tmp_path / str(close), raw_prices=rows), url, "other"
+        )
     assert rows_of(loaded, "ticker", "close") == list(zip(spellings, [1.0, 2.0, 1.0, 1.0]))
 
 

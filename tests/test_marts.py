@@ -20,7 +20,13 @@ MONDAY = date(2024, 1, 1)
 
 def bars(closes, ticker="A", start=MONDAY):
     return [
-        {"date": start + timedelta(days=n), "ticker": ticker, "high": 1.0, "low": 1.0, "close": float(close)}
+        {
+            "date": start + timedelta(days=n),
+            "ticker": ticker,
+            "high": 1.0,
+            "low": 1.0,
+            "close": float(close),
+        }
         for n, close in enumerate(closes)
     ]
 
@@ -36,14 +42,24 @@ def returns_of(spark, **series):
 
 def test_staging_cleans_tickers_and_drops_only_unusable_bars(spark):
     (good,) = bars([1.0000005], " ibm\xa0 ")
-    rows = [good, good | {"high": None}, good | {"close": math.nan}, good | {"low": -math.inf}, good | {"low": 2.0}]
+    rows = [
+        good,
+        good | {"high": None},
+        good | {"close": math.nan},
+        good | {"low": -math.inf},
+        good | {"low": 2.0},
+    ]
     staged = staging.staged_prices(frame(spark, "raw_prices", rows))
-    assert rows_of(staged, "ticker", "open", "close", "dividends") == [("IBM\xa0", None, Decimal("1.000001"), 0)]
+    assert rows_of(staged, "ticker", "open", "close", "dividends") == [
+        ("IBM\xa0", None, Decimal("1.000001"), 0)
+    ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_price_too_large_for_its_decimal_fails(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="does not fit"):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(
+        PySparkException, match="does not fit"
+    ):
         staging.staged_prices(frame(spark, "raw_prices", bars([1e12]))).collect()
 
 
@@ -67,7 +83,9 @@ def test_returns_round_once_and_away_from_zero(spark, closes, expected):
 
 def test_volatility_needs_thirty_returns(spark):
     swings = [0.01, -0.01] * 15
-    returns = returns_of(spark, FULL=swings, SHORT=swings[1:], STEADY=[0.1] * 30, NULLS=[None] * 29 + [0.1])
+    returns = returns_of(
+        spark, FULL=swings, SHORT=swings[1:], STEADY=[0.1] * 30, NULLS=[None] * 29 + [0.1]
+    )
     assert [row[1:] for row in rows_of(marts.volatility(returns))] == [
         ("FULL", Decimal("16.1459"), Decimal("1.017095"), 30),
         ("NULLS", None, None, 30),
@@ -112,15 +130,26 @@ def test_the_threshold_is_strict_and_in_double_arithmetic(spark):
 
 
 def test_a_weekend_move_is_only_seen_when_the_lag_comes_first(spark):
-    prices = frame(spark, "raw_prices", bars([100], start=date(2024, 1, 5)) + bars([120], start=date(2024, 1, 8)))
+    prices = frame(
+        spark,
+        "raw_prices",
+        bars([100], start=date(2024, 1, 5)) + bars([120], start=date(2024, 1, 8)),
+    )
     tuesday = date(2024, 1, 9)
     assert rows_of(alerts.digest(alerts.recent_anomalies(prices, tuesday))) == []
-    assert rows_of(alerts.digest(alerts.recent_anomalies(prices, tuesday, lag_before_filter=True))) == [
-        (1, "Price anomaly detected (1 event(s)):\n  A on 2024-01-08: 20.00% (close=120.00, prev=100.00)")
+    anomalies = alerts.recent_anomalies(prices, tuesday, lag_before_filter=True)
+    assert rows_of(alerts.digest(anomalies)) == [
+        (
+            1,
+            "Price anomaly detected (1 event(s)):\n"
+            "  A on 2024-01-08: 20.00% (close=120.00, prev=100.00)",
+        )
     ]
 
 
-def test_refresh_publishes_views_tables_and_reports_and_can_be_repeated(spark, awkward_dir, warehouse):
+def test_refresh_publishes_views_tables_and_reports_and_can_be_repeated(
+    spark, awkward_dir, warehouse
+):
     first = jobs.refresh_marts(spark, awkward_dir, warehouse.root).toArrow()
     assert {table.name: table.tableType for table in spark.catalog.listTables("staging")} == {
         "stg_prices": "VIEW",

@@ -1,39 +1,86 @@
 """The nightly run and the incremental refresh, including stops and restarts."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from barloom.defaults import TICKERS
 from barloom.functions.numbers import with_decimals_as_doubles
 from barloom.models import marts, staging
 from barloom.operators.checks import QualityError
 from barloom.plans.marts import incremental_mart_refresh
 from barloom.plans.nightly import daily_run
+from barloom.plans.reports import log_returns
 from barloom.schemas import MARTS
 from barloom.sources.inputs import read_tables
 from barloom.warehouse import publishing
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_same_rows, data_files, frame, rows_of, stated, stopping_at_write, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    frame,
+    rows_of,
+    stated,
+    stopping_at_write,
+    write_tables,
+)
 
 
 def assert_marts_as_if_rebuilt(warehouse, data_dir):
     for name in MARTS:
-        assert_same_rows(with_decimals_as_doubles(warehouse.mart(name).read()), stated(data_dir, name))
+        assert_same_rows(
+            with_decimals_as_doubles(warehouse.mart(name).read()), stated(data_dir, name)
+        )
 
 
-def test_a_stopped_run_is_resumed_and_a_repeated_one_alerts_nobody_again(spark, awkward_dir, warehouse):
+def test_a_stopped_run_is_resumed_and_a_repeated_one_alerts_nobody_again(
+    spark, awkward_dir, warehouse
+):
     for write in (7, 16):
         with stopping_at_write(write), pytest.raises(Stopped):
             daily_run(spark, awkward_dir, warehouse.root)
-    assert_same_rows(daily_run(spark, awkward_dir, warehouse.root), stated(awkward_dir, "daily_run"))
+    assert_same_rows(
+        daily_run(spark, awkward_dir, warehouse.root), stated(awkward_dir, "daily_run")
+    )
     alerts = rows_of(warehouse.outbox.read(), "kind", "subject")
     assert len(alerts) == len(set(alerts))
-    assert {("anomaly", "raw_prices"), ("check", "raw_prices"), ("check", "mart_models"), ("task", "load_deliveries")} <= set(alerts)
-
-    assert_same_rows(daily_run(spark, awkward_dir, warehouse.root), stated(awkward_dir, "daily_run"))
+    assert {
+        ("anomaly", "raw_prices"),
+        ("check", "raw_prices"),
+        ("check", "mart_models"),
+        ("task", "load_deliveries"),
+    } <= set(alerts)
+
+    assert_same_rows(
+        daily_run(spark, awkward_dir, warehouse.root), stated(awkward_dir, "daily_run")
+    )
     assert rows_of(warehouse.outbox.read(), "kind", "subject") == alerts
 
 
+def test_two_clean_nights_need_nothing_but_deliveries(spark, tmp_path, warehouse):
+    columns = ["Date", "Open", "High", "Low", "Close", "Volume"]
+    for night, days in enumerate([range(35), range(32, 37)]):
+        stamp, inputs = datetime(2024, 3, 1 + night), tmp_path / str(night)
+        ids = {ticker: 10 * night + number for number, ticker in enumerate(TICKERS)}
+        bars = [
+            (100 * fetch_id + day, fetch_id, ticker, str(date(2024, 1, 1) + timedelta(days=day)))
+            + (100.0, 110.0, 90.0, 100.0 + day % (2 + fetch_id % 10), 5, 0.0, 0.0, stamp)
+            for ticker, fetch_id in ids.items()
+            for day in days
+        ]
+        answer = '{"observations":[{"date":"2023-10-01","value":"%d"}]}' % night
+        add_file(inputs, "delivered_bars", bars)
+        add_file(inputs, "price_fetches", [(ids[t], t, "5d", "1d", columns, stamp) for t in ids])
+        add_file(inputs, "macro_payloads", [(night, "GDP", answer, stamp)])
+        overlay = daily_run(spark, str(inputs), warehouse.root, stamp.date(), strict=True)
+
+    assert rows_of(overlay, "gdp", "cpi") == [(1.0, None)] * 5 * 36
+    assert spark.table("marts.fct_correlations").count() == 10 * 7
+    assert warehouse.outbox.read().isEmpty()
+    assert log_returns(spark, f"{warehouse.root}/raw").count() == 5 * 36
+
+
 def test_a_strict_run_alerts_and_stops_before_publishing_bad_prices(spark, awkward_dir, warehouse):
     with pytest.raises(QualityError, match="raw_prices"):
         daily_run(spark, awkward_dir, warehouse.root, strict=True)
@@ -41,7 +88,9 @@ def test_a_strict_run_alerts_and_stops_before_publishing_bad_prices(spark, awkwa
     assert not data_files(f"{warehouse.root}/marts")
 
 
-def test_all_marts_equal_a_rebuild_after_a_stop_and_other_batch_cuts(spark, awkward_dir, tmp_path, warehouse):
+def test_all_marts_equal_a_rebuild_after_a_stop_and_other_batch_cuts(
+    spark, awkward_dir, tmp_path, warehouse
+):
     with stopping_at_write(15), pytest.raises(Stopped):
         incremental_mart_refresh(spark, awkward_dir, warehouse.root)
     assert publishing.has_marts(warehouse)
@@ -50,20 +99,32 @@ def test_all_marts_equal_a_rebuild_after_a_stop_and_other_batch_cuts(spark, awkw
     assert_marts_as_if_rebuilt(warehouse, write_tables(tmp_path / "merged", **merged))
 
 
-def test_old_corrections_rewrite_only_the_months_they_reach(spark, awkward_dir, tmp_path, warehouse):
+def test_old_corrections_rewrite_only_the_months_they_reach(
+    spark, awkward_dir, tmp_path, warehouse
+):
     tables = awkward_tables()
-    prices, macro, watchlists = read_tables(spark, awkward_dir, "raw_prices", "raw_macro", "watchlists")
+    prices, macro, watchlists = read_tables(
+        spark, awkward_dir, "raw_prices", "raw_macro", "watchlists"
+    )
     rest = staging.staged_macro(macro), marts.watched_pairs(watchlists)
     publishing.rebuild_marts(warehouse, staging.staged_prices(prices), *rest)
     before = data_files(f"{warehouse.root}/marts")
 
-    # One ticker loses its first bars, which also takes away its first full windows; one is repriced.
-    lost = [row for row in tables["raw_prices"] if row["ticker"] == "TWIN" and row["date"] < date(2024, 4, 4)]
-    repriced = [row for row in tables["raw_prices"] if row["ticker"] == "alfa" and row["date"].month == 5]
+    # One ticker loses its first bars, and with them its first full windows; one is repriced.
+    lost = [
+        row
+        for row in tables["raw_prices"]
+        if row["ticker"] == "TWIN" and row["date"] < date(2024, 4, 4)
+    ]
+    repriced = [
+        row for row in tables["raw_prices"] if row["ticker"] == "alfa" and row["date"].month == 5
+    ]
     for row in lost + repriced:
         row["close"] = None if row in lost else 1234.5
     corrected = staging.staged_prices(frame(spark, "raw_prices", tables["raw_prices"]))
-    publishing.update_marts(warehouse, frame(spark, "raw_prices", lost + repriced), corrected, *rest)
+    publishing.update_marts(
+        warehouse, frame(spark, "raw_prices", lost + repriced), corrected, *rest
+    )
 
     assert lost and repriced
     assert_marts_as_if_rebuilt(warehouse, write_tables(tmp_path / "corrected", **tables))

@@ -33,7 +33,11 @@ def lookups(rng):
         for offset in rng.sample(range(30, 230), count)
     ]
     facts = [
-        (number, rng.choice(["dense", "sparse", "absent", None]), START + timedelta(days=rng.randrange(400)))
+        (
+            number,
+            rng.choice(["dense", "sparse", "absent", None]),
+            START + timedelta(days=rng.randrange(400)),
+        )
         for number in range(400)
     ]
     return [*facts, (400, "sparse", date(9999, 12, 31))], observations
@@ -68,15 +72,25 @@ def test_series_values(spark, lookups):
 
 def test_keep_latest_takes_nulls_and_keeps_insert_only_columns(spark):
     rows = [("k", 2, None, "b"), ("k", 1, 5.0, None), ("k", 2, None, "b"), ("j", -7, 1.0, "c")]
-    merged = keep_latest(frame(spark, "key STRING, n INT, x DOUBLE, y STRING", rows), ["key"], "n", ["y"])
+    merged = keep_latest(
+        frame(spark, "key STRING, n INT, x DOUBLE, y STRING", rows), ["key"], "n", ["y"]
+    )
     assert rows_of(merged) == [("j", -7, 1.0, "c"), ("k", 2, None, None)]
 
 
 def test_fan_out_join_equals_a_plain_join_and_spreads_a_popular_key(spark, rng):
     keys = ["hot"] * 5 + ["a", "b", "unmatched", None]
-    requests = frame(spark, "key STRING, request INT", [(rng.choice(keys), n // 2) for n in range(600)])
-    rows = frame(spark, "key STRING, row INT", [(key, n) for key in ("hot", "a", "b", None) for n in range(5)])
-    joined = fan_out_join(requests, rows, "key", slice_size=10, max_slices=20).select("key", "request", "row")
+    requests = frame(
+        spark, "key STRING, request INT", [(rng.choice(keys), n // 2) for n in range(600)]
+    )
+    rows = frame(
+        spark,
+        "key STRING, row INT",
+        [(key, n) for key in ("hot", "a", "b", None) for n in range(5)],
+    )
+    joined = fan_out_join(
+        requests, rows, "key", slice_size=10, max_slices=20
+    ).select("key", "request", "row")
     assert_same_rows(joined, requests.join(rows, "key"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = rows_of(joined.select("key", F.spark_partition_id()))
@@ -85,13 +99,20 @@ def test_fan_out_join_equals_a_plain_join_and_spreads_a_popular_key(spark, rng):
 
 def test_value_ranks_and_median(spark, rng):
     def value():
-        return rng.choice([0.0, 0.0, 1e-9, -1e12, round(rng.gauss(0, 0.02), 3), rng.lognormvariate(0, 5)])
+        return rng.choice(
+            [0.0, 0.0, 1e-9, -1e12, round(rng.gauss(0, 0.02), 3), rng.lognormvariate(0, 5)]
+        )
 
-    groups = {name: [value() for _ in range(size)] for name, size in {"a": 1, "b": 2, "c": 301, "d": 400}.items()}
+    groups = {
+        name: [value() for _ in range(size)]
+        for name, size in {"a": 1, "b": 2, "c": 301, "d": 400}.items()
+    }
     rows = frame(spark, "g STRING, x DOUBLE", [(g, x) for g, xs in groups.items() for x in xs])
     ranks = value_ranks(rows, ["g"], "x")
     assert rows_of(ranks) == sorted(
-        (g, x, xs.count(x), sum(y < x for y in xs), len(xs)) for g, xs in groups.items() for x in set(xs)
+        (g, x, xs.count(x), sum(y < x for y in xs), len(xs))
+        for g, xs in groups.items()
+        for x in set(xs)
     )
     medians = exact_medians(rows, ["g"], "x", "median")
     assert dict(rows_of(medians)) == {g: statistics.median(xs) for g, xs in groups.items()}
@@ -118,9 +139,14 @@ def test_value_versions(spark, rng, block_rows):
     expected = []
     for key, history in histories.items():
         padded = [(None, None), *history, (None, None)]
-        expected += [(key, n, *padded[n], padded[n - 1][1], padded[n + 1][0]) for n in range(1, len(history) + 1)]
+        expected += [
+            (key, n, *padded[n], padded[n - 1][1], padded[n + 1][0])
+            for n in range(1, len(history) + 1)
+        ]
 
-    versions = value_versions(frame(spark, "key STRING, n BIGINT, x DOUBLE", rows), ["key"], "n", ["x"], block_rows)
+    versions = value_versions(
+        frame(spark, "key STRING, n BIGINT, x DOUBLE", rows), ["key"], "n", ["x"], block_rows
+    )
     found = versions.selectExpr("key", "version_no", "n", "x", "previous.x AS old", "replaced_at")
     assert rows_of(found) == expected
 
@@ -133,22 +159,36 @@ def test_rolling_statistics(spark, rng, size):
         return None if 120 <= day < 150 else rng.choice([None, 1e6] + [rng.gauss(5, 0.01)] * 30)
 
     pairs = [(value(day), value(day + 5)) for day in range(200)]
-    rows = frame(spark, "key INT, day INT, x DOUBLE, y DOUBLE", [(1, day, *pair) for day, pair in enumerate(pairs)])
-    deviations = rows_of(rolling_deviation(rows, ["key"], ["day"], size, "x"), "day", "obs_count", "deviation")
-    correlations = dict(rows_of(rolling_correlation(rows, ["key"], ["day"], size, "x", "y"), "day", "correlation"))
+    rows = frame(
+        spark,
+        "key INT, day INT, x DOUBLE, y DOUBLE",
+        [(1, day, *pair) for day, pair in enumerate(pairs)],
+    )
+    deviations = rows_of(
+        rolling_deviation(rows, ["key"], ["day"], size, "x"), "day", "obs_count", "deviation"
+    )
+    correlations = dict(
+        rows_of(rolling_correlation(rows, ["key"], ["day"], size, "x", "y"), "day", "correlation")
+    )
     assert len(deviations) == len(pairs)
     for day, held, deviation in deviations:
         window = pairs[max(day + 1 - size, 0) : day + 1]
         xs = [x for x, _ in window if x is not None]
         assert held == len(window)
-        assert deviation == (pytest.approx(statistics.stdev(xs), rel=1e-10, abs=0) if len(xs) > 1 else None)
+        assert deviation == (
+            pytest.approx(statistics.stdev(xs), rel=1e-10, abs=0) if len(xs) > 1 else None
+        )
         sides = list(zip(*(pair for pair in window if None not in pair)))
         varies = sides and all(len(set(side)) > 1 for side in sides)
-        assert correlations[day] == (pytest.approx(statistics.correlation(*sides), abs=1e-10) if varies else None)
+        assert correlations[day] == (
+            pytest.approx(statistics.correlation(*sides), abs=1e-10) if varies else None
+        )
 
 
 def test_lookup_join_lets_a_hot_key_be_split(spark):
-    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS x"
+    )
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

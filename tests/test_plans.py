@@ -37,12 +37,18 @@ WITH_JOINS = [
 
 @pytest.fixture(autouse=True)
 def no_small_tables(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}):
+    with settings(
+        spark,
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"},
+    ):
         yield
 
 
 def shuffles(frame):
-    return [re.sub(r"#\d+L?|, \d+", "", keys) for keys in re.findall(r"Exchange \w+\((.*?)\)", plan_of(frame))]
+    return [
+        re.sub(r"#\d+L?|, \d+", "", keys)
+        for keys in re.findall(r"Exchange \w+\((.*?)\)", plan_of(frame))
+    ]
 
 
 @pytest.mark.parametrize("name", ONE_SHUFFLE_BY_TICKER)
@@ -58,23 +64,31 @@ def test_joins_are_equi_joins(spark, awkward_dir, name):
 def test_volatility_reads_five_columns_and_stays_in_the_jvm(spark, awkward_dir):
     volatility = marts.volatility(shared.daily_returns(spark, awkward_dir, carried=()))
     assert shuffles(volatility) == ["ticker"]
-    assert "struct<date:date,ticker:string,high:double,low:double,close:double>" in plan_of(volatility)
+    assert "struct<date:date,ticker:string,high:double,low:double,close:double>" in plan_of(
+        volatility
+    )
     assert "GreaterThan(close,0.0)" in plan_of(volatility)
     assert "Python" not in plan_of(volatility)
 
 
 def test_the_overlay_does_not_shuffle_the_returns_again(spark, awkward_dir):
-    overlay = marts.macro_overlay(shared.daily_returns(spark, awkward_dir), shared.staged_macro(spark, awkward_dir))
+    overlay = marts.macro_overlay(
+        shared.daily_returns(spark, awkward_dir), shared.staged_macro(spark, awkward_dir)
+    )
     assert "SortMergeJoin" not in plan_of(overlay)
     assert "In(series_id" in plan_of(overlay)
 
 
 def test_top_movers_are_trimmed_before_the_shuffle(spark, awkward_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs()["top_movers"](spark, awkward_dir)))
+    assert re.search(
+        r"WindowGroupLimit .* Partial", plan_of(jobs()["top_movers"](spark, awkward_dir))
+    )
 
 
 def test_the_anomaly_lookback_reaches_the_scan(spark, awkward_dir):
-    assert "GreaterThanOrEqual(date,2024-09-25)" in plan_of(jobs()["anomaly_digest"](spark, awkward_dir))
+    assert "GreaterThanOrEqual(date,2024-09-25)" in plan_of(
+        jobs()["anomaly_digest"](spark, awkward_dir)
+    )
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -36,7 +36,9 @@ def test_on_empty_tables(name, spark, empty_dir, request, all_cases_at_once):
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_give_finite_results_on_awkward_tables(name, spark, awkward_dir, request, all_cases_at_once):
+def test_other_jobs_give_finite_results_on_awkward_tables(
+    name, spark, awkward_dir, request, all_cases_at_once
+):
     result = all_cases_at_once(request, lambda name: jobs()[name](spark, awkward_dir).toArrow())
     numbers = result.to_pandas().select_dtypes("number")
     assert (numbers.abs() < float("inf")).all(axis=None)

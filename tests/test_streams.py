@@ -42,13 +42,24 @@ def run_in_pieces(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batching_order_and_restarts_do_not_matter(name, spark, awkward_dir, tmp_path_factory, request, all_cases_at_once):
-    result = all_cases_at_once(request, lambda name: run_in_pieces(spark, tmp_path_factory.mktemp(name), name))
+def test_batching_order_and_restarts_do_not_matter(
+    name, spark, awkward_dir, tmp_path_factory, request, all_cases_at_once
+):
+    result = all_cases_at_once(
+        request, lambda name: run_in_pieces(spark, tmp_path_factory.mktemp(name), name)
+    )
     assert_same_rows(result, stated(awkward_dir, name))
 
 
 def close_of(bar_id, day, close):
-    return {"bar_id": bar_id, "fetch_id": bar_id, "ticker": "A", "bar_time": day, "close": close, "extracted_at": datetime(2024, 12, 1)}
+    return {
+        "bar_id": bar_id,
+        "fetch_id": bar_id,
+        "ticker": "A",
+        "bar_time": day,
+        "close": close,
+        "extracted_at": datetime(2024, 12, 1),
+    }
 
 
 def test_late_bars_raise_move_and_withdraw_an_alert(spark, tmp_path, warehouse):
@@ -66,11 +77,17 @@ def test_late_bars_raise_move_and_withdraw_an_alert(spark, tmp_path, warehouse):
 
 
 def test_a_macro_revision_alone_updates_earlier_rows(spark, tmp_path, warehouse):
-    bars = [close_of(1, "2024-08-30", 1.0), close_of(2, "2024-09-30", 1.0), close_of(3, "2024-11-01", 1.0)]
+    bars = [
+        close_of(1, "2024-08-30", 1.0),
+        close_of(2, "2024-09-30", 1.0),
+        close_of(3, "2024-11-01", 1.0),
+    ]
     data_dir = write_tables(tmp_path / "in", delivered_bars=bars, macro_series=[("GDP", "output")])
     streams.stream_macro_overlay(spark, data_dir, warehouse.root)
     august = data_files(f"{warehouse.root}/live/macro_overlay/month=2024-08-01")
-    for payload_id, value, current in ((5, "1.5", 1.5), (9, "1.5", 1.5), (7, "2.5", 1.5), (10, "3.5", 3.5)):
+    for payload_id, value, current in (
+        (5, "1.5", 1.5), (9, "1.5", 1.5), (7, "2.5", 1.5), (10, "3.5", 3.5)
+    ):
         payload = '{"observations":[{"date":"2024-09-15","value":"%s"}]}' % value
         add_file(data_dir, "macro_payloads", [(payload_id, "GDP", payload, datetime(2024, 12, 2))])
         overlay = streams.stream_macro_overlay(spark, data_dir, warehouse.root)

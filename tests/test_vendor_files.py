@@ -11,7 +11,7 @@ from tests.support import rows_of
 
 # An hour that does not exist in the session's time zone.
 STAMP = datetime(2024, 3, 10, 2, 30)
-HISTORY = "Datetime,Close,Open,High,Low,Volume,Adj Close\n2024-01-02T00:00:00+09:00,1.5,NaN,2,1,7,9\n"
+HISTORY = "Datetime,Close,Open,High,Low,Volume,Extra\n2024-01-02T00:00:00+09:00,1.5,NaN,2,1,7,9\n"
 BAR = (None, 2.0, 1.0, 1.5, 7, 0.0, 0.0, STAMP)
 
 
@@ -26,9 +26,13 @@ def test_csv_files_are_imported_and_rejected_whole(spark, tmp_path, warehouse):
     download(tmp_path / "in/2024/03/^N225.csv", HISTORY)
     download(tmp_path / "in/CUT.csv", HISTORY + "2024-01-03,1")
     download(tmp_path / "in/notes.txt", "no prices here")
-    imported = deliveries.import_history_files(spark, str(tmp_path / "in"), warehouse.root, from_files=True)
+    imported = deliveries.import_history_files(
+        spark, str(tmp_path / "in"), warehouse.root, from_files=True
+    )
     assert rows_of(imported) == [(1, 1, date(2024, 1, 2), "^N225", *BAR)]
-    assert rows_of(warehouse.rejections("history_files").read(), "symbol", "reason") == [("CUT", "ragged_line")]
+    assert rows_of(
+        warehouse.rejections("history_files").read(), "symbol", "reason"
+    ) == [("CUT", "ragged_line")]
 
 
 def test_json_files_are_parsed(spark, tmp_path):
