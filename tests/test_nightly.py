@@ -17,6 +17,7 @@ from barloom.warehouse import publishing
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
+    add_file,
     assert_same_rows,
     data_files,
     frame,
