@@ -140,7 +140,7 @@ def _new_matches(tile: pa.Table, threshold: float) -> Iterator[tuple]:
     repeat = tile["repeat"][0].as_py()
     for start, products in _strips(left, right):
         row, column = np.nonzero(products >= threshold)
-        similarity = products[row, column]
+        similarity = np.minimum(products[row, column], 1)
         row = row + start
         kept = row < column if left is right else np.ones(len(row), dtype=bool)
         left_buckets, right_buckets = as_matrix(left["buckets"]), as_matrix(right["buckets"])

@@ -87,7 +87,9 @@ def import_history_files(
     texts = (vendor.read_files if from_files else read_table)(spark, data_dir, "history_files")
     with materialized(history_files.judge_files(texts)) as judged:
         gates.record_rejections(warehouse, "history_files", judged, strict)
-        return warehouse.save("imports/price_history", history_files.imported_bars(judged))
+        line = ["file_id", "line_no", "ticker", "extracted_at"]
+        warehouse.imported_bars.append_new(history_files.imported_bars(judged), line)
+    return warehouse.imported_bars.read()
 
 
 def macro_payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:

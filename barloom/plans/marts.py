@@ -128,20 +128,23 @@ def incremental_mart_refresh(
     snapshot = read_snapshot(spark, data_dir, "raw_prices")
     fetches, bars = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
     macro = shared.staged_macro(spark, data_dir)
+
+    def stored_prices() -> DataFrame:
+        return staging.staged_prices(warehouse.prices.read())
+
+    def start() -> None:
+        loading.start_prices(warehouse, snapshot)
+        if not publishing.has_marts(warehouse):
+            publishing.rebuild_marts(warehouse, stored_prices(), macro, pairs)
+
     with materialized(shared.watched_pairs(spark, data_dir)) as pairs:
-        _, cuts = side_by_side(
+        _, landed, cuts = side_by_side(
             spark,
-            lambda: loading.start_prices(warehouse, snapshot),
+            start,
+            lambda: loading.admit_prices(warehouse, fetches, bars),
             lambda: arrival_batches(fetches, batches),
         )
-        if not publishing.has_marts(warehouse):
-            publishing.rebuild_marts(
-                warehouse, staging.staged_prices(warehouse.prices.read()), macro, pairs
-            )
-        for in_batch in cuts:
-            landed = loading.load_prices(
-                warehouse, fetches.where(in_batch), bars.where(in_batch), snapshot
-            )
-            prices = staging.staged_prices(warehouse.prices.read())
-            publishing.update_marts(warehouse, landed, prices, macro, pairs)
+        for batch in map(landed.where, cuts):
+            loading.merge_bars(warehouse, batch)
+            publishing.update_marts(warehouse, batch, stored_prices(), macro, pairs)
     return with_decimals_as_doubles(warehouse.mart("fct_volatility").read())

@@ -4,7 +4,7 @@ WITH pairs AS (
     JOIN watchlists b ON a.watchlist_id = b.watchlist_id AND a.ticker < b.ticker
 ), returns AS {{fct_daily_returns}}
 SELECT a.date, ticker_a, ticker_b,
-       round(nullif(corr(a.daily_return, b.daily_return) OVER recent, 'NaN'::DOUBLE), 4)
+       round(nullif(corr(a.daily_return, b.daily_return) OVER recent, 'NaN'::DOUBLE), 4) + 0.0
            AS correlation_30d,
        count(*) OVER recent AS obs_count
 FROM pairs

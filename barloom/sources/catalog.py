@@ -28,7 +28,10 @@ class Catalog:
         """Point a name at Parquet files. The table is external: dropping it leaves the files."""
         self._create_database(model)
         name = self.full_name(model)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} was not published here; replacing it would delete data")
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(
             name, path, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true"
         )

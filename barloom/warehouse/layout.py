@@ -88,6 +88,13 @@ class Warehouse:
             "raw/raw_macro.parquet", STORED_MACRO, period="year", sort_by=["series_id", "date"]
         )
 
+    @property
+    def imported_bars(self) -> DatedTable:
+        schema = f"file_id BIGINT, line_no INT, {RAW_PRICES}"
+        return self.table(
+            "imports/price_history", schema, period="year", sort_by=["ticker", "date"]
+        )
+
     def rejections(self, feed: str) -> DatedTable:
         """The deliveries of one feed that its gate turned down."""
         schema = "delivery_id BIGINT, symbol STRING, run_date DATE, reason STRING"

@@ -80,39 +80,48 @@ def merge_bars_with_outcomes(warehouse: Warehouse, normalized: DataFrame) -> Dat
     return changes.select(*PRICE_COLUMNS, "outcome")
 
 
-def load_prices(
-    warehouse: Warehouse,
-    fetches: DataFrame,
-    bars: DataFrame,
-    snapshot: DataFrame,
-    strict: bool = False,
+def admit_prices(
+    warehouse: Warehouse, fetches: DataFrame, bars: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Gate, land and upsert price deliveries; return the landed bars of these fetches.
+    """Gate and land price deliveries, check the manifest, and return the bars of their runs.
 
-    Every passing fetch is applied, so same-day reruns all stay in the landing zone.
+    Every passing fetch is to be merged, so same-day reruns all stay in the landing zone.
     """
 
     def land() -> list[date]:
         with suppress(landing.EmptyBatchError):
-            return landing.land_price_batch(warehouse, judged, bars, keep_reruns=True)
+            run_dates = landing.land_price_batch(warehouse, judged, bars, keep_reruns=True)
+            landing.update_manifest(warehouse, run_dates)
+            landing.require_landed(warehouse, judged, run_dates)
+            return run_dates
         return []
 
-    def account() -> None:
-        landing.update_manifest(warehouse, run_dates)
-        landing.require_landed(warehouse, judged, run_dates)
+    def record() -> None:
+        gates.record_rejections(warehouse, "price_fetches", judged, strict)
 
     with materialized(judge_fetches(fetches, bars).drop("bar_count")) as judged:
         if strict:
-            gates.record_rejections(warehouse, "price_fetches", judged, strict)
-        run_dates, *_ = side_by_side(
-            warehouse.spark,
-            land,
-            lambda: start_prices(warehouse, snapshot),
-            lambda: gates.record_rejections(warehouse, "price_fetches", judged),
-        )
-        landed = warehouse.landed_prices.read(run_dates)
-        side_by_side(warehouse.spark, lambda: merge_bars(warehouse, landed), account)
-    return landed.join(fetches, "fetch_id", "left_semi")
+            record()
+            run_dates = land()
+        else:
+            run_dates, _ = side_by_side(warehouse.spark, land, record)
+    return warehouse.landed_prices.read(run_dates)
+
+
+def load_prices(
+    warehouse: Warehouse,
+    fetches: DataFrame,
+    bars: DataFrame,
+    snapshot: DataFrame,
+    strict: bool = False,
+) -> None:
+    """Take price deliveries through the gate and the landing zone into the stored table."""
+    landed, _ = side_by_side(
+        warehouse.spark,
+        lambda: admit_prices(warehouse, fetches, bars, strict),
+        lambda: start_prices(warehouse, snapshot),
+    )
+    merge_bars(warehouse, landed)
 
 
 def load_macro(

@@ -1,6 +1,5 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
-import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -9,7 +8,9 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -121,14 +122,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    exact_first = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
-    found, wanted = rows_of(actual, *exact_first), rows_of(expected, *exact_first)
-    for left, right in zip(found, wanted):
-        assert left == right or all(map(_close, left, right)), (exact_first, left, right)
-    assert len(found) == len(wanted)
-
-
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
-    return left == right
+    assert actual.num_rows == expected.num_rows
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    found, wanted = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        left, right = found[name], wanted[name]
+        if name in doubles:
+            alike = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-11)
+        else:
+            alike = pc.equal(left, right).fill_null(False).to_numpy()
+        differing = np.flatnonzero(~(alike | pc.and_(left.is_null(), right.is_null()).to_numpy()))
+        assert found.take(differing[:3]).to_pylist() == wanted.take(differing[:3]).to_pylist()

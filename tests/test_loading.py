@@ -107,6 +107,15 @@ def test_inventory_matches_the_files_and_the_manifests(spark, awkward_dir, tmp_p
     assert found == expected
 
 
+def test_a_restore_needs_only_the_landing_zone_and_follows_run_dates(spark, tmp_path, warehouse):
+    arrivals = [(1, "A", 2, 6.0, 0.2), (2, "A", 1, 5.0, 0.1), (3, "A", 3, 7.0, 0.3)]
+    storage.land_prices(spark, delivery(tmp_path / "in", *arrivals), warehouse.root)
+    restored = storage.restore_prices_to_run(
+        spark, str(tmp_path / "lost"), warehouse.root, date(2024, 10, 2), skip_landing=True
+    )
+    assert rows_of(restored, "close", "dividends") == [(6.0, 0.1)]
+
+
 def test_the_last_arrival_sets_prices_and_the_first_sets_dividends(spark, tmp_path, warehouse):
     stored = [
         (DAY, ticker, 1.0, 2.0, 1.0, 100.0, 10, 0.0, None, datetime(2024, 10, 9))

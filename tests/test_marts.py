@@ -13,6 +13,7 @@ from barloom.models import alerts, marts, staging
 from barloom.operators.checks import QualityError
 from barloom.plans import marts as jobs
 from barloom.schemas import MARTS
+from barloom.sources.catalog import Catalog
 from tests.support import assert_same_rows, data_files, frame, rows_of, settings, write_tables
 
 MONDAY = date(2024, 1, 1)
@@ -147,6 +148,16 @@ def test_a_weekend_move_is_only_seen_when_the_lag_comes_first(spark):
     ]
 
 
+def test_publishing_never_replaces_a_table_that_owns_its_files(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE other_marts LOCATION '{tmp_path}'")
+    spark.range(3).write.saveAsTable("other_marts.fct_volatility")
+    with pytest.raises(ValueError, match="would delete data"):
+        Catalog(spark, str(tmp_path), "other_").publish_table(
+            "fct_volatility", "elsewhere", "id INT"
+        )
+    assert spark.table("other_marts.fct_volatility").count() == 3
+
+
 def test_refresh_publishes_views_tables_and_reports_and_can_be_repeated(
     spark, awkward_dir, warehouse
 ):

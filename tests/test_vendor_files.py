@@ -26,9 +26,10 @@ def test_csv_files_are_imported_and_rejected_whole(spark, tmp_path, warehouse):
     download(tmp_path / "in/2024/03/^N225.csv", HISTORY)
     download(tmp_path / "in/CUT.csv", HISTORY + "2024-01-03,1")
     download(tmp_path / "in/notes.txt", "no prices here")
-    imported = deliveries.import_history_files(
-        spark, str(tmp_path / "in"), warehouse.root, from_files=True
-    )
+    for _ in range(2):
+        imported = deliveries.import_history_files(
+            spark, str(tmp_path / "in"), warehouse.root, from_files=True
+        )
     assert rows_of(imported) == [(1, 1, date(2024, 1, 2), "^N225", *BAR)]
     assert rows_of(
         warehouse.rejections("history_files").read(), "symbol", "reason"
