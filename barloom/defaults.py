@@ -39,6 +39,17 @@ VENDOR_ACTION_COLUMNS = {"Dividends": "dividends", "Stock Splits": "stock_splits
 # Trailing periods for which a price history can be requested.
 PERIODS = ("1d", "5d", "1mo", "3mo", "6mo", "1y", "2y", "5y", "10y", "ytd", "max")
 
+# Logical names of landed objects, filled with the ticker and the run date as yyyy/MM/dd.
+PRICE_LANDING_KEY = "prices/%s/%s/%s.parquet"
+MACRO_LANDING_KEY = "macro/%s/macro_bundle.parquet"
+
+# The wording of alerts.
+ANOMALY_MESSAGE = "Price anomaly detected (%d event(s)):\n%s"
+ANOMALY_LINE = "  %s on %s: %s%% (close=%s, prev=%s)"
+TASK_MESSAGE = "Task failed\n  DAG: %s\n  Task: %s\n  Run: %s\n  Error: %s"
+CHECK_MESSAGE = "%s validation failed: %s"
+CHAT_TEXT = ":warning: *%s*\n%s"
+
 DAILY_INTERVAL = "1d"
 MAX_TICKER_LENGTH = 20
 MISSING_VALUE_MARK = "."

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.defaults import MAX_TICKER_LENGTH
+from barloom.defaults import CHAT_TEXT, MACRO_LANDING_KEY, MAX_TICKER_LENGTH, PRICE_LANDING_KEY
 
 OK = "ok"
 
@@ -27,12 +27,12 @@ def as_column(expression: Column | str) -> Column:
 def price_landing_key(ticker: str, run_date: str) -> Column:
     """Logical name of one ticker's bars in one run."""
     day = F.date_format(run_date, "yyyy/MM/dd")
-    return F.format_string("prices/%s/%s/%s.parquet", ticker, day, ticker)
+    return F.format_string(PRICE_LANDING_KEY, ticker, day, ticker)
 
 
 def macro_landing_key(run_date: str) -> Column:
     """Logical name of one run's macro bundle."""
-    return F.format_string("macro/%s/macro_bundle.parquet", F.date_format(run_date, "yyyy/MM/dd"))
+    return F.format_string(MACRO_LANDING_KEY, F.date_format(run_date, "yyyy/MM/dd"))
 
 
 def two_decimals(value: Column | str) -> Column:
@@ -42,5 +42,5 @@ def two_decimals(value: Column | str) -> Column:
 
 def chat_payload(message: Column, sender: str) -> Column:
     """The JSON body that a chat webhook takes for a warning."""
-    text = F.concat(F.lit(f":warning: *{sender}*\n"), message)
+    text = F.format_string(CHAT_TEXT, F.lit(sender), message)
     return F.to_json(F.struct(text.alias("text")))

@@ -1 +1 @@
-"""What the data means: functions from DataFrames to DataFrames, free of paths and outputs."""
+"""What the data means: functions from DataFrames to DataFrames that keep no tables."""

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.defaults import (
+    ANOMALY_LINE,
     ANOMALY_LOOKBACK_DAYS,
+    ANOMALY_MESSAGE,
     ANOMALY_THRESHOLD,
+    CHECK_MESSAGE,
     RUN_WEEKDAYS,
+    TASK_MESSAGE,
     TASK_RETRIES,
     WORKFLOW_NAME,
 )
@@ -70,13 +74,9 @@ def digest(anomalies: DataFrame, *pages: str) -> DataFrame:
     fit one task, so use :func:`paged_digest` where a run can hold millions of anomalies.
     """
     numbers = map(two_decimals, ("return_pct", "close", "prev_close"))
-    line = F.format_string(
-        "  %s on %s: %s%% (close=%s, prev=%s)", "ticker", F.col("date").cast("string"), *numbers
-    )
+    line = F.format_string(ANOMALY_LINE, "ticker", F.col("date").cast("string"), *numbers)
     lines = "sort_array(collect_list(struct(-unix_date(date) AS age, ticker, line))).line"
-    message = F.format_string(
-        "Price anomaly detected (%d event(s)):\n%s", F.count("*"), F.array_join(F.expr(lines), "\n")
-    )
+    message = F.format_string(ANOMALY_MESSAGE, F.count("*"), F.array_join(F.expr(lines), "\n"))
     return (
         anomalies.withColumn("line", line)
         .groupBy(*pages)
@@ -92,13 +92,8 @@ def paged_digest(anomalies: DataFrame, lines_per_page: int) -> DataFrame:
 
 
 def _failure_message() -> Column:
-    return F.format_string(
-        "Task failed\n  DAG: %s\n  Task: %s\n  Run: %s\n  Error: %s",
-        "dag_id",
-        "task_id",
-        "run_id",
-        F.expr("coalesce(error_text, 'unknown error')"),
-    )
+    error = F.expr("coalesce(error_text, 'unknown error')")
+    return F.format_string(TASK_MESSAGE, "dag_id", "task_id", "run_id", error)
 
 
 def final_failures(task_failures: DataFrame, retries: int = TASK_RETRIES) -> DataFrame:
@@ -120,11 +115,10 @@ def anomaly_alerts(anomalies: DataFrame, run_date: date) -> DataFrame:
 
 def check_alerts(summary: DataFrame, run_date: date) -> DataFrame:
     """One alert per failed quality suite."""
-    return summary.where("NOT success").selectExpr(
-        "'check' AS kind",
-        "suite_name AS subject",
-        f"DATE '{run_date}' AS run_date",
-        "concat(suite_name, ' validation failed: ', failed_checks) AS message",
+    message = F.format_string(CHECK_MESSAGE, "suite_name", "failed_checks")
+    failed = summary.where("NOT success").withColumn("message", message)
+    return failed.selectExpr(
+        "'check' AS kind", "suite_name AS subject", f"DATE '{run_date}' AS run_date", "message"
     )
 
 

@@ -79,6 +79,9 @@ def _garch_losses(
     for lag in 2 ** np.arange(len(squares).bit_length()):
         excess[lag:] += betas**lag * excess[:-lag]
     allowed = alphas[:, None] + betas <= _MAX_PERSISTENCE
-    variances = target + (alphas[:, None] * allowed) * excess[:, None, :]
-    losses = np.mean(np.log(variances[:-1]) + squares[:, None, None] / variances[:-1], axis=0)
-    return np.where(allowed, losses, np.inf), variances[-1]
+    weights = alphas[:, None] * allowed
+    losses = np.zeros(allowed.shape)
+    for row, alpha in enumerate(weights):
+        variances = target + alpha * excess[:-1]
+        losses[row] = np.mean(np.log(variances) + squares[:, None] / variances, axis=0)
+    return np.where(allowed, losses, np.inf), target + weights * excess[-1]
