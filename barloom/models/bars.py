@@ -84,10 +84,15 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(f"verdict != '{OK}'")
 
 
+def accepted_fetches(fetches: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ``fetch_id`` and ``bar_interval`` of the passing fetches."""
+    judged = judge_fetches(fetches, bars, with_empty=False)
+    return passing(judged).select("fetch_id", "bar_interval")
+
+
 def accepted_bars(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """The :func:`dated_bars` of passing fetches, with their ``bar_interval``. Copies stay."""
-    accepted = passing(judge_fetches(fetches, bars)).select("fetch_id", "bar_interval")
-    return lookup_join(dated_bars(bars), accepted, "fetch_id")
+    return lookup_join(dated_bars(bars), accepted_fetches(fetches, bars), "fetch_id")
 
 
 def arrival_batches(fetches: DataFrame, count: int) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import DAILY_INTERVAL
 from barloom.functions.numbers import is_finite_sql, with_finite_numbers
-from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars, dated_bars
+from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars, accepted_fetches, dated_bars
 from barloom.models.payloads import judge_payloads, observations
 from barloom.operators.asof import asof_join
 from barloom.operators.upsert import keep_latest
@@ -16,8 +16,9 @@ from barloom.sources.scratch import materialize
 
 def bar_versions(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """Each version of each accepted daily bar, with the arrivals between which it was current."""
-    daily = accepted_bars(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
-    arrivals = materialize(daily.select(*PRICE_KEY, "bar_id", *OHLCV).distinct())
+    daily = accepted_fetches(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
+    accepted = dated_bars(bars).join(materialize(daily), "fetch_id", "left_semi")
+    arrivals = accepted.select(*PRICE_KEY, "bar_id", *OHLCV)
     return value_versions(arrivals, PRICE_KEY, "bar_id", OHLCV).selectExpr(
         *PRICE_KEY, "version_no", *OHLCV, "bar_id AS from_bar_id", "replaced_at AS to_bar_id"
     )

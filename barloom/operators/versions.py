@@ -13,7 +13,7 @@ def value_versions(
     keys: Sequence[str],
     order: str,
     values: Sequence[str],
-    block_rows: int = 100_000,
+    block_rows: int = 50_000,
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``values`` differ from the row before.
 
@@ -21,6 +21,7 @@ def value_versions(
     (the ``order`` of the next version). ``order`` is a whole number, and rows of a key that share
     it are copies. A key with more than ``block_rows`` rows is cut into consecutive blocks that are
     handled by separate tasks and stitched together from one summary row each.
+    ``rows`` is read twice, first to count its keys.
     """
     output = [*rows.columns, "version_no", "previous", "replaced_at"]
     rows = rows.withColumn("_values", F.struct(*values))

@@ -62,7 +62,7 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows derived from other tables."""
-        self._write(rows, self.path, scope="static")
+        self._write(rows, self.path, scope="STATIC")
         files.touch(self.spark, f"{self.path}/_CREATED")
 
     def merge(
@@ -84,7 +84,7 @@ class DatedTable:
                 self._write(rows, self.path)
             return
         copy = f"{self.path}/_pending/{uuid.uuid4().hex}"
-        self._write(rows, copy, scope="static")
+        self._write(rows, copy, scope="STATIC")
         for period in at_risk - set(self._dates_after(copy, f"{self._partition}=")):
             files.touch(self.spark, f"{copy}/_EMPTIED_{period}")
         files.touch(self.spark, f"{copy}/_READY")
@@ -129,7 +129,7 @@ class DatedTable:
         rows: DataFrame,
         folder: str,
         mode: str = "overwrite",
-        scope: str = "dynamic",
+        scope: str = "DYNAMIC",
         rebalance: bool = True,
     ) -> None:
         rows = rows.selectExpr(*_column_names(self.schema))
