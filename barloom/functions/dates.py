@@ -1,6 +1,5 @@
 """Session dates, wall-clock hours and trailing periods. None depends on the session time zone."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -37,12 +36,6 @@ def _at_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
-def among_dates_sql(name: str, days: Iterable[date]) -> str:
-    """SQL condition that a date column holds one of the given days."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return f"{name} IN ({listed})" if listed else "false"
-
-
 def in_period(period: str, as_of: date, day: Column, recency: str = "recency") -> Column:
     """Whether a session up to ``as_of`` lies in a trailing period.
 

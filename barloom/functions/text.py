@@ -24,6 +24,11 @@ def as_column(expression: Column | str) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def sql_text(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def price_landing_key(ticker: str, run_date: str) -> Column:
     """Logical name of one ticker's bars in one run."""
     day = F.date_format(run_date, "yyyy/MM/dd")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.text import as_column
+from barloom.functions.text import as_column, sql_text
 
 
 class QualityError(RuntimeError):
@@ -57,6 +57,9 @@ class QueryCheck:
 
 Check = RowCheck | LookupCheck | UniqueCheck | RowCountCheck | QueryCheck
 
+# Checks, each with the name of its suite.
+_Entries = list[tuple[str, Check]]
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -94,7 +97,7 @@ def run_suites(tables: Mapping[str, DataFrame], suites: Iterable[Suite]) -> Data
     ``unexpected_count`` and ``success``. All suites on a model share one scan of it. Only a query
     check, a second unique key or one that does not cover the looked-up columns needs another.
     """
-    by_model: dict[str, list[tuple[str, Check]]] = {}
+    by_model: dict[str, _Entries] = {}
     for suite in suites:
         by_model.setdefault(suite.model, []).extend((suite.name, check) for check in suite.checks)
     reports = [
@@ -105,72 +108,63 @@ def run_suites(tables: Mapping[str, DataFrame], suites: Iterable[Suite]) -> Data
     return reduce(DataFrame.unionByName, reports)
 
 
-def _scans(entries: list[tuple[str, Check]]) -> dict[tuple[str, ...], list[tuple[str, Check]]]:
+def _scans(entries: _Entries) -> dict[tuple[str, ...], _Entries]:
     """Sort checks by the key that their scan groups on."""
     looked_up = {check.column for _, check in entries if isinstance(check, LookupCheck)}
     keys = [check.key for _, check in entries if isinstance(check, UniqueCheck)]
     shared = next((key for key in keys if looked_up <= set(key)), ())
-    scans: dict[tuple[str, ...], list[tuple[str, Check]]] = {}
+    scans: dict[tuple[str, ...], _Entries] = {}
     for suite, check in entries:
         key = check.key if isinstance(check, UniqueCheck) else shared
         scans.setdefault(key, []).append((suite, check))
     return scans
 
 
-def _report(
-    table: DataFrame, model: str, key: tuple[str, ...], entries: list[tuple[str, Check]]
-) -> DataFrame:
+def _report(table: DataFrame, model: str, key: tuple[str, ...], entries: _Entries) -> DataFrame:
+    """One report row for each check of one scan."""
     checks = {f"_failed_{place}": check for place, (_, check) in enumerate(entries)}
-    lookups = {slot: check for slot, check in checks.items() if isinstance(check, LookupCheck)}
-    looked_up = sorted({check.column for check in lookups.values()})
-
-    def slots(kind: type) -> list[str]:
-        return [slot for slot, check in checks.items() if isinstance(check, kind)]
-
-    def sums(names: list[str]) -> list[Column]:
-        return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["_rows", *names]]
-
-    counted = slots(RowCheck)
-    counts = table.groupBy(*(key or looked_up)).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(as_column(checks[slot].fails)).alias(slot) for slot in counted),
-    )
-    if key:
-        counts = counts.selectExpr(
-            "*", *(f"int(_rows > 1) AS {slot}" for slot in slots(UniqueCheck))
-        )
-        counted += slots(UniqueCheck)
-        counts = counts.groupBy(*looked_up).agg(*sums(counted))
-    # Lookups see one row per distinct value, so a frequent value costs no more than a rare one.
-    for slot, check in lookups.items():
-        counts = _flag_unknown(counts, check, slot).withColumn(
-            slot, F.expr(f"IF({slot}, _rows, 0)")
-        )
-    totals = counts.agg(*sums([*counted, *lookups])).selectExpr(
-        "*",
-        *(f"bigint(_rows <= {checks[slot].more_than}) AS {slot}" for slot in slots(RowCountCheck)),
-    )
-    for slot in slots(QueryCheck):
-        found = table.sparkSession.sql(checks[slot].sql, table=table)
-        totals = totals.withColumn(slot, found.agg(F.count("*")).scalar())
     cells = ", ".join(
-        f"{_quoted(suite)}, {_quoted(check.name)}, {slot}"
+        f"{sql_text(suite)}, {sql_text(model)}, {sql_text(check.name)}, _rows, {slot}, {slot} = 0"
         for slot, (suite, check) in zip(checks, entries)
     )
-    return totals.selectExpr(
-        "_rows", f"stack({len(entries)}, {cells}) AS (suite_name, check_name, unexpected_count)"
-    ).selectExpr(
-        "suite_name",
-        f"{_quoted(model)} AS model_name",
-        "check_name",
-        "_rows AS element_count",
-        "unexpected_count",
-        "unexpected_count = 0 AS success",
-    )
+    names = "suite_name, model_name, check_name, element_count, unexpected_count, success"
+    totals = _count_failures(table, key, checks)
+    return totals.selectExpr(f"stack({len(entries)}, {cells}) AS ({names})")
+
+
+def _count_failures(table: DataFrame, key: tuple[str, ...], checks: dict[str, Check]) -> DataFrame:
+    """A single row with the table's ``_rows`` and, in each named column, a check's failures.
+
+    Counts are rolled up in steps: per key, where repeats show; per looked-up value, so that a
+    frequent value costs a lookup no more than a rare one; and then over the whole table.
+    """
 
+    def of_kind(kind: type) -> dict:
+        return {slot: check for slot, check in checks.items() if isinstance(check, kind)}
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def rolled_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        names = [name for name in counts.columns if name == "_rows" or name in checks]
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+        return counts.groupBy(*by).agg(*sums)
+
+    looked_up = sorted({check.column for check in of_kind(LookupCheck).values()})
+    failures = [
+        F.count_if(as_column(check.fails)).alias(slot) for slot, check in of_kind(RowCheck).items()
+    ]
+    counts = table.groupBy(*(key or looked_up)).agg(F.count("*").alias("_rows"), *failures)
+    if key:
+        repeats = dict.fromkeys(of_kind(UniqueCheck), F.expr("int(_rows > 1)"))
+        counts = rolled_up(counts.withColumns(repeats), looked_up)
+    for slot, check in of_kind(LookupCheck).items():
+        counts = _flag_unknown(counts, check, slot)
+        counts = counts.withColumn(slot, F.expr(f"IF({slot}, _rows, 0)"))
+    totals = rolled_up(counts, [])
+    for slot, check in of_kind(RowCountCheck).items():
+        totals = totals.withColumn(slot, F.expr(f"bigint(_rows <= {check.more_than})"))
+    for slot, check in of_kind(QueryCheck).items():
+        found = table.sparkSession.sql(check.sql, table=table)
+        totals = totals.withColumn(slot, found.agg(F.count("*")).scalar())
+    return totals
 
 
 def _flag_unknown(rows: DataFrame, check: LookupCheck, flag: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The whole nightly job, for a scheduler to start once per run date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.defaults import LATEST_RUN_DATE
+from barloom.defaults import ANOMALY_LOOKBACK_DAYS, LATEST_RUN_DATE
 from barloom.functions.numbers import with_decimals_as_doubles
 from barloom.models import alerts, audits, staging, suites
 from barloom.operators.checks import enforce, summarize
@@ -57,7 +57,8 @@ def daily_run(
             lambda: reporting.write_report(warehouse, "raw_prices", stored, checks, as_of),
             lambda: warehouse.save("reports/manifest_gaps", gaps),
         )
-        anomalies = alerts.recent_anomalies(stored["raw_prices"], as_of)
+        recent = warehouse.prices.read_from(as_of - timedelta(days=ANOMALY_LOOKBACK_DAYS))
+        anomalies = alerts.recent_anomalies(recent, as_of)
         alert_on(report, alerts.anomaly_alerts(anomalies, as_of))
 
     with reporting.alerting_step(warehouse, "publish_models", as_of):

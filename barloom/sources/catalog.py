@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.functions.text import sql_text
+
 _LAYER_BY_PREFIX = {"raw": "raw", "stg": "staging", "fct": "marts"}
 
 
@@ -46,5 +48,5 @@ class Catalog:
 
     def _create_database(self, model: str) -> None:
         database = self._database(model)
-        location = f"{self.root}/catalog/{database}".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        location = sql_text(f"{self.root}/catalog/{database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")

@@ -1,6 +1,7 @@
 """Parquet tables partitioned by day, month or year, changed one period at a time."""
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.dates import among_dates_sql
 from barloom.sources import files
 
 
@@ -27,6 +27,7 @@ class DatedTable:
     A change reads and rewrites only the periods it touches. Plain Parquet cannot swap partitions
     atomically, so their new content is first written in full under ``_pending``. If the job stops
     while copying it into place, the next use of the table finishes the copy; no stored row is lost.
+    A copy left by an earlier run is only marked ``_DONE``, never deleted.
     """
 
     spark: SparkSession
@@ -41,6 +42,12 @@ class DatedTable:
         self._finish_pending()
         return self._scan(self.path, periods)
 
+    def read_from(self, day: date) -> DataFrame:
+        """The rows dated ``day`` or later."""
+        stored = self.periods()
+        recent = self.read(stored[max(bisect_right(stored, day) - 1, 0) :])
+        return recent.where(F.col(self.date_column) >= day)
+
     def periods(self) -> list[date]:
         """The stored periods, oldest first."""
         self._finish_pending()
@@ -117,11 +124,15 @@ class DatedTable:
         return [date.fromisoformat(name) for name in files.names_after(self.spark, folder, prefix)]
 
     def _scan(self, folder: str, periods: Collection[date] | None = None) -> DataFrame:
+        """Read a folder; of a large table only the wanted periods are even listed."""
         derived = "" if self.period == "day" else f", {self.period} DATE"
         reader = self.spark.read.schema(self.schema + derived)
-        rows = reader.parquet(folder) if files.exists(self.spark, folder) else reader.parquet()
-        if periods is not None:
-            rows = rows.where(among_dates_sql(self._partition, periods))
+        if periods is None:
+            paths = [folder] if files.exists(self.spark, folder) else []
+        else:
+            stored = set(periods) & set(self._dates_after(folder, f"{self._partition}="))
+            paths = [f"{folder}/{self._partition}={period}" for period in sorted(stored)]
+        rows = reader.option("basePath", folder).parquet(*paths) if paths else reader.parquet()
         return rows.selectExpr(*_column_names(self.schema))
 
     def _write(

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.dates import among_dates_sql
 from barloom.functions.text import macro_landing_key, price_landing_key
 from barloom.models.bars import normalized_bars, passing
 from barloom.models.payloads import newest_passing, observations
@@ -62,7 +61,7 @@ def update_manifest(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
         .agg(F.count("*").alias("row_count"))
         .withColumns({"landing_key": price_landing_key("ticker", "run_date"), "path": folder})
     )
-    others = f"NOT {among_dates_sql('run_date', run_dates)}"
+    others = ~F.col("run_date").isin([str(day) for day in run_dates])
     warehouse.manifest.merge(entries, lambda old, new: old.where(others).unionByName(new))
 
 

@@ -32,6 +32,12 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     assert rows_of(DatedTable(spark, str(tmp_path / "none"), SCHEMA).read()) == []
 
 
+def test_reading_from_a_day_lists_no_earlier_period(table):
+    assert rows_of(table.read_from(date(2023, 1, 1))) == STORED
+    assert rows_of(table.read_from(date(2024, 1, 2))) == STORED[1:]
+    assert all(str(FEBRUARY) in name for name in table.read_from(FEBRUARY).inputFiles())
+
+
 def test_creating_again_changes_nothing(table):
     table.create_if_absent(frame(table.spark, SCHEMA, BATCH))
     assert rows_of(table.read()) == STORED
