@@ -10,6 +10,9 @@ from barloom.sources import files, scratch
 from barloom.sources.catalog import Catalog
 from barloom.sources.dated_table import DatedTable
 
+# Put before the names of the catalog databases, such as "dev_" for dev_marts.
+CATALOG_PREFIX_SETTING = "spark.barloom.catalogPrefix"
+
 # The stored tables remember which arrivals made each row, so a late or replayed one undoes nothing.
 STORED_PRICES = f"{RAW_PRICES}, bar_id BIGINT, first_bar_id BIGINT"
 STORED_MACRO = f"{RAW_MACRO}, payload_id BIGINT, entry_no INT"
@@ -27,7 +30,8 @@ class Warehouse:
     def at(cls, spark: SparkSession, output_dir: str | None) -> "Warehouse":
         """The warehouse in ``output_dir``, or else a new one that lasts for the application."""
         if output_dir:
-            return cls(spark, files.qualified(spark, output_dir))
+            prefix = spark.conf.get(CATALOG_PREFIX_SETTING, "")
+            return cls(spark, files.qualified(spark, output_dir), prefix)
         folder = files.qualified(spark, scratch.new_folder(spark))
         return cls(spark, folder, catalog_prefix=f"run_{uuid.uuid4().hex[:12]}_")
 

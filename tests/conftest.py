@@ -1,18 +1,21 @@
-"""Fixtures: one Spark session, the shared test tables, and small tables built for the tests."""
+"""Fixtures, and running the slow tests of a module side by side."""
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from barloom.session import build_session
-from barloom.warehouse.layout import Warehouse
+from barloom.warehouse.layout import CATALOG_PREFIX_SETTING, Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 # Tests run thousands of tiny stages, for which the optimizing compiler never pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -53,25 +56,44 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(sample_dir, large_dir, awkward_dir):
+    """The sets of tables by name, for tests that take one as a parameter."""
+    return {"sample": sample_dir, "large": large_dir, "awkward": awkward_dir}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(scope="session")
-def all_cases_at_once():
-    """Start ``work(**parameters)`` for all selected cases of a test, and await the current one.
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all of a module's ``concurrent`` tests at its first one; each then reports its outcome.
 
-    On small tables a job mostly waits for single-threaded planning, so this saves minutes.
+    On small tables a job mostly waits for single-threaded planning, so this halves the run time.
     """
-    started = {}
-    with ThreadPoolExecutor(6) as pool:
-
-        def result(request, work):
-            for item in request.session.items:
-                if getattr(item, "function", None) is request.function and item not in started:
-                    started[item] = pool.submit(work, **item.callspec.params)
-            return started[request.node].result()
-
-        yield result
-        pool.shutdown(cancel_futures=True)
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(6) as pool:
+            for item in pyfuncitem.session.items:
+                if item.module is pyfuncitem.module and item.get_closest_marker("concurrent"):
+                    arguments = isolated_arguments(item, pyfuncitem._request)
+                    item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+def isolated_arguments(item, request):
+    """A test's parameters, its own session, folder and warehouse, and the shared fixtures."""
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("case")
+    session = request.getfixturevalue("spark").newSession()
+    session.conf.set(CATALOG_PREFIX_SETTING, f"{folder.name}_")
+    own = {
+        "spark": session,
+        "tmp_path": folder,
+        "warehouse": Warehouse.at(session, str(folder / "warehouse")),
+        **(item.callspec.params if hasattr(item, "callspec") else {}),
+    }
+    names = inspect.signature(item.function).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}

@@ -5,7 +5,6 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -78,18 +77,27 @@ class Stopped(Exception):
     """Stands for the job being stopped."""
 
 
-@contextmanager
-def stopping_at_write(number: int) -> Iterator[None]:
-    """Within the block, the n-th write to any dated table raises instead of writing."""
-    write, calls = DatedTable._write, count(1)
+_countdowns: dict[str, Iterator[int]] = {}
+_write = DatedTable._write
+
 
-    def write_or_stop(*arguments, **options):
-        if next(calls) == number:
+def _write_or_stop(table: DatedTable, *arguments, **options) -> None:
+    for folder, countdown in list(_countdowns.items()):
+        if table.path.startswith(folder) and next(countdown) == 1:
             raise Stopped("stopped for the test")
-        write(*arguments, **options)
+    _write(table, *arguments, **options)
+
 
-    with patch.object(DatedTable, "_write", write_or_stop):
+@contextmanager
+def stopping_at_write(folder: str, number: int) -> Iterator[None]:
+    """Within the block, the n-th write to a dated table below the folder raises instead."""
+    # The wrapper stays in place, since tests on other threads may be counting too.
+    DatedTable._write = _write_or_stop
+    _countdowns[folder] = count(number, -1)
+    try:
         yield
+    finally:
+        del _countdowns[folder]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

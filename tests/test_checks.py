@@ -81,6 +81,7 @@ def test_a_strict_suite_writes_its_whole_report_before_it_raises(spark, awkward_
     assert spark.read.parquet(f"{warehouse.root}/reports/raw_prices").count() == 14
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "name",
     [

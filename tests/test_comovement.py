@@ -12,6 +12,8 @@ from barloom.operators import graph, neighbours
 from barloom.plans import comovement, risk
 from tests.support import frame, rows_of, run_sql, stated
 
+pytestmark = pytest.mark.concurrent
+
 
 def kruskal(edges):
     """The edges taken in the given order, and the set of components."""
@@ -59,9 +61,9 @@ def test_connected_components(spark, edges, task_edges):
     assert len(members) == sum(map(len, found))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_correlation_spanning_forest(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_correlation_spanning_forest(spark, folders, tables):
+    data_dir = folders[tables]
     expected, _ = kruskal(strongest_first(rows_of(stated(data_dir, "current_correlations"))))
     assert rows_of(comovement.correlation_spanning_forest(spark, data_dir)) == expected
 
@@ -136,9 +138,9 @@ def test_correlated_pairs_approx(spark, large_dir):
     assert len(true) >= len(found) >= 0.97 * len(true) > 0
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_return_factors(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_return_factors(spark, folders, tables):
+    data_dir = folders[tables]
     tickers, vectors = stated_vectors(data_dir)
     loadings = unit(vectors) @ np.linalg.svd(unit(vectors)).Vh[:3].T
     loadings *= np.sign(loadings.sum(axis=0))
@@ -163,9 +165,9 @@ def assert_equal_risk(weights, vectors):
         np.testing.assert_allclose(contributions, contributions.mean(), rtol=1e-8)
 
 
-@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
-def test_risk_parity_weights(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_risk_parity_weights(spark, folders, tables):
+    data_dir = folders[tables]
     vectors = dict(zip(*stated_vectors(data_dir)))
     members = [
         row

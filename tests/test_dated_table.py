@@ -62,13 +62,13 @@ def test_a_period_can_become_empty(table):
 
 
 def test_a_stop_before_the_copy_is_complete_leaves_the_table_as_it_was(table):
-    with stopping_at_write(1), pytest.raises(Stopped):
+    with stopping_at_write(table.path, 1), pytest.raises(Stopped):
         merge_batch(table)
     assert rows_of(table.read()) == STORED
 
 
 def test_a_stop_in_the_middle_of_the_swap_loses_nothing(table):
-    with stopping_at_write(2), pytest.raises(Stopped):
+    with stopping_at_write(table.path, 2), pytest.raises(Stopped):
         merge_batch(table)
     # The worst moment of a partition overwrite: the old files are gone, the new ones not yet there.
     for file in Path(table.path).glob(f"*={FEBRUARY}/*"):

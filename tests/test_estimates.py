@@ -10,13 +10,12 @@ from barloom.plans import estimates
 from barloom.plans.statements import statement
 from tests.support import rows_of, run_sql
 
+pytestmark = pytest.mark.concurrent
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
 
-
-def test_return_quantiles(spark, data_dir):
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_return_quantiles(spark, folders, tables):
+    data_dir = folders[tables]
     sql = f"""
         SELECT coalesce(asset_class, 'unknown') AS class, date_trunc('month', date)::DATE AS month,
                list(daily_return ORDER BY daily_return) AS returns
@@ -33,7 +32,9 @@ def test_return_quantiles(spark, data_dir):
             assert returns[low - 1] <= value <= returns[high - 1]
 
 
-def test_distinct_keys(spark, data_dir):
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_distinct_keys(spark, folders, tables):
+    data_dir = folders[tables]
     sql = f"""
         SELECT b.extracted_at::DATE AS run_date, date, b.ticker, count(*) AS copies
         FROM delivered_bars JOIN ({statement("dated_bars")}) b USING (bar_id)
@@ -68,7 +69,9 @@ def counted(rows):
     return counts
 
 
-def test_heavy_tickers(spark, data_dir):
+@pytest.mark.parametrize("tables", ["large", "awkward"])
+def test_heavy_tickers(spark, folders, tables):
+    data_dir = folders[tables]
     sql = "SELECT extracted_at::DATE, ticker, count(*) FROM delivered_bars GROUP BY ALL"
     assert_heavy(
         rows_of(estimates.heavy_tickers_approx(spark, data_dir)),

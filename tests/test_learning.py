@@ -9,6 +9,8 @@ import pytest
 from barloom.plans import risk
 from tests.support import add_file, rows_of, run_sql, stated
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.fixture(scope="module")
 def returns(large_dir):
@@ -113,9 +115,9 @@ def garch_path(history, alpha, beta):
     return loss / len(history), variance
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_garch_is_at_least_as_good_as_the_grid(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_garch_is_at_least_as_good_as_the_grid(spark, folders, tables):
+    data_dir = folders[tables]
     rows = stated(data_dir, "usable_returns").to_pandas().sort_values("date")
     histories = {ticker: group.to_numpy() for ticker, group in rows.groupby("ticker").daily_return}
     grid = np.array([(a, b) for a in range(20) for b in range(20 - a)]).T * 0.05

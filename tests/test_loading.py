@@ -12,6 +12,8 @@ from barloom.sources.jdbc import Database
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, data_files, frame, rows_of, stated, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 COLUMNS = ["Open", "High", "Low", "Close", "Volume"]
 DAY = date(2024, 9, 30)
 

@@ -14,8 +14,11 @@ from barloom.operators.checks import QualityError
 from barloom.plans import marts as jobs
 from barloom.schemas import MARTS
 from barloom.sources.catalog import Catalog
+from barloom.warehouse.layout import CATALOG_PREFIX_SETTING
 from tests.support import assert_same_rows, data_files, frame, rows_of, settings, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 MONDAY = date(2024, 1, 1)
 
 
@@ -161,6 +164,7 @@ def test_publishing_never_replaces_a_table_that_owns_its_files(spark, tmp_path):
 def test_refresh_publishes_views_tables_and_reports_and_can_be_repeated(
     spark, awkward_dir, warehouse
 ):
+    spark.conf.unset(CATALOG_PREFIX_SETTING)
     first = jobs.refresh_marts(spark, awkward_dir, warehouse.root).toArrow()
     assert {table.name: table.tableType for table in spark.catalog.listTables("staging")} == {
         "stg_prices": "VIEW",

@@ -27,6 +27,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.concurrent
+
 
 def assert_marts_as_if_rebuilt(warehouse, data_dir):
     for name in MARTS:
@@ -39,7 +41,7 @@ def test_a_stopped_run_is_resumed_and_a_repeated_one_alerts_nobody_again(
     spark, awkward_dir, warehouse
 ):
     for write in (7, 16):
-        with stopping_at_write(write), pytest.raises(Stopped):
+        with stopping_at_write(warehouse.root, write), pytest.raises(Stopped):
             daily_run(spark, awkward_dir, warehouse.root)
     assert_same_rows(
         daily_run(spark, awkward_dir, warehouse.root), stated(awkward_dir, "daily_run")
@@ -77,7 +79,7 @@ def test_two_clean_nights_need_nothing_but_deliveries(spark, tmp_path, warehouse
         overlay = daily_run(spark, str(inputs), warehouse.root, stamp.date(), strict=True)
 
     assert rows_of(overlay, "gdp", "cpi") == [(1.0, None)] * 5 * 36
-    assert spark.table("marts.fct_correlations").count() == 10 * 7
+    assert warehouse.catalog.table("fct_correlations").count() == 10 * 7
     assert warehouse.outbox.read().isEmpty()
     assert log_returns(spark, f"{warehouse.root}/raw").count() == 5 * 36
 
@@ -92,7 +94,7 @@ def test_a_strict_run_alerts_and_stops_before_publishing_bad_prices(spark, awkwa
 def test_all_marts_equal_a_rebuild_after_a_stop_and_other_batch_cuts(
     spark, awkward_dir, tmp_path, warehouse
 ):
-    with stopping_at_write(15), pytest.raises(Stopped):
+    with stopping_at_write(warehouse.root, 15), pytest.raises(Stopped):
         incremental_mart_refresh(spark, awkward_dir, warehouse.root)
     assert publishing.has_marts(warehouse)
     incremental_mart_refresh(spark, awkward_dir, warehouse.root, batches=3)

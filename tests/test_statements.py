@@ -7,28 +7,24 @@ from barloom.plans.statements import has_statement
 from barloom.warehouse.landing import EmptyBatchError
 from tests.support import assert_same_rows, stated
 
+pytestmark = pytest.mark.concurrent
+
 STATED = [name for name in jobs() if has_statement(name)]
 UNSTATED = [name for name in jobs() if not has_statement(name)]
 LANDING = ["land_prices", "land_macro"]
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(name, spark, sample_dir, request, all_cases_at_once):
-    result = all_cases_at_once(request, lambda name: jobs()[name](spark, sample_dir).toArrow())
-    assert result.num_rows > 0
-    assert_same_rows(result, stated(sample_dir, name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(name, spark, awkward_dir, request, all_cases_at_once):
-    result = all_cases_at_once(request, lambda name: jobs()[name](spark, awkward_dir).toArrow())
+def test_job_equals_its_statement(spark, folders, name, tables):
+    result = jobs()[name](spark, folders[tables]).toArrow()
     assert result.num_rows > 0
-    assert_same_rows(result, stated(awkward_dir, name))
+    assert_same_rows(result, stated(folders[tables], name))
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name not in LANDING])
-def test_on_empty_tables(name, spark, empty_dir, request, all_cases_at_once):
-    result = all_cases_at_once(request, lambda name: jobs()[name](spark, empty_dir).toArrow())
+def test_on_empty_tables(spark, empty_dir, name):
+    result = jobs()[name](spark, empty_dir).toArrow()
     if name in STATED:
         assert_same_rows(result, stated(empty_dir, name))
     else:
@@ -36,15 +32,12 @@ def test_on_empty_tables(name, spark, empty_dir, request, all_cases_at_once):
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_give_finite_results_on_awkward_tables(
-    name, spark, awkward_dir, request, all_cases_at_once
-):
-    result = all_cases_at_once(request, lambda name: jobs()[name](spark, awkward_dir).toArrow())
-    numbers = result.to_pandas().select_dtypes("number")
+def test_other_jobs_give_finite_results_on_awkward_tables(spark, awkward_dir, name):
+    numbers = jobs()[name](spark, awkward_dir).toArrow().to_pandas().select_dtypes("number")
     assert (numbers.abs() < float("inf")).all(axis=None)
 
 
 @pytest.mark.parametrize("name", LANDING)
-def test_landing_refuses_an_empty_batch(name, spark, empty_dir):
+def test_landing_refuses_an_empty_batch(spark, empty_dir, name):
     with pytest.raises(EmptyBatchError):
         jobs()[name](spark, empty_dir)

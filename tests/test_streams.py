@@ -10,6 +10,8 @@ from barloom.plans import streams
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_same_rows, data_files, rows_of, stated, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 
 
@@ -42,13 +44,8 @@ def run_in_pieces(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batching_order_and_restarts_do_not_matter(
-    name, spark, awkward_dir, tmp_path_factory, request, all_cases_at_once
-):
-    result = all_cases_at_once(
-        request, lambda name: run_in_pieces(spark, tmp_path_factory.mktemp(name), name)
-    )
-    assert_same_rows(result, stated(awkward_dir, name))
+def test_batching_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
+    assert_same_rows(run_in_pieces(spark, tmp_path, name), stated(awkward_dir, name))
 
 
 def close_of(bar_id, day, close):
