@@ -19,6 +19,8 @@ TUNING = {
 LOCAL_TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
