@@ -70,4 +70,10 @@ RUN_WEEKDAYS = (1, 2, 3, 4, 5)
 # and symbols; these apply when it does not.
 SNAPSHOT_DATE = date(2024, 9, 28)
 LATEST_RUN_DATE = date(2024, 12, 7)
+RESTORE_POINT = date(2024, 10, 31)
+OBSERVATION_END = date(2024, 9, 30)
+OBSERVATION_CUTOFF = date(2024, 6, 30)
+FORECAST_CUTOFF = date(2024, 8, 30)
+LARGE_MOVE_CUTOFF = date(2024, 6, 30)
 BENCHMARK = "MAININDEX"
+LOOKUP_TICKER = "MAINCOIN-USD"

@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import DAILY_INTERVAL, LATEST_RUN_DATE, OBSERVATION_START
+from barloom.defaults import (
+    DAILY_INTERVAL,
+    LATEST_RUN_DATE,
+    LOOKUP_TICKER,
+    OBSERVATION_END,
+    OBSERVATION_START,
+)
 from barloom.models import bars, history_files, payloads
 from barloom.operators.checks import QualityError
 from barloom.operators.skew import lookup_join
@@ -38,7 +44,7 @@ def extract_prices_bulk(
 def price_history_scan(
     spark: SparkSession,
     data_dir: str,
-    ticker: str = "MAINCOIN-USD",
+    ticker: str = LOOKUP_TICKER,
     period: str = "1mo",
     interval: str = DAILY_INTERVAL,
     as_of: date = LATEST_RUN_DATE,
@@ -108,7 +114,7 @@ def macro_series_parse(
     data_dir: str,
     output_dir: str | None = None,
     observation_start: date = OBSERVATION_START,
-    observation_end: date | None = date(2024, 9, 30),
+    observation_end: date | None = OBSERVATION_END,
     strict: bool = False,
     from_files: bool = False,
 ) -> DataFrame:

@@ -24,9 +24,10 @@ def daily_run(
 ) -> DataFrame:
     """Land and merge both feeds, check them, raise alerts, and rebuild and check the marts.
 
-    Failed checks are reported and alerted. If ``strict`` they also fail the run, and bad stored
-    prices then never reach the marts. Every step can be repeated, so a stopped run is resumed by
-    starting it again. Returns the published macro overlay.
+    Rejected deliveries, and the tickers that a run therefore lacks, are recorded. Failed checks
+    are reported and alerted; if ``strict`` they also fail the run, and bad stored prices then never
+    reach the marts. Every step can be repeated, so a stopped run is resumed by starting it again.
+    Returns the published macro overlay.
     """
     warehouse = Warehouse.at(spark, output_dir)
     fetches, bars, payloads = read_tables(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.defaults import SNAPSHOT_DATE
+from barloom.defaults import OBSERVATION_CUTOFF, SNAPSHOT_DATE
 from barloom.models import cross_section, macro_links, marts, performance
 from barloom.plans import shared
 from barloom.sources.inputs import read_table
@@ -65,7 +65,7 @@ def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_observation(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 30)
+    spark: SparkSession, data_dir: str, cutoff: date = OBSERVATION_CUTOFF
 ) -> DataFrame:
     """Give every macro series' most recent value at a cutoff date."""
     return macro_links.latest_values(shared.staged_macro(spark, data_dir), cutoff)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.defaults import BENCHMARK, SNAPSHOT_DATE
+from barloom.defaults import BENCHMARK, FORECAST_CUTOFF, LARGE_MOVE_CUTOFF, SNAPSHOT_DATE
 from barloom.models import bad_bars, learning, macro_links, marts, portfolios, risk, similarity
 from barloom.plans import shared
 from barloom.sources.inputs import read_table, read_tables
@@ -47,7 +47,7 @@ def risk_parity_weights(
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 8, 30)
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Learn from returns up to the cutoff to forecast the next four weeks' volatility."""
     known = shared.staged_prices(spark, data_dir).where(F.col("date") <= cutoff)
@@ -55,7 +55,7 @@ def volatility_forecast(
 
 
 def large_move_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 30)
+    spark: SparkSession, data_dir: str, cutoff: date = LARGE_MOVE_CUTOFF
 ) -> DataFrame:
     """Learn up to the cutoff how likely a session is to raise an alert, and score later ones."""
     return learning.large_move_probabilities(shared.usable_returns(spark, data_dir), cutoff)

@@ -19,7 +19,10 @@ def stream_price_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Fold price deliveries into the stored table as they arrive. A file holds whole fetches."""
+    """Fold price deliveries into the stored table as they arrive.
+
+    A file must hold whole fetches, and their ``price_fetches`` rows must be there before it.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     loading.start_prices(warehouse, read_snapshot(spark, data_dir, "raw_prices"))
     prices = ingest.StoredPrices(warehouse, lambda: read_table(spark, data_dir, "price_fetches"))
