@@ -27,10 +27,11 @@ def change_context(
 ) -> Iterator[DataFrame]:
     """Each changed series' rows in its span, and on ``reach`` dates before and after it.
 
-    The dates before are what a window needs; those after have windows that hold a changed row.
-    Only the recent history is shuffled. The older part is searched just for the series that a long
-    gap or a recent start leaves short of dates. ``attach(history, spans)`` gives the rows of the
-    series with their span's columns, where that takes more than a join on the keys.
+    The dates before are what a window needs; those after have windows that hold a changed row. A
+    series that ends before its span has nothing to recompute and gives no rows. Only the recent
+    history is shuffled; the older part is searched just for the series that a long gap or a recent
+    start leaves short of dates. ``attach(history, spans)`` gives the rows of the series with their
+    span's columns, where that takes more than a join on the keys.
     """
     attach = attach or (lambda rows, bounds: rows.join(bounds, list(keys)))
     recent_from = F.col("first_changed") - (2 * reach + 14)
@@ -44,20 +45,22 @@ def change_context(
             {
                 "_before": F.expr("max(IF(date < first_changed, _place, 0))").over(series),
                 "_through": F.expr("max(IF(date <= last_changed, _place, 0))").over(series),
+                "_last": F.max("_place").over(series),
             }
         )
+        .where("_last > _before")
         .where(f"_place > _before - {reach} AND _place <= _through + {reach}")
     )
     with materialized(near) as near:
-        short = near.where(f"_before < {reach} AND _place = _before + 1").select(*spans.columns)
+        short = near.where(f"_before < {reach}").select(*spans.columns, "_before")
         far = (
             attach(history, short.distinct())
             .where(F.col("date") < recent_from)
             .withColumn("_place", F.dense_rank().over(series.orderBy(F.desc("date"))))
-            .where(f"_place <= {reach}")
+            .where(f"_place <= {reach} - _before")
         )
         with materialized(far) as far:
-            yield far.unionByName(near.select(*far.columns)).drop("_place")
+            yield far.unionByName(near.select(*far.columns)).drop("_place", "_before")
 
 
 def reached_spans(spans: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:

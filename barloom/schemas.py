@@ -1,5 +1,9 @@
 """Declared table schemas. Nothing in the library infers a schema from files."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 from barloom.defaults import OVERLAY_COLUMNS
 
 OHLC = ("open", "high", "low", "close")
@@ -72,3 +76,9 @@ INPUT_TABLES = {
         "failed_at TIMESTAMP_NTZ, error_text STRING"
     ),
 }
+
+
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
+    """The columns of a declared schema, in order."""
+    return tuple(StructType.fromDDL(schema).names)

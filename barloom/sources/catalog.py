@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from barloom.functions.text import sql_text
+from barloom.schemas import column_names
+from barloom.sources import files
 
 _LAYER_BY_PREFIX = {"raw": "raw", "stg": "staging", "fct": "marts"}
+_ALL_FILES = "OPTIONS (recursiveFileLookup true)"
 
 
 @dataclass(frozen=True)
@@ -29,14 +31,19 @@ class Catalog:
     def publish_table(self, model: str, path: str, schema: str) -> None:
         """Point a name at Parquet files. The table is external: dropping it leaves the files."""
         self._create_database(model)
-        name = self.full_name(model)
+        name, path = self.full_name(model), files.qualified(self.spark, path)
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} was not published here; replacing it would delete data")
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(
-            name, path, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true"
+        # Partitions by one of the table's columns must be registered; any others are just folders.
+        partitions = ", ".join(files.partition_columns(self.spark, path, column_names(schema)))
+        layout = f"PARTITIONED BY ({partitions})" if partitions else _ALL_FILES
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {sql_text(path)}"
         )
+        if partitions:
+            self.spark.catalog.recoverPartitions(name)
 
     def publish_view(self, model: str, query: str) -> None:
         """Create or replace a view over published tables."""

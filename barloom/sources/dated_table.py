@@ -5,21 +5,15 @@ from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from barloom.schemas import column_names
 from barloom.sources import files
 
 
-@cache
-def _column_names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).names
-
-
 @dataclass(frozen=True)
 class DatedTable:
     """An ordinary partitioned Parquet folder, as seen by the one job that writes it.
@@ -133,7 +127,7 @@ class DatedTable:
             stored = set(periods) & set(self._dates_after(folder, f"{self._partition}="))
             paths = [f"{folder}/{self._partition}={period}" for period in sorted(stored)]
         rows = reader.option("basePath", folder).parquet(*paths) if paths else reader.parquet()
-        return rows.selectExpr(*_column_names(self.schema))
+        return rows.selectExpr(*column_names(self.schema))
 
     def _write(
         self,
@@ -143,7 +137,7 @@ class DatedTable:
         scope: str = "DYNAMIC",
         rebalance: bool = True,
     ) -> None:
-        rows = rows.selectExpr(*_column_names(self.schema))
+        rows = rows.selectExpr(*column_names(self.schema))
         rows = rows.withColumn(self._partition, self._period_start)
         if rebalance:
             # Gathers small periods into one file each and splits large ones over many tasks.

@@ -1,5 +1,7 @@
 """Folders and marker files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +23,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def partition_columns(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """Those of the columns by which a folder is partitioned, outermost first."""
+
+    def has_level(names: Sequence[str]) -> bool:
+        system, pattern = locate(spark, f"{folder}/{{{','.join(names)}}}=*")
+        return bool(system.globStatus(pattern))
+
+    if not has_level(columns):
+        return []
+    name = next(name for name in columns if has_level([name]))
+    return [name, *partition_columns(spark, f"{folder}/{name}=*", columns)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder, unless it is there."""
     system, location = locate(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.defaults import MACRO_SERIES, TICKERS
 from barloom.operators.rows import spread_over_cores
-from barloom.schemas import INPUT_TABLES
+from barloom.schemas import INPUT_TABLES, column_names
 from barloom.sources import files
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ _BUILT_IN_ROWS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies: one Parquet file, or a folder of them."""
+    """Where an input table lies: one Parquet file, or a folder of them, partitioned or not."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in _BUILT_IN_ROWS and not files.exists(spark, path):
         logger.warning("%s does not exist; using the built-in %s", path, name)
         return spark.createDataFrame(_BUILT_IN_ROWS[name], schema)
-    table = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    table = spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
     return spread_over_cores(table) if name in _DOCUMENT_TABLES else table
 
 

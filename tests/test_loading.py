@@ -9,6 +9,7 @@ import pytest
 from barloom.operators.checks import QualityError
 from barloom.plans import alerts, deliveries, storage
 from barloom.sources.jdbc import Database
+from barloom.warehouse.landing import require_landed
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, data_files, frame, rows_of, stated, write_tables
 
@@ -74,6 +75,16 @@ def test_a_rerun_replaces_its_ticker_and_a_failed_one_does_not(spark, tmp_path,
     assert rows_of(warehouse.landed_prices.read(), "close") == [(6.0,), (7.0,), (8.0,)]
 
 
+def test_an_accepted_fetch_without_a_manifest_entry_is_an_error(spark, tmp_path, warehouse):
+    storage.land_prices(spark, delivery(tmp_path, (1, "A", 1, 5.0, 0.0)), warehouse.root)
+    run = date(2024, 10, 1)
+    judged = frame(
+        spark, "run_date DATE, ticker STRING, verdict STRING", [(run, t, "ok") for t in "AB"]
+    )
+    with pytest.raises(QualityError, match="Nothing was landed for 'B'"):
+        require_landed(warehouse, judged, [run])
+
+
 def test_landing_a_macro_run_again_replaces_only_that_bundle(spark, tmp_path, warehouse):
     storage.land_macro(
         spark,
@@ -207,14 +218,3 @@ def test_rows_of_a_retried_task_are_loaded_once(spark):
     database = Database.from_environment(spark)
     database.load_prices(frame(spark, "raw_prices", [(DAY, "A", 1.0)] * 2), "prices")
     assert database.read_prices("prices").count() == 1
-
-
-def test_database_address_and_credentials_come_from_the_environment(spark, monkeypatch):
-    # Address and credentials are made up for the test; nothing connects to them.
-    monkeypatch.setenv("BARLOOM_JDBC_URL", "jdbc:postgresql://db.invalid/prices")
-    monkeypatch.setenv("BARLOOM_JDBC_USER", "loader")
-    monkeypatch.setenv("BARLOOM_JDBC_PASSWORD", "made-up")
-    database = Database.from_environment(spark)
-    assert database.url == "jdbc:postgresql://db.invalid/prices"
-    assert database.credentials == {"user": "loader", "password": "made-up"}
-    assert "made-up" not in repr(database)

@@ -151,6 +151,24 @@ def test_a_weekend_move_is_only_seen_when_the_lag_comes_first(spark):
     ]
 
 
+def test_digest_pages_hold_every_line_once_and_in_order(spark):
+    rows = [row for ticker in "ABCDE" for row in bars([100, 150], ticker)]
+    anomalies = alerts.recent_anomalies(frame(spark, "raw_prices", rows), date(2024, 1, 3))
+    pages = rows_of(alerts.paged_digest(anomalies, lines_per_page=2))
+    ((_, whole),) = rows_of(alerts.digest(anomalies))
+    assert [page[:2] for page in pages] == [(1, 2), (2, 2), (3, 1)]
+    assert [line for page in pages for line in page[2].split("\n")[1:]] == whole.split("\n")[1:]
+
+
+def test_an_input_table_may_be_partitioned_by_its_own_column(spark, tmp_path):
+    prices = frame(spark, "raw_prices", bars([100, 110, 99]))
+    prices.write.partitionBy("date").parquet(str(tmp_path / "raw_prices.parquet"))
+    assert_same_rows(jobs.stg_prices(spark, str(tmp_path)).select("date"), prices.select("date"))
+    assert rows_of(
+        jobs.fct_daily_returns(spark, str(tmp_path)), "daily_return"
+    ) == [(-0.1,), (0.1,)]
+
+
 def test_publishing_never_replaces_a_table_that_owns_its_files(spark, tmp_path):
     spark.sql(f"CREATE DATABASE other_marts LOCATION '{tmp_path}'")
     spark.range(3).write.saveAsTable("other_marts.fct_volatility")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join, with_series_values
+from barloom.operators.incremental import change_context
 from barloom.operators.ranking import exact_medians, number_rows, value_ranks
 from barloom.operators.rolling import rolling_correlation, rolling_deviation
 from barloom.operators.skew import fan_out_join, lookup_join
@@ -199,3 +200,23 @@ def test_lookup_join_lets_a_hot_key_be_split(spark):
     with settings(spark, as_if_large):
         assert len(joined.collect()) == 40_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_change_context_counts_dates_across_any_gap(spark, rng):
+    reach, history, spans, expected = 3, [], [], []
+    for key in range(60):
+        days = [
+            START + timedelta(days=rng.randrange(300)) for _ in range(rng.choice([0, 2, 9, 200]))
+        ]
+        first = START + timedelta(days=rng.randrange(100, 300))
+        last = first + timedelta(days=rng.randrange(20))
+        before = sorted({day for day in days if day < first})[-reach:]
+        after = sorted({day for day in days if day > last})[:reach]
+        history += [(key, day) for day in days]
+        spans.append((key, first, last))
+        if any(day >= first for day in days):
+            expected += [(key, d) for d in days if first <= d <= last or d in before + after]
+    rows = frame(spark, "key INT, date DATE", [*history, (-1, START)])
+    bounds = frame(spark, "key INT, first_changed DATE, last_changed DATE", spans)
+    with change_context(rows, bounds, ["key"], reach) as context:
+        assert rows_of(context, "key", "date") == sorted(expected)
