@@ -76,7 +76,9 @@ def update_marts(
 
         def update_returns_and_pairs() -> None:
             update("fct_daily_returns", returns)
-            _update_correlations(warehouse, spans, pairs)
+            after = context.where("date > last_changed").groupBy(*ticker, "first_changed")
+            changed_returns = reached_spans(spans, after.agg(F.min("date").alias("date")), ticker)
+            _update_correlations(warehouse, changed_returns, pairs)
 
         side_by_side(
             warehouse.spark,
@@ -102,7 +104,7 @@ def _update_correlations(warehouse: Warehouse, ticker_spans: DataFrame, pairs: D
     returns = warehouse.mart("fct_daily_returns").read()
     with (
         materialized(spans) as spans,
-        change_context(returns, spans, PAIR, ROLLING_WINDOW, marts.matched_returns) as context,
+        change_context(returns, spans, PAIR, ROLLING_WINDOW - 1, marts.matched_returns) as context,
         materialized(reached_spans(spans, context, PAIR)) as reached,
     ):
         splice(warehouse.mart("fct_correlations"), marts.correlations(context), reached, PAIR)

@@ -133,3 +133,19 @@ def test_old_corrections_rewrite_only_the_months_they_reach(
     assert_marts_as_if_rebuilt(warehouse, write_tables(tmp_path / "corrected", **tables))
     out_of_reach = {name for name in before if "month=2024-09" in name}
     assert out_of_reach and out_of_reach <= data_files(f"{warehouse.root}/marts")
+
+
+def test_a_bar_that_becomes_its_tickers_first_leaves_every_mart(spark, warehouse):
+    def staged(rows):
+        return staging.staged_prices(frame(spark, "raw_prices", rows))
+
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(33)]
+    a, b = ([(day, ticker, 1.0, 9.0, 1.0, 2.0 + day.day % 3) for day in days] for ticker in "AB")
+    macro = staging.staged_macro(frame(spark, "raw_macro", []))
+    pairs = frame(spark, "ticker_a STRING, ticker_b STRING", [("A", "B")])
+    publishing.rebuild_marts(warehouse, staged(a + b), macro, pairs)
+    assert warehouse.mart("fct_correlations").read().count() == 3
+
+    publishing.update_marts(warehouse, staged(b[:-1]), staged(a + b[-1:]), macro, pairs)
+    assert rows_of(warehouse.mart("fct_correlations").read()) == []
+    assert set(rows_of(warehouse.mart("fct_daily_returns").read(), "ticker")) == {("A",)}
