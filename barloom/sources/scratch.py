@@ -2,14 +2,22 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources import files
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session: how many scratch blocks are open, and the setting that the last one restores.
+_OPEN: dict[SparkSession, tuple[int, str]] = {}
+_LOCK = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -46,6 +54,46 @@ def materialize(frame: DataFrame) -> DataFrame:
     return files.save_parquet(frame, f"{new_folder(frame.sparkSession)}/rows")
 
 
+class Scratch:
+    """The intermediate tables of one operator, given back when its ``with`` block ends.
+
+    Inside the block Spark also drops the shuffle files of every finished action. Later steps read
+    the written tables, so only one step's shuffle is on the executors' disks at a time.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        self._folder = new_folder(self._spark)
+        with _LOCK:
+            users, before = _OPEN.get(self._spark, (0, self._spark.conf.get(_DROP_SHUFFLES)))
+            _OPEN[self._spark] = users + 1, before
+            self._spark.conf.set(_DROP_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        with _LOCK:
+            users, before = _OPEN.pop(self._spark)
+            if users > 1:
+                _OPEN[self._spark] = users - 1, before
+            else:
+                self._spark.conf.set(_DROP_SHUFFLES, before)
+        _give_back(self._spark, self._folder)
+
+    def save(self, frame: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like :func:`materialize`. ``replacing`` is an earlier table that is no longer needed."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        saved = files.save_parquet(frame, path)
+        for table, folder in self._tables:
+            if table is replacing:
+                _give_back(self._spark, folder)
+        self._tables = [entry for entry in self._tables if entry[0] is not replacing]
+        self._tables.append((saved, path))
+        return saved
+
+
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files are given back when the block ends."""
@@ -53,6 +101,10 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield files.save_parquet(frame, f"{folder}/rows")
     finally:
-        system, location = files.locate(frame.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _give_back(frame.sparkSession, folder)
+
+
+def _give_back(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
