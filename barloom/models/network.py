@@ -27,12 +27,11 @@ def clusters(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
         pairs.selectExpr("explode(array(ticker_a, ticker_b)) AS node")
         .distinct()
         .join(roots, "node", "left")
-        .selectExpr("node AS ticker", "coalesce(root, node) AS root")
+        .selectExpr("node AS ticker", "coalesce(root, node) AS cluster_ticker")
     )
-    groups = members.groupBy("root").agg(
-        F.min("ticker").alias("cluster_ticker"), F.count("*").alias("cluster_size")
-    )
-    return lookup_join(members, groups, "root").drop("root")
+    sizes = members.groupBy("cluster_ticker").agg(F.count("*").alias("cluster_size"))
+    sized = lookup_join(members, sizes, "cluster_ticker")
+    return sized.select("ticker", "cluster_ticker", "cluster_size")
 
 
 def backbone(pairs: DataFrame) -> DataFrame:

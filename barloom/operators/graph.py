@@ -1,111 +1,88 @@
-"""Spanning forests and connected components by repeated contraction (Boruvka's algorithm).
+"""Spanning forests and connected components by repeated contraction.
 
-In each pass every component takes its best edge, which is an aggregate and so unaffected by hubs,
-and the components that these edges connect are merged. That at least halves their number. Once
-a pass leaves at most ``task_edges`` edges between components, one task finishes that remainder.
+In each pass components point to a neighbour, which is an aggregate and so unaffected by hubs. The
+pointers are followed to their roots, and the edges are rewritten between roots. Passes go on until
+no edge is left, and their number is logarithmic in the number of nodes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import Scratch, materialize
 
-TASK_EDGES = 100_000
 
+def spanning_forest(edges: DataFrame, ends: Sequence[str], cost: str) -> DataFrame:
+    """The rows of the minimum spanning forest, by Boruvka's algorithm.
 
-def spanning_forest(
-    edges: DataFrame, ends: Sequence[str], cost: str, task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """The rows of the minimum spanning forest. ``cost`` is SQL; ties go by the two ``ends``."""
+    ``cost`` is SQL; ties go by the two ``ends``.
+    """
     others = [name for name in edges.columns if name not in ends]
-    edge = f"struct({cost} AS _cost, {', '.join([*ends, *others])})"
-    chosen, _ = _contract(edges, ends, edge, task_edges)
-    return reduce(DataFrame.unionByName, chosen).select("edge.*").select(*edges.columns)
-
-
-def connected_components(
-    edges: DataFrame, ends: Sequence[str], task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Every ``node`` with an edge to another, and a ``root`` that all of its component share."""
-    # Hashed edge costs keep the merged trees shallow even on a long chain.
-    edge = f"struct(xxhash64({', '.join(ends)}) AS _cost, {', '.join(ends)})"
-    _, levels = _contract(edges, ends, edge, task_edges)
-
-    def resolve(upper: DataFrame, lower: DataFrame) -> DataFrame:
-        merged = lower.join(upper.selectExpr("node AS root", "root AS final"), "root", "left")
-        return merged.selectExpr("node", "coalesce(final, root) AS root")
-
-    return reduce(resolve, reversed(levels))
-
-
-def _contract(
-    edges: DataFrame, ends: Sequence[str], edge: str, task_edges: int
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Per pass, the edges taken and the mapping from each component to the one it joined."""
-    links = edges.selectExpr(f"{ends[0]} AS a", f"{ends[1]} AS b", f"{edge} AS edge")
-    links = materialize(links.where("a != b"))
-    chosen, levels = [], []
-    while not levels or links.count() > task_edges:
-        best = materialize(
-            links.selectExpr("stack(2, a, b, b, a) AS (node, root)", "edge")
-            .groupBy("node")
-            .agg(F.expr("min(struct(edge, root)) AS best"))
-            .select("node", "best.*")
-        )
-        roots = _follow_to_roots(best.select("node", "root"))
-        chosen.append(best.select("edge").distinct())
-        levels.append(roots)
-        links = materialize(
-            links.join(roots.selectExpr("node AS a", "root AS root_a"), "a")
-            .join(roots.selectExpr("node AS b", "root AS root_b"), "b")
-            .where("root_a != root_b")
-            .groupBy(
-                F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
+    edge = f"struct({cost} AS _cost, {', '.join([*ends, *others])}) AS edge"
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.save(_ordered(edges, *ends, edge))
+        chosen = [links.select("edge").where("false")]
+        while not links.isEmpty():
+            best = scratch.save(
+                links.selectExpr("stack(2, low, high, high, low) AS (node, root)", "edge")
+                .groupBy("node")
+                .agg(F.expr("min(struct(edge, root)) AS best"))
+                # Of two components that chose the same edge, only the greater points to the other.
+                .groupBy("best.edge")
+                .agg(F.max("node").alias("node"), F.min("best.root").alias("root"))
             )
-            .agg(F.min("edge").alias("edge"))
-        )
-    schema = links.selectExpr("*", "true AS taken", "a AS root").schema
-    rest = links.coalesce(1).sortWithinPartitions("edge").mapInArrow(_merge_in_order, schema)
-    chosen.append(rest.where("taken").select("edge"))
-    levels.append(rest.selectExpr("explode(array(a, b)) AS node", "root").distinct())
-    return chosen, levels
-
-
-def _follow_to_roots(pointers: DataFrame) -> DataFrame:
-    """Double each pointer until it rests. Of two nodes that chose each other, the lesser leads."""
+            chosen.append(best.select("edge"))
+            roots = _follow_to_roots(best.select("node", "root"), scratch)
+            between = _between_roots(links, roots, "edge").groupBy("low", "high")
+            links = scratch.save(between.agg(F.min("edge").alias("edge")), replacing=links)
+        forest = reduce(DataFrame.unionByName, chosen).select("edge.*")
+        return materialize(forest.select(*edges.columns))
+
+
+def connected_components(edges: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """Every ``node`` that can reach a smaller one, with the smallest it can reach as its ``root``.
+
+    Nodes that are not listed are their own roots.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.save(_ordered(edges, *ends))
+        levels = []
+        while not links.isEmpty():
+            pointers = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+            levels.append(_follow_to_roots(scratch.save(pointers), scratch))
+            links = scratch.save(_between_roots(links, levels[-1]).distinct(), replacing=links)
+        labels = levels.pop() if levels else links.selectExpr("high AS node", "low AS root")
+        while levels:
+            labels = _onward(levels.pop(), labels).drop("moved").unionByName(labels)
+            labels = scratch.save(labels) if levels else labels
+        return materialize(labels)
+
+
+def _ordered(edges: DataFrame, one: str, other: str, *carried: str) -> DataFrame:
+    """Edges between different nodes, with their ends as ``low`` and ``high``."""
+    ends = f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high"
+    return edges.selectExpr(*ends, *carried).where("low < high")
+
+
+def _between_roots(links: DataFrame, roots: DataFrame, *carried: str) -> DataFrame:
+    for end in ("high", "low"):
+        links = links.join(roots.selectExpr(f"node AS {end}", f"root AS {end}_root"), end, "left")
+    return _ordered(links, "coalesce(low_root, low)", "coalesce(high_root, high)", *carried)
+
+
+def _onward(pointers: DataFrame, further: DataFrame) -> DataFrame:
+    """Move each pointer to where its target points in ``further``, and tell whether it moved."""
+    joined = pointers.join(further.selectExpr("node AS root", "root AS onward"), "root", "left")
+    return joined.selectExpr(
+        "node", "coalesce(onward, root) AS root", "onward IS NOT NULL AS moved"
+    )
+
+
+def _follow_to_roots(pointers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Double the pointers of a forest until all rest on nodes that point nowhere."""
     while True:
-        pointers = materialize(
-            pointers.join(pointers.selectExpr("node AS root", "root AS onward"), "root")
-            .withColumn("target", F.expr("IF(onward = node, least(node, root), onward)"))
-            .selectExpr("node", "target AS root", "onward != root AS moving")
-        )
-        if pointers.where("moving").isEmpty():
-            return pointers.drop("moving")
-
-
-def _merge_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Kruskal's algorithm over sorted links: mark those ``taken`` and add their final ``root``."""
-    parent: dict = {}
-
-    def find(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    def merge(a, b) -> bool:
-        a, b = find(a), find(b)
-        parent[b] = a
-        return a != b
-
-    marked = [
-        (batch, list(map(merge, batch["a"].to_pylist(), batch["b"].to_pylist())))
-        for batch in batches
-    ]
-    for batch, taken in marked:
-        roots = pa.array(map(find, batch["a"].to_pylist()), batch["a"].type)
-        yield batch.append_column("taken", pa.array(taken, pa.bool_())).append_column("root", roots)
+        pointers = scratch.save(_onward(pointers, pointers), replacing=pointers)
+        if pointers.where("moved").isEmpty():
+            return pointers.drop("moved")

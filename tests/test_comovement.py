@@ -45,20 +45,17 @@ def edges():
     ]
 
 
-@pytest.mark.parametrize("task_edges", [0, 30, 10_000])
-def test_spanning_forest(spark, edges, task_edges):
+def test_spanning_forest(spark, edges):
     table = frame(spark, "x STRING, y STRING, weight DOUBLE", edges)
-    forest = graph.spanning_forest(table, ["x", "y"], "-weight", task_edges)
+    forest = graph.spanning_forest(table, ["x", "y"], "-weight")
     assert rows_of(forest) == kruskal(strongest_first(edges))[0]
 
 
-@pytest.mark.parametrize("task_edges", [0, 30, 10_000])
-def test_connected_components(spark, edges, task_edges):
+def test_connected_components(spark, edges):
     table = frame(spark, "x STRING, y STRING, weight DOUBLE", edges + edges[:9])
-    members = rows_of(graph.connected_components(table, ["x", "y"], task_edges), "node", "root")
-    found = {frozenset(node for node, root in members if root == label) for _, label in members}
-    assert found == kruskal(edges)[1]
-    assert len(members) == sum(map(len, found))
+    groups = kruskal(edges)[1]
+    expected = sorted((node, min(group)) for group in groups for node in group - {min(group)})
+    assert rows_of(graph.connected_components(table, ["x", "y"]), "node", "root") == expected
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
