@@ -57,14 +57,6 @@ def word_pattern(definition: dict) -> str:
     return patterns[0]
 
 
-def _before_words(data: np.ndarray) -> np.ndarray:
-    """Mark the last white space before each word. No token reaches back beyond it."""
-    space, marks = is_space(data), np.zeros(len(data) + 1, bool)
-    places = np.flatnonzero(space[:-1] & ~space[1:])
-    marks[places[~np.isin(data[places + 1], _SPACE_LEADS)]] = True
-    return marks
-
-
 class _Memory(dict):
     """Results of a function. When full it keeps the older half, where the frequent chunks are."""
 
@@ -107,6 +99,7 @@ class Codec:
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._special = added if special_tokens else {}
         marks = [re.escape(mark) for mark in sorted(self._special, key=len, reverse=True)]
+        self._doubtful_leads = _SPACE_LEADS + [mark.encode()[0] for mark in self._special]
         self._around_special = re.compile(f"({'|'.join(marks) or '(?!)'})").split
         self._needs_care = re.compile("|".join([_BEYOND_LATIN, *marks])).search
 
@@ -145,12 +138,20 @@ class Codec:
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         """The packed ids of the distinct chunks, each chunk's place in them, and the text borders."""
         data, offsets = bytes_of(texts)
-        starts = _before_words(data)
+        starts = self._before_words(data, offsets)
         starts[offsets] = True
         borders = np.flatnonzero(starts)
         chunks = cut(data, borders).dictionary_encode()
         return self._pack(chunks.dictionary), chunks.indices, np.searchsorted(borders, offsets)
 
+    def _before_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mark the last white space before each word of a text. No token reaches back beyond it."""
+        space, marks = is_space(data), np.zeros(len(data) + 1, bool)
+        places = np.flatnonzero(space[:-1] & ~space[1:])
+        marks[places[~np.isin(data[places + 1], self._doubtful_leads)]] = True
+        marks[offsets - 1] = False
+        return marks
+
     def _pack(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk, as the bytes of 32-bit numbers."""
         packed = map(self._memory.__getitem__, chunks.to_numpy(zero_copy_only=False))
@@ -201,8 +202,7 @@ class TrainingCodec(Codec):
         if self._bulk is None:
             return super()._pack(chunks)
         data, offsets = bytes_of(chunks)
-        sizes = np.diff(offsets)
-        ordinary = _before_words(data)[offsets[:-1]] & (sizes > 1) & (sizes <= 64)
+        ordinary = self._before_words(data, offsets)[offsets[:-1]] & (np.diff(offsets) <= 64)
         words, borders = bytes_of(chunks.filter(ordinary))
         try:
             ids = self._bulk.encode_to_numpy(words.tobytes().decode(), disallowed_special=())
