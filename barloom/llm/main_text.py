@@ -7,7 +7,7 @@ per node and per container. Menus, teasers and comments spread little text over
    one score. A path through page furniture, such as ``nav`` or ``class="sidebar"``, scores nothing.
 2. Scores are smoothed over the tree of paths, so that headings, lists and tables share the score
    of the paragraphs beside them, and then along the page, with a Gaussian kernel.
-3. Paths that reach ``threshold`` times the best score are the content.
+3. Blocks that reach ``threshold`` times the best path's score are the content.
 
 See Wu et al., "Web News Extraction via Path Ratios", CIKM 2013.
 """
@@ -77,7 +77,6 @@ class _Path:
     in_header: bool = False
     nodes: int = 0
     length: int = 0
-    linked: int = 0
     punctuation: int = 0
     containers: set = field(default_factory=set)
     score: float = 0.0
@@ -85,22 +84,30 @@ class _Path:
     @property
     def eligible(self) -> bool:
         """Whether the path may be content. Of an article's own header only the headings are."""
-        title = self.tag in HEADINGS and self.nodes == 1 and (self.in_article or self.tag == "h1")
-        if self.furniture or self.in_header and not (title and self.in_article):
-            return False
-        return title or self.length > self.linked / 4
+        title = self.in_article and self.tag in HEADINGS
+        return not self.furniture and (title or not self.in_header)
+
+    def lineage(self) -> Iterator["_Path"]:
+        """This path and all above it."""
+        path = self
+        while path:
+            yield path
+            path = path.parent
 
 
 def main_text(html: str, threshold: float = 0.35) -> str:
     """The main text of one page."""
     elements, blocks = read_blocks(html)
     path_of = _paths(elements, blocks)
-    paths, route = list(dict.fromkeys(path_of.values())), [path_of[b.element] for b in blocks]
+    paths = list(dict.fromkeys(path_of.values()))
+    blocks = [block for block in blocks if path_of[block.element].eligible]
+    route = [path_of[block.element] for block in blocks]
     _fuse_ratios(blocks, route)
+    best = max(paths, key=lambda path: path.score)
     _smooth_over_tree(paths)
-    _smooth_along_page(route)
-    least = threshold * max(path.score for path in paths)
-    return "\n".join(b.text for b, path in zip(blocks, route) if 0 < path.score >= least)
+    _discount_beyond_title(paths, best)
+    scores, least = _smooth_along_page(blocks, route), threshold * best.score
+    return "\n".join(block.text for block, score in zip(blocks, scores) if 0 < score >= least)
 
 
 def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
@@ -146,19 +153,24 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return wrappers
 
 
+def _is_link(block: Block) -> bool:
+    """Whether a block is little more than a link. A title may link to its own page."""
+    return block.linked >= 0.7 * len(block.text) and block.element.tag != "h1"
+
+
 def _fuse_ratios(blocks: list[Block], route: list[_Path]) -> None:
     """Score paths by the geometric mean of text and punctuation per node and per container."""
     for block, path in zip(blocks, route):
-        path.nodes += 1
-        path.length += len(block.text) - block.linked
-        path.linked += block.linked
-        path.punctuation += sum(map(block.text.count, _PUNCTUATION))
-        path.containers.add(block.element.parent)
-    eligible = [path for path in set(route) if path.eligible]
-    has_article = any(path.in_article for path in eligible)
-    for path in eligible:
+        if not _is_link(block):
+            path.nodes += 1
+            path.length += max(len(block.text) - block.linked, 1)
+            path.punctuation += sum(map(block.text.count, _PUNCTUATION))
+            path.containers.add(block.element.parent)
+    with_text = {path for path in route if path.nodes}
+    has_article = any(path.in_article for path in with_text)
+    for path in with_text:
         # Text without any punctuation counts as having one mark in a hundred characters.
-        amount = (path.length + 1) * (path.punctuation + (path.length + 1) / 100)
+        amount = path.length * (path.punctuation + path.length / 100)
         path.score = sqrt(amount / (path.nodes * len(path.containers)))
         if has_article and not path.in_article:
             path.score *= _OUTSIDE_ARTICLE
@@ -183,13 +195,28 @@ def _smooth_over_tree(paths: list[_Path]) -> None:
         path.score *= path.eligible
 
 
-def _smooth_along_page(route: list[_Path]) -> None:
-    """Raise prose that stands between content, and headings that stand before it."""
-    scores = [0.0] * len(_KERNEL) + [path.score for path in route] + [0.0] * len(_KERNEL)
+def _discount_beyond_title(paths: list[_Path], best: _Path) -> None:
+    """Lower the paths outside the smallest subtree that holds both the best path and a title."""
+    titled = {path for path in paths if path.tag == "h1" and path.nodes}
+    for path in reversed(paths):
+        if path in titled:
+            titled.add(path.parent)
+    within = {next((path for path in best.lineage() if path in titled and path != best), paths[0])}
+    for path in paths:
+        if path in within or path.parent in within:
+            within.add(path)
+        else:
+            path.score *= _OUTSIDE_ARTICLE
+
+
+def _smooth_along_page(blocks: list[Block], route: list[_Path]) -> Iterator[float]:
+    """Each block's score, raised for prose between content and for headings before it."""
+    own = [0.0 if _is_link(block) else path.score for block, path in zip(blocks, route)]
+    scores = [0.0] * len(_KERNEL) + own + [0.0] * len(_KERNEL)
     for place, path in enumerate(route, len(_KERNEL)):
-        if path.tag in PROSE and path.eligible:
-            before, after = (
-                max(weight * scores[place + side * away] for away, weight in enumerate(_KERNEL, 1))
-                for side in (-1, 1)
-            )
-            path.score = max(path.score, after if path.tag in HEADINGS else min(before, after))
+        before, after = (
+            max(weight * scores[place + side * away] for away, weight in enumerate(_KERNEL, 1))
+            for side in (-1, 1)
+        )
+        shared = after if path.tag in HEADINGS else min(before, after) * (path.tag in PROSE)
+        yield max(scores[place], shared)
