@@ -37,31 +37,44 @@ def drop_recurring_lines(
     min_documents: int = 5,
     depth: int = 2,
     similarity: float = 0.6,
-    keep_first: bool = False,
+    keep_originals: bool = False,
 ) -> DataFrame:
     """Remove every line whose template occurs in at least ``min_documents`` documents.
 
     Returns all rows and columns, with the remaining lines as ``text``, the number of lines before
     as ``n_lines`` and the number removed as ``n_dropped``; columns of these names are replaced.
     A null text stays null and has no lines; an empty one has one blank line. A text that loses all
-    its lines becomes empty. With ``keep_first`` a template stays in the document with the least id
-    that has it, so that one member of a large family of copies keeps its text.
+    its lines becomes empty.
+
+    In a large family of copies every line recurs. With ``keep_originals`` such a family keeps one
+    text: that of the document with the least id, and its exact copies, keep the lines that they are
+    the first to have, if these outweigh the lines that do not recur.
     """
     with Scratch(docs.sparkSession) as scratch:
         lines = _templates(docs, min_documents, depth, similarity, scratch)
         lines = scratch.save(lines.withColumn("template", F.unhex(F.md5("template"))))
-        recurring = _recurring(lines, min_documents)
-        dropped = lookup_join(lines, recurring, "template")
-        if keep_first:
-            dropped = dropped.where("key != first")
-        dropped = materialize(dropped.groupBy("key").agg(F.collect_set("line").alias("dropped")))
+        found = materialize(
+            lookup_join(lines, _recurring(lines, min_documents), "template")
+            .groupBy("key")
+            .agg(
+                F.expr("collect_set(line) AS recurring"),
+                F.expr("collect_set(IF(key.text_hash = first.text_hash, line, NULL)) AS original"),
+            )
+        )
+
+    def joined(numbers: str) -> str:
+        return f"array_join(transform({numbers}, line -> lines[line]), '\\n')"
+
+    def without(numbers: str) -> str:
+        return joined(f"array_except(sequence(0, size(lines) - 1), {numbers})")
 
+    spared = f"{keep_originals} AND length({joined('original')}) > length({without('recurring')})"
+    dropped = F.expr(f"IF({spared}, array_except(recurring, original), recurring)")
     # The generator makes sure that a text is split once, not once for each line that is looked up.
     split = F.explode(F.array(F.split("document.text", "\n")))
-    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line -> lines[line])"
     return with_fields(
-        beside_documents(docs, dropped).withColumn("lines", split),
-        text=F.expr(f"IF(dropped IS NULL, document.text, array_join({kept}, '\\n'))"),
+        beside_documents(docs, found).withColumn("lines", split).withColumn("dropped", dropped),
+        text=F.expr(f"IF(dropped IS NULL, document.text, {without('dropped')})"),
         n_lines=F.expr("bigint(coalesce(array_size(lines), 0))"),
         n_dropped=F.expr("bigint(coalesce(array_size(dropped), 0))"),
     )
