@@ -94,8 +94,10 @@ def jaccard_pairs(
 
     def pairs_in(tile: pa.Table) -> pa.Table:
         ids, one, other, similarity = _verify(tile, ratio)
+        # Two visitors meet again, in the bucket of which one of them is a member.
+        member = tile.sort_by("id")["member"].to_numpy()
         ends = {"set_a": ids[np.minimum(one, other)], "set_b": ids[np.maximum(one, other)]}
-        return pa.table({**ends, "similarity": similarity})
+        return pa.table({**ends, "similarity": similarity}).filter(member[one] | member[other])
 
     with Scratch(docs.sparkSession) as scratch:
         profiles = scratch.save(_profiles(docs, ratio, shingle_words, class_borders))

@@ -26,8 +26,8 @@ def tiles(
     """
     # A pair that needs comparing holds a member, and also an entry outside the largest label.
     # The lighter of these two sets is the active one: each tile has an active block.
-    by_members = "members <= total - largest.weight"
-    active_weight = "least(members, total - largest.weight)"
+    by_members = "members <= total - largest.weight" if among_members else "true"
+    active_weight = f"IF({by_members}, members, total - largest.weight)"
     crowded = scratch.save(
         entries.groupBy("bucket", "settled")
         .agg(F.expr("sum(weight) AS weight"), F.expr("sum(IF(member, weight, 0)) AS members"))
