@@ -23,13 +23,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines whose template recurs, from all but the first document that has it.
+    """Remove the lines whose template recurs, and the documents that this leaves blank.
 
-    So the first of a large family of copies keeps its text. A document goes if this leaves it blank.
-    Null and blank texts, repeated rows and rows without an id pass unchanged otherwise.
+    The first of a large family of copies keeps its text, for the next stage to choose from. Null
+    and blank texts stay, and repeated rows and rows without an id are treated like any other.
     """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
-    cleaned = line_templates.drop_recurring_lines(rows, keep_first=True)
+    cleaned = line_templates.drop_recurring_lines(rows, keep_originals=True)
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return _with_length(with_fields(kept, text=F.col("text")))
 
