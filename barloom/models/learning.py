@@ -1,5 +1,6 @@
 """Models learned from all tickers together: volatility, large moves and risk segments."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import ANOMALY_THRESHOLD, ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
-from barloom.operators.fitting import fit_linear, fit_probability, with_segments
+from barloom.operators.fitting import fit_probability, fit_ridge, with_segments
 from barloom.schemas import PRICE_KEY
 from barloom.sources.scratch import materialize
 
@@ -17,6 +18,7 @@ _CLIPPED_MOVE = f"least(abs(daily_return), {_CREDIBLE_MOVE}D)"
 
 # Keeps the logarithm of a flat history's move size finite.
 _SMALLEST_MOVE = 1e-4
+_TYPICAL_DEVIATION = 0.02
 
 
 def volatility_forecasts(
@@ -26,7 +28,8 @@ def volatility_forecasts(
 
     History is cut into blocks of that length. One regression over all tickers and blocks predicts
     a block's log deviation from the log move size in the block before, the three before and all
-    before (after Corsi, 2009). With too little history the long-run move size stands in.
+    before (after Corsi, 2009). It learns corrections to the rule that a normal distribution's
+    deviation is 1.25 times its mean absolute value, so little history changes that rule little.
     """
     blocks = (
         returns.where(F.col("date") <= cutoff)
@@ -43,12 +46,13 @@ def volatility_forecasts(
     long_run = F.coalesce(
         F.try_divide(F.sum("moved").over(history), F.sum("moves").over(history)), F.lit(0)
     )
-    features = {"long_run": F.ln(long_run + _SMALLEST_MOVE)}
+    rule = F.ln(1.25 * (long_run + _SMALLEST_MOVE))
+    features = {"long_run": rule - math.log(_TYPICAL_DEVIATION)}
     for name, span in (("last_block", 1), ("last_quarter", 3)):
         recent = history.rowsBetween(1 - span, 0)
         # Three long-run moves are mixed in, so that a halted month does not read as a calm one.
         size = (F.sum("moved").over(recent) + 3 * long_run) / (F.sum("moves").over(recent) + 3)
-        features[name] = F.ln(size + _SMALLEST_MOVE)
+        features[name] = F.ln(1.25 * (size + _SMALLEST_MOVE)) - rule
     outcome = F.expr(
         f"IF(moves >= {horizon_days // 2} AND largest <= {_CREDIBLE_MOVE}, ln(deviation), NULL)"
     )
@@ -56,14 +60,13 @@ def volatility_forecasts(
     states = blocks.withColumns(features).select(
         "ticker",
         *features,
-        label.alias("label"),
+        rule.alias("rule"),
+        (label - rule).alias("label"),
         F.sum("sessions").over(history).alias("train_count"),
         F.lead("age").over(history).isNull().alias("is_latest"),
     )
     states = materialize(states.where(F.col("train_count") >= min_sessions))
-    fitted = fit_linear(states.dropna(subset="label"), list(features), min_examples=50)
-    # A normal distribution's deviation is 1.25 times its mean absolute value.
-    deviation = 1.25 * F.exp("long_run") if fitted is None else F.exp(fitted)
+    deviation = F.exp(F.col("rule") + fit_ridge(states.dropna(subset="label"), list(features)))
     return states.where("is_latest").select(
         "ticker", "train_count", annualized_pct(deviation).alias("forecast_pct")
     )

@@ -1,11 +1,11 @@
-"""Small models fitted with Spark ML on all rows, and applied as plain column expressions."""
+"""Small models fitted on all rows, and applied as plain column expressions."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +17,22 @@ def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _score(model, features: Sequence[str]) -> Column:
-    terms = (f"{weight!r}D * {name}" for name, weight in zip(features, model.coefficients.tolist()))
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+def _score(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
+    terms = (f"{weight!r}D * {name}" for name, weight in zip(features, weights))
+    return F.expr(" + ".join([f"{intercept!r}D", *terms]))
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], min_examples: int) -> Column | None:
-    """The least-squares prediction of ``label``; none if there are too few examples to trust."""
-    if examples.count() < min_examples:
-        return None
-    regression = LinearRegression(solver="normal", regParam=_PENALTY)
-    return _score(regression.fit(_assembled(examples, features)), features)
+def fit_ridge(examples: DataFrame, features: Sequence[str], penalty: float = 1.0) -> Column:
+    """The least-squares prediction of ``label``, with all weights and the intercept shrunk to 0.
+
+    The penalty is fixed, so it decides when there are few examples and fades as they grow.
+    """
+    terms = ["1D", *features]
+    sums = [f"nvl(sum({row} * {column}), 0)" for row in terms for column in [*terms, "label"]]
+    moments = np.reshape(examples.selectExpr(*sums).first(), (len(terms), -1))
+    solved = np.linalg.solve(moments[:, :-1] + penalty * np.eye(len(terms)), moments[:, -1])
+    intercept, *weights = solved.tolist()
+    return _score(intercept, weights, features)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
@@ -37,7 +42,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
         return F.lit((positive + 1) / (total + 2))
     labelled = _assembled(examples, features).selectExpr("features", "double(label) AS label")
     model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(labelled)
-    return 1 / (1 + F.exp(-_score(model, features)))
+    return 1 / (1 + F.exp(-_score(model.intercept, model.coefficients.tolist(), features)))
 
 
 def with_segments(rows: DataFrame, features: Sequence[str], count: int, seed: int = 0) -> DataFrame:
