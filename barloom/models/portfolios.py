@@ -1,10 +1,12 @@
 """Watchlists as portfolios: equally weighted, or weighted for equal risk."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,17 @@ from barloom.functions.numbers import annualized_pct
 from barloom.models.marts import watchlist_members
 from barloom.operators.rolling import rolling_deviation
 from barloom.operators.skew import fan_out_join, lookup_join
-from barloom.operators.vectors import as_matrix, sum_over_vectors
-from barloom.schemas import PRICE_KEY
-from barloom.sources.scratch import materialize
+from barloom.schemas import PRICE_KEY, column_names
+from barloom.sources.scratch import Scratch, materialize
 
-_NEWTON_STEPS = 200
+_NEWTON_STEPS = 500
+
+# A list's search: the exposure to try, the step and the share of it that led there, and how far
+# the last accepted exposure was from the one it implies.
+_SEARCH = (
+    "watchlist_id BIGINT, trial ARRAY<DOUBLE>, step ARRAY<DOUBLE>, share DOUBLE, gap DOUBLE, "
+    "settled BOOLEAN"
+)
 
 
 def equal_weight_performance(
@@ -40,59 +48,111 @@ def equal_weight_performance(
 
 
 def risk_parity(
-    vectors: DataFrame, watchlists: DataFrame, shrinkage: float = 0.1, task_members: int = 200_000
+    vectors: DataFrame, watchlists: DataFrame, shrinkage: float = 0.1, part_members: int = 16_384
 ) -> DataFrame:
     """Weights with which all members of a list contribute equally to its variance.
 
     Covariances between members are shrunk by ``shrinkage``. The matrix is never formed: given the
     portfolio's own return vector, its *exposure*, each weight follows from a quadratic equation.
-    So Newton's method runs on that one short vector, from sums over the members. A list of up to
-    ``task_members`` is solved inside a task; for a longer one each sum is a distributed job.
+    So Newton's method runs on that one short vector, from sums over the members.
+
+    Lists are dealt into parts of about ``part_members``. A list starts from the mean of the
+    exposures that its parts would give if each were typical of it. All lists then advance together,
+    one Spark job per step, until none is open.
     """
-    members = watchlist_members(watchlists)
-    sizes = members.groupBy("watchlist_id").count()
-    long_lists = [row.watchlist_id for row in sizes.where(F.col("count") > task_members).collect()]
-    holdings = lookup_join(members, vectors, "ticker")
-    if long_lists:
-        holdings = materialize(holdings)
-
-    def solve(group: pa.Table) -> pa.Table:
-        group = group.sort_by("ticker")
-        rows = as_matrix(group["vector"])
-        exposure = _minimize(lambda at: _newton_terms(rows, at, shrinkage), rows.shape[1])
-        weights = _stakes(rows, exposure, shrinkage) / group["length"].to_numpy()
-        weights /= weights.sum()
-        return group.select(["watchlist_id", "ticker"]).append_column("weight", [weights])
-
-    weights = (
-        holdings.where(~F.col("watchlist_id").isin(long_lists))
-        .groupBy("watchlist_id")
-        .applyInArrow(solve, "watchlist_id BIGINT, ticker STRING, weight DOUBLE")
+
+    def guess(rows: np.ndarray, part: dict) -> np.ndarray:
+        size = rows.shape[1]
+        return _minimize(lambda at: part["parts"] * _newton_terms(rows, at, shrinkage), size)
+
+    def terms(rows: np.ndarray, part: dict) -> np.ndarray:
+        return _newton_terms(rows, part["trial"], shrinkage)
+
+    def stakes(rows: np.ndarray, part: dict) -> np.ndarray:
+        return _stakes(rows, part["trial"], shrinkage) / part["lengths"]
+
+    with Scratch(vectors.sparkSession) as scratch:
+        parts = scratch.save(_parts(vectors, watchlists, part_members))
+        searches = [scratch.save(_per_list(_per_part(parts, guess), _first_trial))]
+        while not (searching := searches[-1].where("NOT settled")).isEmpty():
+            if len(searches) > _NEWTON_STEPS:
+                raise ArithmeticError("Risk parity weights did not converge")
+            tried = _per_part(lookup_join(parts, searching, "watchlist_id"), terms)
+            searches.append(scratch.save(_per_list(tried, _next_trial)))
+        settled = reduce(DataFrame.unionAll, searches).where("settled")
+        staked = scratch.save(_per_part(lookup_join(parts, settled, "watchlist_id"), stakes))
+        members = staked.selectExpr(
+            "watchlist_id", "inline(arrays_zip(tickers, result)) AS (ticker, stake)"
+        )
+        totals = members.groupBy("watchlist_id").agg(F.sum("stake").alias("total"))
+        weighted = lookup_join(members, totals, "watchlist_id")
+        return materialize(weighted.selectExpr("watchlist_id", "ticker", "stake / total AS weight"))
+
+
+def _parts(vectors: DataFrame, watchlists: DataFrame, part_members: int) -> DataFrame:
+    """A row per part of a list, with its members' ``tickers``, ``lengths`` and ``vectors``."""
+    holdings = lookup_join(watchlist_members(watchlists), vectors, "ticker")
+    sizes = holdings.groupBy("watchlist_id").agg(F.ceil(F.count("*") / part_members).alias("parts"))
+    return (
+        lookup_join(holdings, sizes, "watchlist_id")
+        .groupBy("watchlist_id", "parts", F.pmod(F.xxhash64("ticker"), "parts"))
+        .agg(F.expr("sort_array(collect_list(struct(ticker, length, vector))) AS held"))
+        .selectExpr(
+            "watchlist_id",
+            "parts",
+            "held.ticker AS tickers",
+            "held.length AS lengths",
+            "flatten(held.vector) AS vectors",
+        )
     )
-    for watchlist_id in long_lists:
-        one_list = holdings.where(F.col("watchlist_id") == watchlist_id)
-        weights = weights.unionByName(_solve_distributed(one_list, shrinkage))
-    return weights
 
 
-def _solve_distributed(holdings: DataFrame, shrinkage: float) -> DataFrame:
-    size = holdings.agg(F.max(F.size("vector"))).first()[0] or 1
+def _per_part(parts: DataFrame, function: Callable[[np.ndarray, dict], np.ndarray]) -> DataFrame:
+    """Replace each part's ``vectors`` with the ``result`` of a function of them and of its row."""
 
-    def summed_terms(at: np.ndarray) -> np.ndarray:
-        return sum_over_vectors(
-            holdings, lambda rows: _newton_terms(rows, at, shrinkage), size * (size + 1)
+    @F.pandas_udf("array<double>")
+    def results(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series(
+            function(part["vectors"].reshape(len(part["lengths"]), -1), part)
+            for part in batch.to_dict("records")
         )
 
-    exposure = _minimize(summed_terms, size)
+    row = F.struct(*parts.drop("tickers").columns)
+    return parts.withColumn("result", results(row)).drop("vectors", "lengths")
 
-    @F.pandas_udf("double")
-    def stakes(batch: pd.Series) -> pd.Series:
-        return pd.Series(_stakes(np.stack(batch.to_numpy()), exposure, shrinkage))
 
-    unscaled = holdings.select(
-        "watchlist_id", "ticker", (stakes("vector") / F.col("length")).alias("weight")
-    )
-    return unscaled.withColumn("weight", F.col("weight") / unscaled.agg(F.sum("weight")).scalar())
+def _per_list(results: DataFrame, advance: Callable[[dict, np.ndarray], dict]) -> DataFrame:
+    """The next state of each list's search, from its last one and the sum of its parts' results."""
+    columns = column_names(_SEARCH)
+
+    def advanced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.to_dict("records"))
+        states = (
+            advance(first := next(parts), sum((part["result"] for part in parts), first["result"]))
+            for _, parts in groupby(rows, itemgetter("watchlist_id"))
+        )
+        while some := list(islice(states, 4096)):
+            yield pd.DataFrame(some, columns=columns)
+
+    by_list = results.drop("tickers").repartition("watchlist_id")
+    return by_list.sortWithinPartitions("watchlist_id").mapInPandas(advanced, _SEARCH)
+
+
+def _first_trial(part: dict, guesses: np.ndarray) -> dict:
+    start = guesses / part["parts"]
+    return part | {"trial": start, "step": 0 * start, "gap": np.inf, "share": 1.0, "settled": False}
+
+
+def _next_trial(search: dict, sums: np.ndarray) -> dict:
+    """Take a Newton step from a trial that shrank the gap enough; else go back by half the step."""
+    trial, step, share = search["trial"], search["step"], search["share"]
+    gap, response = sums[: len(trial)] - trial, sums[len(trial) :].reshape(len(trial), -1)
+    if np.linalg.norm(gap) > (1 - share / 4) * search["gap"]:
+        return search | {"trial": trial - share / 2 * step, "share": share / 2}
+    step = np.linalg.solve(np.eye(len(trial)) + response, gap)
+    settled = np.linalg.norm(step) <= 1e-9 * (1 + np.linalg.norm(trial))
+    moved = {"trial": trial + step, "step": step, "gap": np.linalg.norm(gap), "share": 1.0}
+    return search | moved | {"settled": settled}
 
 
 def _stakes(rows: np.ndarray, exposure: np.ndarray, shrinkage: float) -> np.ndarray:
@@ -110,18 +170,9 @@ def _newton_terms(rows: np.ndarray, exposure: np.ndarray, shrinkage: float) -> n
 
 
 def _minimize(terms: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The exposure that implies itself, by Newton steps that are halved until the gap shrinks."""
-    exposure = np.zeros(size)
-    sums = terms(exposure)
+    """The exposure that implies itself, for members that are all at hand."""
+    search = _first_trial({"parts": 1}, np.zeros(size))
     for _ in range(_NEWTON_STEPS):
-        gap = sums[:size] - exposure
-        step = np.linalg.solve(np.eye(size) + sums[size:].reshape(size, size), gap)
-        if np.linalg.norm(step) <= 1e-9 * (1 + np.linalg.norm(exposure)):
-            return exposure + step
-        for share in 0.5 ** np.arange(30):
-            trial = exposure + share * step
-            sums = terms(trial)
-            if np.linalg.norm(sums[:size] - trial) <= (1 - share / 4) * np.linalg.norm(gap):
-                break
-        exposure = trial
-    raise ArithmeticError("Risk parity weights did not converge")
+        if (search := _next_trial(search, terms(search["trial"])))["settled"]:
+            break
+    return search["trial"]

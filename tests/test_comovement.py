@@ -184,7 +184,7 @@ def test_risk_parity_of_a_list_too_long_for_one_task(spark, crowd):
         portfolios.risk_parity(
             vector_table(spark, matrix, "ticker"),
             frame(spark, "watchlists", members),
-            task_members=100,
+            part_members=20,
         )
     )
     assert len(weights) == 603
