@@ -13,36 +13,21 @@ def value_versions(
     keys: Sequence[str],
     order: str,
     values: Sequence[str],
-    block_rows: int = 50_000,
+    block_rows: int = 1 << 22,
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``values`` differ from the row before.
 
     Adds ``version_no`` from 1, ``previous`` (a struct of the values replaced) and ``replaced_at``
     (the ``order`` of the next version). ``order`` is a whole number, and rows of a key that share
-    it are copies. A key with more than ``block_rows`` rows is cut into consecutive blocks that are
-    handled by separate tasks and stitched together from one summary row each.
-    ``rows`` is read twice, first to count its keys.
+    it are copies. Each key is cut into ranges of at most ``block_rows`` such numbers, so no block
+    has more rows than that, however they are spread. Blocks are handled by separate tasks and
+    stitched together from one summary row each.
     """
     output = [*rows.columns, "version_no", "previous", "replaced_at"]
-    rows = rows.withColumn("_values", F.struct(*values))
-    crowded = (
-        rows.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count(*) / {block_rows}) AS _blocks"),
-            F.min(order).alias("_low"),
-            F.max(order).alias("_high"),
-        )
-        .where("_blocks > 1")
-    )
-    if crowded.isEmpty():
-        return _versions_within(rows, keys, order).selectExpr(*output)
-
-    crowded = materialize(crowded)
-    block = F.expr(f"coalesce(width_bucket({order}, _low, _high, _blocks), 0)")
-    blocked = rows.join(crowded, list(keys)).select(*rows.columns, block.alias("_block")).distinct()
-    hot = _stitch(materialize(_versions_within(blocked, [*keys, "_block"], order)), keys, order)
-    cold = _versions_within(rows.join(crowded, list(keys), "left_anti"), keys, order)
-    return cold.selectExpr(*output).unionByName(hot.selectExpr(*output))
+    block = F.shiftright(order, block_rows.bit_length() - 1)
+    blocked = rows.distinct().withColumns({"_values": F.struct(*values), "_block": block})
+    within = materialize(_versions_within(blocked, [*keys, "_block"], order))
+    return _stitch(within, keys, order).selectExpr(*output)
 
 
 def _versions_within(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
