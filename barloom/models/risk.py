@@ -1,13 +1,14 @@
 """Per-ticker risk measures beyond the plain rolling deviation."""
 
+import math
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
-from barloom.operators.histories import map_histories, reduce_histories
+from barloom.operators.histories import reduce_histories
 from barloom.operators.rolling import rolling_correlation
 from barloom.schemas import PRICE_KEY
 
@@ -30,13 +31,28 @@ def rolling_betas(returns: DataFrame, benchmark: str, window: int = ROLLING_WIND
 
 
 def exponential_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
-    """Volatility from exponentially weighted squared returns over the whole history."""
-
-    def variances(history: np.ndarray) -> np.ndarray:
-        return pd.Series(history**2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy()
+    """Volatility from exponentially weighted squared returns over the whole history.
 
-    return map_histories(returns, "daily_return", "variance", variances).select(
-        *PRICE_KEY, "obs_count", annualized_pct(F.sqrt("variance")).alias("ewma_annualized_pct")
+    The recursion is a running sum once each square is divided by ``decay`` to the power of its
+    place. Histories are cut into blocks within which that power stays finite, and what earlier
+    blocks leave behind is carried over.
+    """
+    if not 0 < decay < 1:
+        raise ValueError("decay must lie between 0 and 1")
+    block_rows = max(int(-100 / math.log10(decay)), 1)
+    history = Window.partitionBy("ticker").orderBy("date")
+    block = F.expr(f"(obs_count - 1) div {block_rows}")
+    in_block = Window.partitionBy("ticker", block).orderBy("date")
+    fading = F.pow(decay, (F.col("obs_count") - 1) % block_rows)
+    square = F.expr(f"IF(obs_count = 1, 1, 1 - {decay}D) * daily_return * daily_return")
+    block_sums = F.expr(f"collect_list(IF(obs_count % {block_rows} = 0, so_far, NULL))")
+    carried = F.aggregate("earlier", F.lit(0.0), lambda old, new: (old + new) * decay**block_rows)
+    volatility = annualized_pct(F.sqrt((carried + F.col("so_far")) * fading))
+    return (
+        returns.withColumn("obs_count", F.row_number().over(history).cast("long"))
+        .withColumn("so_far", F.sum(square / fading).over(in_block))
+        .withColumn("earlier", block_sums.over(history.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*PRICE_KEY, "obs_count", volatility.alias("ewma_annualized_pct"))
     )
 
 
