@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from barloom.operators.vectors import as_matrix
 
-# Rows multiplied at a time, so that a product stays within a few megabytes.
-_STRIP_ROWS = 256
+# Rows multiplied at a time, so that a product stays within some tens of megabytes.
+_STRIP_ROWS = 128
 
 
-def nearest(vectors: DataFrame, count: int, places: int, block_rows: int = 8192) -> DataFrame:
+def nearest(vectors: DataFrame, count: int, places: int, block_rows: int = 65_536) -> DataFrame:
     """The exact ``count`` most similar other vectors of each: ``id, rank_no, other, similarity``.
 
     Dot products are rounded to ``places`` before ranking, and ties go to the smaller id.
@@ -29,17 +29,13 @@ def nearest(vectors: DataFrame, count: int, places: int, block_rows: int = 8192)
     enough_for_cores = math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
     blocks = max(1, math.ceil(rows / block_rows), min(rows // _STRIP_ROWS, enough_for_cores))
 
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        low, high = _sides(tile)
-        found = list(_best_matches(low, high, count, places))
-        if low is not high:
-            found += _best_matches(high, low, count, places)
-        return _joined(found)
-
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
     return (
         _tiles(vectors.select("id", "vector"), F.lit(blocks))
-        .applyInArrow(best_in_tile, "id STRING, other STRING, similarity DOUBLE")
+        .applyInArrow(
+            lambda tile: _best_matches(tile, count, places),
+            "id STRING, other STRING, similarity DOUBLE",
+        )
         .select("id", F.row_number().over(ranking).alias("rank_no"), "other", "similarity")
         .where(F.col("rank_no") <= count)
     )
@@ -120,19 +116,51 @@ def _strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray]]
         yield start, products
 
 
-def _best_matches(left: pa.Table, right: pa.Table, count: int, places: int) -> Iterator[tuple]:
-    scale = 10**places
-    segments = np.arange(0, right.num_rows, max(1, right.num_rows // (8 * count)))
-    for start, products in _strips(left, right):
-        # The maxima of some segments bound the worst winner from below, which spares a full sort.
-        maxima = np.sort(np.maximum.reduceat(products, segments, axis=1), axis=1)
-        bound = np.maximum(maxima[:, -count:][:, :1], -1) - 2 / scale
-        row, column = np.nonzero(products >= bound)
+class _Leaders:
+    """The best few matches of some vectors, among products that are shown strip by strip."""
+
+    def __init__(self, vectors: int, count: int, places: int) -> None:
+        self.count, self.scale = count, 10**places
+        self.similarity = np.full((vectors, count), -np.inf)
+        self.other = np.zeros((vectors, count), np.int64)
+
+    def admit(self, products: np.ndarray, first_row: int, first_other: int) -> None:
+        """Take in the products of consecutive vectors, by row, with consecutive others."""
+        own = np.arange(first_row, first_row + len(products))
+        bound = self.similarity[own, -1:]
+        if np.isinf(bound).any():
+            # The maxima of some segments bound the worst winner from below, which spares a sort.
+            width = products.shape[1]
+            segments = np.arange(0, width, max(1, width // (8 * self.count)))
+            maxima = np.sort(np.maximum.reduceat(products, segments, axis=1), axis=1)
+            bound = np.maximum(maxima[:, -self.count :][:, :1], -1)
+        row, column = np.nonzero(products >= bound - 2 / self.scale)
         exact = products[row, column]
-        rounded = np.trunc(exact * scale + np.copysign(0.5, exact)) / scale + 0.0
-        order = np.lexsort((column, -rounded, row))
-        kept = order[np.arange(len(row)) - np.searchsorted(row, row) < count]
-        yield left["id"].take(row[kept] + start), right["id"].take(column[kept]), rounded[kept]
+        rounded = np.trunc(exact * self.scale + np.copysign(0.5, exact)) / self.scale + 0.0
+        rising = own[np.unique(row)]
+        rows = np.append(own[row], np.repeat(rising, self.count))
+        similarity = np.append(rounded, self.similarity[rising])
+        other = np.append(column + first_other, self.other[rising])
+        order = np.lexsort((other, -similarity, rows))
+        best = order[np.searchsorted(rows[order], rising)[:, None] + np.arange(self.count)]
+        self.similarity[rising], self.other[rising] = similarity[best], other[best]
+
+    def matches(self, own: pa.Table, others: pa.Table) -> tuple:
+        """Both ids and the similarity of each match."""
+        found = np.isfinite(self.similarity)
+        ids = own["id"].take(np.nonzero(found)[0]), others["id"].take(self.other[found])
+        return *ids, self.similarity[found]
+
+
+def _best_matches(tile: pa.Table, count: int, places: int) -> pa.Table:
+    """The best matches of each vector in the tile's other block. One product serves both sides."""
+    left, right = _sides(tile)
+    of_left, of_right = (_Leaders(side.num_rows, count, places) for side in (left, right))
+    for start, products in _strips(left, right):
+        of_left.admit(products, start, 0)
+        if left is not right:
+            of_right.admit(products.T, 0, start)
+    return _joined([of_left.matches(left, right), of_right.matches(right, left)])
 
 
 def _new_matches(tile: pa.Table, threshold: float) -> Iterator[tuple]:
