@@ -17,29 +17,34 @@ from barloom.models.bars import passing
 from barloom.operators.rows import with_column_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "string(xxhash64(payload))"
 
 
 def _parsed(element_type: str) -> Column:
-    """The payload as ``body``, and ``complete`` only if it is one whole JSON value.
+    """The payload, read as the first element of a JSON array whose second is a ``seal``.
 
-    The JSON reader ignores whatever follows the first value, so a field is put behind it.
+    The JSON reader ignores whatever follows the first value. The seal comes out second and last
+    only if the payload is exactly one value, and as it is the payload's hash, none can forge it.
     """
-    wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}'))
-    schema = f"body STRUCT<observations: ARRAY<{element_type}>>, complete BOOLEAN"
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), F.expr(_SEAL), F.lit('"}]'))
+    schema = f"ARRAY<STRUCT<observations: ARRAY<{element_type}>, seal: STRING>>"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 def with_entries(payloads: DataFrame) -> DataFrame:
     """Replace ``payload`` with its ``entries``, texts of date and value; null without an array."""
     entry = "STRUCT<date: STRING, value: STRING>"
-    parsed = with_column_once(payloads, "typed", _parsed(entry))
+
+    def sealed(items: Column) -> Column:
+        return (F.array_size(items) == 2) & (F.get(items, 1)["seal"] == F.expr(_SEAL))
+
+    def listed(element_type: str) -> Column:
+        whole = F.get(F.filter(F.array(_parsed(element_type)), sealed), 0)
+        return F.get(whole, 0)["observations"]
+
     # An array with elements that are no objects is read again as text, to learn its length.
-    untyped = F.when(F.expr("typed.complete"), _parsed("STRING")["body"]["observations"])
-    entries = F.coalesce(
-        F.expr("IF(typed.complete, typed.body.observations, NULL)"),
-        F.transform(untyped, lambda text: F.from_json(text, entry)),
-    )
-    return parsed.withColumn("entries", entries).drop("payload", "typed")
+    untyped = F.transform(listed("STRING"), lambda text: F.from_json(text, entry))
+    return with_column_once(payloads, "entries", F.coalesce(listed(entry), untyped)).drop("payload")
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:
