@@ -30,7 +30,7 @@ def encode(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id",))
 
 
 def decode(encoded: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``decoded`` text of each ``token_ids``. Null lists, null ids and unknown ids give none."""
+    """The ``decoded`` text of each ``token_ids``. Nulls and unknown ids give no text."""
 
     def texts(codec: Codec, token_ids: pa.Array) -> list:
         return [codec.decode(token_ids)]
@@ -49,7 +49,7 @@ def round_trip(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id"
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``n_tokens`` of each ``text``, as it is trained on: special tokens in it are ordinary text."""
+    """``n_tokens`` of each ``text`` for training: special tokens in it are ordinary text."""
 
     def counts(codec: Codec, texts: pa.Array) -> list:
         return [codec.count(texts)]
@@ -66,7 +66,7 @@ def map_with_codec(
     source: str = "text",
     codec: type[Codec] = Codec,
 ) -> DataFrame:
-    """The carried columns, then those of ``schema``, which ``convert`` makes of column ``source``."""
+    """The carried columns, then those of ``schema``, which ``convert`` makes of ``source``."""
     results = StructType.fromDDL(schema)
     carried = rows.select(*(name for name in carry if name.lower() not in results.names))
     names = [*carried.columns, *results.names]

@@ -44,7 +44,7 @@ def word_pattern(definition: dict) -> str:
     allowed = [{"type": "NFC"}, {"type": "Lowercase"}]
     if patterns == [BARE_WORDS]:
         allowed.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [*map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
     for token in definition["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     if (
@@ -136,7 +136,7 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-        """The packed ids of the distinct chunks, each chunk's place in them, and the text borders."""
+        """The packed ids of the distinct chunks, each chunk's place in them, and text borders."""
         data, offsets = bytes_of(texts)
         starts = self._before_words(data, offsets)
         starts[offsets] = True

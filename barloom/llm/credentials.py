@@ -63,8 +63,9 @@ DETECTORS = (
     Detector(
         "password",
         "secret",
-        _assigned("pass(?:word|wd|phrase)?|pwd|secret|token|key") + r"|://[^\s:/@]*+:(?=[^\s/@]++@)",
-        r"""[^\s"',;\[](?:[^\s/@]*+(?=@[\w-]+[.:/])|[^\s"',;]*)""",
+        _assigned("pass(?:word|wd|phrase)?|pwd|secret|token|key")
+        + r"|://[^\s:/@]*+:(?=[^\s/@]++@)",
+        r"""[^\s"',;\[](?:[^\s/@]{0,255}+(?=@[\w-]+[.:/])|[^\s"',;]*)""",
     ),
     Detector("key", "secret", r"(?<![A-Za-z0-9+/])", _MIXED_BASE64),
     Detector(
@@ -90,7 +91,8 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", reach: int =
     All rows and other columns stay, and so does a null text.
     """
     spans = _reported(docs, reach).select("key", F.inline("spans"))
-    earlier = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy("key").orderBy("start", "end")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     gap = "IF(covered IS NULL OR start > covered, struct(nvl(covered, 0) AS first, start), NULL)"
     gaps = (
         spans.withColumn("covered", F.max("end").over(earlier))

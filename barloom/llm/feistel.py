@@ -29,7 +29,8 @@ class Permutation:
         return self._walk(slots, self._round_keys()[::-1])
 
     def _round_keys(self) -> np.ndarray:
-        return mix(mix(np.array([self.key % 2**64], np.uint64)) + np.arange(1, _ROUNDS + 1, dtype="u8"))
+        key = mix(np.array([self.key % 2**64], np.uint64))
+        return mix(key + np.arange(1, _ROUNDS + 1, dtype=np.uint64))
 
     def _walk(self, numbers: np.ndarray, round_keys: np.ndarray) -> np.ndarray:
         values = np.asarray(numbers).astype(np.uint64)

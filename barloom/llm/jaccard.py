@@ -59,8 +59,8 @@ def jaccard_components(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to.
 
-    Links are followed through any number of documents. Pairs that are already known to be connected
-    are not compared, so a huge family of near copies takes linear work. See the module for odd rows.
+    Links are followed through any number of documents. Pairs that are known to be connected are not
+    compared, so a huge family of near copies takes linear work. See the module for odd rows.
     """
     ratio = _ratio(threshold)
     with Scratch(docs.sparkSession) as scratch:

@@ -144,7 +144,8 @@ def _verdict(model: LanguageModel) -> Column:
         for start in range(0, len(present), 512):
             rows = present[start : start + 512]
             languages[rows], scores[rows] = model.predict(texts.take(rows).to_pylist())
-        return pa.StructArray.from_arrays([pa.array(languages, "string"), scores], ["lang", "score"])
+        fields = [pa.array(languages, pa.string()), scores]
+        return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
     return judge(F.when(_has_letter(), F.col("text")))
 

@@ -83,7 +83,7 @@ def drop_recurring_lines(
 def recurring_templates(
     docs: DataFrame, min_documents: int = 5, depth: int = 2, similarity: float = 0.6
 ) -> DataFrame:
-    """Each ``template`` that :func:`drop_recurring_lines` would remove, with its ``n_documents``."""
+    """Each ``template`` that :func:`drop_recurring_lines` removes, with its ``n_documents``."""
     with Scratch(docs.sparkSession) as scratch:
         lines = _templates(docs, min_documents, depth, similarity, scratch)
         return materialize(_recurring(lines, min_documents).drop("first"))

@@ -27,8 +27,8 @@ from barloom.llm.markup import HEADINGS, PROSE, Block, Element, read_blocks
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright discussion disqus
-    foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
+    commentlist comments complementary consent contentinfo cookie cookies copyright discussion
+    disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo recommended related replies reply respond share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
@@ -177,7 +177,7 @@ def _fuse_ratios(blocks: list[Block], route: list[_Path]) -> None:
 
 
 def _smooth_over_tree(paths: list[_Path]) -> None:
-    """Let scores spread up and down the tree: freely through prose, weakly through other elements."""
+    """Spread scores up and down the tree: freely through prose, weakly through other elements."""
 
     def passes(path: _Path) -> float:
         within_article = path.parent.in_article and path.tag != "article"

@@ -77,7 +77,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
 
 
 def _decoded(raw: str) -> str:
-    """Text with its character references resolved. Numbers too long to convert name no character."""
+    """Resolve character references. Numbers too long to convert name no character anyway."""
     if "&#" in raw:
         raw = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw)
     return unescape(raw)
@@ -93,7 +93,7 @@ def _describe(attributes: str) -> tuple[tuple[str, ...], bool, bool]:
 
 
 class _Reader:
-    """Follows the open elements. Inline elements are tracked only as links or to hide their text."""
+    """Follows the open elements. Inline ones matter only as links or if they hide their text."""
 
     def __init__(self) -> None:
         self.elements, self.blocks = [Element("body", (), None)], []

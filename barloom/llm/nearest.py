@@ -39,10 +39,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query the ``k`` vectors found with the largest inner product, but never its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
-    and the exact ``score`` in double precision; ties go to the smaller id. The probes are fitted to
-    reach ``recall`` on at most ``sample_queries`` queries. A query whose buckets hold fewer than
-    ``k`` vectors is compared with all, so it lacks neighbours only if the table has no more.
+    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1),
+    ``vec_id`` and the exact ``score`` in double precision; ties go to the smaller id. The probes
+    are fitted to reach ``recall`` on at most ``sample_queries`` queries. A query whose buckets hold
+    fewer than ``k`` vectors is compared with all, so it lacks neighbours only if there are no more.
 
     Unusable vectors take no part; see :mod:`barloom.llm.embeddings` for that and other odd rows.
     If either table is empty, so is the result.
@@ -84,7 +84,7 @@ def nearest_neighbours(
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    """Each query's best different hits. Spark cuts them to ``k`` in every task before it shuffles."""
+    """Each query's best different hits. Spark cuts them to ``k`` per task before it shuffles."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
@@ -119,12 +119,13 @@ def _probes_needed(
             hits, places = _best_in_block(sample, rows, hashes.width, k)
             yield from hits.append_column("buckets", rows["buckets"].take(places)).to_batches()
 
-    hits = index.select("id", "buckets", "embedding").mapInArrow(compare, f"{_HITS}, buckets array<long>")
-    truth = _ranked(hits, k).toArrow()
+    held = index.select("id", "buckets", "embedding")
+    truth = _ranked(held.mapInArrow(compare, f"{_HITS}, buckets array<long>"), k).toArrow()
     if not len(truth):
         return 1
-    homes, owners = as_matrix(truth["buckets"], hashes.tables, np.int64), truth["query_id"].to_numpy()
-    homes = [homes[owners == query_id] for query_id in sample["id"].to_numpy()]
+    buckets = as_matrix(truth["buckets"], hashes.tables, np.int64)
+    owners = truth["query_id"].to_numpy()
+    homes = [buckets[owners == query_id] for query_id in sample["id"].to_numpy()]
     units, probes = as_units(as_matrix(sample["embedding"], hashes.width)), 1
     while True:
         probed = hashes.probes(units, probes)

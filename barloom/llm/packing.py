@@ -32,11 +32,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
 
 
 def pack_best_fit(items: DataFrame, capacity: int = 2048, batch_pieces: int = 4096) -> DataFrame:
-    """Place items with ``doc_id``, ``n_tokens``, ``source`` and ``cluster`` in bins of ``capacity``.
+    """Place items with ``doc_id``, ``n_tokens``, ``source`` and ``cluster`` in bins.
 
     Returns a row per piece: ``doc_id``, ``source``, ``cluster``, its number ``piece``, its
-    ``first_token`` in the document, its ``n_tokens``, and the ``bin_id`` and ``bin_offset`` where it
-    goes. Bin ids are unique but not consecutive. The result does not depend on the order or
+    ``first_token`` in the document, its ``n_tokens``, and the ``bin_id`` and ``bin_offset`` where
+    it goes. Bin ids are unique but not consecutive. The result does not depend on the order or
     partitioning of the input: equal pieces are taken by id, and of equally tight bins the oldest.
 
     A null source or cluster conflicts with nothing. An item whose length is null or not positive

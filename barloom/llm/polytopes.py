@@ -49,7 +49,7 @@ class CrossPolytopes:
 
     @property
     def buckets(self) -> int:
-        """Buckets per table. They are numbered through, so table ``t`` starts at ``t * buckets``."""
+        """Buckets per table. They are numbered through: table ``t`` starts at ``t * buckets``."""
         return prod(2 * count for count in self.axes)
 
     def probes(self, units: np.ndarray, count: int) -> np.ndarray:
@@ -69,13 +69,13 @@ class CrossPolytopes:
             nearness = np.concatenate([rotated[:axes], -rotated[:axes]]).T
             misses = (nearness.max(1, keepdims=True) - nearness) ** 2
             vertices = _cheapest(misses, count)
-            # The i-th best bucket so far and the j-th best vertex can only be needed if i * j <= count.
+            # The i-th best bucket so far and the j-th best vertex are needed only if i * j <= count.
             ranks = np.arange(1, count + 1)
             old, new = np.nonzero(ranks[: costs.shape[1], None] * ranks[: 2 * axes] <= count)
             costs = costs[:, old] + np.take_along_axis(misses, vertices[:, new], 1)
             buckets = buckets[:, old] * 2 * axes + vertices[:, new]
             best = _cheapest(costs, count)
-            buckets, costs = np.take_along_axis(buckets, best, 1), np.take_along_axis(costs, best, 1)
+            buckets, costs = (np.take_along_axis(values, best, 1) for values in (buckets, costs))
         return buckets
 
 

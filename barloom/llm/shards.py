@@ -1,9 +1,9 @@
 """Binary token shards that are already in training order.
 
-The documents, each followed by a separator token, form one stream in the order of a hash of their
-ids. The stream is cut into sequences of equal length, and a keyed permutation gives every sequence
-its slot. Each range of slots is one file of little-endian ids without any header. A trainer reads
-the files front to back, and resumes at slot ``s`` by seeking to ``s % shard_sequences * stride`` in
+The documents, each followed by a separator token, form one stream in the order of a hash of id and
+length. The stream is cut into sequences of equal length, and a keyed permutation gives each its
+slot. Each range of slots is one file of little-endian ids without any header. A trainer reads the
+files front to back, and resumes at slot ``s`` by seeking to ``s % shard_sequences * stride`` in
 shard ``s // shard_sequences``. The files depend only on the rows and the key.
 
     shard-00000000.bin ...   the sequences; the last of the stream is filled up with separators
@@ -12,6 +12,7 @@ shard ``s // shard_sequences``. The files depend only on the rows and the key.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -34,6 +35,10 @@ from barloom.sources.scratch import Scratch
 # The stream is laid out in this many stretches. One number for each is collected and broadcast.
 _STRETCHES = 1 << 16
 
+_SEQUENCES = (
+    "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, tokens binary"
+)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -115,14 +120,16 @@ def write_shards(
         filled = np.diff(offsets) > 0
         tokens = lists.values.to_numpy().astype(f"<u{token_bytes}")
         tokens = np.insert(tokens, offsets[1:][filled], separator_id)
-        return [np.diff(offsets).astype(np.int64) + filled, cut(tokens, offsets + offsets_of(filled))]
+        offsets = offsets + offsets_of(filled)
+        return [np.diff(offsets), cut(tokens, offsets)]
 
     with Scratch(spark) as scratch:
         schema = "n_tokens long, tokens binary"
         encoded = map_with_codec(docs, tokenizer, ["doc_id"], schema, stored, codec=TrainingCodec)
         stream, n_tokens = _laid_end_to_end(encoded, scratch)
         layout = Layout(n_tokens, sequence_length, shard_sequences, token_bytes, separator_id, key)
-        stream.select("doc_id", "first_token", "n_tokens").write.parquet(f"{folder}/documents.parquet")
+        places = stream.select("doc_id", "first_token", "n_tokens")
+        places.write.parquet(f"{folder}/documents.parquet")
         borders = sorted({layout.n_shards * wave // waves for wave in range(waves + 1)})
         for first, stop in pairwise(borders):
             _write_wave(stream, layout, range(first, stop), _address(spark, folder))
@@ -154,7 +161,7 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
                 file.seek((len(held) - len(slots)) * layout.stride)
                 data = np.frombuffer(file.read_buffer(), np.uint8)
             if len(data) != len(slots) * layout.stride:
-                raise OSError(f"{shard_name(shard)} does not have the size that the layout gives it")
+                raise OSError(f"{shard_name(shard)} is not as long as the layout says")
             sequences = layout.order.backward(slots)
             remaining = layout.n_tokens - sequences * layout.sequence_length
             yield pa.record_batch(
@@ -169,24 +176,23 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
             )
 
     wanted = range(first_slot // layout.shard_sequences, layout.n_shards)
-    return spark.range(wanted.start, wanted.stop, 1, max(len(wanted), 1)).mapInArrow(
-        read, "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, tokens binary"
-    )
+    one_per_task = spark.range(wanted.start, wanted.stop, 1, max(len(wanted), 1))
+    return one_per_task.mapInArrow(read, _SEQUENCES)
 
 
 def _address(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI for Arrow, which knows Hadoop's ``s3a`` as ``s3``."""
     system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def _laid_end_to_end(encoded: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """The documents with their ``first_token`` in the stream, and the length of the stream."""
     in_stretch = Window.partitionBy("stretch").orderBy("doc_id", "tokens")
     so_far = F.sum("n_tokens").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
-    stretches = scratch.save(
-        encoded.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(_STRETCHES)))
-        .withColumn("within", so_far - F.col("n_tokens"))
-    )
+    stretch = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(_STRETCHES))
+    dealt = encoded.withColumn("stretch", stretch)
+    stretches = scratch.save(dealt.withColumn("within", so_far - F.col("n_tokens")))
     lengths = stretches.groupBy("stretch").sum("n_tokens").toArrow().sort_by("stretch")
     starts = offsets_of(lengths[1].to_numpy())
     table = pa.table({"stretch": lengths["stretch"], "start": starts[:-1]})
@@ -203,9 +209,11 @@ def _write_wave(stream: DataFrame, layout: Layout, shards: range, address: str)
             data, offsets = bytes_of(docs["tokens"])
             starts, offsets = docs["first_token"].to_numpy(), offsets // layout.token_bytes
             pieces = (starts + np.diff(offsets) - 1) // length - starts // length + 1
-            doc, sequences = np.repeat(np.arange(len(docs)), pieces), ranges(starts // length, pieces)
+            doc = np.repeat(np.arange(len(docs)), pieces)
+            sequences = ranges(starts // length, pieces)
             firsts = np.maximum(starts[doc], sequences * length)
-            shard, place = np.divmod(layout.order.forward(sequences) * length + firsts % length, shard_tokens)
+            slots = layout.order.forward(sequences)
+            shard, place = np.divmod(slots * length + firsts % length, shard_tokens)
             borders = np.append(offsets[doc] + firsts - starts[doc], offsets[-1])
             tokens = cut(data.view(layout.token_type), borders)
             batch = pa.record_batch({"shard": shard, "place": place, "tokens": tokens})

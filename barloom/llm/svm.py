@@ -70,6 +70,6 @@ class OneVersusOne:
         for row, (places, values) in enumerate(examples):
             margins[row, one, other] = values @ self.weights.take(places, 0)
         margins -= margins.transpose(0, 2, 1).copy()
-        # Pairwise coupling after Price et al., 1994: the odds against a class add up over its duels.
+        # Pairwise coupling (Price et al., 1994): the odds against a class add up over its duels.
         chances = 1 / np.exp(-_ODDS_SLOPE * margins).sum(2)
         return np.array(self.classes, object)[chances.argmax(1)], chances.max(1) / chances.sum(1)

@@ -55,7 +55,8 @@ def near_duplicate_vectors(
         count, dimension = extent(vectors)
         hashes = CrossPolytopes.sized(dimension, count / bucket_size, 1, seed)
         probes = min(probes, hashes.buckets)
-        hashes = replace(hashes, tables=_tables_needed(hashes, dimension, threshold, recall, probes))
+        tables = _tables_needed(hashes, dimension, threshold, recall, probes)
+        hashes = replace(hashes, tables=tables)
         distinct = scratch.save(
             vectors.where("embedding IS NOT NULL")
             .groupBy("embedding")

@@ -24,11 +24,12 @@ FILES = [queries.WORD_TOKENIZER, queries.TRAINING_TOKENIZER]
 @pytest.fixture(scope="module")
 def awkward_texts():
     rng = random.Random(0)
-    pieces = ["the", "ING", "tion", "'s", "'LL", "'", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "!"]
+    pieces = ["the", "ING", "tion", "'s", "'LL", "'", " ", " ", "  ", "\n", "\r\n", "\t", "\x0b"]
     pieces += ["\xa0", "\x85", " ", "　", "\x1c", "\x00", "é", "́", "ß", "İ", "ΟΣ", "×"]
-    pieces += ["日本語", "한", "😀", "2024", "½", "...", "</w>", "<|endoftext|>", "<|startoftext|>"]
+    pieces += ["日本語", "한", "😀", "2024", "½", "!.", "</w>", "<|endoftext|>", "<|startoftext|>"]
     mixed = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(1500)]
-    points = [*range(0x600), *rng.sample(range(0xD800), 2000), *rng.sample(range(0xE000, 0x32000), 2000)]
+    points = [*range(0x600), *rng.sample(range(0xD800), 2000)]
+    points += rng.sample(range(0xE000, 0x32000), 2000)
     return mixed + [f"a{chr(point)}B {chr(point)}" for point in points] + ["a" * 3001, "ab" * 999]
 
 
@@ -61,8 +62,8 @@ def test_backtracking_equals_merging_on_random_vocabularies():
         encoder = WordEncoder({"vocab": ids, "merges": merges})
         for _ in range(30):
             parts = list(word := "".join(rng.choices(tokens, k=rng.randint(1, 5))))
-            while due := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
-                _, at = min(due)
+            while due := set(pairwise(parts)).intersection(merges):
+                at = list(pairwise(parts)).index(min(due, key=merges.index))
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
             assert encoder.encode(word.encode()) == [ids[part] for part in parts]
 

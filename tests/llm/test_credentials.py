@@ -1,4 +1,4 @@
-"""Secret scans against plain regular expressions. Every credential here is made up for the tests."""
+"""Secret scans against plain regular expressions. All credentials are made up for the tests."""
 
 import random
 import re
@@ -66,8 +66,8 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(spark):
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(3, "token=madeup")] * 2, (3, "none"), (None, "é token=madeup")]
     docs = with_clashing_columns(frame(spark, TEXTS, [*rows, (4, "user=a pwd=b " * 10_000)]))
-    found = credentials.scan_secrets(docs).selectExpr("doc_id", "size(spans)", "get(spans, 0).start")
-    assert rows_of(found) == [
+    found = credentials.scan_secrets(docs)
+    assert rows_of(found.selectExpr("doc_id", "size(spans)", "get(spans, 0).start")) == [
         *[(None, 1, 8), (1, 0, None), (2, 0, None), (3, 0, None)],
         *[(3, 1, 6), (3, 1, 6), (4, 20_000, 5)],
     ]

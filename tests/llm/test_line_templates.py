@@ -24,7 +24,7 @@ pytestmark = pytest.mark.concurrent
 def posts():
     """Bodies, and the same between a byline and a page count that both vary."""
     rng = random.Random(0)
-    bodies = [f"Posted by {' '.join(words(rng, 3))}\n\n{' '.join(words(rng, 30))}" for _ in range(20)]
+    bodies = [("Posted by {} {} {}\n\n" + "{} " * 30).format(*words(rng, 33)) for _ in range(20)]
     names, topics = ["Ann", "Bob", "Cy", "Di"], ["News", "Sport", "Art", "Film", "Food"]
     return bodies, [
         f"Posted by {names[n % 4]} in {topics[n % 5]}\n{body}\nPage {n} of  {7 * n}\r"

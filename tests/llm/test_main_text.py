@@ -25,12 +25,13 @@ LAYOUTS = {
         <aside><p>{REMARK}</p></aside><footer>All rights reserved.</footer>""",
     "named containers": f"""<div class="cookieNotice"><p>{REMARK * 4}</p></div>
         <div class="page has-sidebar"><div class="post"><h1>Harbour</h1><div class="text">{BODY}
-        <div class="ad_slot">Buy now.</div></div></div><div id="sidebar2"><p>{REMARK}</p></div></div>""",
+        <div class="ad_slot">Buy now.</div></div></div>
+        <div id="sidebar2"><p>{REMARK}</p></div></div>""",
     "nameless containers": f"""<div class=a>{MENU}</div><div class=b><h1>Harbour</h1>{BODY}
         <div class=c>Buy now.</div></div><div class=d>{f"<div><p>{REMARK}</p></div>" * 20}</div>
         <div class=e>Made by us.</div>""",
-    "one large form": f"""<form><div>{MENU}</div><div class="with-nav content-sidebar"><h1>Harbour</h1>
-        {BODY}</div><div class="footer"><p>{REMARK}</p></div></form>""",
+    "one large form": f"""<form><div>{MENU}</div><div class="with-nav content-sidebar">
+        <h1>Harbour</h1>{BODY}</div><div class="footer"><p>{REMARK}</p></div></form>""",
     "table": f"""<table><tr><td class=l>{MENU}<td class=m><h1>Harbour</h1>{BODY}
         <tr><td class=b>Made by us.</table>""",
     "bare": f"<title>Site</title>{MENU}<h1>Harbour</h1>{BODY}",
@@ -47,7 +48,7 @@ def test_only_the_article_remains(layout):
     [
         ("<p> a&nbsp;&amp;\n\t<b>b</b>c &lt;i&gt; &#x1F600;&#233;<br>d</p>", "a & bc <i> 😀é d"),
         ("<P>one<script>x = '</p><p>no'</SCRIPT><!-- <p>no --><p title='>'>two", "one\ntwo"),
-        ("<p><b>open<p>1 < 2 and <a href=x>a link</a> in it</div></p>", "open\n1 < 2 and a link in it"),
+        ("<p><b>open<p>1 < 2, <a href=x>a link</a> in it</div></p>", "open\n1 < 2, a link in it"),
         ("<p>seen<span hidden>un<span>se</span>en</span><svg><text>no</text></svg>!", "seen!"),
         ("<div><p>one<i style='display: none'>never closed</p><p>two<!-- nor this", "one\ntwo"),
         ("no markup at all", "no markup at all"),

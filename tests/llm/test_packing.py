@@ -46,7 +46,7 @@ def test_best_fit_equals_trying_every_bin():
             (-sizes[held].sum(), number)
             for number, held in enumerate([*bins, []])
             if sizes[held].sum() + sizes[piece] <= 40
-            and not any(codes[piece] and codes[piece] in codes[held] for codes in (sources, clusters))
+            and not any(kind[piece] and kind[piece] in kind[held] for kind in (sources, clusters))
         ]
         assert found[piece] == min(fitting)[1]
         bins += [[]] * (found[piece] == len(bins)).item()

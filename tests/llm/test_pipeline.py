@@ -28,7 +28,7 @@ def test_every_stage_does_its_part(spark):
     alphabets = {"en": "aeghrst", "fr": "ilmnoué"}
     langs = ["en", "fr"] * 15
     clean = [" ".join(words(rng, 80 if n else 30_000, alphabets[langs[n]])) for n in range(30)]
-    rows = [(n, f"{text}\nPage {n} of 30", langs[n], f"s{n % 7}", 0) for n, text in enumerate(clean)]
+    rows = [(n, f"{text}\nPage {n} of 30", langs[n], f"s{n % 7}") for n, text in enumerate(clean)]
     rows += [rows[5], (30, None), (31, "", "en"), (32, "1 + 2", "en"), (33, "Page 4 of 30", "en")]
     rows += [(34, f"{clean[2]} tag"), (None, " ".join(words(rng, 80, alphabets["fr"])))]
     # The token is made up for the test.

@@ -68,7 +68,7 @@ def test_near_duplicates_equal_brute_force(spark, crowd, limits):
     linked = as_units(crowd) @ as_units(crowd).T >= 0.9
     roots = least_reachable(range(len(crowd)), np.argwhere(np.triu(linked, 1)).tolist())
     found = near_duplicate_vectors(vectors(spark, crowd), recall=1 - 1e-7, **limits)
-    assert rows_of(found) == [(n, linked[n].sum() - 1, root, root == n) for n, root in roots.items()]
+    assert rows_of(found) == [(n, linked[n].sum() - 1, roots[n], roots[n] == n) for n in roots]
 
 
 def test_pairs_just_above_the_threshold_are_found_and_those_just_below_are_not(spark):
