@@ -28,7 +28,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The first of a large family of copies keeps its text, for the next stage to choose from. Null
     and blank texts stay, and repeated rows and rows without an id are treated like any other.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
+    rest = F.struct("*").withField("text", F.lit(""))
+    rows = docs.select("doc_id", "text", rest.alias("document"))
     cleaned = line_templates.drop_recurring_lines(rows, keep_originals=True)
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return _with_length(with_fields(kept, text=F.col("text")))
@@ -63,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder; each result is written before it is read."""
+    """Apply all stages to the ``documents`` of a folder, writing each result for the next."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
