@@ -30,6 +30,7 @@ from barloom.plans import (
     streams,
 )
 from barloom.session import build_session
+from barloom.sources.inputs import OPTIONAL_TABLES_SETTING
 
 _JOB_MODULES = (
     nightly,
@@ -55,6 +56,7 @@ _OPTIONS = {
     str: {"type": str},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     tuple[str, ...]: {"nargs": "+"},
+    tuple[date, ...]: {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
 }
 
 
@@ -81,14 +83,22 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--result", metavar="PATH", help="write the result to a new Parquet folder"
         )
+        command.add_argument(
+            "--optional",
+            nargs="+",
+            metavar="TABLE",
+            help="if missing, take these snapshots as empty and these settings as built in",
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = parameter.annotation
             if isinstance(kind, UnionType):
                 (kind,) = set(get_args(kind)) - {NoneType}
             if kind in _OPTIONS:
                 flag = "--" + parameter.name.replace("_", "-")
+                preset = {"default": parameter.default, "help": "default: %(default)s"}
+                required = parameter.default is parameter.empty
                 command.add_argument(
-                    flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[kind]
+                    flag, **({"required": True} if required else preset), **_OPTIONS[kind]
                 )
     return parser
 
@@ -97,11 +107,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. The exit code is 1 if data failed a strict check."""
     options = vars(_parser().parse_args(arguments))
     job, cores, path = jobs()[options.pop("job")], options.pop("local"), options.pop("result")
+    optional = options.pop("optional")
+    settings = {OPTIONAL_TABLES_SETTING: ",".join(optional)} if optional else {}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("barloom")
     logger.setLevel(logging.INFO)
     try:
-        result = job(build_session(cores), **options)
+        result = job(build_session(cores, settings), **options)
     except QualityError as error:
         logger.error("%s", error)
         return 1

@@ -45,6 +45,7 @@ MACRO_LANDING_KEY = "macro/%s/macro_bundle.parquet"
 
 # The wording of alerts.
 ANOMALY_MESSAGE = "Price anomaly detected (%d event(s)):\n%s"
+ANOMALY_PAGE = "Price anomaly detected (%d event(s)), page %d of %d:\n%s"
 ANOMALY_LINE = "  %s on %s: %s%% (close=%s, prev=%s)"
 TASK_MESSAGE = "Task failed\n  DAG: %s\n  Task: %s\n  Run: %s\n  Error: %s"
 CHECK_MESSAGE = "%s validation failed: %s"
@@ -60,6 +61,7 @@ SESSIONS_PER_YEAR = 252
 
 ANOMALY_THRESHOLD = 0.10
 ANOMALY_LOOKBACK_DAYS = 3
+ALERT_PAGE_LINES = 50
 TASK_RETRIES = 3
 WORKFLOW_NAME = "nightly-ingest"
 
@@ -70,6 +72,8 @@ RUN_WEEKDAYS = (1, 2, 3, 4, 5)
 # and symbols; these apply when it does not.
 SNAPSHOT_DATE = date(2024, 9, 28)
 LATEST_RUN_DATE = date(2024, 12, 7)
+# The last two nights, and a retry of the last.
+LOAD_STARTS = (date(2024, 12, 6), LATEST_RUN_DATE, LATEST_RUN_DATE)
 RESTORE_POINT = date(2024, 10, 31)
 OBSERVATION_END = date(2024, 9, 30)
 OBSERVATION_CUTOFF = date(2024, 6, 30)

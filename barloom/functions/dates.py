@@ -44,11 +44,21 @@ def in_period(period: str, as_of: date, day: Column, recency: str = "recency") -
     """
     if period not in PERIODS:
         raise ValueError(f"Unknown period {period!r}; expected one of {', '.join(PERIODS)}")
+    if sessions := period_sessions(period):
+        return F.col(recency) <= sessions
+    return day >= period_start(period, as_of)
+
+
+def period_sessions(period: str) -> int | None:
+    """The N of a period of the last N sessions; none for a period that follows the calendar."""
+    return int(period[:-1]) if period[:-1].isdigit() and period.endswith("d") else None
+
+
+def period_start(period: str, as_of: date) -> Column:
+    """The first day of a trailing period that follows the calendar."""
     if period == "max":
-        return F.lit(True)
+        return F.lit("0001-01-01").cast("date")
     if period == "ytd":
-        return day >= date(as_of.year, 1, 1)
-    if period.endswith("d"):
-        return F.col(recency) <= int(period[:-1])
+        return F.lit(date(as_of.year, 1, 1))
     months = int(period[:-2]) if period.endswith("mo") else 12 * int(period[:-1])
-    return day > F.add_months(F.lit(as_of), -months)
+    return F.add_months(F.lit(as_of), -months) + 1

@@ -1,6 +1,7 @@
 """Cleaning, parsing, rounding and scaling of numbers."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,17 @@ def relative_change(value: Column, base: Column) -> Column:
     return F.try_divide(value - base, base)
 
 
+def decimal_change(value: Column, base: Column) -> Column:
+    """The relative change of six-place decimals, which rounds to 8 places as the exact one does.
+
+    Spark rounds a quotient to 19 places. With a base of 100,000 or more, that can lift it onto a
+    half, so there it is cut off after nine places instead, by whole-number division.
+    """
+    billionths = F.call_function("div", (value - base) * 10**9, base)
+    cut_off = (billionths * Decimal("0.000000001")).cast("decimal(38, 19)")
+    return F.when(base >= 100_000, cut_off).otherwise(relative_change(value, base))
+
+
 def to_measure(value: Column, places: int) -> Column:
     """A mart measure: a decimal with ``places`` digits, halves rounded away from zero."""
     return value.cast(f"decimal(28, {places})")

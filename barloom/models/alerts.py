@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.defaults import (
+    ALERT_PAGE_LINES,
     ANOMALY_LINE,
     ANOMALY_LOOKBACK_DAYS,
     ANOMALY_MESSAGE,
+    ANOMALY_PAGE,
     ANOMALY_THRESHOLD,
     CHECK_MESSAGE,
     RUN_WEEKDAYS,
@@ -67,28 +69,38 @@ def with_alert_count(moves: DataFrame, lookback_days: int = ANOMALY_LOOKBACK_DAY
     return moves.withColumn("alert_count", F.size(F.expr(runs)))
 
 
-def digest(anomalies: DataFrame, *pages: str) -> DataFrame:
+def _listing() -> list[Column]:
+    """Aggregates that give a group's ``event_count`` and its ``lines``, newest first."""
+    numbers = map(two_decimals, ("return_pct", "close", "prev_close"))
+    line = F.format_string(ANOMALY_LINE, "ticker", F.col("date").cast("string"), *numbers)
+    entry = F.struct(-F.unix_date("date"), "ticker", line.alias("line"))
+    ordered = F.sort_array(F.collect_list(entry))
+    return [F.count("*").alias("event_count"), F.array_join(ordered["line"], "\n").alias("lines")]
+
+
+def digest(anomalies: DataFrame) -> DataFrame:
     """The message that lists the anomalies, newest first; no row if there are none.
 
-    There is one message per value of the ``pages`` columns. A message is a single string and must
-    fit one task, so use :func:`paged_digest` where a run can hold millions of anomalies.
+    A message is a single string and must fit one task, so use :func:`paged_digest` where a run can
+    hold millions of anomalies.
     """
-    numbers = map(two_decimals, ("return_pct", "close", "prev_close"))
-    line = F.format_string(ANOMALY_LINE, "ticker", F.col("date").cast("string"), *numbers)
-    lines = "sort_array(collect_list(struct(-unix_date(date) AS age, ticker, line))).line"
-    message = F.format_string(ANOMALY_MESSAGE, F.count("*"), F.array_join(F.expr(lines), "\n"))
-    return (
-        anomalies.withColumn("line", line)
-        .groupBy(*pages)
-        .agg(F.count("*").alias("event_count"), message.alias("message"))
-        .where("event_count > 0")
-    )
+    message = F.format_string(ANOMALY_MESSAGE, "event_count", "lines").alias("message")
+    return anomalies.agg(*_listing()).where("event_count > 0").select("event_count", message)
 
 
-def paged_digest(anomalies: DataFrame, lines_per_page: int) -> DataFrame:
-    """The digest as numbered messages of bounded length."""
-    page_no = F.expr(f"(alert_no - 1) div {lines_per_page} + 1")
-    return digest(numbered(anomalies).withColumn("page_no", page_no), "page_no")
+def paged_digest(anomalies: DataFrame, lines_per_page: int = ALERT_PAGE_LINES) -> DataFrame:
+    """The digest as messages of at most so many lines, whose first gives the total and the page."""
+    if lines_per_page < 2:
+        raise ValueError("A page needs a line for its heading and one for an anomaly")
+    rows, per_page = numbered(anomalies), lines_per_page - 1
+    total = rows.count()
+    heading = F.lit(total), "page_no", F.lit(-(-total // per_page))
+    return (
+        rows.groupBy(F.expr(f"(alert_no - 1) div {per_page} + 1 AS page_no"))
+        .agg(*_listing())
+        .withColumn("message", F.format_string(ANOMALY_PAGE, *heading, "lines"))
+        .drop("lines")
+    )
 
 
 def _failure_message() -> Column:
@@ -113,6 +125,16 @@ def anomaly_alerts(anomalies: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def paged_anomaly_alerts(anomalies: DataFrame, run_date: date) -> DataFrame:
+    """One alert for each page of the run's anomaly digest."""
+    return paged_digest(anomalies).selectExpr(
+        "'anomaly' AS kind",
+        "concat('raw_prices/', page_no) AS subject",
+        f"DATE '{run_date}' AS run_date",
+        "message",
+    )
+
+
 def check_alerts(summary: DataFrame, run_date: date) -> DataFrame:
     """One alert per failed quality suite."""
     message = F.format_string(CHECK_MESSAGE, "suite_name", "failed_checks")

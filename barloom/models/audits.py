@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.defaults import PERIODS, ROLLING_WINDOW
-from barloom.functions.dates import in_period
+from barloom.functions.dates import period_sessions, period_start
 from barloom.functions.numbers import is_finite_sql
 from barloom.functions.text import CLEAN_TICKER_SQL
 from barloom.models import staging
@@ -97,6 +97,11 @@ def layer_counts(raw_prices: DataFrame, window: int = ROLLING_WINDOW) -> DataFra
     )
 
 
+def _is_session(day: str) -> str:
+    """SQL for whether the exchange of a row trades on a day."""
+    return f"(trades_weekends OR weekday({day}) < 5) AND array_position(holidays, {day}) = 0"
+
+
 def missing_sessions(
     raw_prices: DataFrame, instruments: DataFrame, exchanges: DataFrame, as_of: date
 ) -> DataFrame:
@@ -107,21 +112,17 @@ def missing_sessions(
     """
     history = Window.partitionBy("ticker").orderBy("date")
     calendars = instruments.select("ticker", "exchange_code").join(exchanges, "exchange_code")
-
-    def is_session(day: str) -> str:
-        return f"(trades_weekends OR weekday({day}) < 5) AND array_position(holidays, {day}) = 0"
-
     stored = raw_prices.where(F.col("date") <= as_of).select(*PRICE_KEY)
     missing = (
         with_previous(stored, ["ticker"], ["date"], "date")
         .where("date > prev_date + 1")
         .join(calendars, "ticker")
         .withColumn("date", F.expr("explode(sequence(prev_date + 1, date - 1))"))
-        .where(is_session("date"))
+        .where(_is_session("date"))
     )
     follows_stored_session = f"""
         exists(sequence(prev_date, date),
-               day -> day NOT IN (prev_date, date) AND {is_session("day")})"""
+               day -> day NOT IN (prev_date, date) AND {_is_session("day")})"""
     return (
         with_previous(missing, ["ticker"], ["date"], "date")
         .withColumn("gap_no", F.count_if(F.expr(follows_stored_session)).over(history))
@@ -135,13 +136,21 @@ def missing_sessions(
     )
 
 
-def refetch_requests(gaps: DataFrame, as_of: date) -> DataFrame:
-    """Per ticker with gaps, the shortest calendar period that covers them all."""
-    calendar_periods = [period for period in PERIODS if not period.endswith("d")]
-    covering = [
-        F.when(in_period(period, as_of, F.col("first_missing")), period)
-        for period in calendar_periods
-    ]
+def refetch_requests(
+    gaps: DataFrame, instruments: DataFrame, exchanges: DataFrame, as_of: date
+) -> DataFrame:
+    """Per ticker with gaps, the vendor period that starts latest and still covers them all."""
+    calendars = instruments.select("ticker", "exchange_code").join(exchanges, "exchange_code")
+    latest_days = f"sequence(DATE '{as_of}', DATE '{as_of}' - 31)"
+    latest_sessions = F.expr(f"filter({latest_days}, day -> {_is_session('day')})")
+
+    def if_covering(period: str) -> Column:
+        sessions = period_sessions(period)
+        start = F.get(latest_sessions, sessions - 1) if sessions else period_start(period, as_of)
+        earlier_listed = F.lit(-PERIODS.index(period)).alias("preference")
+        option = F.struct(start.alias("start"), earlier_listed, F.lit(period).alias("name"))
+        return F.when(start <= F.col("first_missing"), option)
+
     return (
         gaps.groupBy("ticker")
         .agg(
@@ -149,7 +158,9 @@ def refetch_requests(gaps: DataFrame, as_of: date) -> DataFrame:
             F.sum("missing_sessions").alias("missing_sessions"),
             F.min("gap_start").alias("first_missing"),
         )
-        .withColumn("fetch_period", F.coalesce(*covering))
+        .join(calendars, "ticker")
+        .withColumn("fetch_period", F.greatest(*map(if_covering, PERIODS))["name"])
+        .drop(*exchanges.columns)
     )
 
 

@@ -1,7 +1,9 @@
 """Telling vendor errors from real large moves on the evening they appear.
 
-Nobody labels bars, but hindsight does: other deliveries contradict a bad close, the next session
-undoes it, or a split is announced late. Those outcomes train a model on what is visible at once.
+Reviewers have named the cause of some large moves. A logistic model learns from their verdicts,
+using only the bar itself and its ticker's earlier sessions. A real move tends to come partly
+overnight and partly during the day, on heavy volume. An error rescales the whole bar or displaces
+only its close, and leaves everything else as on any other day.
 """
 
 from datetime import date
@@ -11,76 +13,71 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import ANOMALY_THRESHOLD, DAILY_INTERVAL
 from barloom.functions.numbers import with_finite_numbers
-from barloom.models.bars import BEFORE_ANY_DELIVERY, dated_bars
-from barloom.models.cross_section import with_attribute
+from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars
 from barloom.operators.fitting import fit_probability
+from barloom.operators.skew import lookup_join
 from barloom.schemas import OHLCV, PRICE_KEY
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, materialized
+
+# Logarithmic moves: in all, overnight, and from the open to the close.
+_MOVES = {
+    "move": "ln(close) - ln(prev_close)",
+    "gap": "coalesce(ln(open) - ln(prev_close), 0.75D * (ln(close) - ln(prev_close)))",
+}
+_DAYTIME = "(move - gap)"
+_VOLUME_RATIO = "least(greatest(coalesce(ln(volume + 1D) - usual_volume, 0), -1), 2)"
 
 _FEATURES = {
     "size": "ln(abs(move))",
-    "surprise": "ln(abs(move) / (usual_move + 0.001D))",
-    # An error rescales the whole bar, so the day's own range explains none of the move.
-    "range_share": "ln(least(coalesce(abs(ln(high) - ln(low)) / abs(move), 1), 1) + 0.01D)",
-    "volume_ratio": "coalesce(ln(volume + 1) - ln(usual_volume + 1), 0)",
-    "is_crypto": "double(asset_class = 'crypto')",
+    "surprise": "ln(abs(move) / usual_move)",
+    "one_sided": "least(abs(gap / move - 0.5D), 0.5D)",
+    "overnight_share": "least(greatest(gap / move, 0), 1)",
+    "lesser_part": f"ln(least(abs(gap), abs({_DAYTIME})) / usual_move + 0.5D)",
+    "volume_ratio": _VOLUME_RATIO,
+    "heavy_volume": f"greatest({_VOLUME_RATIO} - 0.5D, 0)",
+    "closes_at_extreme": "double(coalesce(close >= high OR close <= low, false))",
+    "announces_split": "double(coalesce(stock_splits > 0, false))",
+    # A close that is back where it was two sessions ago shows that the one between was wrong.
+    "rebounds": "double(coalesce(abs(ln(close) - ln(earlier_close)) < abs(move) / 10, false))",
 }
 
-_HINDSIGHT = """
-    CASE WHEN has_split THEN 'split'
-         WHEN abs(ln(close / settled_close)) > greatest(abs(move) / 2, ln(1.25D))
-             THEN 'contradicted'
-         WHEN abs(move) > ln(2) AND abs(ln(next_close / prev_close)) < abs(move) / 5 THEN 'undone'
-         WHEN abs(move) > ln(2) AND abs(ln(close / earlier_close)) < abs(move) / 5 THEN 'rebound'
-         WHEN next_close IS NOT NULL THEN 'confirmed' END"""
 
-
-def _sightings(raw_prices: DataFrame, fetches: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each close ever stored or delivered for a session, with how often, and its latest bar."""
+def _all_bars(
+    raw_prices: DataFrame, fetches: DataFrame, bars: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """Stored, delivered and reviewed bars with a usable close, by ``origin`` and ``row_id``."""
     columns = (*PRICE_KEY, *OHLCV, "stock_splits")
-    daily = bars.join(
-        fetches.where(F.col("bar_interval") == DAILY_INTERVAL), "fetch_id", "left_semi"
-    )
-    stored = with_finite_numbers(raw_prices).selectExpr(
-        *columns, f"{BEFORE_ANY_DELIVERY}L AS bar_id"
-    )
-    return (
-        stored.unionByName(dated_bars(daily).select(*columns, "bar_id"))
-        .where("date IS NOT NULL AND close > 0")
-        .groupBy(*PRICE_KEY, "close")
-        .agg(
-            F.count("*").alias("votes"),
-            F.max("bar_id").alias("bar_id"),
-            F.expr("bool_or(stock_splits > 0) AS has_split"),
-            *(F.max_by(name, "bar_id").alias(name) for name in ("high", "low", "volume")),
-        )
-    )
+    daily = accepted_bars(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
+    stored = raw_prices.selectExpr("'stored' AS origin", "0L AS row_id", *columns)
+    delivered = daily.selectExpr("'delivered' AS origin", "bar_id AS row_id", *columns).distinct()
+    reviewed = labels.selectExpr("'reviewed' AS origin", "label_id AS row_id", *columns, "cause")
+    rows = stored.unionByName(delivered).unionByName(reviewed, allowMissingColumns=True)
+    return with_finite_numbers(rows).where("close > 0")
 
 
-def _surroundings(sightings: DataFrame) -> DataFrame:
-    """Per session, the close that most deliveries agree on, and the settled history around it."""
-    history = Window.partitionBy("ticker").orderBy("date")
+def _earlier_sessions(bars: DataFrame) -> DataFrame:
+    """For each date and ticker, what the last stored or delivered bars of earlier dates show."""
+    arrival = f"""CASE origin WHEN 'delivered' THEN row_id
+                              WHEN 'stored' THEN {BEFORE_ANY_DELIVERY}L END"""
+    history = Window.partitionBy("ticker").orderBy("day")
     before = history.rowsBetween(Window.unboundedPreceding, -1)
-    volume = F.expr("IF(settled.volume >= 0, settled.volume, NULL)")
-    # A history starts with an ordinary move of 2%, and no single move counts for more than 25%.
-    step = F.expr("least(coalesce(abs(ln(settled_close / prev_close)), 0.02D), 0.25D)")
+    last_month = history.rangeBetween(-30, -1)
+    # Where the past shows no moves, 2% is taken as usual, and none counts for more than 10%.
+    step = F.abs(F.ln("close") - F.ln("prev_close"))
+    usual_move = F.avg(F.when(step > 0.1, 0.1).otherwise(step)).over(last_month)
+    earlier_close = F.last(F.when(F.col("close") > 0, F.col("prev_close")), ignorenulls=True)
     return (
-        sightings.groupBy(*PRICE_KEY)
-        .agg(
-            F.expr("max(struct(votes, bar_id, close, volume)) AS settled"),
-            F.bool_or("has_split").alias("has_split"),
-        )
-        .withColumn("settled_close", F.col("settled.close"))
-        .withColumns(
-            {
-                "prev_close": F.lag("settled_close").over(history),
-                "earlier_close": F.lag("settled_close", 2).over(history),
-                "next_close": F.lead("settled_close").over(history),
-                "usual_volume": F.avg(volume).over(before),
-            }
+        bars.groupBy(*PRICE_KEY)
+        .agg(*(F.expr(f"max_by({name}, {arrival}) AS {name}") for name in ("close", "volume")))
+        .withColumn("day", F.unix_date("date"))
+        .withColumn("prev_close", F.last("close", ignorenulls=True).over(before))
+        .select(
+            *PRICE_KEY,
+            "prev_close",
+            earlier_close.over(before).alias("earlier_close"),
+            F.coalesce(usual_move + 0.002, F.lit(0.02)).alias("usual_move"),
+            F.expr("avg(ln(volume + 1D))").over(last_month).alias("usual_volume"),
         )
-        .withColumn("usual_move", F.avg(step).over(before))
-        .drop("settled")
     )
 
 
@@ -88,35 +85,25 @@ def error_scores(
     raw_prices: DataFrame,
     fetches: DataFrame,
     bars: DataFrame,
-    instruments: DataFrame,
+    labels: DataFrame,
     train_until: date,
     threshold: float = ANOMALY_THRESHOLD,
 ) -> DataFrame:
-    """Score every stored or delivered close that would raise an alert.
+    """Score every stored, delivered or reviewed bar whose move would raise an alert.
 
-    ``hindsight`` says what became of it, null while nothing is known, and ``error_probability``
-    is the model's view without that knowledge. Sessions after ``train_until`` are held out.
+    ``error_probability`` is how likely its cause is anything but the market. Reviews of sessions
+    after ``train_until`` are not learned from.
     """
-    sightings = materialize(_sightings(raw_prices, fetches, bars))
-    moves = (
-        sightings.drop("has_split")
-        .join(_surroundings(sightings), list(PRICE_KEY))
-        .selectExpr(
-            "*",
-            "(close - prev_close) / prev_close AS price_move",
-            "ln(close) - ln(prev_close) AS move",
+    with materialized(_all_bars(raw_prices, fetches, bars, labels)) as rows:
+        moves = materialize(
+            lookup_join(rows, _earlier_sessions(rows), list(PRICE_KEY))
+            .withColumn("price_move", F.expr("(close - prev_close) / prev_close"))
+            .where(F.abs("price_move") > threshold)
+            .withColumns({name: F.expr(sql) for name, sql in _MOVES.items()})
+            .withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
         )
-        .where(F.abs("price_move") > threshold)
-    )
-    shown = (*PRICE_KEY, "close", "prev_close", "price_move")
-    moves = materialize(
-        with_attribute(moves, instruments, "asset_class").selectExpr(
-            *shown,
-            f"{_HINDSIGHT} AS hindsight",
-            *(f"{sql} AS {name}" for name, sql in _FEATURES.items()),
-        )
-    )
-    known = moves.where(F.col("date") <= train_until).dropna(subset="hindsight")
-    examples = known.withColumn("label", F.expr("hindsight != 'confirmed'"))
-    probability = fit_probability(examples, list(_FEATURES))
-    return moves.select(*shown, "hindsight", probability.alias("error_probability"))
+    reviewed = moves.where(F.col("date") <= train_until).dropna(subset="cause")
+    examples = reviewed.withColumn("label", F.expr("cause != 'market'"))
+    probability = fit_probability(examples, list(_FEATURES)).alias("error_probability")
+    shown = ("origin", "row_id", *PRICE_KEY, "close", "prev_close", "price_move")
+    return moves.select(*shown, probability)

@@ -67,6 +67,7 @@ def judge_fetches(fetches: DataFrame, bars: DataFrame, with_empty: bool = True)
             "fetch_id",
             "ticker",
             "bar_interval",
+            "extracted_at",
             "date(extracted_at) AS run_date",
             "coalesce(bar_count, 0) AS bar_count",
             "verdict",
@@ -105,13 +106,10 @@ def arrival_batches(fetches: DataFrame, count: int) -> list[str]:
 
 
 def fetches_of_ticker(fetches: DataFrame, bars: DataFrame, ticker: str, interval: str) -> DataFrame:
-    """Judge only the fetches of one interval that asked for a ticker or brought bars of it."""
+    """The fetches of one interval that asked for a ticker or brought bars of it."""
     wanted = F.col("ticker") == ticker
     ids = fetches.where(wanted).select("fetch_id").union(bars.where(wanted).select("fetch_id"))
-    chosen = fetches.where(F.col("bar_interval") == interval).join(ids.distinct(), "fetch_id")
-    # Sound bars of other tickers cannot change these verdicts, so they are not shuffled.
-    relevant = dated_bars(bars).where(wanted | F.expr(" OR ".join(BAR_FAULTS.values())))
-    return judge_fetches(chosen, relevant)
+    return fetches.where(F.col("bar_interval") == interval).join(ids.distinct(), "fetch_id")
 
 
 def trailing_history(normalized: DataFrame, period: str, as_of: date) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import VENDOR_ACTION_COLUMNS, VENDOR_OHLCV_COLUMNS, VENDOR_TIME_COLUMNS
 from barloom.functions.dates import session_date
-from barloom.functions.numbers import parse_integer, parse_number
+from barloom.functions.numbers import parse_integer, parse_number, with_finite_numbers
 from barloom.functions.text import verdict
-from barloom.models.bars import passing
+from barloom.models.bars import LONG_TICKER, passing
 from barloom.operators.rows import with_column_once
-from barloom.schemas import ACTIONS, OHLCV, PRICE_COLUMNS
+from barloom.operators.upsert import keep_latest
+from barloom.schemas import ACTIONS, OHLCV, PRICE_COLUMNS, PRICE_KEY
 
 
 def _column_places() -> Column:
@@ -34,10 +35,11 @@ def _bar(fields: Column) -> Column:
     return F.struct(*values, F.size(fields).alias("field_count"))
 
 
-def judge_files(history_files: DataFrame) -> DataFrame:
+def judge_files(history_files: DataFrame, as_keys: bool = False) -> DataFrame:
     """Every CSV file with its parsed ``bars`` and a ``verdict`` on the file as a whole.
 
-    A file is parsed and judged inside its own row, so this needs no shuffle.
+    A file is parsed and judged inside its own row, so this needs no shuffle. With ``as_keys`` its
+    ticker must also fit the key of the stored table.
     """
     lines = F.array_remove(F.split("content", r"\r?\n"), "")
     files = with_column_once(history_files, "lines", lines)
@@ -54,6 +56,7 @@ def judge_files(history_files: DataFrame) -> DataFrame:
         "bad_date": "exists(bars, bar -> bar.date IS NULL)",
         "high_below_low": "exists(bars, bar -> bar.high < bar.low)",
         "non_positive_close": "exists(bars, bar -> bar.close <= 0)",
+        "long_ticker": LONG_TICKER if as_keys else "false",
     }
     return files.withColumn("verdict", verdict(faults)).selectExpr(
         "file_id", "ticker", "extracted_at", "date(extracted_at) AS run_date", "bars", "verdict"
@@ -69,3 +72,18 @@ def imported_bars(judged: DataFrame) -> DataFrame:
         .selectExpr("file_id", "place + 1 AS line_no", *PRICE_COLUMNS)
         .fillna(0.0, list(ACTIONS))
     )
+
+
+def latest_bars(judged: DataFrame) -> DataFrame:
+    """One bar per key: prices from the last line of the last file, actions from the first."""
+    return keep_latest(imported_bars(judged), PRICE_KEY, "struct(file_id, line_no)", ACTIONS)
+
+
+def backfill_outcomes(stored: DataFrame, latest: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The stored prices with the ``file_id`` applied to each, and what that did to the snapshot."""
+    key, numbers = list(PRICE_KEY), f"struct({', '.join(OHLCV)})"
+    before = with_finite_numbers(snapshot).selectExpr(*key, f"{numbers} AS before")
+    applied = latest.select(*key, "file_id").join(before, key, "left")
+    outcome = f"""CASE WHEN file_id IS NULL THEN 'untouched' WHEN before IS NULL THEN 'inserted'
+        WHEN before <=> {numbers} THEN 'unchanged' ELSE 'updated' END AS outcome"""
+    return stored.join(applied, key, "left").selectExpr(*PRICE_COLUMNS, "file_id", outcome)

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.numbers import annualized_pct
-from barloom.operators.asof import asof_join, with_series_values
+from barloom.operators.asof import linked_asof_join, with_series_values
 from barloom.operators.series import with_previous
 from barloom.operators.upsert import keep_latest
 from barloom.schemas import PRICE_KEY
@@ -24,6 +24,40 @@ def latest_values(macro: DataFrame, cutoff: date) -> DataFrame:
     return keep_latest(rows, ["series_id"], "date")
 
 
+def yearly_changes(macro: DataFrame, as_of: date) -> DataFrame:
+    """Each series in every month from its first observation to its last, with its yearly change.
+
+    A month's ``value`` is the latest one in or before it. The change in percent needs a positive
+    value a year earlier. Sums and differences are taken in decimals.
+    """
+    series = Window.partitionBy("series_id").orderBy("month_start")
+    observed = (
+        macro.where(F.col("date") <= as_of)
+        .groupBy("series_id", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("value").alias("total"),
+            F.max_by("value", "date").alias("level"),
+        )
+        .withColumn("span", F.months_between(F.lead("month_start").over(series), "month_start"))
+    )
+    return (
+        observed.withColumn("later", F.expr("explode(sequence(0, int(nvl(span, 1)) - 1))"))
+        .withColumn("month_start", F.add_months("month_start", "later"))
+        .withColumn("earlier", F.lag("level", 12).over(series))
+        .withColumn("year_change", F.expr("double(level - earlier)"))
+        .selectExpr(
+            "series_id",
+            "month_start",
+            "IF(later = 0, n, 0) AS obs_count",
+            "IF(later = 0, double(total) / n, NULL) AS mean_value",
+            "double(level) AS value",
+            "year_change",
+            "IF(earlier > 0, year_change / double(earlier) * 100, NULL) AS year_change_pct",
+        )
+    )
+
+
 def with_linked_series(
     prices: DataFrame,
     instruments: DataFrame,
@@ -31,11 +65,9 @@ def with_linked_series(
     price_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Each price with the latest value, and its age, of the series that its ticker follows."""
-    linked = prices.select(*PRICE_KEY, "close").join(
-        instruments.select("ticker", "series_id"), "ticker", "left"
-    )
+    closes, links = prices.select(*PRICE_KEY, "close"), instruments.select("ticker", "series_id")
     values = macro.select("series_id", "date", "value")
-    return asof_join(linked, values, "series_id", price_dates).selectExpr(
+    return linked_asof_join(closes, links, values, price_dates).selectExpr(
         *PRICE_KEY,
         "double(close) AS close",
         "series_id",
@@ -46,12 +78,15 @@ def with_linked_series(
 
 
 def regime_statistics(
-    returns: DataFrame, macro: DataFrame, spread_series: str = "T10Y2Y"
+    returns: DataFrame,
+    macro: DataFrame,
+    spread_series: str = "T10Y2Y",
+    price_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Each ticker's returns while the yield curve is inverted, normal or not yet observed."""
     regime = "IF(spread IS NULL, 'unknown', IF(spread < 0, 'inverted', 'normal'))"
     return (
-        with_series_values(returns, macro, {spread_series: "spread"})
+        with_series_values(returns, macro, {spread_series: "spread"}, price_dates)
         .groupBy("ticker", F.expr(regime).alias("regime"))
         .agg(
             F.count("*").alias("session_count"),

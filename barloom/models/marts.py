@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.defaults import OVERLAY_COLUMNS, ROLLING_WINDOW, SESSIONS_PER_YEAR
 from barloom.functions.numbers import (
     annualized_pct,
-    relative_change,
+    decimal_change,
     to_measure,
     with_decimals_as_doubles,
 )
@@ -31,7 +31,7 @@ def daily_returns(
 
     Both are rounded from the unrounded ratio, and are null after a close of 0.
     """
-    ratio = relative_change(F.col("close"), F.col("prev_close"))
+    ratio = decimal_change(F.col("close"), F.col("prev_close"))
     return _consecutive_closes(staged, carried).select(
         *PRICE_KEY,
         "close",
@@ -103,6 +103,13 @@ def matched_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
     return fan_out_join(pairs, side("a"), "ticker_a").join(side("b"), ["ticker_b", "date"])
 
 
+def matched_in_months(returns: DataFrame, pair_months: DataFrame) -> DataFrame:
+    """Like :func:`matched_returns`, but only in each ``month`` that is listed for a pair."""
+    pairs = pair_months.groupBy(*PAIR).agg(F.sort_array(F.collect_list("month")).alias("months"))
+    listed = F.array_contains("months", F.trunc("date", "month"))
+    return matched_returns(returns, pairs).where(listed).drop("months")
+
+
 def correlations(matched: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Pearson correlation over each full window of matched returns; null if a side is flat."""
     order = ["date", "return_a", "return_b"]
@@ -112,11 +119,14 @@ def correlations(matched: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     )
 
 
-def macro_overlay(returns: DataFrame, macro: DataFrame) -> DataFrame:
+def macro_overlay(
+    returns: DataFrame, macro: DataFrame, dates: DataFrame | None = None
+) -> DataFrame:
     """Every return with the six macro indicators, filled forward from their observation dates.
 
     It shows the latest revision of each value, so it is not what was known on the day; see
-    :func:`barloom.models.revisions.known_values` for that.
+    :func:`barloom.models.revisions.known_values` for that. ``dates`` may name a cheaper frame that
+    holds all the dates of the returns.
     """
     facts = returns.select(*PRICE_KEY, "close", "daily_return", "daily_return_pct", "volume")
-    return with_series_values(facts, macro, OVERLAY_COLUMNS)
+    return with_series_values(facts, macro, OVERLAY_COLUMNS, dates)

@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.defaults import ROLLING_WINDOW
-from barloom.models.marts import correlations
+from barloom.models.marts import correlations, matched_in_months
 from barloom.operators.graph import connected_components, spanning_forest
+from barloom.operators.incremental import calendar_of, pair_calendar
 from barloom.operators.skew import lookup_join
 from barloom.schemas import PAIR
 from barloom.sources.scratch import materialize
 
 
-def current_correlations(matched: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
-    """Each pair's greatest ``correlation`` on its latest date; only its last window is computed."""
+def current_correlations(
+    returns: DataFrame, pairs: DataFrame, window: int = ROLLING_WINDOW
+) -> DataFrame:
+    """Each pair's greatest ``correlation`` on its latest date.
+
+    The tickers' calendars tell which months hold a pair's last window, and only those are joined.
+    """
+    newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("month"))
+    later_dates = F.sum(F.bit_count("days")).over(newest_first) - F.bit_count("days")
+    months = pair_calendar(calendar_of(returns), pairs).withColumn("later_dates", later_dates)
+    matched = matched_in_months(returns, materialize(months.where(F.col("later_dates") < window)))
     recency = F.dense_rank().over(Window.partitionBy(*PAIR).orderBy(F.desc("date")))
     recent = matched.withColumn("recency", recency).where(F.col("recency") <= window)
     latest = f"double(max(struct(date, correlation_{window}d AS value)).value) AS correlation"

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import PERIODS
 from barloom.functions.dates import in_period
-from barloom.functions.numbers import with_decimals_as_doubles
+from barloom.functions.numbers import with_decimals_as_doubles, with_finite_numbers
+from barloom.functions.text import CLEAN_TICKER_SQL
+from barloom.models import staging
 from barloom.models.bars import roll_up
 from barloom.operators.series import with_previous
-from barloom.schemas import OHLC, PRICE_KEY
+from barloom.schemas import ACTIONS, OHLC, PRICE_KEY
 
 # Report intervals, with the calendar unit that starts each bar.
 _RESAMPLE_UNITS = {"1wk": "week", "1mo": "month"}
@@ -67,22 +69,41 @@ def split_adjusted(prices: DataFrame) -> DataFrame:
     )
 
 
-def holder_returns(prices: DataFrame) -> DataFrame:
+def holder_returns(raw_prices: DataFrame) -> DataFrame:
     """What a holder earned each session, counting splits and dividends, beside the bare price move.
 
-    ``growth`` reinvests the dividends. Closes of 0 are left out, as they would end it for good.
+    ``growth`` reinvests the dividends, which are paid on the shares after that day's split. Closes
+    that staging drops, finds ambiguous or rounds to 0 are left out, but the splits and dividends of
+    their days count at the next close.
     """
-    shares = "IF(stock_splits > 0, double(stock_splits), 1)"
-    worth = f"double(close + greatest(dividends, 0)) * {shares} / double(prev_close)"
-    growth = F.product(F.expr(worth)).over(Window.partitionBy("ticker").orderBy("date"))
+    history = Window.partitionBy("ticker").orderBy("date")
+    staged = f"IF({staging.PRICES.keep}, {staging.six_places('close')}, NULL)"
+    days = (
+        with_finite_numbers(raw_prices)
+        .selectExpr("date", f"{CLEAN_TICKER_SQL} AS ticker", f"double({staged}) AS close", *ACTIONS)
+        .repartition("ticker")
+        .groupBy(*PRICE_KEY)
+        .agg(
+            F.expr("IF(count(close) = 1, max(close), NULL) AS close"),
+            F.expr("greatest(max(dividends), 0) AS dividend"),
+            F.expr("IF(max(stock_splits) > 0, max(stock_splits), 1) AS split"),
+        )
+    )
+    # What has become of one share that was held from the start, and all that it has been paid.
+    holdings = (
+        days.withColumn("shares", F.product("split").over(history))
+        .withColumn("paid", F.sum(F.expr("shares * dividend")).over(history))
+        .where("close > 0")
+    )
+    worth = F.expr("(shares * close + (paid - prev_paid)) / (prev_shares * prev_close)")
     return (
-        with_previous(prices.where("close > 0"), ["ticker"], ["date"], "close")
+        with_previous(holdings, ["ticker"], ["date"], "close", "shares", "paid")
         .where("prev_close IS NOT NULL")
         .select(
             *PRICE_KEY,
-            F.expr("double(close) / double(prev_close) - 1 AS price_return"),
-            F.expr(f"{worth} - 1 AS total_return"),
-            growth.alias("growth"),
+            F.expr("close / prev_close - 1 AS price_return"),
+            (worth - 1).alias("total_return"),
+            F.product(worth).over(history).alias("growth"),
         )
     )
 

@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import DAILY_INTERVAL
 from barloom.functions.numbers import is_finite_sql, with_finite_numbers
-from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars, accepted_fetches, dated_bars
+from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars, dated_bars
 from barloom.models.payloads import judge_payloads, observations
-from barloom.operators.asof import asof_join
+from barloom.operators.asof import linked_asof_join
 from barloom.operators.upsert import keep_latest
 from barloom.operators.versions import value_versions
 from barloom.schemas import ACTIONS, MACRO_KEY, OHLCV, PRICE_KEY
-from barloom.sources.scratch import materialize
 
 
 def bar_versions(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """Each version of each accepted daily bar, with the arrivals between which it was current."""
-    daily = accepted_fetches(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
-    accepted = dated_bars(bars).join(materialize(daily), "fetch_id", "left_semi")
+    accepted = accepted_bars(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
     arrivals = accepted.select(*PRICE_KEY, "bar_id", *OHLCV)
     return value_versions(arrivals, PRICE_KEY, "bar_id", OHLCV).selectExpr(
         *PRICE_KEY, "version_no", *OHLCV, "bar_id AS from_bar_id", "replaced_at AS to_bar_id"
@@ -37,7 +35,7 @@ def macro_revisions(raw_macro: DataFrame, payloads: DataFrame, series: DataFrame
     """Every delivered value that differs from the one before it for its series and date."""
     delivered = observations(judge_payloads(payloads.join(series, "series_id", "left_semi")))
     records = _macro_records(raw_macro, delivered)
-    arrivals = materialize(keep_latest(records, [*MACRO_KEY, "payload_id"], "entry_no"))
+    arrivals = keep_latest(records, [*MACRO_KEY, "payload_id"], "entry_no")
     return (
         value_versions(arrivals, MACRO_KEY, "payload_id", ["value"])
         .where("version_no > 1")
@@ -71,8 +69,9 @@ def known_values(
         .select("series_id", F.col("known_from").alias("date"), best_so_far.alias("record"))
     )
     sessions = dated_bars(bars).where("date IS NOT NULL").select(*PRICE_KEY).distinct()
-    linked = sessions.join(instruments.select("ticker", "series_id").dropna(), "ticker")
-    return asof_join(linked, known, "series_id", fact_dates=dated_bars(bars)).selectExpr(
+    links = instruments.select("ticker", "series_id")
+    joined = linked_asof_join(sessions, links, known, fact_dates=dated_bars(bars))
+    return joined.where("series_id IS NOT NULL").selectExpr(
         *PRICE_KEY,
         "series_id",
         "record.date AS observation_date",
@@ -105,17 +104,33 @@ def missed_actions(fetches: DataFrame, bars: DataFrame, raw_prices: DataFrame) -
     )
 
 
-def overwritten_by_older(fetches: DataFrame, bars: DataFrame) -> DataFrame:
-    """Keys whose last arrival, which the upsert keeps, differs from a bar extracted after it."""
-    orders = {"stored": "bar_id", "freshest": "struct(extracted_at, bar_id)"}
-    bar = f"struct(bar_id, close, extracted_at, struct({', '.join(OHLCV)}) AS numbers)"
+def overwritten_by_older(fetches: DataFrame, bars: DataFrame, raw_prices: DataFrame) -> DataFrame:
+    """Keys whose last arrival, which the upsert keeps, differs from a later extract of that bar.
+
+    Only versions of the same bar are compared: of the daily bar, the snapshot's row among them, or
+    of the intraday bar with the same interval and time. The snapshot's row has no ``bar_id``.
+    """
+    columns = (*PRICE_KEY, "close", "extracted_at", f"struct({', '.join(OHLCV)}) AS numbers")
+    time = f"IF(bar_interval = '{DAILY_INTERVAL}', NULL, replace(bar_time, ' ', 'T')) AS bar_time"
+    daily = f"'{DAILY_INTERVAL}' AS bar_interval"
+    snapshot = with_finite_numbers(raw_prices).selectExpr(*columns, daily)
+    delivered = accepted_bars(fetches, bars).selectExpr(*columns, "bar_interval", time, "bar_id")
+    reached = snapshot.where(F.col("date") >= dated_bars(bars).agg(F.min("date")).scalar())
     shown = ("bar_id", "close", "extracted_at")
     return (
-        accepted_bars(fetches, bars)
+        delivered.unionByName(reached, allowMissingColumns=True)
+        .groupBy(*PRICE_KEY, "bar_interval", "bar_time")
+        .agg(
+            F.expr("max(struct(bar_id, extracted_at, close, numbers)) AS stored"),
+            F.expr("max(struct(extracted_at, bar_id, close, numbers)) AS freshest"),
+        )
         .groupBy(*PRICE_KEY)
-        .agg(*(F.expr(f"max_by({bar}, {order}) AS {side}") for side, order in orders.items()))
+        .agg(F.expr("max(struct(stored, freshest, bar_interval)) AS kept"))
+        .select(*PRICE_KEY, "kept.*")
         .where("NOT stored.numbers <=> freshest.numbers")
         .selectExpr(
-            *PRICE_KEY, *(f"{side}.{name} AS {side}_{name}" for side in orders for name in shown)
+            *PRICE_KEY,
+            "bar_interval",
+            *(f"{side}.{name} {side}_{name}" for side in ("stored", "freshest") for name in shown),
         )
     )

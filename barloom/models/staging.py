@@ -13,7 +13,7 @@ USABLE_CLOSE = "close > 0 AND close < double('Infinity')"
 USABLE_RANGE = f"high >= low AND {is_finite_sql('high')} AND {is_finite_sql('low')}"
 
 
-def _six_places(name: str) -> str:
+def six_places(name: str) -> str:
     """SQL for a finite double as a decimal. An overflow fails the job with or without ANSI mode."""
     overflow = f"raise_error(concat('{name} does not fit decimal(18,6): ', {name}))"
     return (
@@ -47,9 +47,9 @@ PRICES = StagingModel(
     columns=(
         "date",
         f"{CLEAN_TICKER_SQL} AS ticker",
-        *(f"{_six_places(name)} AS {name}" for name in OHLC),
+        *(f"{six_places(name)} AS {name}" for name in OHLC),
         "volume",
-        *(f"coalesce({_six_places(name)}, 0) AS {name}" for name in ACTIONS),
+        *(f"coalesce({six_places(name)}, 0) AS {name}" for name in ACTIONS),
         "extracted_at",
     ),
 )
@@ -59,7 +59,7 @@ MACRO = StagingModel(
     source="raw_macro",
     keep=f"date IS NOT NULL AND series_id IS NOT NULL AND {is_finite_sql('value')}",
     columns=(
-        "date", "series_id", "metric_name", f"{_six_places('value')} AS value", "extracted_at"
+        "date", "series_id", "metric_name", f"{six_places('value')} AS value", "extracted_at"
     ),
 )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from barloom.defaults import MACRO_SERIES, ROLLING_WINDOW, TICKERS
 from barloom.operators.checks import (
     Check,
+    QueryCheck,
     RowCheck,
     RowCountCheck,
     Suite,
@@ -97,3 +98,12 @@ def mart_tests(tickers: Universe = TICKERS) -> list[Suite]:
         "fct_macro_overlay": _keyed(PRICE_KEY, "close", "daily_return", "daily_return_pct"),
     }
     return [Suite("mart_models", model, checks) for model, checks in tests.items()]
+
+
+def publication_suite(mart: str, published_counts: DataFrame) -> Suite:
+    """Fails once for each date on which a mart has more or fewer rows than were published."""
+    differing = """SELECT date
+        FROM (SELECT date, 1 AS n FROM {table} UNION ALL SELECT date, -row_count FROM {published})
+        GROUP BY date HAVING sum(n) != 0"""
+    check = QueryCheck("rows_per_date", differing, {"published": published_counts})
+    return Suite("publication", mart, [check])

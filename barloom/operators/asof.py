@@ -4,68 +4,99 @@ Neither operator sorts or range-joins the fact rows. Observations have one row p
 date, so the calendar bounds the windows over them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import salted
 
-def daily_values(observations: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per calendar day, first to last observation, with each series filled forward.
+
+def daily_values(
+    observations: DataFrame, columns: Mapping[str, str], dates: DataFrame
+) -> DataFrame:
+    """One row for each different ``date`` of ``dates``, with each series filled forward to it.
 
     ``columns`` maps a ``series_id`` to the column that takes its ``value``.
     """
     chosen = observations.where(F.col("series_id").isin(*columns))
-    next_date = F.lead("date").over(Window.partitionBy("series_id").orderBy("date"))
-    last_day = F.coalesce(next_date - 1, chosen.agg(F.max("date")).scalar())
+    wanted = dates.select("date").distinct().withColumn("series_id", F.explode(F.lit([*columns])))
+    rows = chosen.selectExpr("date", "series_id", "struct(value) AS observed").unionByName(
+        wanted, allowMissingColumns=True
+    )
+    series = Window.partitionBy("series_id").orderBy("date")
     values = [
-        F.max(F.when(F.col("series_id") == series_id, F.col("value"))).alias(name)
+        F.max(F.when(F.col("series_id") == series_id, F.col("latest.value"))).alias(name)
         for series_id, name in columns.items()
     ]
     return (
-        chosen.withColumn("last_day", last_day)
-        .selectExpr("explode(sequence(date, last_day)) AS date", "series_id", "value")
+        rows.withColumn("latest", F.last("observed", ignorenulls=True).over(series))
+        .where("observed IS NULL")
         .groupBy("date")
         .agg(*values)
     )
 
 
 def with_series_values(
-    facts: DataFrame, observations: DataFrame, columns: Mapping[str, str]
+    facts: DataFrame,
+    observations: DataFrame,
+    columns: Mapping[str, str],
+    fact_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per named series to every fact row, without shuffling the facts.
 
-    The broadcast table has one row per calendar day, whatever the size of either input.
+    The broadcast table has one row per date of the facts, whatever the size of either input.
+    ``fact_dates`` may name a cheaper frame that holds all those dates.
     """
-    last_day = observations.where(F.col("series_id").isin(*columns)).agg(F.max("date")).scalar()
-    by_day = daily_values(observations, columns).withColumnRenamed("date", "_day")
-    day = F.when(F.col("date") > last_day, last_day).otherwise(F.col("date"))
-    return facts.withColumn("_day", day).join(F.broadcast(by_day), "_day", "left").drop("_day")
+    by_day = daily_values(observations, columns, facts if fact_dates is None else fact_dates)
+    return facts.join(F.broadcast(by_day), "date", "left").select(*facts.columns, *columns.values())
 
 
 def asof_join(
-    facts: DataFrame, observations: DataFrame, key: str, fact_dates: DataFrame | None = None
+    facts: DataFrame,
+    observations: DataFrame,
+    keys: Sequence[str],
+    fact_dates: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join each fact to the latest observation of its own ``key``, for any number of keys.
+    """Left-join each fact to the latest observation of its own ``keys``, for any number of series.
 
     The observation's date becomes ``observation_date``. Each observation is copied to the months
     in which it is the latest one, which makes this an equi-join on key and month with at most 31
-    candidates per fact. A popular key spreads over its months, and adaptive execution splits it
-    further. ``fact_dates`` may name a cheaper frame that holds all the dates of the facts.
+    candidates per fact. ``fact_dates`` may name a cheaper frame that holds all the facts' dates.
     """
     dates = facts if fact_dates is None else fact_dates
     fact_months = dates.agg(F.collect_set(F.trunc("date", "month"))).scalar()
-    next_date = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
+    next_date = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
     months_in_force = """
         filter(_months, month -> month >= trunc(observation_date, 'month')
                                  AND (_until IS NULL OR month < _until))"""
+    theirs = {key: f"_their_{key}" for key in keys}
     spans = (
         observations.withColumn("_until", next_date)
-        .withColumnsRenamed({"date": "observation_date", key: "_key"})
+        .withColumnsRenamed({"date": "observation_date", **theirs})
         .withColumn("_months", fact_months)
         .withColumn("_month", F.explode(F.expr(months_in_force)))
     )
     in_force = f"""
-        {key} = _key AND trunc(date, 'month') = _month
+        {" AND ".join(map(" = ".join, theirs.items()))} AND trunc(date, 'month') = _month
         AND date >= observation_date AND (_until IS NULL OR date < _until)"""
-    return facts.join(spans, F.expr(in_force), "left").drop("_key", "_until", "_months", "_month")
+    joined = facts.join(spans, F.expr(in_force), "left")
+    return joined.drop(*theirs.values(), "_until", "_months", "_month")
+
+
+def linked_asof_join(
+    facts: DataFrame,
+    links: DataFrame,
+    observations: DataFrame,
+    fact_dates: DataFrame | None = None,
+    slice_tickers: int = 1024,
+) -> DataFrame:
+    """An :func:`asof_join` on the ``series_id`` that ``links`` gives to each fact's ``ticker``.
+
+    A series that many tickers follow is copied for every ``slice_tickers`` of them, so no key of
+    the join holds more than a month of that many tickers.
+    """
+    links, copies = salted(links, observations, "series_id", slice_tickers)
+    linked = facts.join(links, "ticker", "left")
+    linked = linked.withColumn("_slice", F.coalesce("_slice", F.xxhash64("ticker")))
+    return asof_join(linked, copies, ["series_id", "_slice"], fact_dates).drop("_slice")

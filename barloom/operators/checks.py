@@ -1,7 +1,7 @@
 """Declarative data-quality checks, evaluated together in one pass over each table."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,10 +49,14 @@ class RowCountCheck:
 
 @dataclass(frozen=True, eq=False)
 class QueryCheck:
-    """Fails once for every row that ``sql`` returns, in which ``{table}`` is the checked table."""
+    """Fails once for every row that ``sql`` returns, in which ``{table}`` is the checked table.
+
+    ``others`` holds any further tables that it names in braces.
+    """
 
     name: str
     sql: str
+    others: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 Check = RowCheck | LookupCheck | UniqueCheck | RowCountCheck | QueryCheck
@@ -162,7 +166,7 @@ def _count_failures(table: DataFrame, key: tuple[str, ...], checks: dict[str, Ch
     for slot, check in of_kind(RowCountCheck).items():
         totals = totals.withColumn(slot, F.expr(f"bigint(_rows <= {check.more_than})"))
     for slot, check in of_kind(QueryCheck).items():
-        found = table.sparkSession.sql(check.sql, table=table)
+        found = table.sparkSession.sql(check.sql, table=table, **check.others)
         totals = totals.withColumn(slot, found.agg(F.count("*")).scalar())
     return totals
 

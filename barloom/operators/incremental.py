@@ -1,84 +1,98 @@
-"""Recomputing only the part of a windowed table that a change can reach."""
+"""Recomputing only the months of a windowed table that a change can reach.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+Windows count rows, not days, so how far a change reaches depends on the gaps in its series. That is
+read from a *calendar*: one row per series and ``month``, with a bit for each of its ``days``. The
+history itself is then opened only for the months that are needed.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import fan_out_join
+from barloom.schemas import PAIR
 from barloom.sources.dated_table import DatedTable
-from barloom.sources.scratch import materialized
 
 
-def changed_spans(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each changed series with its ``first_changed`` and ``last_changed`` date."""
-    return changes.groupBy(*keys).agg(
-        F.min("date").alias("first_changed"), F.max("date").alias("last_changed")
+def calendar_of(rows: DataFrame) -> DataFrame:
+    """The calendar of rows that have a ``ticker`` and a ``date``. Bit 0 is a month's first day."""
+    days = F.expr("bit_or(shiftleft(1L, dayofmonth(date) - 1)) AS days")
+    return rows.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(days)
+
+
+def with_changes(calendar: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add ``changed``: the bits of a month up to the last day that is new, altered or removed."""
+    through_last = F.expr("shiftleft(1L, max(dayofmonth(date))) - 1 AS changed")
+    months = changes.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(through_last)
+    return calendar.join(months, ["ticker", "month"], "full").fillna(0, ["days", "changed"])
+
+
+def one_date_further(marked: DataFrame) -> DataFrame:
+    """Extend each change to its ticker's next date, as a changed close changes the next return."""
+    history = Window.partitionBy("ticker").orderBy("month")
+    carried = F.lag(F.expr("changed > 0 AND days <= changed")).over(history)
+    later = "(days & ~changed)"
+    through_next = f"IF((changed > 0 OR carried) AND {later} > 0, {later} ^ ({later} - 1), changed)"
+    return marked.withColumn("carried", carried).selectExpr(
+        "ticker", "month", "days", f"{through_next} AS changed"
     )
 
 
-@contextmanager
-def change_context(
-    history: DataFrame,
-    spans: DataFrame,
-    keys: Sequence[str],
-    reach: int,
-    attach: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> Iterator[DataFrame]:
-    """Each changed series' rows in its span, and on ``reach`` dates before and after it.
-
-    The dates before are what a window needs; those after have windows that hold a changed row. A
-    series that ends before its span has nothing to recompute and gives no rows. Only the recent
-    history is shuffled; the older part is searched just for the series that a long gap or a recent
-    start leaves short of dates. ``attach(history, spans)`` gives the rows of the series with their
-    span's columns, where that takes more than a join on the keys.
-    """
-    attach = attach or (lambda rows, bounds: rows.join(bounds, list(keys)))
-    recent_from = F.col("first_changed") - (2 * reach + 14)
-    scanned = history.where(F.col("date") >= spans.agg(F.min(recent_from)).scalar())
-    series = Window.partitionBy(*keys)
-    near = (
-        attach(scanned, spans)
-        .where(F.col("date") >= recent_from)
-        .withColumn("_place", F.dense_rank().over(series.orderBy("date")))
-        .withColumns(
-            {
-                "_before": F.expr("max(IF(date < first_changed, _place, 0))").over(series),
-                "_through": F.expr("max(IF(date <= last_changed, _place, 0))").over(series),
-                "_last": F.max("_place").over(series),
-            }
-        )
-        .where("_last > _before")
-        .where(f"_place > _before - {reach} AND _place <= _through + {reach}")
+def pair_calendar(calendar: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The days that both tickers of each pair have, and, if marked, the changes to either."""
+    marks = [name for name in ("days", "changed") if name in calendar.columns]
+    one, other = (
+        calendar.withColumnsRenamed({name: f"{name}_{side}" for name in ("ticker", *marks)})
+        for side in "ab"
     )
-    with materialized(near) as near:
-        short = near.where(f"_before < {reach}").select(*spans.columns, "_before")
-        far = (
-            attach(history, short.distinct())
-            .where(F.col("date") < recent_from)
-            .withColumn("_place", F.dense_rank().over(series.orderBy(F.desc("date"))))
-            .where(f"_place <= {reach} - _before")
-        )
-        with materialized(far) as far:
-            yield far.unionByName(near.select(*far.columns)).drop("_place", "_before")
-
-
-def reached_spans(spans: DataFrame, context: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The spans, each prolonged to the last date that :func:`change_context` found for it."""
-    ends = context.selectExpr(*keys, "first_changed", "date AS last_changed")
+    combined = ["days_a & days_b AS days", "changed_a | changed_b AS changed"][: len(marks)]
+    both = fan_out_join(pairs, one, "ticker_a").join(other, ["ticker_b", "month"])
+    return both.selectExpr(*PAIR, "month", *combined)
+
+
+def months_to_read(marked: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Each series' months that a change reaches within ``reach`` dates, and their lead-in.
+
+    ``distance`` counts the dates between a month's start and the last change before it. It is not
+    positive in a changed month, and null before the first. Months with a distance below ``reach``
+    are to be replaced; the others only supply the ``reach`` dates that the first windows of those
+    need. Changes that lie far apart leave the months between them out.
+    """
+    forward = Window.partitionBy(*keys).orderBy("month")
+    backward = Window.partitionBy(*keys).orderBy(F.desc("month"))
+    last_change = F.expr("max(IF(changed > 0, before + bit_count(days & changed), NULL))")
+    next_replaced = F.expr(f"min(IF(distance < {reach}, before, NULL))")
     return (
-        spans.unionByName(ends)
-        .groupBy(*keys, "first_changed")
-        .agg(F.max("last_changed").alias("last_changed"))
+        marked.withColumn("through", F.sum(F.bit_count("days")).over(forward))
+        .withColumn("before", F.col("through") - F.bit_count("days"))
+        .withColumn("distance", F.col("before") - last_change.over(forward))
+        .withColumn("lead_in", next_replaced.over(backward) - F.col("through"))
+        .where(F.col("lead_in") < reach)
+        .select(*keys, "month", "distance")
     )
 
 
-def splice(table: DatedTable, fresh: DataFrame, spans: DataFrame, keys: Sequence[str]) -> None:
-    """Within the spans, replace a monthly table's rows with the ``fresh`` ones, or with none."""
-    overlapped = "sequence(trunc(first_changed, 'month'), last_changed, INTERVAL 1 MONTH)"
-    months = table.periods_of(spans.selectExpr(f"explode({overlapped}) AS date"))
-    bounds = spans.withColumnsRenamed({key: f"_{key}" for key in keys})
-    same_series = " AND ".join(f"{key} = _{key}" for key in keys)
-    within = F.expr(f"{same_series} AND date BETWEEN first_changed AND last_changed")
-    kept = table.read(months).join(bounds, within, "left_anti")
-    table.replace(months, kept.unionByName(fresh.join(bounds, within, "left_semi")))
+def listed_months(plan: DataFrame) -> list[date]:
+    """The different months of a plan, which the calendar bounds."""
+    return sorted(month for (month,) in plan.select("month").distinct().collect())
+
+
+def in_months(
+    rows: DataFrame, plan: DataFrame, keys: Sequence[str], how: str = "semi"
+) -> DataFrame:
+    """The rows whose series and month are in the plan, or with ``anti`` the others."""
+    dated = rows.withColumn("month", F.trunc("date", "month"))
+    return dated.join(plan.select(*keys, "month"), [*keys, "month"], how).select(*rows.columns)
+
+
+def splice(
+    table: DatedTable, fresh: DataFrame, plan: DataFrame, keys: Sequence[str], reach: int
+) -> list[date]:
+    """Put the ``fresh`` rows, or none, in place of the months within ``reach``; return these."""
+    replaced = plan.where(F.col("distance") < reach)
+    months = listed_months(replaced)
+    kept = in_months(table.read(months), replaced, keys, "anti")
+    table.replace(months, kept.unionByName(in_months(fresh, replaced, keys)))
+    return months

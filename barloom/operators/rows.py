@@ -1,4 +1,4 @@
-"""Control over how often, and on how many cores, costly row expressions are evaluated."""
+"""Control over which rows are read, and how often and where costly expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +17,18 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few partitions. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def in_id_range(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows between the least and the greatest wanted id.
+
+    Ids rise with arrival, so this lets a scan skip the files of other nights.
+    """
+    low, high = wanted.agg(F.min(id_column), F.max(id_column)).first()
+    return rows.where(F.col(id_column).between(low, high))
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows that have a wanted id, read from :func:`in_id_range` only."""
+    in_range = in_id_range(rows, wanted, id_column)
+    return in_range.join(wanted.select(id_column), id_column, "semi").select(*rows.columns)

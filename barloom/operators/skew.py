@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str | list[str]) -> DataFrame:
     """Inner join to a derived table with one row per key, where a key of ``rows`` may be hot.
 
     Adaptive execution splits a hot key only if both sides come straight from their shuffles, and
@@ -14,6 +14,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.join(lookup.hint("rebalance"), key)
 
 
+def salted(
+    requests: DataFrame, rows: DataFrame, key: str, slice_size: int, max_slices: int = 4096
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each key's requests into slices of about ``slice_size``, and copy its rows to each.
+
+    Both results have a ``_slice`` column. Rows that nobody requests are dropped.
+    """
+    slices = requests.groupBy(key).agg(
+        F.expr(f"least(ceil(count(*) / {slice_size}), {max_slices}) AS _slices")
+    )
+    # Requests without a key match nothing, so they may go to any slice.
+    own_slice = F.pmod(F.xxhash64(*requests.columns), F.coalesce("_slices", F.lit(max_slices)))
+    sliced = requests.join(slices.hint("rebalance"), key, "left").withColumn("_slice", own_slice)
+    copied = lookup_join(rows, slices, key).withColumn(
+        "_slice", F.expr("explode(sequence(0, _slices - 1))")
+    )
+    return sliced.drop("_slices"), copied.drop("_slices")
+
+
 def fan_out_join(
     requests: DataFrame, rows: DataFrame, key: str, slice_size: int = 64, max_slices: int = 4096
 ) -> DataFrame:
@@ -23,15 +42,7 @@ def fan_out_join(
     one task. So the requests for such a key are salted into slices of about ``slice_size``, and
     its rows are copied once per slice. Rows that nobody requests are dropped before the shuffle.
     """
-    slices = requests.groupBy(key).agg(
-        F.expr(f"least(ceil(count(*) / {slice_size}), {max_slices}) AS _slices")
-    )
-    sliced = lookup_join(requests, slices, key).withColumn(
-        "_slice", F.pmod(F.xxhash64(*requests.columns), "_slices")
-    )
-    copied = lookup_join(rows, slices, key).withColumn(
-        "_slice", F.expr("explode(sequence(0, _slices - 1))")
-    )
+    sliced, copied = salted(requests, rows, key, slice_size, max_slices)
     # A shuffled join reuses this partitioning; a broadcast join needs it to spread the slices.
-    left, right = (side.drop("_slices").repartition(key, "_slice") for side in (copied, sliced))
+    left, right = (side.repartition(key, "_slice") for side in (copied, sliced))
     return left.join(right, [key, "_slice"]).drop("_slice")

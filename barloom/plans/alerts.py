@@ -4,7 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.defaults import ANOMALY_LOOKBACK_DAYS, ANOMALY_THRESHOLD, SNAPSHOT_DATE, TASK_RETRIES
+from barloom.defaults import (
+    ALERT_PAGE_LINES,
+    ANOMALY_LOOKBACK_DAYS,
+    ANOMALY_THRESHOLD,
+    SNAPSHOT_DATE,
+    TASK_RETRIES,
+)
 from barloom.models import alerts
 from barloom.plans import quality
 from barloom.sources.inputs import read_table
@@ -38,7 +44,10 @@ def anomaly_digest(
 
 
 def anomaly_digest_pages(
-    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, lines_per_page: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = SNAPSHOT_DATE,
+    lines_per_page: int = ALERT_PAGE_LINES,
 ) -> DataFrame:
     """List all recent price anomalies in as many messages as it takes to fit a chat webhook."""
     anomalies = alerts.recent_anomalies(read_table(spark, data_dir, "raw_prices"), as_of)

@@ -1,14 +1,16 @@
 """Jobs that account for the data: what arrived, what was dropped, what is missing or stale."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.defaults import SNAPSHOT_DATE
-from barloom.models import audits
+from barloom.models import audits, operations
 from barloom.operators.checks import QualityError
 from barloom.plans import shared
 from barloom.sources.inputs import read_table, read_tables
+from barloom.warehouse.layout import Warehouse
 
 
 def manifest_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -28,6 +30,21 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_health_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each night's coverage of the tickers, recoveries, macro outcomes and task failures."""
+    read = partial(read_table, spark, data_dir)
+    tracked = read("instruments")
+    report = operations.nightly_health(
+        tracked,
+        operations.ticker_outcomes(read("price_fetches"), read("delivered_bars"), tracked),
+        operations.series_outcomes(read("macro_payloads"), read("macro_series")),
+        operations.task_outcomes(read("task_failures")),
+    )
+    return Warehouse.at(spark, output_dir).save("reports/nightly_health", report)
+
+
 def staging_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the keys that cleaning tickers makes ambiguous, with the spellings to repair."""
     return audits.key_collisions(read_table(spark, data_dir, "raw_prices"))
@@ -47,7 +64,8 @@ def session_gaps(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
 
 def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Plan one vendor request per ticker with gaps: the shortest period that would fill them."""
-    return audits.refetch_requests(session_gaps(spark, data_dir, as_of), as_of)
+    calendars = read_tables(spark, data_dir, "instruments", "exchanges")
+    return audits.refetch_requests(session_gaps(spark, data_dir, as_of), *calendars, as_of)
 
 
 def flat_price_runs(spark: SparkSession, data_dir: str, min_sessions: int = 5) -> DataFrame:

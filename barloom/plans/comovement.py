@@ -36,10 +36,11 @@ def return_factors(
 
 def correlation_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Group watched tickers that chains of strong current correlation link, across watchlists."""
-    pairs = network.current_correlations(shared.matched_returns(spark, data_dir))
+    pairs = network.current_correlations(*shared.returns_and_pairs(spark, data_dir))
     return network.clusters(pairs, threshold)
 
 
 def correlation_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the network of current correlations to the strongest links that keep it connected."""
-    return network.backbone(network.current_correlations(shared.matched_returns(spark, data_dir)))
+    pairs = network.current_correlations(*shared.returns_and_pairs(spark, data_dir))
+    return network.backbone(pairs)

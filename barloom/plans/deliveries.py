@@ -1,5 +1,6 @@
 """Jobs that read vendor deliveries: gates, extracts and imports."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from barloom.defaults import (
 )
 from barloom.models import bars, history_files, payloads
 from barloom.operators.checks import QualityError
+from barloom.operators.rows import with_ids
 from barloom.operators.skew import lookup_join
 from barloom.schemas import MACRO_COLUMNS
 from barloom.sources import vendor
@@ -23,6 +25,13 @@ from barloom.warehouse import gates
 from barloom.warehouse.layout import Warehouse
 
 
+def _only(rows: DataFrame, **allowed: Sequence[str]) -> DataFrame:
+    """Keep the rows that have one of the values given for a column. No values allow all."""
+    for column, values in allowed.items():
+        rows = rows.where(F.col(column).isin(*values)) if values else rows
+    return rows
+
+
 def ohlcv_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each price fetch as a whole, naming the first rule that it breaks."""
     judged = bars.judge_fetches(*read_tables(spark, data_dir, "price_fetches", "delivered_bars"))
@@ -30,10 +39,22 @@ def ohlcv_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_prices_bulk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    tickers: tuple[str, ...] = (),
+    periods: tuple[str, ...] = (),
+    intervals: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Normalize the bars of all passing fetches; a bad fetch is recorded and affects no other."""
+    """Normalize the bars of all passing fetches; a bad fetch is recorded and affects no other.
+
+    Given ``tickers``, only their fetches and bars are read. ``periods`` and ``intervals`` choose
+    among the fetches by what they asked the vendor for.
+    """
     fetches, delivered = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
+    fetches = _only(fetches, ticker=tickers, fetch_period=periods, bar_interval=intervals)
+    delivered = _only(delivered, ticker=tickers)
     judged = materialize(bars.judge_fetches(fetches, delivered).drop("bar_count"))
     gates.record_rejections(Warehouse.at(spark, output_dir), "price_fetches", judged, strict)
     accepted = bars.passing(judged).select("fetch_id")
@@ -55,7 +76,9 @@ def price_history_scan(
     If ``strict``, an invalid fetch of the ticker or an empty result is an error.
     """
     fetches, delivered = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
-    judged = bars.fetches_of_ticker(fetches, delivered, ticker, interval)
+    chosen = materialize(bars.fetches_of_ticker(fetches, delivered, ticker, interval))
+    delivered = materialize(with_ids(delivered, chosen, "fetch_id"))
+    judged = bars.judge_fetches(chosen, delivered)
     own = bars.normalized_bars(delivered.where(F.col("ticker") == ticker))
     accepted = lookup_join(own, bars.passing(judged).select("fetch_id"), "fetch_id")
     history = bars.trailing_history(accepted, period, as_of)
@@ -66,9 +89,15 @@ def price_history_scan(
     return history
 
 
-def dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every dividend that a stored or delivered bar reports, with its latest amount."""
-    return bars.dividend_events(*read_tables(spark, data_dir, "raw_prices", "delivered_bars"))
+def dividend_history(
+    spark: SparkSession, data_dir: str, tickers: tuple[str, ...] = ()
+) -> DataFrame:
+    """List every dividend that a stored or delivered bar reports, with its latest amount.
+
+    Given ``tickers``, only their bars are read.
+    """
+    tables = read_tables(spark, data_dir, "raw_prices", "delivered_bars")
+    return bars.dividend_events(*(_only(table, ticker=tickers) for table in tables))
 
 
 def intraday_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +146,15 @@ def macro_series_parse(
     observation_end: date | None = OBSERVATION_END,
     strict: bool = False,
     from_files: bool = False,
+    series: tuple[str, ...] = (),
 ) -> DataFrame:
     """Turn all passing macro answers into typed observations within an inclusive date range.
 
-    With ``from_files``, ``data_dir`` holds the ``SERIES.json`` files themselves.
+    With ``from_files``, ``data_dir`` holds the ``SERIES.json`` files themselves. Given ``series``,
+    only their answers are parsed.
     """
     answers = (vendor.read_files if from_files else read_table)(spark, data_dir, "macro_payloads")
-    judged = materialize(payloads.judge_payloads(answers))
+    judged = materialize(payloads.judge_payloads(_only(answers, series_id=series)))
     gates.record_rejections(Warehouse.at(spark, output_dir), "macro_payloads", judged, strict)
     return payloads.observations(judged, observation_start, observation_end).select(
         "payload_id", "entry_no", "date", "value", "series_id", "extracted_at"

@@ -3,21 +3,22 @@
 The published models hold decimals; the frames returned here show them as doubles.
 """
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.defaults import SNAPSHOT_DATE
+from barloom.defaults import LATEST_RUN_DATE, SNAPSHOT_DATE
 from barloom.functions.numbers import with_decimals_as_doubles
 from barloom.models import marts, staging
 from barloom.models.bars import arrival_batches
 from barloom.operators.checks import enforce
 from barloom.plans import shared
 from barloom.session import side_by_side
-from barloom.sources.inputs import read_snapshot, read_tables, table_path
+from barloom.sources.inputs import read_table, read_tables, table_path
 from barloom.sources.scratch import materialized
-from barloom.warehouse import loading, publishing, reporting
+from barloom.warehouse import gates, loading, publishing, reporting
 from barloom.warehouse.layout import Warehouse
 
 # The column of each model whose absolute values the refresh summary adds up.
@@ -56,7 +57,8 @@ def fct_daily_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the mart of simple close-to-close returns."""
-    return _publish_mart(output_dir, "fct_daily_returns", shared.daily_returns(spark, data_dir))
+    warehouse, prices = Warehouse.at(spark, output_dir), shared.staged_prices(spark, data_dir)
+    return with_decimals_as_doubles(publishing.publish_returns(warehouse, prices))
 
 
 def fct_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def fct_correlations(
 
     ``all_pairs`` pairs every ticker with every other instead, which only suits a small universe.
     """
-    matched = shared.matched_returns(spark, data_dir, all_pairs)
+    matched = marts.matched_returns(*shared.returns_and_pairs(spark, data_dir, all_pairs))
     return _publish_mart(output_dir, "fct_correlations", marts.correlations(matched))
 
 
@@ -81,7 +83,8 @@ def fct_macro_overlay(
 ) -> DataFrame:
     """Replace the mart of daily returns with six forward-filled macro indicators."""
     returns = shared.daily_returns(spark, data_dir, carried=("volume",))
-    overlay = marts.macro_overlay(returns, shared.staged_macro(spark, data_dir))
+    macro, dates = shared.staged_macro(spark, data_dir), read_table(spark, data_dir, "raw_prices")
+    overlay = marts.macro_overlay(returns, macro, dates)
     return _publish_mart(output_dir, "fct_macro_overlay", overlay)
 
 
@@ -96,14 +99,14 @@ def refresh_marts(
 
     Failed checks are reported; if ``strict`` they also fail the job.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    prices = _publish_view(warehouse, data_dir, staging.PRICES)
-    macro = _publish_view(warehouse, data_dir, staging.MACRO)
-    publishing.rebuild_marts(warehouse, prices, macro, shared.watched_pairs(spark, data_dir))
-    universes = read_tables(spark, data_dir, "instruments", "macro_series")
-    report = reporting.check_published_models(warehouse, *universes, as_of)
-    if strict:
-        enforce(report)
+    with reporting.alerting_job(spark, output_dir, "refresh_marts", as_of) as warehouse:
+        prices = _publish_view(warehouse, data_dir, staging.PRICES)
+        macro = _publish_view(warehouse, data_dir, staging.MACRO)
+        publishing.rebuild_marts(warehouse, prices, macro, shared.watched_pairs(spark, data_dir))
+        universes = read_tables(spark, data_dir, "instruments", "macro_series")
+        report = reporting.check_published_models(warehouse, *universes, as_of)
+        if strict:
+            enforce(report)
     summaries = (
         warehouse.catalog.table(model).selectExpr(
             f"'{model}' AS model_name",
@@ -118,33 +121,39 @@ def refresh_marts(
 
 
 def incremental_mart_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 2,
+    as_of: date = LATEST_RUN_DATE,
 ) -> DataFrame:
-    """Merge price deliveries in batches, updating only the mart rows that each can affect.
+    """Merge new price deliveries in batches, updating only the mart rows that each can affect.
 
     The marts end up equal to a full rebuild. Returns the volatility mart.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    snapshot = read_snapshot(spark, data_dir, "raw_prices")
-    fetches, bars = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
-    macro = shared.staged_macro(spark, data_dir)
 
-    def stored_prices() -> DataFrame:
-        return staging.staged_prices(warehouse.prices.read())
+    def prices_in(months: Collection[date] | None = None) -> DataFrame:
+        return staging.staged_prices(warehouse.prices.read(months))
 
     def start() -> None:
-        loading.start_prices(warehouse, snapshot)
+        loading.start_prices(warehouse, lambda: read_table(spark, data_dir, "raw_prices"))
         if not publishing.has_marts(warehouse):
-            publishing.rebuild_marts(warehouse, stored_prices(), macro, pairs)
-
-    with materialized(shared.watched_pairs(spark, data_dir)) as pairs:
-        _, landed, cuts = side_by_side(
-            spark,
-            start,
-            lambda: loading.admit_prices(warehouse, fetches, bars),
-            lambda: arrival_batches(fetches, batches),
-        )
-        for batch in map(landed.where, cuts):
-            loading.merge_bars(warehouse, batch)
-            publishing.update_marts(warehouse, batch, stored_prices(), macro, pairs)
+            publishing.rebuild_marts(warehouse, prices_in(), macro, pairs)
+
+    with reporting.alerting_job(spark, output_dir, "incremental_mart_refresh", as_of) as warehouse:
+        fetches, bars = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
+        macro, pairs = shared.staged_macro(spark, data_dir), shared.watched_pairs(spark, data_dir)
+        # The marts have their own record, since other jobs merge deliveries without updating them.
+        with materialized(gates.untaken(warehouse, "mart_fetches", fetches)) as new:
+            fetches = gates.among(fetches, "mart_fetches", new)
+            _, landed, cuts = side_by_side(
+                spark,
+                start,
+                lambda: loading.admit_prices(warehouse, fetches, bars),
+                lambda: arrival_batches(fetches, batches),
+            )
+            for batch in map(landed.where, cuts):
+                loading.merge_bars(warehouse, batch)
+                publishing.update_marts(warehouse, batch, prices_in, macro, pairs)
+            gates.mark_taken(warehouse, "mart_fetches", new)
     return with_decimals_as_doubles(warehouse.mart("fct_volatility").read())

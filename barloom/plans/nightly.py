@@ -1,6 +1,7 @@
 """The whole nightly job, for a scheduler to start once per run date."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from barloom.models import alerts, audits, staging, suites
 from barloom.operators.checks import enforce, summarize
 from barloom.plans import shared
 from barloom.session import side_by_side
-from barloom.sources.inputs import read_snapshot, read_tables
+from barloom.sources.inputs import read_table
 from barloom.warehouse import loading, publishing, reporting
 from barloom.warehouse.layout import Warehouse
 
@@ -24,18 +25,14 @@ def daily_run(
 ) -> DataFrame:
     """Land and merge both feeds, check them, raise alerts, and rebuild and check the marts.
 
-    Rejected deliveries, and the tickers that a run therefore lacks, are recorded. Failed checks
-    are reported and alerted; if ``strict`` they also fail the run, and bad stored prices then never
-    reach the marts. Every step can be repeated, so a stopped run is resumed by starting it again.
-    Returns the published macro overlay.
+    Only deliveries that no earlier run has taken are loaded. Rejected ones, and the tickers that a
+    run therefore lacks, are recorded. Large moves are alerted in pages. Failed checks are reported
+    and alerted; if ``strict`` they also fail the run, and bad stored prices then never reach the
+    marts. Every step can be repeated, so a stopped run is resumed by starting it again. Returns the
+    published macro overlay.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    fetches, bars, payloads = read_tables(
-        spark, data_dir, "price_fetches", "delivered_bars", "macro_payloads"
-    )
-    price_snapshot = read_snapshot(spark, data_dir, "raw_prices")
-    macro_snapshot = read_snapshot(spark, data_dir, "raw_macro")
-    tickers, series = read_tables(spark, data_dir, "instruments", "macro_series")
+    read = partial(read_table, spark, data_dir)
 
     def alert_on(report: DataFrame, *others: DataFrame) -> None:
         reporting.queue_alerts(warehouse, alerts.check_alerts(summarize(report), as_of), *others)
@@ -43,10 +40,12 @@ def daily_run(
             enforce(report)
 
     with reporting.alerting_step(warehouse, "load_deliveries", as_of):
+        fetches, bars, payloads = map(read, ["price_fetches", "delivered_bars", "macro_payloads"])
+        tickers, series = read("instruments"), read("macro_series")
         side_by_side(
             spark,
-            lambda: loading.load_prices(warehouse, fetches, bars, price_snapshot),
-            lambda: loading.load_macro(warehouse, payloads, series, macro_snapshot),
+            lambda: loading.load_prices(warehouse, fetches, bars, lambda: read("raw_prices")),
+            lambda: loading.load_macro(warehouse, payloads, series, lambda: read("raw_macro")),
         )
 
     with reporting.alerting_step(warehouse, "check_stored_prices", as_of):
@@ -60,7 +59,7 @@ def daily_run(
         )
         recent = warehouse.prices.read_from(as_of - timedelta(days=ANOMALY_LOOKBACK_DAYS))
         anomalies = alerts.recent_anomalies(recent, as_of)
-        alert_on(report, alerts.anomaly_alerts(anomalies, as_of))
+        alert_on(report, alerts.paged_anomaly_alerts(anomalies, as_of))
 
     with reporting.alerting_step(warehouse, "publish_models", as_of):
         prices = publishing.publish_staging(warehouse, staging.PRICES, warehouse.prices.path)

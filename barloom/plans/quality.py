@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,56 +11,54 @@ from barloom.functions.numbers import with_finite_numbers
 from barloom.models import marts, suites
 from barloom.operators.checks import Check, Suite, enforce, failing_rows, summarize
 from barloom.plans import shared
-from barloom.schemas import OHLCV, PRICE_KEY
+from barloom.schemas import MARTS, OHLCV, PRICE_KEY
 from barloom.sources.inputs import read_table, read_tables
+from barloom.sources.scratch import materialize
 from barloom.warehouse.layout import Warehouse
-from barloom.warehouse.reporting import write_report
-
-
-def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A model's rows, derived from the stored tables."""
-    match name:
-        case "raw_prices":
-            return with_finite_numbers(read_table(spark, data_dir, name))
-        case "stg_prices":
-            return shared.staged_prices(spark, data_dir)
-        case "stg_macro":
-            return shared.staged_macro(spark, data_dir)
-        case "fct_daily_returns":
-            return shared.daily_returns(spark, data_dir)
-        case "fct_volatility":
-            return marts.volatility(shared.daily_returns(spark, data_dir))
-        case "fct_correlations":
-            return marts.correlations(shared.matched_returns(spark, data_dir))
-        case "fct_macro_overlay":
-            return marts.macro_overlay(
-                shared.daily_returns(spark, data_dir), shared.staged_macro(spark, data_dir)
-            )
-    raise ValueError(f"Unknown model {name!r}")
+from barloom.warehouse.reporting import alerting_job, audit_marts, write_report
+
+
+def _derived_models(spark: SparkSession, data_dir: str, names: set[str]) -> dict[str, DataFrame]:
+    """Models as the stored tables define them. Marts that share the returns compute them once."""
+
+    @cache
+    def returns() -> DataFrame:
+        rows = shared.daily_returns(spark, data_dir)
+        return materialize(rows) if len(names & MARTS.keys()) > 1 else rows
+
+    def correlations() -> DataFrame:
+        pairs = shared.watched_pairs(spark, data_dir)
+        return marts.correlations(marts.matched_returns(returns(), pairs))
+
+    builders = {
+        "raw_prices": lambda: with_finite_numbers(read_table(spark, data_dir, "raw_prices")),
+        "stg_prices": lambda: shared.staged_prices(spark, data_dir),
+        "stg_macro": lambda: shared.staged_macro(spark, data_dir),
+        "fct_daily_returns": returns,
+        "fct_volatility": lambda: marts.volatility(returns()),
+        "fct_correlations": correlations,
+        "fct_macro_overlay": lambda: marts.macro_overlay(returns(), builders["stg_macro"]()),
+    }
+    return {name: builders[name]() for name in names}
 
 
 def _report(
-    warehouse: Warehouse,
+    spark: SparkSession,
     data_dir: str,
-    name: str,
+    output_dir: str | None,
     checks: Sequence[Suite],
     as_of: date,
     strict: bool,
 ) -> DataFrame:
-    tables = {suite.model: _model(warehouse.spark, data_dir, suite.model) for suite in checks}
-    report = write_report(warehouse, name, tables, checks, as_of)
-    if strict:
-        enforce(report)
+    name = checks[0].name if len({suite.name for suite in checks}) == 1 else "suites"
+    with alerting_job(spark, output_dir, f"check_{name}", as_of) as warehouse:
+        tables = _derived_models(spark, data_dir, {suite.model for suite in checks})
+        report = write_report(warehouse, name, tables, checks, as_of)
+        if strict:
+            enforce(report)
     return report
 
 
-def _suite_report(
-    warehouse: Warehouse, data_dir: str, suite: Suite, as_of: date, strict: bool
-) -> DataFrame:
-    report = _report(warehouse, data_dir, suite.name, [suite], as_of, strict)
-    return report.drop("suite_name", "model_name")
-
-
 def suite_raw_prices(
     spark: SparkSession,
     data_dir: str,
@@ -70,7 +69,8 @@ def suite_raw_prices(
 ) -> DataFrame:
     """Report the thirteen checks on the stored prices, and any of the caller's own."""
     suite = suites.raw_price_suite(as_of, read_table(spark, data_dir, "instruments"), extra_checks)
-    return _suite_report(Warehouse.at(spark, output_dir), data_dir, suite, as_of, strict)
+    report = _report(spark, data_dir, output_dir, [suite], as_of, strict)
+    return report.drop("suite_name", "model_name")
 
 
 def suite_daily_returns(
@@ -82,7 +82,8 @@ def suite_daily_returns(
 ) -> DataFrame:
     """Report the eleven checks on the daily returns."""
     suite = suites.daily_return_suite(read_table(spark, data_dir, "instruments"))
-    return _suite_report(Warehouse.at(spark, output_dir), data_dir, suite, as_of, strict)
+    report = _report(spark, data_dir, output_dir, [suite], as_of, strict)
+    return report.drop("suite_name", "model_name")
 
 
 def suite_volatility(
@@ -94,7 +95,8 @@ def suite_volatility(
 ) -> DataFrame:
     """Report the six checks on the rolling volatility."""
     suite = suites.volatility_suite()
-    return _suite_report(Warehouse.at(spark, output_dir), data_dir, suite, as_of, strict)
+    report = _report(spark, data_dir, output_dir, [suite], as_of, strict)
+    return report.drop("suite_name", "model_name")
 
 
 def staging_model_tests(
@@ -106,10 +108,7 @@ def staging_model_tests(
 ) -> DataFrame:
     """Report the fifteen key, not-null and accepted-value tests on the staging models."""
     tests = suites.staging_tests(*read_tables(spark, data_dir, "instruments", "macro_series"))
-    report = _report(
-        Warehouse.at(spark, output_dir), data_dir, "staging_models", tests, as_of, strict
-    )
-    return report.drop("suite_name")
+    return _report(spark, data_dir, output_dir, tests, as_of, strict).drop("suite_name")
 
 
 def mart_model_tests(
@@ -121,8 +120,26 @@ def mart_model_tests(
 ) -> DataFrame:
     """Report the twenty-eight key, not-null and accepted-value tests on the marts."""
     tests = suites.mart_tests(read_table(spark, data_dir, "instruments"))
-    report = _report(Warehouse.at(spark, output_dir), data_dir, "mart_models", tests, as_of, strict)
-    return report.drop("suite_name")
+    return _report(spark, data_dir, output_dir, tests, as_of, strict).drop("suite_name")
+
+
+def published_mart_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: date = SNAPSHOT_DATE,
+    strict: bool = False,
+) -> DataFrame:
+    """Check the marts in ``output_dir`` as they are stored, to find damage done after publishing.
+
+    Runs all suites and tests of the marts, and compares their rows per date with what was
+    published. Of ``data_dir`` only the instruments are read, and no mart is rebuilt.
+    """
+    with alerting_job(spark, output_dir, "published_mart_audit", as_of) as warehouse:
+        report = audit_marts(warehouse, read_table(spark, data_dir, "instruments"), as_of)
+        if strict:
+            enforce(report)
+    return report
 
 
 def suite_failure_summary(
@@ -139,9 +156,7 @@ def suite_failure_summary(
         suites.daily_return_suite(tickers),
         suites.volatility_suite(),
     ]
-    return summarize(
-        _report(Warehouse.at(spark, output_dir), data_dir, "suites", checks, as_of, strict)
-    )
+    return summarize(_report(spark, data_dir, output_dir, checks, as_of, strict))
 
 
 def raw_price_quarantine(
@@ -149,7 +164,6 @@ def raw_price_quarantine(
 ) -> DataFrame:
     """Copy the stored price rows that break a check to a quarantine table, naming those checks."""
     suite = suites.raw_price_suite(as_of, read_table(spark, data_dir, "instruments"))
-    failing = failing_rows(
-        _model(spark, data_dir, suite.model).select(*PRICE_KEY, *OHLCV), suite.checks
-    )
+    prices = with_finite_numbers(read_table(spark, data_dir, "raw_prices"))
+    failing = failing_rows(prices.select(*PRICE_KEY, *OHLCV), suite.checks)
     return Warehouse.at(spark, output_dir).save(f"quarantine/raw_prices/run_date={as_of}", failing)

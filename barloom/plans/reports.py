@@ -34,7 +34,7 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give daily returns that count dividends and splits, so that a split is no longer a crash."""
-    return performance.holder_returns(shared.unambiguous_prices(spark, data_dir))
+    return performance.holder_returns(read_table(spark, data_dir, "raw_prices"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +71,13 @@ def latest_observation(
     return macro_links.latest_values(shared.staged_macro(spark, data_dir), cutoff)
 
 
+def macro_growth_rates(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Put all macro series on a monthly grid with their yearly changes, such as inflation."""
+    return macro_links.yearly_changes(shared.staged_macro(spark, data_dir), as_of)
+
+
 def linked_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every price the latest value of the macro series that its ticker follows."""
     return macro_links.with_linked_series(
@@ -84,5 +91,7 @@ def linked_series_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each ticker's returns while the yield curve is inverted and while it is not."""
     return macro_links.regime_statistics(
-        shared.usable_returns(spark, data_dir), shared.staged_macro(spark, data_dir)
+        shared.usable_returns(spark, data_dir),
+        shared.staged_macro(spark, data_dir),
+        price_dates=read_table(spark, data_dir, "raw_prices"),
     )

@@ -42,5 +42,6 @@ def missed_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bars that are stored in an outdated version because an older extract arrived late."""
-    deliveries = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
-    return revisions.overwritten_by_older(*deliveries)
+    return revisions.overwritten_by_older(
+        *read_tables(spark, data_dir, "price_fetches", "delivered_bars", "raw_prices")
+    )

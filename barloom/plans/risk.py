@@ -68,12 +68,14 @@ def ticker_risk_segments(spark: SparkSession, data_dir: str, segments: int = 5)
     )
 
 
-def bad_bar_scores(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
-    """Score each large move by how likely it is a unit slip or an unadjusted split, not news.
+def bad_bar_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = LARGE_MOVE_CUTOFF
+) -> DataFrame:
+    """Score each large move by how likely it is a vendor error, such as a unit slip, and not news.
 
-    The model learns from sessions up to the cutoff, so later ones show its accuracy on new data.
+    The model learns from reviews of sessions up to the cutoff, so later ones show its accuracy.
     """
     tables = read_tables(
-        spark, data_dir, "raw_prices", "price_fetches", "delivered_bars", "instruments"
+        spark, data_dir, "raw_prices", "price_fetches", "delivered_bars", "bar_labels"
     )
     return bad_bars.error_scores(*tables, cutoff)

@@ -1,9 +1,12 @@
-"""Inputs that several jobs derive from the stored tables. Nothing here runs until it is used."""
+"""Inputs that several jobs derive from the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import marts, staging
+from barloom.schemas import PRICE_KEY
+from barloom.session import side_by_side
 from barloom.sources.inputs import read_table
+from barloom.sources.scratch import materialize
 
 
 def staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +37,20 @@ def usable_returns(spark: SparkSession, data_dir: str, carried: tuple[str, ...]
 
 
 def watched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of tickers that share a watchlist."""
-    return marts.watched_pairs(read_table(spark, data_dir, "watchlists"))
+    """The pairs of tickers that share a watchlist, computed once."""
+    return materialize(marts.watched_pairs(read_table(spark, data_dir, "watchlists")))
 
 
-def matched_returns(spark: SparkSession, data_dir: str, all_pairs: bool = False) -> DataFrame:
-    """Both returns of each watched pair, or of all pairs, on the dates they share."""
+def returns_and_pairs(
+    spark: SparkSession, data_dir: str, all_pairs: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The bare returns, and the watched pairs or all pairs. Each is computed once."""
+
+    def returns() -> DataFrame:
+        rows = daily_returns(spark, data_dir, carried=())
+        return materialize(rows.selectExpr(*PRICE_KEY, "double(daily_return) AS daily_return"))
+
     if all_pairs:
-        pairs = marts.watched_pairs(marts.one_watchlist(staged_prices(spark, data_dir)))
-    else:
-        pairs = watched_pairs(spark, data_dir)
-    return marts.matched_returns(daily_returns(spark, data_dir, carried=()), pairs)
+        rows = returns()
+        return rows, materialize(marts.watched_pairs(marts.one_watchlist(rows)))
+    return tuple(side_by_side(spark, returns, lambda: watched_pairs(spark, data_dir)))

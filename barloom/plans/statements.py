@@ -9,10 +9,14 @@ from pathlib import Path
 _FOLDER = Path(__file__).with_name("sql")
 
 
-def statement(name: str) -> str:
-    """The self-contained SQL of that name."""
+def statement(name: str, **tables: str) -> str:
+    """The self-contained SQL of that name. ``tables`` are read in place of the named statements."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{statement(include[1])})", text)
+
+    def included(match: re.Match) -> str:
+        return tables.get(match[1]) or f"(\n{statement(match[1], **tables)})"
+
+    return re.sub(r"\{\{(\w+)\}\}", included, text)
 
 
 def has_statement(name: str) -> bool:

@@ -4,13 +4,17 @@ Started again with the same ``output_dir``, a job resumes from its checkpoint. `
 limits the size of a micro-batch; by default all waiting files make one.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.defaults import ANOMALY_THRESHOLD
-from barloom.sources.inputs import read_snapshot, read_table, stream_table
+from barloom.defaults import ANOMALY_THRESHOLD, LATEST_RUN_DATE
+from barloom.sources.inputs import read_table, stream_table
 from barloom.streaming import closes, failures, feed, ingest
 from barloom.warehouse import loading
 from barloom.warehouse.layout import Warehouse
+from barloom.warehouse.reporting import alerting_job
 
 
 def stream_price_ingest(
@@ -18,15 +22,18 @@ def stream_price_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    as_of: date = LATEST_RUN_DATE,
 ) -> DataFrame:
     """Fold price deliveries into the stored table as they arrive.
 
-    A file must hold whole fetches, and their ``price_fetches`` rows must be there before it.
+    A file must hold whole fetches. Bars that come before their ``price_fetches`` row wait for it.
+    A failure is alerted under ``as_of``.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    loading.start_prices(warehouse, read_snapshot(spark, data_dir, "raw_prices"))
-    prices = ingest.StoredPrices(warehouse, lambda: read_table(spark, data_dir, "price_fetches"))
-    return prices.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
+    read = partial(read_table, spark, data_dir)
+    with alerting_job(spark, output_dir, "stream_price_ingest", as_of) as warehouse:
+        loading.start_prices(warehouse, lambda: read("raw_prices"))
+        prices = ingest.StoredPrices(warehouse, lambda: read("price_fetches"))
+        return prices.catch_up(stream_table(spark, data_dir, "delivered_bars", files_per_batch))
 
 
 def stream_macro_ingest(
@@ -34,12 +41,17 @@ def stream_macro_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    as_of: date = LATEST_RUN_DATE,
 ) -> DataFrame:
-    """Fold macro answers and their revisions into the stored table as they arrive."""
-    warehouse = Warehouse.at(spark, output_dir)
-    loading.start_macro(warehouse, read_snapshot(spark, data_dir, "raw_macro"))
-    macro = ingest.StoredMacro(warehouse, lambda: read_table(spark, data_dir, "macro_series"))
-    return macro.catch_up(stream_table(spark, data_dir, "macro_payloads", files_per_batch))
+    """Fold macro answers and their revisions into the stored table as they arrive.
+
+    A failure is alerted under ``as_of``.
+    """
+    read = partial(read_table, spark, data_dir)
+    with alerting_job(spark, output_dir, "stream_macro_ingest", as_of) as warehouse:
+        loading.start_macro(warehouse, lambda: read("raw_macro"))
+        macro = ingest.StoredMacro(warehouse, lambda: read("macro_series"))
+        return macro.catch_up(stream_table(spark, data_dir, "macro_payloads", files_per_batch))
 
 
 def stream_anomaly_alerts(
@@ -108,7 +120,7 @@ def stream_macro_overlay(
     """Keep delivered closes joined to the six macro indicators while both feeds stream in."""
     overlay = closes.LiveOverlay(
         Warehouse.at(spark, output_dir),
-        read_snapshot(spark, data_dir, "raw_macro"),
+        read_table(spark, data_dir, "raw_macro"),
         lambda: read_table(spark, data_dir, "macro_series"),
     )
     return overlay.catch_up(

@@ -75,6 +75,10 @@ INPUT_TABLES = {
         "failure_id BIGINT, dag_id STRING, task_id STRING, run_id STRING, try_number INT, "
         "failed_at TIMESTAMP_NTZ, error_text STRING"
     ),
+    "bar_labels": (
+        f"label_id BIGINT, date DATE, ticker STRING, {OHLCV_FIELDS}, dividends DOUBLE, "
+        "stock_splits DOUBLE, cause STRING"
+    ),
 }
 
 

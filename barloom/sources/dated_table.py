@@ -94,6 +94,12 @@ class DatedTable:
         system.delete(location.suffix("/_READY"), False)
         system.delete(location, True)
 
+    def replace_months(self, months: Collection[date], rows: DataFrame) -> None:
+        """In a small table that is kept by year, make ``rows`` the whole content of some months."""
+        years = {month.replace(month=1) for month in months}
+        replaced = F.trunc(self.date_column, "month").isin([str(month) for month in months])
+        self.replace(years, self.read(years).where(~replaced).unionByName(rows))
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
         """Append the rows whose key is not stored yet; return the periods of all ``rows``."""
         if not self.periods():

@@ -12,11 +12,16 @@ from barloom.sources import files
 
 logger = logging.getLogger(__name__)
 
+# Names, separated by commas, of the configuration tables and snapshots that may be missing.
+OPTIONAL_TABLES_SETTING = "spark.barloom.optionalTables"
+
 # Text compresses so well that a file too small to be split can hold much parsing work.
 _DOCUMENT_TABLES = ("macro_payloads", "history_files")
 
-# What stands in for a missing configuration table.
-_BUILT_IN_ROWS = {
+# What stands in for a missing table, if the setting allows it to be missing.
+_STAND_INS = {
+    "raw_prices": [],
+    "raw_macro": [],
     "instruments": [{"ticker": ticker} for ticker in TICKERS],
     "watchlists": [(1, ticker) for ticker in TICKERS],
     "macro_series": [(series_id, name, None) for series_id, name in MACRO_SERIES.items()],
@@ -29,22 +34,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table. A missing configuration table means the built-in universe."""
+    """Read one input table. A missing one is an error, unless it is declared optional."""
     schema, path = INPUT_TABLES[name], table_path(data_dir, name)
-    if name in _BUILT_IN_ROWS and not files.exists(spark, path):
-        logger.warning("%s does not exist; using the built-in %s", path, name)
-        return spark.createDataFrame(_BUILT_IN_ROWS[name], schema)
+    optional = _STAND_INS.keys() & spark.conf.get(OPTIONAL_TABLES_SETTING, "").split(",")
+    if name in optional and not files.exists(spark, path):
+        logger.warning("%s does not exist; using %d built-in rows", path, len(_STAND_INS[name]))
+        return spark.createDataFrame(_STAND_INS[name], schema)
     table = spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
     return spread_over_cores(table) if name in _DOCUMENT_TABLES else table
 
 
-def read_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows that a new stored table starts with; none if the inputs hold no such table."""
-    if files.exists(spark, table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
-    return spark.read.schema(INPUT_TABLES[name]).parquet()
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

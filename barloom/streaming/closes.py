@@ -10,8 +10,8 @@ from barloom.functions.numbers import annualized_pct, relative_change
 from barloom.models.alerts import large_moves
 from barloom.models.bars import dated_bars
 from barloom.models.payloads import judge_payloads, labelled, observations
+from barloom.operators import incremental
 from barloom.operators.asof import with_series_values
-from barloom.operators.incremental import change_context, changed_spans, reached_spans, splice
 from barloom.operators.series import with_previous
 from barloom.operators.upsert import keep_latest, replace_keys, upsert
 from barloom.schemas import MACRO_KEY, PRICE_KEY
@@ -46,6 +46,7 @@ class StandingAlerts(LiveTable):
         super().__init__(warehouse)
         self.threshold = threshold
         self.closes = warehouse.table("state/alert_closes", _CLOSES, sort_by=["ticker", "date"])
+        self.calendar = warehouse.calendar("alert_closes")
         self.alerts = warehouse.table(
             "live/price_alerts",
             "ticker STRING, date DATE, prev_date DATE, close DOUBLE, prev_close DOUBLE, "
@@ -59,12 +60,14 @@ class StandingAlerts(LiveTable):
         """Raise, change or withdraw the alerts on the batch's dates and on the date after them."""
         ticker = ["ticker"]
         with materialized(_last_closes(batch)) as arrived:
-            self.closes.merge(arrived, _newer_closes)
-            spans = changed_spans(arrived, ticker)
-            history = self.closes.read().drop("bar_id")
-            with change_context(history, spans, ticker, reach=1) as context:
-                moves = large_moves(context, self.threshold)
-                splice(self.alerts, moves, reached_spans(spans, context, ticker), ticker)
+            months = self.closes.merge(arrived, _newer_closes)
+            self.calendar.replace_months(months, incremental.calendar_of(self.closes.read(months)))
+            own = self.calendar.read().join(arrived, "ticker", "semi")
+            marked = incremental.with_changes(own, arrived)
+            with materialized(incremental.months_to_read(marked, ticker, reach=1)) as plan:
+                history = self.closes.read(incremental.listed_months(plan))
+                moves = large_moves(incremental.in_months(history, plan, ticker), self.threshold)
+                incremental.splice(self.alerts, moves, plan, ticker, reach=1)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

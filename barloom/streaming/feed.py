@@ -9,6 +9,7 @@ from barloom.operators.rows import with_column_once
 from barloom.operators.upsert import replace_keys, upsert
 from barloom.schemas import OHLCV, OHLCV_FIELDS
 from barloom.streaming.live_table import LiveTable, Lookup
+from barloom.streaming.waiting import FetchedBars
 from barloom.warehouse.layout import Warehouse
 
 _VERSION = ("ticker", "bar_time", *OHLCV)
@@ -86,14 +87,13 @@ class QualityMonitor(LiveTable):
         return self.report.read().drop("run_date")
 
 
-class HourlyBars(LiveTable):
+class HourlyBars(FetchedBars):
     """Hourly bars from the latest version of each minute-level bar."""
 
     name = "hourly_bars"
 
     def __init__(self, warehouse: Warehouse, fetches: Lookup) -> None:
-        super().__init__(warehouse)
-        self.fetches = fetches
+        super().__init__(warehouse, fetches)
         hour = "date DATE, ticker STRING, bar_interval STRING, hour_start TIMESTAMP_NTZ"
         bar = f"{hour}, {OHLCV_FIELDS}"
         self.minutes = warehouse.table(
@@ -101,14 +101,11 @@ class HourlyBars(LiveTable):
         )
         self.hours = warehouse.table("live/hourly_bars", f"{bar}, bar_count BIGINT", period="day")
 
-    def prepare(self, bars: DataFrame) -> DataFrame:
-        return bars.select("bar_id", "fetch_id", *_VERSION)
-
-    def apply(self, batch: DataFrame) -> None:
-        """Merge the batch into the minute bars, then roll up its days again."""
-        minute_level = self.fetches().where(F.col("bar_interval").isin(*_MINUTE_INTERVALS))
+    def take(self, bars: DataFrame, fetches: DataFrame) -> None:
+        """Merge the bars into the minute bars, then roll up their days again."""
+        minute_level = fetches.where(F.col("bar_interval").isin(*_MINUTE_INTERVALS))
         arrived = (
-            dated_bars(batch.join(minute_level.select("fetch_id", "bar_interval"), "fetch_id"))
+            dated_bars(bars.join(minute_level.select("fetch_id", "bar_interval"), "fetch_id"))
             .transform(with_column_once, "hour_start", wall_clock_hour(F.col("bar_time")))
             .where("hour_start IS NOT NULL")
         )

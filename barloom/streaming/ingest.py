@@ -1,6 +1,7 @@
 """The stored tables themselves as live tables. Batch and streaming loads can take turns on them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.models.bars import judge_fetches, normalized_bars, passing
 from barloom.models.payloads import judge_payloads, labelled, observations
@@ -9,33 +10,46 @@ from barloom.schemas import MACRO_COLUMNS, PRICE_COLUMNS
 from barloom.session import side_by_side
 from barloom.sources.scratch import materialized
 from barloom.streaming.live_table import LiveTable, Lookup
+from barloom.streaming.waiting import FetchedBars
 from barloom.warehouse import gates, loading
-from barloom.warehouse.layout import Warehouse
+from barloom.warehouse.layout import TAKEN, Warehouse
 
 
-class StoredPrices(LiveTable):
+class StoredPrices(FetchedBars):
     """The stored prices, fed by a stream of bars in which each fetch arrives whole."""
 
     name = "price_ingest"
 
     def __init__(self, warehouse: Warehouse, fetches: Lookup) -> None:
-        super().__init__(warehouse)
-        self.fetches = fetches
-
-    def prepare(self, bars: DataFrame) -> DataFrame:
-        return bars
+        super().__init__(warehouse, fetches)
+        self.rejections = warehouse.rejections("price_fetches")
+        self.answered = warehouse.table("state/answered_fetches", TAKEN, date_column="run_date")
 
-    def apply(self, batch: DataFrame) -> None:
-        """Gate and upsert the batch. A fetch without bars is not judged, as they may yet come."""
-        arrived = judge_fetches(self.fetches(), batch, with_empty=False).drop("bar_count")
+    def take(self, bars: DataFrame, fetches: DataFrame) -> None:
+        """Gate and upsert the fetches that have bars, and note that these have been answered."""
+        arrived = judge_fetches(fetches, bars, with_empty=False).drop("bar_count")
         with materialized(arrived) as judged:
-            accepted = normalized_bars(batch).join(passing(judged), "fetch_id", "left_semi")
+            accepted = normalized_bars(bars).join(passing(judged), "fetch_id", "left_semi")
+            ids = judged.selectExpr("fetch_id AS delivery_id", "run_date")
             side_by_side(
                 self.warehouse.spark,
                 lambda: loading.merge_bars(self.warehouse, accepted),
                 lambda: gates.record_rejections(self.warehouse, "price_fetches", judged),
+                lambda: self.answered.append_new(ids, ["delivery_id"]),
             )
 
+    def settle(self) -> None:
+        """Also record fetches without bars as empty, and withdraw that once their bars came."""
+        unloaded = gates.untaken(self.warehouse, "price_fetches", self.fetches())
+        super().settle()
+        answered = self.answered.read().withColumn("reason", F.lit("empty"))
+        entry = ["delivery_id", "reason"]
+        months = self.rejections.periods_of(self.rejections.read().join(answered, entry, "semi"))
+        self.rejections.replace(months, self.rejections.read(months).join(answered, entry, "anti"))
+        silent = unloaded.join(answered, "delivery_id", "anti").toDF("fetch_id", "run_date")
+        judged = self.fetches().join(silent, "fetch_id").withColumn("verdict", F.lit("empty"))
+        gates.record_rejections(self.warehouse, "price_fetches", judged)
+
     def read(self) -> DataFrame:
         return self.warehouse.prices.read().select(*PRICE_COLUMNS)
 

@@ -31,6 +31,9 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
+    def settle(self) -> None:
+        """Do what depends on lookups instead of new files. This ends every catch-up."""
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Apply the files that arrived since the last call, then stop and return the table."""
         query = (
@@ -44,4 +47,5 @@ class LiveTable(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        self.settle()
         return self.read()

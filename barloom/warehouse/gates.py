@@ -1,4 +1,4 @@
-"""Judging deliveries once, and keeping a record of those that were turned down."""
+"""Judging deliveries once, and keeping a record of those taken and those turned down."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,38 @@ from pyspark.sql import functions as F
 from barloom.functions.text import OK
 from barloom.models.bars import rejected
 from barloom.operators.checks import QualityError
+from barloom.operators.rows import with_ids
 from barloom.warehouse.layout import Warehouse
 
 # The id and symbol columns of each kind of delivery.
 _FEEDS = {
     "price_fetches": ("fetch_id", "ticker"),
+    "mart_fetches": ("fetch_id", "ticker"),
     "history_files": ("file_id", "ticker"),
     "macro_payloads": ("payload_id", "series_id"),
 }
 
 
+def untaken(warehouse: Warehouse, feed: str, deliveries: DataFrame) -> DataFrame:
+    """The ``delivery_id`` and ``run_date`` of the deliveries that no earlier load has taken."""
+    id_column = _FEEDS[feed][0]
+    ids = deliveries.selectExpr(f"{id_column} AS delivery_id", "date(extracted_at) AS run_date")
+    taken = warehouse.taken(feed)
+    months = taken.periods_of(ids) if taken.periods() else []
+    return ids.join(taken.read(months), "delivery_id", "anti")
+
+
+def among(rows: DataFrame, feed: str, listed: DataFrame) -> DataFrame:
+    """The rows that belong to the ``listed`` deliveries of a feed."""
+    id_column = _FEEDS[feed][0]
+    return with_ids(rows, listed.select(F.col("delivery_id").alias(id_column)), id_column)
+
+
+def mark_taken(warehouse: Warehouse, feed: str, listed: DataFrame) -> None:
+    """Note that deliveries are done with. A load does this last, so a stop only repeats work."""
+    warehouse.taken(feed).append_new(listed, ["delivery_id"])
+
+
 def record_rejections(
     warehouse: Warehouse, feed: str, judged: DataFrame, strict: bool = False
 ) -> None:

@@ -24,6 +24,11 @@ class EmptyBatchError(ValueError):
     """Raised instead of landing a batch without rows."""
 
 
+def last_fetches(rows: DataFrame, ticker: str = "fetch_ticker") -> DataFrame:
+    """The highest ``fetch_id`` of each run date and ticker."""
+    return rows.groupBy("run_date", ticker).agg(F.max("fetch_id").alias("fetch_id"))
+
+
 def land_price_batch(
     warehouse: Warehouse, judged: DataFrame, bars: DataFrame, keep_reruns: bool = False
 ) -> list[date]:
@@ -37,11 +42,7 @@ def land_price_batch(
     def combine(landed: DataFrame, arriving: DataFrame) -> DataFrame:
         kept = landed.join(arriving, "fetch_id", "left_anti")
         if not keep_reruns:
-            last = (
-                arriving.unionByName(landed.select(*arriving.columns))
-                .groupBy("run_date", "fetch_ticker")
-                .agg(F.max("fetch_id").alias("fetch_id"))
-            )
+            last = last_fetches(arriving.unionByName(landed.select(*arriving.columns)))
             kept, arriving = (rows.join(last, "fetch_id", "left_semi") for rows in (kept, arriving))
         return kept.unionByName(lookup_join(normalized_bars(bars).distinct(), arriving, "fetch_id"))
 

@@ -16,6 +16,7 @@ CATALOG_PREFIX_SETTING = "spark.barloom.catalogPrefix"
 # The stored tables remember which arrivals made each row, so a late or replayed one undoes nothing.
 STORED_PRICES = f"{RAW_PRICES}, bar_id BIGINT, first_bar_id BIGINT"
 STORED_MACRO = f"{RAW_MACRO}, payload_id BIGINT, entry_no INT"
+TAKEN = "delivery_id BIGINT, run_date DATE"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,14 @@ class Warehouse:
         """Replace an unpartitioned table below the root and read it back."""
         return files.save_parquet(rows, f"{self.root}/{name}")
 
+    def save_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`save`, but a table that was completed earlier is read back as it is."""
+        if files.exists(self.spark, f"{self.root}/{name}/_CREATED"):
+            return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")
+        saved = self.save(name, rows)
+        files.touch(self.spark, f"{self.root}/{name}/_CREATED")
+        return saved
+
     @property
     def catalog(self) -> Catalog:
         return Catalog(self.spark, self.root, self.catalog_prefix)
@@ -104,6 +113,24 @@ class Warehouse:
         schema = "delivery_id BIGINT, symbol STRING, run_date DATE, reason STRING"
         return self.table(f"rejected/{feed}", schema, date_column="run_date")
 
+    def taken(self, feed: str) -> DatedTable:
+        """The deliveries of one feed that have been merged or rejected, and need no more work."""
+        return self.table(f"state/taken/{feed}", TAKEN, date_column="run_date")
+
+    @property
+    def ledger(self) -> DatedTable:
+        schema = (
+            "start_no INT, feed STRING, taken_count BIGINT, rejected_count BIGINT, "
+            "inserted_keys BIGINT, matched_keys BIGINT, table_rows BIGINT, measure_sum DOUBLE, "
+            "as_of DATE"
+        )
+        return self.table("reports/ledger", schema, date_column="as_of", period="year")
+
+    def calendar(self, name: str) -> DatedTable:
+        """Which days of each month the tickers of a table have."""
+        schema = "ticker STRING, month DATE, days BIGINT"
+        return self.table(f"state/calendars/{name}", schema, date_column="month", period="year")
+
     @property
     def quarantined_bars(self) -> DatedTable:
         schema = f"{INPUT_TABLES['delivered_bars']}, run_date DATE, verdict STRING"
@@ -114,6 +141,11 @@ class Warehouse:
         order = ["date", *PAIR] if name == "fct_correlations" else ["ticker", "date"]
         return self.table(f"marts/{name}", MARTS[name], sort_by=order)
 
+    def published_counts(self, name: str) -> DatedTable:
+        """How many rows a mart had on each date when that date was last published."""
+        schema = "date DATE, row_count BIGINT"
+        return self.table(f"reports/published_counts/{name}", schema, period="year")
+
     @property
     def outbox(self) -> DatedTable:
         schema = "kind STRING, subject STRING, run_date DATE, message STRING, payload STRING"

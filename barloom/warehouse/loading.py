@@ -1,5 +1,6 @@
 """Merging deliveries into the stored price and macro tables."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
 
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import with_finite_numbers
 from barloom.models.bars import BEFORE_ANY_DELIVERY, judge_fetches
 from barloom.models.payloads import judge_payloads, labelled
-from barloom.operators.upsert import upsert
+from barloom.operators.checks import QualityError
+from barloom.operators.rows import in_id_range
+from barloom.operators.upsert import replace_keys, upsert
 from barloom.schemas import ACTIONS, MACRO_COLUMNS, MACRO_KEY, OHLCV, PRICE_COLUMNS, PRICE_KEY
 from barloom.session import side_by_side
 from barloom.sources.scratch import materialized
 from barloom.warehouse import gates, landing
 from barloom.warehouse.layout import STORED_PRICES, Warehouse
 
+# The rows that a stored table starts with. They are read only if it does not exist yet.
+Snapshot = Callable[[], DataFrame]
+
 # A price key keeps these from its first arrival; every other column follows the last.
 _INSERT_ONLY = (*ACTIONS, "first_bar_id")
 
@@ -44,14 +50,16 @@ def with_observations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return upsert(stored, delivered, MACRO_KEY, "struct(payload_id, entry_no)")
 
 
-def start_prices(warehouse: Warehouse, snapshot: DataFrame) -> None:
+def start_prices(warehouse: Warehouse, snapshot: Snapshot) -> None:
     """Create the stored price table from a snapshot, unless it exists."""
-    warehouse.prices.create_if_absent(_stored_prices(snapshot))
+    if not warehouse.prices.is_created():
+        warehouse.prices.create_if_absent(_stored_prices(snapshot()))
 
 
-def start_macro(warehouse: Warehouse, snapshot: DataFrame) -> None:
+def start_macro(warehouse: Warehouse, snapshot: Snapshot) -> None:
     """Create the stored macro table from a snapshot, unless it exists."""
-    warehouse.macro.create_if_absent(stored_macro(snapshot))
+    if not warehouse.macro.is_created():
+        warehouse.macro.create_if_absent(stored_macro(snapshot()))
 
 
 def merge_bars(warehouse: Warehouse, normalized: DataFrame) -> None:
@@ -59,6 +67,35 @@ def merge_bars(warehouse: Warehouse, normalized: DataFrame) -> None:
     warehouse.prices.merge(normalized, _with_bars)
 
 
+def _imposed(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stored prices after one bar per key has been applied, whichever of the two arrived first."""
+    rows = stored.withColumn("step", F.lit(0)).unionByName(latest.withColumn("step", F.lit(1)))
+    picks = {name: f"max_by({name}, step)" for name in stored.columns if name not in PRICE_KEY}
+    picks |= {name: f"min_by({name}, step)" for name in ACTIONS}
+    # The key keeps its extreme arrival numbers, so that replaying any of its bars undoes nothing.
+    picks |= {"bar_id": "max(bar_id)", "first_bar_id": "min(first_bar_id)"}
+    return rows.groupBy(*PRICE_KEY).agg(*(F.expr(sql).alias(name) for name, sql in picks.items()))
+
+
+def impose_bars(warehouse: Warehouse, normalized: DataFrame) -> None:
+    """Like :func:`merge_bars`, but the batch replaces stored prices even if they arrived later."""
+    warehouse.prices.merge(_with_bars(warehouse.prices.read([]), normalized), _imposed)
+
+
+def impose_history(warehouse: Warehouse, bars: DataFrame) -> None:
+    """Upsert one downloaded bar per key. Later deliveries replace it, earlier ones do not."""
+    warehouse.prices.merge(_stored_prices(bars), _imposed)
+
+
+def impose_observations(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Upsert observations so that they replace stored values even if those arrived later."""
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return replace_keys(stored, with_observations(stored.limit(0), batch), MACRO_KEY)
+
+    warehouse.macro.merge(delivered, combine)
+
+
 def merge_bars_with_outcomes(warehouse: Warehouse, normalized: DataFrame) -> DataFrame:
     """Upsert normalized bars, and report each of their keys as inserted, updated or unchanged."""
     table = warehouse.prices
@@ -83,7 +120,7 @@ def merge_bars_with_outcomes(warehouse: Warehouse, normalized: DataFrame) -> Dat
 def admit_prices(
     warehouse: Warehouse, fetches: DataFrame, bars: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Gate and land price deliveries, check the manifest, and return the bars of their runs.
+    """Gate and land price deliveries, check the manifest, and return their bars as landed.
 
     Every passing fetch is to be merged, so same-day reruns all stay in the landing zone.
     """
@@ -99,62 +136,91 @@ def admit_prices(
     def record() -> None:
         gates.record_rejections(warehouse, "price_fetches", judged, strict)
 
+    bars = in_id_range(bars, fetches, "fetch_id")
     with materialized(judge_fetches(fetches, bars).drop("bar_count")) as judged:
         if strict:
             record()
             run_dates = land()
         else:
             run_dates, _ = side_by_side(warehouse.spark, land, record)
-    return warehouse.landed_prices.read(run_dates)
+    return warehouse.landed_prices.read(run_dates).join(fetches, "fetch_id", "semi")
+
+
+def admit_macro(warehouse: Warehouse, payloads: DataFrame, strict: bool = False) -> DataFrame:
+    """Gate and land labelled payloads, and return their observations as landed.
+
+    If ``strict``, it is an error that there are payloads and none passes.
+    """
+
+    def land() -> list[date]:
+        with suppress(landing.EmptyBatchError):
+            return landing.land_macro_batch(warehouse, judged, keep_reruns=True)
+        if strict:
+            gates.require_any_passing(judged)
+        return []
+
+    def record() -> None:
+        gates.record_rejections(warehouse, "macro_payloads", judged)
+
+    with materialized(judge_payloads(payloads)) as judged:
+        run_dates, _ = side_by_side(warehouse.spark, land, record)
+    return warehouse.landed_macro.read(run_dates).join(payloads, "payload_id", "semi")
 
 
 def load_prices(
     warehouse: Warehouse,
     fetches: DataFrame,
     bars: DataFrame,
-    snapshot: DataFrame,
+    snapshot: Snapshot,
     strict: bool = False,
 ) -> None:
-    """Take price deliveries through the gate and the landing zone into the stored table."""
-    landed, _ = side_by_side(
-        warehouse.spark,
-        lambda: admit_prices(warehouse, fetches, bars, strict),
-        lambda: start_prices(warehouse, snapshot),
-    )
-    merge_bars(warehouse, landed)
+    """Take the new price deliveries through the gate and the landing zone into the stored table."""
+    with materialized(gates.untaken(warehouse, "price_fetches", fetches)) as new:
+        fetches = gates.among(fetches, "price_fetches", new)
+        landed, _ = side_by_side(
+            warehouse.spark,
+            lambda: admit_prices(warehouse, fetches, bars, strict),
+            lambda: start_prices(warehouse, snapshot),
+        )
+        merge_bars(warehouse, landed)
+        gates.mark_taken(warehouse, "price_fetches", new)
 
 
 def load_macro(
-    warehouse: Warehouse, payloads: DataFrame, series: DataFrame, snapshot: DataFrame
+    warehouse: Warehouse, payloads: DataFrame, series: DataFrame, snapshot: Snapshot
 ) -> None:
-    """Gate, land and upsert the payloads of the configured series; fail if none passes."""
+    """Gate, land and upsert the new payloads of the configured series.
 
-    def land() -> list[date]:
-        with suppress(landing.EmptyBatchError):
-            return landing.land_macro_batch(warehouse, judged, keep_reruns=True)
-        gates.require_any_passing(judged)
-        return []
-
-    with materialized(judge_payloads(labelled(payloads, series))) as judged:
-        run_dates, *_ = side_by_side(
+    Fails if no configured series has answered at all, or if there are new answers and none passes.
+    """
+    payloads = labelled(payloads, series)
+    with materialized(gates.untaken(warehouse, "macro_payloads", payloads)) as new:
+        if new.isEmpty() and payloads.isEmpty() and not series.isEmpty():
+            raise QualityError("Every configured macro series failed: none answered")
+        landed, _ = side_by_side(
             warehouse.spark,
-            land,
+            lambda: admit_macro(warehouse, gates.among(payloads, "macro_payloads", new), True),
             lambda: start_macro(warehouse, snapshot),
-            lambda: gates.record_rejections(warehouse, "macro_payloads", judged),
         )
-    warehouse.macro.merge(warehouse.landed_macro.read(run_dates), with_observations)
+        warehouse.macro.merge(landed, with_observations)
+        gates.mark_taken(warehouse, "macro_payloads", new)
 
 
 def restore_prices(warehouse: Warehouse, snapshot: DataFrame, last_run: date) -> DataFrame:
-    """Replay the landed runs up to ``last_run`` on a snapshot, in order, into a new table."""
+    """Replay the landed runs up to ``last_run`` on a snapshot, in order, into a new table.
+
+    Of a ticker's fetches in one run only the last counts, whether or not the others were landed.
+    """
     runs = [day for day in warehouse.landed_prices.periods() if day <= last_run]
+    landed = warehouse.landed_prices.read(runs)
+    landed = landed.join(landing.last_fetches(landed), "fetch_id", "semi")
     restored = warehouse.table(
         f"restored/raw_prices_{last_run:%Y%m%d}", STORED_PRICES, sort_by=["ticker", "date"]
     )
     restored.overwrite(
         upsert(
             _stored_prices(snapshot).withColumn("run_date", F.lit(None).cast("date")),
-            warehouse.landed_prices.read(runs).withColumn("first_bar_id", F.col("bar_id")),
+            landed.withColumn("first_bar_id", F.col("bar_id")),
             PRICE_KEY,
             "struct(run_date, bar_id)",
             _INSERT_ONLY,

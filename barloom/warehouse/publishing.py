@@ -1,5 +1,8 @@
 """Publishing the staging views and the marts, in full or for a batch of changed bars."""
 
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from barloom.defaults import ROLLING_WINDOW
 from barloom.functions.text import CLEAN_TICKER_SQL
 from barloom.models import marts
 from barloom.models.staging import StagingModel
-from barloom.operators.incremental import change_context, changed_spans, reached_spans, splice
+from barloom.operators import incremental
 from barloom.schemas import INPUT_TABLES, MARTS, PAIR
 from barloom.session import side_by_side
 from barloom.sources.scratch import materialized
@@ -23,11 +26,26 @@ def publish_staging(warehouse: Warehouse, model: StagingModel, source_path: str)
 
 
 def publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a mart in full and read it back by name."""
+    """Replace a mart in full, record its rows per date, and read it back by name."""
     warehouse.mart(name).overwrite(rows)
+    warehouse.published_counts(name).overwrite(_rows_per_date(warehouse.mart(name).read()))
     return _register_mart(warehouse, name)
 
 
+def publish_returns(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
+    """Replace the returns mart, and the calendar of its prices that updates are planned on."""
+    returns, _ = side_by_side(
+        warehouse.spark,
+        lambda: publish_mart(warehouse, "fct_daily_returns", marts.daily_returns(prices)),
+        lambda: warehouse.calendar("stg_prices").overwrite(incremental.calendar_of(prices)),
+    )
+    return returns
+
+
+def _rows_per_date(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date").agg(F.count("*").alias("row_count"))
+
+
 def _register_mart(warehouse: Warehouse, name: str) -> DataFrame:
     warehouse.catalog.publish_table(name, warehouse.mart(name).path, MARTS[name])
     return warehouse.catalog.table(name)
@@ -35,14 +53,15 @@ def _register_mart(warehouse: Warehouse, name: str) -> DataFrame:
 
 def has_marts(warehouse: Warehouse) -> bool:
     """Whether all four marts have been built completely."""
-    return all(warehouse.mart(name).is_created() for name in MARTS)
+    written_last = [warehouse.calendar("stg_prices"), *map(warehouse.published_counts, MARTS)]
+    return all(table.is_created() for table in written_last)
 
 
 def rebuild_marts(
     warehouse: Warehouse, prices: DataFrame, macro: DataFrame, pairs: DataFrame
 ) -> None:
     """Replace all four marts from staged data: the returns first, then the three that read them."""
-    returns = publish_mart(warehouse, "fct_daily_returns", marts.daily_returns(prices))
+    returns = publish_returns(warehouse, prices)
     matched = marts.matched_returns(returns, pairs)
     side_by_side(
         warehouse.spark,
@@ -53,58 +72,66 @@ def rebuild_marts(
 
 
 def update_marts(
-    warehouse: Warehouse, changed: DataFrame, prices: DataFrame, macro: DataFrame, pairs: DataFrame
+    warehouse: Warehouse,
+    changed: DataFrame,
+    prices_in: Callable[[Collection[date]], DataFrame],
+    macro: DataFrame,
+    pairs: DataFrame,
 ) -> None:
-    """Bring the marts up to date after the stored keys in ``changed`` were merged into ``prices``.
+    """Bring the marts up to date after the stored keys in ``changed`` were merged into the prices.
 
-    A close enters the next return, and that return the following 29 windows, so a change reaches
-    30 dates on. Only those rows are recomputed and only their months rewritten. The work follows
-    from the batch's keys, not from a comparison with the marts, so it can be repeated after a stop.
+    ``prices_in`` gives the staged prices of some months. A close enters the next return, and that
+    return the following 29 windows, so a change reaches 30 dates on. Only the months of those dates
+    are recomputed, and only for their tickers and pairs. The work follows from the batch's keys,
+    not from a comparison with the marts, so it can be repeated after a stop.
     """
-    ticker = ["ticker"]
-    spans = changed_spans(changed.withColumn("ticker", F.expr(CLEAN_TICKER_SQL)), ticker)
-    closes = prices.select("date", "ticker", "close", "volume", "extracted_at")
+    changed = changed.select("date", F.expr(CLEAN_TICKER_SQL).alias("ticker"))
+    months = warehouse.prices.periods_of(changed)
+    stored = warehouse.calendar("stg_prices")
+    stored.replace_months(months, incremental.calendar_of(prices_in(months)))
     with (
-        materialized(spans) as spans,
-        change_context(closes, spans, ticker, ROLLING_WINDOW) as context,
-        materialized(reached_spans(spans, context, ticker)) as reached,
+        materialized(incremental.with_changes(stored.read(), changed)) as calendar,
+        materialized(incremental.months_to_read(calendar, ["ticker"], ROLLING_WINDOW)) as plan,
     ):
-        returns = marts.daily_returns(context)
-
-        def update(name: str, fresh: DataFrame) -> None:
-            splice(warehouse.mart(name), fresh, reached, ticker)
-
-        def update_returns_and_pairs() -> None:
-            update("fct_daily_returns", returns)
-            after = context.where("date > last_changed").groupBy(*ticker, "first_changed")
-            changed_returns = reached_spans(spans, after.agg(F.min("date").alias("date")), ticker)
-            _update_correlations(warehouse, changed_returns, pairs)
-
-        side_by_side(
-            warehouse.spark,
-            update_returns_and_pairs,
-            lambda: update("fct_volatility", marts.volatility(returns)),
-            lambda: update("fct_macro_overlay", marts.macro_overlay(returns, macro)),
-        )
+        closes = incremental.in_months(prices_in(incremental.listed_months(plan)), plan, ["ticker"])
+        with materialized(marts.daily_returns(closes)) as returns:
+
+            def update(name: str, fresh: DataFrame, reach: int) -> None:
+                _splice(warehouse, name, fresh, plan, ["ticker"], reach)
+
+            def update_returns_and_pairs() -> None:
+                update("fct_daily_returns", returns, 1)
+                _update_correlations(warehouse, incremental.one_date_further(calendar), pairs)
+
+            side_by_side(
+                warehouse.spark,
+                update_returns_and_pairs,
+                lambda: update("fct_volatility", marts.volatility(returns), ROLLING_WINDOW),
+                lambda: update("fct_macro_overlay", marts.macro_overlay(returns, macro), 1),
+            )
     for name in MARTS:
         _register_mart(warehouse, name)
 
 
-def _update_correlations(warehouse: Warehouse, ticker_spans: DataFrame, pairs: DataFrame) -> None:
+def _update_correlations(warehouse: Warehouse, calendar: DataFrame, pairs: DataFrame) -> None:
     """A pair's windows count the dates both tickers share, so its reach is found separately."""
-    spans = (
-        pairs.withColumn("ticker", F.explode(F.array(*PAIR)))
-        .join(ticker_spans, "ticker")
-        .groupBy(*PAIR)
-        .agg(
-            F.min("first_changed").alias("first_changed"),
-            F.max("last_changed").alias("last_changed"),
-        )
-    )
-    returns = warehouse.mart("fct_daily_returns").read()
-    with (
-        materialized(spans) as spans,
-        change_context(returns, spans, PAIR, ROLLING_WINDOW - 1, marts.matched_returns) as context,
-        materialized(reached_spans(spans, context, PAIR)) as reached,
-    ):
-        splice(warehouse.mart("fct_correlations"), marts.correlations(context), reached, PAIR)
+    reach = ROLLING_WINDOW - 1
+    shared = incremental.pair_calendar(calendar, pairs)
+    with materialized(incremental.months_to_read(shared, PAIR, reach)) as plan:
+        returns = warehouse.mart("fct_daily_returns").read(incremental.listed_months(plan))
+        fresh = marts.correlations(marts.matched_in_months(returns, plan))
+        _splice(warehouse, "fct_correlations", fresh, plan, PAIR, reach)
+
+
+def _splice(
+    warehouse: Warehouse,
+    name: str,
+    fresh: DataFrame,
+    plan: DataFrame,
+    keys: Sequence[str],
+    reach: int,
+) -> None:
+    """Replace the reached months of a mart, and their published counts."""
+    mart = warehouse.mart(name)
+    months = incremental.splice(mart, fresh, plan, keys, reach)
+    warehouse.published_counts(name).replace_months(months, _rows_per_date(mart.read(months)))

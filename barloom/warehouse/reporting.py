@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import alerts, suites
 from barloom.operators.checks import Suite, run_suites
+from barloom.schemas import MARTS
 from barloom.warehouse.layout import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,21 @@ def check_published_models(
     return write_report(warehouse, "models", tables, checks, as_of)
 
 
+def audit_marts(warehouse: Warehouse, tickers: suites.Universe, as_of: date) -> DataFrame:
+    """Report all checks of the stored marts, and compare them with what was published."""
+    published = {name: warehouse.published_counts(name) for name in MARTS}
+    if missing := [name for name, counts in published.items() if not counts.is_created()]:
+        raise FileNotFoundError(f"Never published in {warehouse.root}: {', '.join(missing)}")
+    checks = [
+        replace(suites.daily_return_suite(tickers), name="suite_daily_returns"),
+        replace(suites.volatility_suite(), name="suite_volatility"),
+        *(replace(tests, name="mart_model_tests") for tests in suites.mart_tests(tickers)),
+        *(suites.publication_suite(name, counts.read()) for name, counts in published.items()),
+    ]
+    tables = {name: warehouse.mart(name).read() for name in MARTS}
+    return write_report(warehouse, "mart_audit", tables, checks, as_of)
+
+
 def queue_alerts(warehouse: Warehouse, *batches: DataFrame) -> None:
     """Add alerts to the outbox, except those it holds for that run date. Nothing is sent."""
     warehouse.outbox.append_new(alerts.with_payloads(*batches), ["run_date", "kind", "subject"])
@@ -56,3 +73,13 @@ def alerting_step(warehouse: Warehouse, step: str, run_date: date) -> Iterator[N
         except Exception:
             logger.exception("Could not queue the alert for %s", step)
         raise
+
+
+@contextmanager
+def alerting_job(
+    spark: SparkSession, output_dir: str | None, job: str, run_date: date
+) -> Iterator[Warehouse]:
+    """The warehouse of a job, in whose outbox one alert is queued if the block fails."""
+    warehouse = Warehouse.at(spark, output_dir)
+    with alerting_step(warehouse, job, run_date):
+        yield warehouse

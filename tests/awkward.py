@@ -77,6 +77,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             )
             for _ in range(1 + number % 2)
         ],
+        "bar_labels": [
+            {
+                "label_id": number,
+                "date": date(2024, 3, 20) + timedelta(days=3 * number),
+                "ticker": rng.choice([*TICKERS, "UNPRICED"]),
+                "cause": rng.choice(["market", "market", "split", None]),
+                **_bar(rng, rng.uniform(1, 300), 0.3),
+            }
+            for number in range(60)
+        ],
     }
 
 
@@ -207,7 +217,10 @@ def _history_files() -> list[tuple]:
         "",
         None,
     ]
-    return [(number, "ALFA", text, datetime(2024, 10, 1)) for number, text in enumerate(contents)]
+    tickers = ["ALFA"] * len(contents) + ["TWIN", "TWIN", LONG_NAME + "X"]
+    two_days = header + ",Dividends\n2024-04-02,1,2,1,{0},1,{0}\n2024-03-01,1,2,1,{0},1,{0}"
+    contents += map(two_days.format, (1, 2, 3))
+    return [(n, tickers[n], text, datetime(2024, 10, 1)) for n, text in enumerate(contents)]
 
 
 def _stored_macro(rng: random.Random) -> list[tuple]:

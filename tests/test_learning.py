@@ -1,13 +1,14 @@
 """Fitted models: accuracy on held-out data, no look-ahead, and agreement with brute force."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
+from barloom.models import learning
 from barloom.plans import risk
-from tests.support import add_file, rows_of, run_sql, stated
+from tests.support import add_file, assert_same_rows, frame, rows_of, run_sql, stated
 
 pytestmark = pytest.mark.concurrent
 
@@ -135,13 +136,40 @@ def test_garch_is_at_least_as_good_as_the_grid(spark, folders, tables):
         assert loss <= garch_path(histories[ticker], *grid)[0].min() + 1e-9
 
 
-def test_bad_bar_scores_separate_errors_from_news_on_held_out_sessions(spark, large_dir):
-    found = risk.bad_bar_scores(spark, large_dir).toPandas()
-    assert not found.duplicated(["date", "ticker", "close"]).any()
-    held_out = found[(found.date > date(2024, 9, 28)) & found.hindsight.notna()]
-    is_error = held_out.hindsight != "confirmed"
-    flagged = held_out.error_probability > 0.5
-    assert min(is_error.sum(), (~is_error).sum()) > 50
-    assert area_under_curve(held_out.error_probability, is_error) >= 0.95
-    assert flagged[is_error].mean() >= 0.9 and flagged[~is_error].mean() <= 0.02
-    assert flagged[held_out.price_move > 50].all()
+def test_few_examples_give_a_forecast_near_the_rule_of_thumb(spark):
+    days = [date(2024, 8, 30) - timedelta(days=back) for back in range(90)]
+    rows = [(day, "A", 0.01 * (-1) ** place) for place, day in enumerate(days)]
+    rule = 1.25 * 0.0101 * math.sqrt(252) * 100
+    forecasts = [
+        learning.volatility_forecasts(
+            frame(spark, "date DATE, ticker STRING, daily_return DOUBLE", rows[:count]), days[0]
+        ).first()[-1]
+        for count in (30, 90)
+    ]
+    # Without examples the rule holds; the one example of the longer history already corrects it.
+    assert forecasts[0] == pytest.approx(rule) and rule / 1.25 < forecasts[1] < 0.95 * rule
+
+
+def test_bad_bar_scores_beat_the_size_of_the_move_on_later_reviews(spark, large_dir):
+    found = risk.bad_bar_scores(spark, large_dir).toArrow()
+    assert_same_rows(found.drop_columns("error_probability"), stated(large_dir, "large_bar_moves"))
+    reviews = "SELECT 'reviewed' AS origin, label_id AS row_id, cause FROM bar_labels"
+    judged = found.to_pandas().merge(run_sql(large_dir, reviews).to_pandas().dropna())
+    later = judged[judged.date > date(2024, 6, 30)]
+    is_error = later.cause != "market"
+    by_size = area_under_curve(later.price_move.abs(), is_error)
+    assert min(is_error.sum(), (~is_error).sum()) >= 100
+    assert area_under_curve(later.error_probability, is_error) >= max(0.95, by_size + 0.15)
+
+
+def test_bad_bar_scores_ignore_later_prices_and_causes(spark, sample_dir, tmp_path):
+    changed = with_prices_changed_after(sample_dir, date(2024, 8, 31), tmp_path)
+    causes = "SELECT * REPLACE (if(date > '2024-06-30', 'market', cause) AS cause) FROM bar_labels"
+    add_file(changed, "bar_labels", run_sql(sample_dir, causes))
+    for name in ("price_fetches", "delivered_bars"):
+        add_file(changed, name, run_sql(sample_dir, f"FROM {name}"))
+    before, after = (
+        risk.bad_bar_scores(spark, tables).where("date <= '2024-08-31'")
+        for tables in (sample_dir, changed)
+    )
+    assert_same_rows(after, before)

@@ -5,13 +5,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from barloom.operators.checks import QualityError
 from barloom.plans import alerts, deliveries, storage
+from barloom.sources.inputs import OPTIONAL_TABLES_SETTING
 from barloom.sources.jdbc import Database
 from barloom.warehouse.landing import require_landed
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, data_files, frame, rows_of, stated, write_tables
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_same_rows,
+    data_files,
+    frame,
+    rows_of,
+    stated,
+    stopping_at_write,
+    write_tables,
+)
 
 pytestmark = pytest.mark.concurrent
 
@@ -123,12 +135,81 @@ def test_inventory_matches_the_files_and_the_manifests(spark, awkward_dir, tmp_p
 def test_a_restore_needs_only_the_landing_zone_and_follows_run_dates(spark, tmp_path, warehouse):
     arrivals = [(1, "A", 2, 6.0, 0.2), (2, "A", 1, 5.0, 0.1), (3, "A", 3, 7.0, 0.3)]
     storage.land_prices(spark, delivery(tmp_path / "in", *arrivals), warehouse.root)
+    spark.conf.set(OPTIONAL_TABLES_SETTING, "raw_prices")
     restored = storage.restore_prices_to_run(
         spark, str(tmp_path / "lost"), warehouse.root, date(2024, 10, 2), skip_landing=True
     )
     assert rows_of(restored, "close", "dividends") == [(6.0, 0.1)]
 
 
+@pytest.mark.parametrize("skip_landing", [False, True])
+def test_a_restore_skips_superseded_fetches_but_leaves_them_landed(
+    spark, tmp_path, warehouse, skip_landing
+):
+    tables = delivery(tmp_path / "in", (1, "A", 1, 5.0, 0.1), (2, "A", 1, 6.0, 0.2))
+    storage.ingest_prices(spark, tables, warehouse.root)
+    restored = storage.restore_prices_to_run(
+        spark, tables, warehouse.root, skip_landing=skip_landing
+    )
+    assert rows_of(restored, "close", "dividends") == [(6.0, 0.2)]
+    assert rows_of(warehouse.landed_prices.read(), "fetch_id") == [(1,), (2,)]
+
+
+def test_a_missing_snapshot_fails_the_ingest_and_queues_one_alert(spark, tmp_path, warehouse):
+    for name in ("price_fetches", "delivered_bars"):
+        add_file(tmp_path, name, [])
+    for _ in range(2):
+        with pytest.raises(AnalysisException, match="raw_prices"):
+            storage.ingest_prices(spark, str(tmp_path), warehouse.root)
+    assert not warehouse.prices.is_created()
+    assert rows_of(warehouse.outbox.read(), "kind", "subject") == [("task", "ingest_prices")]
+
+
+@pytest.mark.parametrize("stopped_in", ["landing/prices", "raw/raw_prices", "state", "reports"])
+def test_the_ledger_counts_a_stopped_start_once_and_takes_late_arrivals(
+    spark, tmp_path, warehouse, stopped_in
+):
+    def start(tables, day):
+        return storage.load_new_deliveries(spark, tables, warehouse.root, (date(2024, 10, day),))
+
+    first = [(5, "A", 1, 5.0, 0.1), (6, "B", 1, -1.0, 0.0), (7, "C", 2, 7.0, 0.0)]
+    start(delivery(tmp_path / "1", *first), 1)
+    with_late = delivery(tmp_path / "2", *first, (4, "A", 1, 4.0, 0.2))
+    with stopping_at_write(f"{warehouse.root}/{stopped_in}", 1), pytest.raises(Stopped):
+        start(with_late, 2)
+    assert rows_of(start(with_late, 3).where("feed = 'prices'").drop("feed")) == [
+        (1, 2, 1, 1, 0, 1, 5.0),
+        (2, 2, 0, 1, 1, 2, 11.0),
+        (3, 0, 0, 0, 0, 2, 11.0),
+    ]
+    assert rows_of(warehouse.prices.read(), "close", "dividends") == [(4.0, 0.1), (7.0, 0.0)]
+    assert rows_of(warehouse.outbox.read(), "subject") == [("load_new_deliveries",)]
+
+
+def test_a_start_without_new_deliveries_rewrites_nothing(spark, awkward_dir, warehouse):
+    night = (date(2024, 12, 7),)
+    with pytest.raises(QualityError, match="rejected"):
+        storage.load_new_deliveries(spark, awkward_dir, warehouse.root, night, strict=True)
+    storage.load_new_deliveries(spark, awkward_dir, warehouse.root, night)
+    loaded = data_files(f"{warehouse.root}/landing") | data_files(f"{warehouse.root}/raw")
+    ledger = storage.load_new_deliveries(spark, awkward_dir, warehouse.root, night, strict=True)
+    assert ledger.count() == 4 and loaded <= data_files(warehouse.root)
+
+
+def test_a_stopped_backfill_is_completed_and_a_repeated_one_changes_nothing(
+    spark, awkward_dir, warehouse
+):
+    with stopping_at_write(warehouse.prices.path, 3), pytest.raises(Stopped):
+        storage.backfill_price_history(spark, awkward_dir, warehouse.root)
+    for _ in range(2):
+        result = storage.backfill_price_history(spark, awkward_dir, warehouse.root)
+        assert_same_rows(result, stated(awkward_dir, "backfill_price_history"))
+    new_key = warehouse.prices.read().where("ticker = 'TWIN' AND date = '2024-03-01'")
+    assert rows_of(new_key, "close", "dividends") == [(2.0, 1.0)]
+    assert ("long_ticker",) in rows_of(warehouse.rejections("history_files").read(), "reason")
+    assert rows_of(warehouse.outbox.read(), "subject") == [("backfill_price_history",)]
+
+
 def test_the_last_arrival_sets_prices_and_the_first_sets_dividends(spark, tmp_path, warehouse):
     stored = [
         (DAY, ticker, 1.0, 2.0, 1.0, 100.0, 10, 0.0, None, datetime(2024, 10, 9))
@@ -191,6 +272,8 @@ def test_macro_jobs_fail_only_if_every_series_fails(spark, tmp_path, job):
     ).count() == 0
     with pytest.raises(QualityError, match="Every configured macro series failed"):
         job(spark, answers(tmp_path / "all", (1, "GDP", 1, "n/a"), (2, "OTHER", 1, 5)))
+    with pytest.raises(QualityError, match="Every configured macro series failed"):
+        job(spark, answers(tmp_path / "none", (2, "OTHER", 1, 5)))
 
 
 def test_the_outbox_holds_each_alert_once(spark, awkward_dir, warehouse):

@@ -154,7 +154,7 @@ def test_a_weekend_move_is_only_seen_when_the_lag_comes_first(spark):
 def test_digest_pages_hold_every_line_once_and_in_order(spark):
     rows = [row for ticker in "ABCDE" for row in bars([100, 150], ticker)]
     anomalies = alerts.recent_anomalies(frame(spark, "raw_prices", rows), date(2024, 1, 3))
-    pages = rows_of(alerts.paged_digest(anomalies, lines_per_page=2))
+    pages = rows_of(alerts.paged_digest(anomalies, lines_per_page=3))
     ((_, whole),) = rows_of(alerts.digest(anomalies))
     assert [page[:2] for page in pages] == [(1, 2), (2, 2), (3, 1)]
     assert [line for page in pages for line in page[2].split("\n")[1:]] == whole.split("\n")[1:]

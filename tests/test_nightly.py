@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.defaults import TICKERS
 from barloom.functions.numbers import with_decimals_as_doubles
@@ -10,9 +11,10 @@ from barloom.models import marts, staging
 from barloom.operators.checks import QualityError
 from barloom.plans.marts import incremental_mart_refresh
 from barloom.plans.nightly import daily_run
+from barloom.plans.quality import published_mart_audit
 from barloom.plans.reports import log_returns
 from barloom.schemas import MARTS
-from barloom.sources.inputs import read_tables
+from barloom.sources.inputs import OPTIONAL_TABLES_SETTING, read_tables
 from barloom.warehouse import publishing
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -37,6 +39,17 @@ def assert_marts_as_if_rebuilt(warehouse, data_dir):
         )
 
 
+def by_months(prices, opened=None):
+    """Hand out staged prices by month, and note in ``opened`` which months were asked for."""
+
+    def read(months):
+        if opened is not None:
+            opened.update(f"{month:%Y-%m}" for month in months)
+        return prices.where(F.trunc("date", "month").isin([str(month) for month in months]))
+
+    return read
+
+
 def test_a_stopped_run_is_resumed_and_a_repeated_one_alerts_nobody_again(
     spark, awkward_dir, warehouse
 ):
@@ -49,21 +62,25 @@ def test_a_stopped_run_is_resumed_and_a_repeated_one_alerts_nobody_again(
     alerts = rows_of(warehouse.outbox.read(), "kind", "subject")
     assert len(alerts) == len(set(alerts))
     assert {
-        ("anomaly", "raw_prices"),
+        ("anomaly", "raw_prices/1"),
         ("check", "raw_prices"),
         ("check", "mart_models"),
         ("task", "load_deliveries"),
     } <= set(alerts)
 
+    loaded = data_files(f"{warehouse.root}/landing") | data_files(f"{warehouse.root}/raw")
     assert_same_rows(
         daily_run(spark, awkward_dir, warehouse.root), stated(awkward_dir, "daily_run")
     )
     assert rows_of(warehouse.outbox.read(), "kind", "subject") == alerts
+    assert loaded <= data_files(warehouse.root), "a repeated run must land and merge nothing"
 
 
 def test_two_clean_nights_need_nothing_but_deliveries(spark, tmp_path, warehouse):
     columns = ["Date", "Open", "High", "Low", "Close", "Volume"]
     for night, days in enumerate([range(35), range(32, 37)]):
+        snapshots = "" if night else ",raw_prices,raw_macro"
+        spark.conf.set(OPTIONAL_TABLES_SETTING, "instruments,watchlists,macro_series" + snapshots)
         stamp, inputs = datetime(2024, 3, 1 + night), tmp_path / str(night)
         ids = {ticker: 10 * night + number for number, ticker in enumerate(TICKERS)}
         bars = [
@@ -100,6 +117,8 @@ def test_all_marts_equal_a_rebuild_after_a_stop_and_other_batch_cuts(
     incremental_mart_refresh(spark, awkward_dir, warehouse.root, batches=3)
     merged = awkward_tables() | {"raw_prices": stated(awkward_dir, "ingest_prices").to_pylist()}
     assert_marts_as_if_rebuilt(warehouse, write_tables(tmp_path / "merged", **merged))
+    audit = published_mart_audit(spark, awkward_dir, warehouse.root)
+    assert rows_of(audit.where("suite_name = 'publication'"), "success") == [(True,)] * 4
 
 
 def test_old_corrections_rewrite_only_the_months_they_reach(
@@ -126,7 +145,7 @@ def test_old_corrections_rewrite_only_the_months_they_reach(
         row["close"] = None if row in lost else 1234.5
     corrected = staging.staged_prices(frame(spark, "raw_prices", tables["raw_prices"]))
     publishing.update_marts(
-        warehouse, frame(spark, "raw_prices", lost + repriced), corrected, *rest
+        warehouse, frame(spark, "raw_prices", lost + repriced), by_months(corrected), *rest
     )
 
     assert lost and repriced
@@ -146,6 +165,52 @@ def test_a_bar_that_becomes_its_tickers_first_leaves_every_mart(spark, warehouse
     publishing.rebuild_marts(warehouse, staged(a + b), macro, pairs)
     assert warehouse.mart("fct_correlations").read().count() == 3
 
-    publishing.update_marts(warehouse, staged(b[:-1]), staged(a + b[-1:]), macro, pairs)
+    publishing.update_marts(warehouse, staged(b[:-1]), by_months(staged(a + b[-1:])), macro, pairs)
     assert rows_of(warehouse.mart("fct_correlations").read()) == []
     assert set(rows_of(warehouse.mart("fct_daily_returns").read(), "ticker")) == {("A",)}
+
+
+def test_changes_far_apart_and_a_new_ticker_open_no_month_between(spark, tmp_path, warehouse):
+    def staged(rows):
+        return staging.staged_prices(frame(spark, "raw_prices", rows.values()))
+
+    def bars(keys, base):
+        return {key: (*key, 1.0, 99.0, 1.0, base + key[0].day % ord(key[1]) % 7) for key in keys}
+
+    days = [date(2023, 1, 1) + timedelta(days=number) for number in range(600)]
+    stored = bars([(day, ticker) for day in days for ticker in "AB"], 20.0)
+    changed = bars([(date(2023, 1, 10), "A"), (days[-1], "A"), (days[-1], "N")], 30.0)
+    macro = staging.staged_macro(frame(spark, "raw_macro", []))
+    pairs = frame(spark, "ticker_a STRING, ticker_b STRING", [("A", "B")])
+    publishing.rebuild_marts(warehouse, staged(stored), macro, pairs)
+    before, opened = data_files(f"{warehouse.root}/marts"), set()
+
+    prices = by_months(staged(stored | changed), opened)
+    publishing.update_marts(warehouse, staged(changed), prices, macro, pairs)
+    rewritten = {name.split("month=")[1][:7] for name in before - data_files(warehouse.root)}
+    assert rewritten == {"2023-01", "2023-02", "2024-08"}
+    assert opened == rewritten | {"2024-07"}
+    tables = {"raw_prices": (stored | changed).values(), "watchlists": [(1, "A"), (1, "B")]}
+    assert_marts_as_if_rebuilt(warehouse, write_tables(tmp_path / "merged", **tables))
+
+
+def test_the_audit_finds_damage_to_a_stored_mart_without_any_raw_table(spark, tmp_path, warehouse):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(33)]
+    bars = frame(spark, "raw_prices", [(d, "A", 1.0, 9.0, 1.0, 5.0 + d.day % 3, 7) for d in days])
+    macro = staging.staged_macro(frame(spark, "raw_macro", []))
+    no_pairs = frame(spark, "ticker_a STRING, ticker_b STRING", [])
+    publishing.rebuild_marts(warehouse, staging.staged_prices(bars), macro, no_pairs)
+    add_file(tmp_path, "instruments", [("A",)])
+    assert published_mart_audit(spark, str(tmp_path), warehouse.root, strict=True).count() == 49
+
+    returns, february = warehouse.mart("fct_daily_returns"), [date(2024, 2, 1)]
+    first_day = returns.read(february).where("date = '2024-02-01'")
+    returns.replace(february, first_day.unionAll(first_day))
+    with pytest.raises(QualityError, match="rows_per_date"):
+        published_mart_audit(spark, str(tmp_path), warehouse.root, strict=True)
+    failed = spark.read.parquet(f"{warehouse.root}/reports/mart_audit").where("NOT success")
+    assert rows_of(failed, "check_name", "unexpected_count") == [
+        ("rows_per_date", 2),
+        ("unique_key", 1),
+    ]
+    assert rows_of(warehouse.outbox.read(), "subject") == [("published_mart_audit",)]

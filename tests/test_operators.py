@@ -8,8 +8,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators.asof import asof_join, with_series_values
-from barloom.operators.incremental import change_context
+from barloom.operators import incremental
+from barloom.operators.asof import asof_join, daily_values, linked_asof_join, with_series_values
 from barloom.operators.ranking import exact_medians, number_rows, value_ranks
 from barloom.operators.rolling import rolling_correlation, rolling_deviation
 from barloom.operators.skew import fan_out_join, lookup_join
@@ -53,11 +53,34 @@ def test_asof_join(spark, lookups):
     joined = asof_join(
         frame(spark, "id INT, series_id STRING, date DATE", facts),
         frame(spark, "series_id STRING, date DATE, value DOUBLE", observations),
-        "series_id",
+        ["series_id"],
     )
     assert rows_of(joined) == [(*fact, *latest(observations, *fact[1:])) for fact in facts]
 
 
+def test_a_popular_series_is_joined_in_slices(spark, lookups):
+    facts, observations = lookups
+    rows = frame(spark, "ticker INT, series_id STRING, date DATE", facts)
+    joined = linked_asof_join(
+        rows.drop("series_id"),
+        rows.drop("date").where("series_id IS NOT NULL OR ticker % 2 = 0"),
+        frame(spark, "series_id STRING, date DATE, value DOUBLE", observations),
+        slice_tickers=10,
+    )
+    found = rows_of(joined, *rows.columns, "observation_date", "value")
+    assert found == [(*fact, *latest(observations, *fact[1:])) for fact in facts]
+
+
+def test_a_far_off_observation_does_not_stretch_the_broadcast_days(spark):
+    observations = [("s", START, 1.0), ("s", date(9999, 12, 31), 2.0)]
+    days = daily_values(
+        frame(spark, "series_id STRING, date DATE, value DOUBLE", observations),
+        {"s": "level"},
+        frame(spark, "date DATE", [(START,), (date(2024, 5, 1),)] * 2),
+    )
+    assert rows_of(days) == [(START, 1.0), (date(2024, 5, 1), 1.0)]
+
+
 def test_series_values(spark, lookups):
     facts, observations = lookups
     columns = {"dense": "a", "sparse": "b", "absent": "c"}
@@ -202,21 +225,22 @@ def test_lookup_join_lets_a_hot_key_be_split(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_change_context_counts_dates_across_any_gap(spark, rng):
-    reach, history, spans, expected = 3, [], [], []
-    for key in range(60):
-        days = [
-            START + timedelta(days=rng.randrange(300)) for _ in range(rng.choice([0, 2, 9, 200]))
-        ]
-        first = START + timedelta(days=rng.randrange(100, 300))
-        last = first + timedelta(days=rng.randrange(20))
-        before = sorted({day for day in days if day < first})[-reach:]
-        after = sorted({day for day in days if day > last})[:reach]
-        history += [(key, day) for day in days]
-        spans.append((key, first, last))
-        if any(day >= first for day in days):
-            expected += [(key, d) for d in days if first <= d <= last or d in before + after]
-    rows = frame(spark, "key INT, date DATE", [*history, (-1, START)])
-    bounds = frame(spark, "key INT, first_changed DATE, last_changed DATE", spans)
-    with change_context(rows, bounds, ["key"], reach) as context:
-        assert rows_of(context, "key", "date") == sorted(expected)
+@pytest.mark.parametrize("further", [0, 1])
+def test_months_to_read_count_dates_across_any_gap(spark, rng, further):
+    def some_days(count):
+        return sorted({START + timedelta(days=rng.randrange(500)) for _ in range(count)})
+
+    reach, history, changes, expected = 3, [], [], []
+    for ticker in range(80):
+        days, changed = some_days(rng.choice([0, 2, 20, 300])), some_days(rng.choice([0, 1, 3]))
+        history += [(ticker, day) for day in days]
+        changes += [(ticker, day) for day in changed]
+        reached = sum(([d for d in days if d > day][: reach + further] for day in changed), changed)
+        replaced = {day.replace(day=1) for day in reached}
+        lead_in = {d.replace(day=1) for m in replaced for d in [d for d in days if d < m][-reach:]}
+        expected += [(ticker, month, month in replaced) for month in sorted(replaced | lead_in)]
+    history, changes = (frame(spark, "ticker INT, date DATE", rows) for rows in (history, changes))
+    marked = incremental.with_changes(incremental.calendar_of(history), changes)
+    marked = incremental.one_date_further(marked) if further else marked
+    plan = incremental.months_to_read(marked, ["ticker"], reach)
+    assert rows_of(plan.selectExpr("ticker", "month", f"(distance < {reach}) IS TRUE")) == expected

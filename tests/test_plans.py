@@ -6,9 +6,12 @@ import pytest
 
 from barloom.cli import jobs
 from barloom.models import marts
-from barloom.plans import shared
+from barloom.operators.rows import with_ids
+from barloom.plans import quality, shared
+from barloom.schemas import MARTS
 from barloom.sources import scratch
-from tests.support import plan_of, settings
+from barloom.sources.inputs import read_table
+from tests.support import data_files, frame, plan_of, rows_of, settings
 
 ONE_SHUFFLE_BY_TICKER = [
     "anomaly_schedule_replay",
@@ -79,6 +82,33 @@ def test_the_overlay_does_not_shuffle_the_returns_again(spark, awkward_dir):
     assert "In(series_id" in plan_of(overlay)
 
 
+def test_exponential_volatility_stays_in_the_jvm(spark, awkward_dir):
+    assert "Python" not in plan_of(jobs()["ewma_volatility"](spark, awkward_dir))
+
+
+def test_correlations_read_returns_and_pairs_that_were_computed_once(spark, awkward_dir):
+    matched = marts.matched_returns(*shared.returns_and_pairs(spark, awkward_dir))
+    assert not re.search("raw_prices|watchlists", plan_of(marts.correlations(matched)))
+
+
+def test_marts_that_are_tested_together_share_their_returns(spark, awkward_dir):
+    models = quality._derived_models(spark, awkward_dir, set(MARTS))
+    assert not any("raw_prices" in plan_of(rows) for rows in models.values())
+
+
+@pytest.mark.parametrize("name", ["extract_prices_bulk", "dividend_history"])
+def test_chosen_tickers_reach_the_scan(spark, awkward_dir, name):
+    result = jobs()[name](spark, awkward_dir, tickers=("ALFA", "TWIN"))
+    assert "In(ticker, [ALFA,TWIN])" in plan_of(result)
+    assert set(rows_of(result, "ticker")) == {("ALFA",), ("TWIN",)}
+
+
+def test_the_ids_of_chosen_fetches_reach_the_scan_of_the_bars(spark, awkward_dir):
+    chosen = frame(spark, "fetch_id BIGINT", [(7,), (9,)])
+    bars = with_ids(read_table(spark, awkward_dir, "delivered_bars"), chosen, "fetch_id")
+    assert "GreaterThanOrEqual(fetch_id,7), LessThanOrEqual(fetch_id,9)" in plan_of(bars)
+
+
 def test_top_movers_are_trimmed_before_the_shuffle(spark, awkward_dir):
     assert re.search(
         r"WindowGroupLimit .* Partial", plan_of(jobs()["top_movers"](spark, awkward_dir))
@@ -95,3 +125,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     with scratch.materialized(spark.range(3)) as rows:
         shared_folder = scratch.shared_folder(spark).removeprefix("file:")
         assert rows.count() == 3 and all(shared_folder in name for name in rows.inputFiles())
+
+
+def test_scratch_tables_are_given_back_and_the_session_is_left_as_it_was(spark):
+    folder, setting = scratch.shared_folder(spark), spark.conf.get(scratch._DROP_SHUFFLES)
+    before = data_files(folder)
+    with scratch.Scratch(spark) as outer, scratch.Scratch(spark):
+        first = outer.save(spark.range(3, numPartitions=1))
+        assert outer.save(first.where("id > 0"), replacing=first).count() == 2
+        assert len(data_files(folder) - before) == 1
+    assert data_files(folder) == before and spark.conf.get(scratch._DROP_SHUFFLES) == setting

@@ -9,8 +9,10 @@ from tests.support import assert_same_rows, stated
 
 pytestmark = pytest.mark.concurrent
 
-STATED = [name for name in jobs() if has_statement(name)]
-UNSTATED = [name for name in jobs() if not has_statement(name)]
+# The audit needs marts that were published before.
+JOBS = [name for name in jobs() if name != "published_mart_audit"]
+STATED = [name for name in JOBS if has_statement(name)]
+UNSTATED = [name for name in JOBS if not has_statement(name)]
 LANDING = ["land_prices", "land_macro"]
 
 
@@ -22,7 +24,7 @@ def test_job_equals_its_statement(spark, folders, name, tables):
     assert_same_rows(result, stated(folders[tables], name))
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name not in LANDING])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in LANDING])
 def test_on_empty_tables(spark, empty_dir, name):
     result = jobs()[name](spark, empty_dir).toArrow()
     if name in STATED:

@@ -48,6 +48,23 @@ def test_batching_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path,
     assert_same_rows(run_in_pieces(spark, tmp_path, name), stated(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_price_ingest", "stream_hourly_bars"])
+def test_bars_may_come_before_or_after_their_fetch(spark, awkward_dir, tmp_path, warehouse, name):
+    tables = awkward_tables()
+    bars, fetches = tables.pop("delivered_bars"), tables.pop("price_fetches")
+    data_dir = write_tables(tmp_path / "in", **tables)
+    for half in (0, 1):
+        add_file(data_dir, "delivered_bars", [row for row in bars if row["fetch_id"] % 2 == half])
+        add_file(data_dir, "price_fetches", [row for row in fetches if row["fetch_id"] % 2 != half])
+        result = jobs()[name](spark, data_dir, warehouse.root)
+    assert_same_rows(result, stated(awkward_dir, name))
+    if name == "stream_price_ingest":
+        verdicts = rows_of(stated(awkward_dir, "ohlcv_gate"), "fetch_id", "verdict")
+        recorded = rows_of(warehouse.rejections("price_fetches").read(), "delivery_id", "reason")
+        assert recorded == [row for row in verdicts if row[1] != "ok"]
+        assert "empty" in dict(recorded).values()
+
+
 def close_of(bar_id, day, close):
     return {
         "bar_id": bar_id,
