@@ -75,6 +75,7 @@ class _Path:
     furniture: bool = False
     in_article: bool = False
     in_header: bool = False
+    repeated: bool = False
     nodes: int = 0
     length: int = 0
     punctuation: int = 0
@@ -87,13 +88,6 @@ class _Path:
         title = self.in_article and self.tag in HEADINGS
         return not self.furniture and (title or not self.in_header)
 
-    def lineage(self) -> Iterator["_Path"]:
-        """This path and all above it."""
-        path = self
-        while path:
-            yield path
-            path = path.parent
-
 
 def main_text(html: str, threshold: float = 0.35) -> str:
     """The main text of one page."""
@@ -102,10 +96,13 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     paths = list(dict.fromkeys(path_of.values()))
     blocks = [block for block in blocks if path_of[block.element].eligible]
     route = [path_of[block.element] for block in blocks]
-    _fuse_ratios(blocks, route)
+    _measure(blocks, route)
+    _fuse_ratios(paths)
     best = max(paths, key=lambda path: path.score)
-    _smooth_over_tree(paths)
-    _discount_beyond_title(paths, best)
+    trunk = _trunk(paths, best)
+    _smooth_over_tree(paths, trunk)
+    for path in set(paths) - _below(paths, {trunk[-1]}):
+        path.score *= _OUTSIDE_ARTICLE
     scores, least = _smooth_along_page(blocks, route), threshold * best.score
     return "\n".join(block.text for block, score in zip(blocks, scores) if 0 < score >= least)
 
@@ -158,30 +155,64 @@ def _is_link(block: Block) -> bool:
     return block.linked >= 0.7 * len(block.text) and block.element.tag != "h1"
 
 
-def _fuse_ratios(blocks: list[Block], route: list[_Path]) -> None:
-    """Score paths by the geometric mean of text and punctuation per node and per container."""
+def _measure(blocks: list[Block], route: list[_Path]) -> None:
+    """Sum up the blocks per path, and mark the containers that repeat with a byline each."""
     for block, path in zip(blocks, route):
         if not _is_link(block):
             path.nodes += 1
             path.length += max(len(block.text) - block.linked, 1)
             path.punctuation += sum(map(block.text.count, _PUNCTUATION))
             path.containers.add(block.element.parent)
-    with_text = {path for path in route if path.nodes}
-    has_article = any(path.in_article for path in with_text)
+    bylines = Counter()
+    for path in {path for path in route if path.tag not in PROSE}:
+        bylines.update({path: path.nodes, path.parent: len(path.containers)})
+    for path in set(route):
+        if path.tag in PROSE and bylines[path.parent] >= len(path.containers) > 1:
+            path.parent.repeated = path.parent.tag != "section"
+
+
+def _fuse_ratios(paths: list[_Path]) -> None:
+    """Score paths by the geometric mean of text and punctuation per node and per container."""
+    with_text = [path for path in paths if path.nodes]
+    # Several articles without a title among them are teasers or comments.
+    in_articles = (path for path in with_text if path.in_article)
+    has_article = any(path.tag == "h1" or len(path.containers) == 1 for path in in_articles)
+    # The element around a title counts as one container, however its paragraphs are wrapped.
+    titled = _below(paths, {path.parent for path in with_text if path.tag == "h1"} - {paths[0]})
     for path in with_text:
+        repeated = path.parent and path.parent.repeated
+        containers = 1 if path in titled and not repeated else len(path.containers)
         # Text without any punctuation counts as having one mark in a hundred characters.
         amount = path.length * (path.punctuation + path.length / 100)
-        path.score = sqrt(amount / (path.nodes * len(path.containers)))
+        path.score = sqrt(amount / (path.nodes * containers))
         if has_article and not path.in_article:
             path.score *= _OUTSIDE_ARTICLE
+        if repeated:
+            path.score *= _ACROSS_CONTAINER
+
+
+def _trunk(paths: list[_Path], best: _Path) -> list[_Path]:
+    """The best path and those above it, up to the first that also holds a title, or the root."""
+    titled = {path for path in paths if path.tag == "h1" and path.nodes}
+    for path in reversed(paths):
+        if path in titled:
+            titled.add(path.parent)
+    trunk = [best]
+    while trunk[-1].parent and (trunk[-1] not in titled or trunk[-1].tag == "h1"):
+        trunk.append(trunk[-1].parent)
+    return trunk
 
 
-def _smooth_over_tree(paths: list[_Path]) -> None:
+def _smooth_over_tree(paths: list[_Path], trunk: list[_Path]) -> None:
     """Spread scores up and down the tree: freely through prose, weakly through other elements."""
+    # The best path's score also rises freely to a title that stands right above it.
+    under_title = any(path.tag == "h1" and path.parent is trunk[-1] for path in paths)
+    rising = set(trunk[:-1] if under_title else trunk[:1] if trunk[0].nodes > 1 else [])
 
     def passes(path: _Path) -> float:
         within_article = path.parent.in_article and path.tag != "article"
-        return 1.0 if within_article or path.tag in PROSE else _ACROSS_CONTAINER
+        related = within_article or path.tag in PROSE or path in rising
+        return 1.0 if related and not path.repeated else _ACROSS_CONTAINER
 
     nearby = {path: path.score for path in paths}
     for path in reversed(paths[1:]):
@@ -191,22 +222,17 @@ def _smooth_over_tree(paths: list[_Path]) -> None:
     for path in paths:
         # Bare text in a container of its own, as adverts and captions are, must earn its place.
         apart = path.tag not in PROSE and path.parent and nearby[path.parent] >= nearby[path]
-        path.score = max(path.score, nearby[path] * (_ACROSS_CONTAINER if apart else 1))
-        path.score *= path.eligible
+        share = _ACROSS_CONTAINER if apart and path not in rising else 1
+        path.score = max(path.score, nearby[path] * share)
 
 
-def _discount_beyond_title(paths: list[_Path], best: _Path) -> None:
-    """Lower the paths outside the smallest subtree that holds both the best path and a title."""
-    titled = {path for path in paths if path.tag == "h1" and path.nodes}
-    for path in reversed(paths):
-        if path in titled:
-            titled.add(path.parent)
-    within = {next((path for path in best.lineage() if path in titled and path != best), paths[0])}
+def _below(paths: list[_Path], tops: set[_Path]) -> set[_Path]:
+    """The paths that lead through one of ``tops``."""
+    within = set(tops)
     for path in paths:
-        if path in within or path.parent in within:
+        if path.parent in within:
             within.add(path)
-        else:
-            path.score *= _OUTSIDE_ARTICLE
+    return within
 
 
 def _smooth_along_page(blocks: list[Block], route: list[_Path]) -> Iterator[float]:

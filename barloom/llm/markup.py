@@ -98,7 +98,7 @@ class _Reader:
     def __init__(self) -> None:
         self.elements, self.blocks = [Element("body", (), None)], []
         self._current, self._open = self.elements[0], Counter()
-        self._pieces, self._linked, self._in_link = [], 0, False
+        self._pieces, self._linked, self._in_link, self._after_break = [], 0, False, False
         self._hidden_tag, self._hidden_depth = None, 0
         self._opened_in_hiding = Counter()
 
@@ -106,6 +106,7 @@ class _Reader:
         if not self._hidden_depth:
             self._pieces.append(text := _decoded(raw))
             self._linked += len(text.strip()) * self._in_link
+            self._after_break &= not text.strip()
 
     def start(self, tag: str, attributes: str) -> None:
         empty = tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a"
@@ -119,7 +120,7 @@ class _Reader:
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._close()
         if tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         elif empty or tag in _FRAME:
             return
         elif hidden or tag in _INVISIBLE:
@@ -154,6 +155,13 @@ class _Reader:
                 self.blocks.append(Block(self._current, text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
+    def _break_line(self) -> None:
+        """A single break inside a paragraph is a space. Any other starts a new paragraph."""
+        if self._current.tag not in PROSE or self._after_break:
+            self.finish_block()
+        self._pieces.append(" ")
+        self._after_break = True
+
     def _close(self) -> str:
         closed, self._current = self._current, self._current.parent
         self._open[closed.tag] -= 1

@@ -69,7 +69,7 @@ class CrossPolytopes:
             nearness = np.concatenate([rotated[:axes], -rotated[:axes]]).T
             misses = (nearness.max(1, keepdims=True) - nearness) ** 2
             vertices = _cheapest(misses, count)
-            # The i-th best bucket so far and the j-th best vertex are needed only if i * j <= count.
+            # The i-th best bucket and the j-th best vertex are needed only if i * j <= count.
             ranks = np.arange(1, count + 1)
             old, new = np.nonzero(ranks[: costs.shape[1], None] * ranks[: 2 * axes] <= count)
             costs = costs[:, old] + np.take_along_axis(misses, vertices[:, new], 1)

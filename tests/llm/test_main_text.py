@@ -8,6 +8,7 @@ import pytest
 
 from barloom.llm import queries
 from barloom.llm.main_text import extract_main_text, main_text
+from tests.llm.layouts import BODIES, NAMINGS, random_page
 from tests.llm.support import table, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -43,6 +44,15 @@ def test_only_the_article_remains(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("body", BODIES)
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_random_pages(naming, body):
+    rng = random.Random(1)
+    pages = [random_page(rng, naming, body) for _ in range(100)]
+    exact = sum(main_text(page).split("\n") == article for page, article in pages)
+    assert exact >= (85 if naming == "meaningless" else 100)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
