@@ -48,7 +48,7 @@ def random_page(rng: random.Random, naming: str, body: str) -> tuple[str, list[s
     halves = [f"<section>{half}</section>" if body == "sections" else half for half in halves]
     text = part("advert", prose(1)).join(halves)
     text = f"<div>{text}</div>" if body == "inner" else text
-    remarks = (f"<div><b>{name}</b><p>{prose(4)}</p></div>" for name in words(rng, rng.randrange(9)))
+    remarks = (f"<div><b>{who}</b><p>{prose(4)}</p></div>" for who in words(rng, rng.randrange(9)))
     page = [
         part("top", f"<a href=/>Site</a><p>{prose(1)}</p>"),
         part("menu", links(6)),

@@ -50,7 +50,7 @@ def test_random_pages(naming, body):
     rng = random.Random(1)
     pages = [random_page(rng, naming, body) for _ in range(100)]
     exact = sum(main_text(page).split("\n") == article for page, article in pages)
-    assert exact >= (85 if naming == "meaningless" else 100)
+    assert exact >= (95 if naming == "meaningless" else 100)
 
 
 @pytest.mark.parametrize(
