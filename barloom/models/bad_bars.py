@@ -1,6 +1,6 @@
 """Telling vendor errors from real large moves on the evening they appear.
 
-Reviewers have named the cause of some large moves. A logistic model learns from their verdicts,
+Analysts have named the cause of some large moves. A logistic model learns from their verdicts,
 using only the bar itself and its ticker's earlier sessions. A real move tends to come partly
 overnight and partly during the day, on heavy volume. An error rescales the whole bar or displaces
 only its close, and leaves everything else as on any other day.
