@@ -35,6 +35,7 @@ FURNITURE_WORDS = frozenset(
 
 # Class names that start like this describe their element instead of naming it: "has-sidebar".
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
+_STORY_WORDS = frozenset("article entry post story".split())
 _LANDMARKS = ("article", "main", "h1")
 _PUNCTUATION = ".,;:!?。、，！？।؟،"
 
@@ -74,6 +75,7 @@ class _Path:
     parent: "_Path | None"
     furniture: bool = False
     in_article: bool = False
+    in_story: bool = False
     in_header: bool = False
     repeated: bool = False
     nodes: int = 0
@@ -84,8 +86,8 @@ class _Path:
 
     @property
     def eligible(self) -> bool:
-        """Whether the path may be content. Of an article's own header only the headings are."""
-        title = self.in_article and self.tag in HEADINGS
+        """Whether the path may be content. Of a story's own header only the headings are."""
+        title = self.in_story and self.tag in HEADINGS
         return not self.furniture and (title or not self.in_header)
 
 
@@ -123,6 +125,7 @@ def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]
                 parent,
                 furniture=parent.furniture or marked and not wraps,
                 in_article=parent.in_article or tag == "article",
+                in_story=parent.in_story or tag == "main" or bool(words & _STORY_WORDS),
                 in_header=parent.in_header or "header" in words and not wraps,
             )
         path_of[element] = steps[step]

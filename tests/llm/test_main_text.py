@@ -25,7 +25,8 @@ LAYOUTS = {
         <section id="comments">{f"<article><p>{REMARK * 9}</p></article>" * 5}</section></main>
         <aside><p>{REMARK}</p></aside><footer>All rights reserved.</footer>""",
     "named containers": f"""<div class="cookieNotice"><p>{REMARK * 4}</p></div>
-        <div class="page has-sidebar"><div class="post"><h1>Harbour</h1><div class="text">{BODY}
+        <div class="page has-sidebar"><div class="post">
+        <div class="post-header"><h1>Harbour</h1><p>By Ann</p></div><div class="text">{BODY}
         <div class="ad_slot">Buy now.</div></div></div>
         <div id="sidebar2"><p>{REMARK}</p></div></div>""",
     "nameless containers": f"""<div class=a>{MENU}</div><div class=b><h1>Harbour</h1>{BODY}
