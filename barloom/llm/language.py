@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.documents import with_fields
@@ -81,21 +81,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of at most ``max_rows`` different texts.
 
-    Each language gets an equal share of the sample, and a hash of the text picks its rows, so the
-    model depends on neither the order nor the partitioning of the input. Rows without a language or
-    without a letter are not used, and copies count once.
+    Each language gets an equal share of the sample's seats. A hash of the text deals its rows to
+    these seats and picks one for each, so the model depends on neither the order nor the
+    partitioning of the input. Rows without a language or a letter are not used; copies count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     known = labelled.agg(F.count_distinct("lang")).first()[0]
     if known > max_rows:
         raise ValueError(f"{known} languages cannot be learned from {max_rows} rows")
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw", rank.alias("rank"))
-    last_draws = drawn.where(F.col("rank") <= max_rows // max(known, 1)).groupBy("lang").max("draw")
-    limits = [F.lit(value) for row in last_draws.collect() for value in row]
-    limit = F.create_map(*limits).cast("map<string, long>")[F.col("lang")]
-    sample = usable.where(F.col("draw") <= limit).distinct()
+    seat = F.pmod("draw", F.lit(max_rows // max(known, 1)))
+    drawn = usable.groupBy("lang", seat).agg(F.min("draw").alias("draw"))
+    sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "semi").distinct()
     rows = sample.mapInArrow(_examples, "lang string, draw long, places binary, values binary")
     table = rows.toArrow().sort_by([("draw", "ascending"), ("places", "ascending")])
 
@@ -154,7 +151,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The training examples of sampled documents."""
     for batch in batches:
         rows = []
-        for lang, text, draw in zip(*batch.to_pydict().values()):
+        for lang, text, draw in zip(*batch.select(["lang", "text", "draw"]).to_pydict().values()):
             words = text.split()
             starts = [draw % max(len(words) - length + 1, 1) for length in _SHORT_RUNS]
             runs = [" ".join(words[at : at + length]) for at, length in zip(starts, _SHORT_RUNS)]
