@@ -189,7 +189,7 @@ def _samples_of_crowds(entries: DataFrame, block_shingles: int, scratch: Scratch
     """
     crowded = scratch.save(
         entries.groupBy("bucket")
-        .agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
+        .agg(F.expr(f"ceil(sum(least(weight / {block_shingles}, 1))) AS blocks"))
         .where("blocks > 2")
     )
     dealings = "array(pmod(xxhash64(id, 0), blocks), blocks + pmod(xxhash64(id, 1), blocks))"

@@ -92,7 +92,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 def _best_in_block(
     queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int, k: int
 ) -> tuple[pa.Table, np.ndarray]:
-    """Each query's best ``k`` of a block, and any that tie with them; also their places in it."""
+    """Each query's best ``k`` hits in a block, and their places in it."""
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     asked, held = (as_matrix(side["embedding"], dimension) for side in (queries, rows))
     wanted = query_ids[:, None] != ids
@@ -106,6 +106,10 @@ def _best_in_block(
     scores = np.zeros(len(query))
     for one, other in zip(asked.T.copy(), held.T.copy()):
         scores += one[query] * other[row]
+    if np.bincount(query).max(initial=0) > k:
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        best = np.lexsort((ids[row], -scores, query))[rank < k]
+        query, row, scores = query[best], row[best], scores[best]
     return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores}), row
 
 

@@ -22,14 +22,16 @@ def tiles(
 ) -> GroupedData:
     """Group the entries so that each pair that needs comparing faces each other in one tile.
 
-    Without ``among_members``, members need comparing only with entries that are not members.
+    An entry heavier than ``block_weight`` counts as one block. Without ``among_members``, members
+    need comparing only with entries that are not members.
     """
     # A pair that needs comparing holds a member, and also an entry outside the largest label.
     # The lighter of these two sets is the active one: each tile has an active block.
     by_members = "members <= total - largest.weight" if among_members else "true"
     active_weight = f"IF({by_members}, members, total - largest.weight)"
     crowded = scratch.save(
-        entries.groupBy("bucket", "settled")
+        entries.withColumn("weight", F.least("weight", F.lit(block_weight)))
+        .groupBy("bucket", "settled")
         .agg(F.expr("sum(weight) AS weight"), F.expr("sum(IF(member, weight, 0)) AS members"))
         .groupBy("bucket")
         .agg(

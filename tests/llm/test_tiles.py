@@ -53,6 +53,10 @@ def test_a_settled_crowd_is_shipped_once(spark):
     assert sum(map(len, tiles_of(spark, entries))) < 2 * len(entries)
 
 
+def test_very_heavy_entries_are_not_sent_to_empty_blocks(spark):
+    assert sum(map(len, tiles_of(spark, [(0, n, 10**6, True, None) for n in range(3)]))) <= 9
+
+
 def test_first_linked():
     links = np.random.default_rng(0).integers(0, 300, (200, 2))
     expected = least_reachable(range(300), links.tolist())

@@ -98,6 +98,12 @@ def test_search_among_crowds_and_unequal_lengths(spark, crowd):
     assert recall_of(rows_of(found), crowd, range(0, len(crowd), 5), 10) >= 0.9
 
 
+def test_ties_between_different_vectors_go_to_the_smaller_id(spark):
+    rows = vectors(spark, np.eye(100))
+    found = nearest_neighbours(rows.where("vec_id = 1"), rows, 3, recall=1, tables=1)
+    assert rows_of(found) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
+
+
 def test_odd_rows_in_a_search_with_fewer_vectors_than_wanted(spark):
     rows = [(6, [1.0, 0.0]), *[(7, [2.0])] * 2, (8, [2.0, 5.0]), (9, [-1.0, 0.5]), (None, [9.0])]
     odd = with_clashing_columns(frame(spark, VECTORS, [*enumerate(UNUSABLE), *rows]))
