@@ -19,16 +19,15 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def in_id_range(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The rows between the least and the greatest wanted id.
+def id_range(wanted: DataFrame, id_column: str) -> Column:
+    """The condition that an id lies between the least and the greatest wanted one.
 
     Ids rise with arrival, so this lets a scan skip the files of other nights.
     """
-    low, high = wanted.agg(F.min(id_column), F.max(id_column)).first()
-    return rows.where(F.col(id_column).between(low, high))
+    return F.col(id_column).between(*wanted.agg(F.min(id_column), F.max(id_column)).first())
 
 
 def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The rows that have a wanted id, read from :func:`in_id_range` only."""
-    in_range = in_id_range(rows, wanted, id_column)
+    """The rows that have a wanted id. Only their :func:`id_range` is read."""
+    in_range = rows.where(id_range(wanted, id_column))
     return in_range.join(wanted.select(id_column), id_column, "semi").select(*rows.columns)

@@ -17,7 +17,6 @@ from barloom.operators.checks import enforce
 from barloom.plans import shared
 from barloom.session import side_by_side
 from barloom.sources.inputs import read_table, read_tables, table_path
-from barloom.sources.scratch import materialized
 from barloom.warehouse import gates, loading, publishing, reporting
 from barloom.warehouse.layout import Warehouse
 
@@ -144,16 +143,15 @@ def incremental_mart_refresh(
         fetches, bars = read_tables(spark, data_dir, "price_fetches", "delivered_bars")
         macro, pairs = shared.staged_macro(spark, data_dir), shared.watched_pairs(spark, data_dir)
         # The marts have their own record, since other jobs merge deliveries without updating them.
-        with materialized(gates.untaken(warehouse, "mart_fetches", fetches)) as new:
-            fetches = gates.among(fetches, "mart_fetches", new)
-            _, landed, cuts = side_by_side(
-                spark,
-                start,
-                lambda: loading.admit_prices(warehouse, fetches, bars),
-                lambda: arrival_batches(fetches, batches),
-            )
-            for batch in map(landed.where, cuts):
-                loading.merge_bars(warehouse, batch)
-                publishing.update_marts(warehouse, batch, prices_in, macro, pairs)
-            gates.mark_taken(warehouse, "mart_fetches", new)
+        new = gates.untaken(warehouse, "mart_fetches", fetches)
+        _, landed, cuts = side_by_side(
+            spark,
+            start,
+            lambda: loading.admit_prices(warehouse, new, bars),
+            lambda: arrival_batches(new, batches),
+        )
+        for batch in map(landed.where, cuts):
+            loading.merge_bars(warehouse, batch)
+            publishing.update_marts(warehouse, batch, prices_in, macro, pairs)
+        gates.mark_taken(warehouse, "mart_fetches", new)
     return with_decimals_as_doubles(warehouse.mart("fct_volatility").read())

@@ -39,32 +39,41 @@ def daily_run(
         if strict:
             enforce(report)
 
-    with reporting.alerting_step(warehouse, "load_deliveries", as_of):
-        fetches, bars, payloads = map(read, ["price_fetches", "delivered_bars", "macro_payloads"])
-        tickers, series = read("instruments"), read("macro_series")
-        side_by_side(
-            spark,
-            lambda: loading.load_prices(warehouse, fetches, bars, lambda: read("raw_prices")),
-            lambda: loading.load_macro(warehouse, payloads, series, lambda: read("raw_macro")),
-        )
-
-    with reporting.alerting_step(warehouse, "check_stored_prices", as_of):
+    @reporting.alerting_step(warehouse, "check_stored_prices", as_of)
+    def check_stored_prices() -> None:
         stored = {"raw_prices": warehouse.prices.read()}
         checks = [suites.raw_price_suite(as_of, tickers)]
         gaps = audits.manifest_gaps(warehouse.manifest.read(), tickers)
-        report, _ = side_by_side(
+        recent = warehouse.prices.read_from(as_of - timedelta(days=ANOMALY_LOOKBACK_DAYS))
+        report, pages, _ = side_by_side(
             spark,
             lambda: reporting.write_report(warehouse, "raw_prices", stored, checks, as_of),
+            lambda: alerts.paged_anomaly_alerts(alerts.recent_anomalies(recent, as_of), as_of),
             lambda: warehouse.save("reports/manifest_gaps", gaps),
         )
-        recent = warehouse.prices.read_from(as_of - timedelta(days=ANOMALY_LOOKBACK_DAYS))
-        anomalies = alerts.recent_anomalies(recent, as_of)
-        alert_on(report, alerts.paged_anomaly_alerts(anomalies, as_of))
+        alert_on(report, pages)
 
-    with reporting.alerting_step(warehouse, "publish_models", as_of):
+    @reporting.alerting_step(warehouse, "publish_models", as_of)
+    def publish_models() -> None:
         prices = publishing.publish_staging(warehouse, staging.PRICES, warehouse.prices.path)
         macro = publishing.publish_staging(warehouse, staging.MACRO, warehouse.macro.path)
-        publishing.rebuild_marts(warehouse, prices, macro, shared.watched_pairs(spark, data_dir))
+        publishing.rebuild_marts(warehouse, prices, macro, pairs)
+
+    with reporting.alerting_step(warehouse, "load_deliveries", as_of):
+        fetches, bars, payloads = map(read, ["price_fetches", "delivered_bars", "macro_payloads"])
+        tickers, series = read("instruments"), read("macro_series")
+        pairs, *_ = side_by_side(
+            spark,
+            lambda: shared.watched_pairs(spark, data_dir),
+            lambda: loading.load_prices(warehouse, fetches, bars, lambda: read("raw_prices")),
+            lambda: loading.load_macro(warehouse, payloads, series, lambda: read("raw_macro")),
+        )
+
+    if strict:
+        check_stored_prices()
+        publish_models()
+    else:
+        side_by_side(spark, check_stored_prices, publish_models)
 
     with reporting.alerting_step(warehouse, "check_models", as_of):
         alert_on(reporting.check_published_models(warehouse, tickers, series, as_of))

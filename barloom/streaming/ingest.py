@@ -40,14 +40,16 @@ class StoredPrices(FetchedBars):
 
     def settle(self) -> None:
         """Also record fetches without bars as empty, and withdraw that once their bars came."""
-        unloaded = gates.untaken(self.warehouse, "price_fetches", self.fetches())
+        fetches = self.fetches()
         super().settle()
-        answered = self.answered.read().withColumn("reason", F.lit("empty"))
-        entry = ["delivery_id", "reason"]
-        months = self.rejections.periods_of(self.rejections.read().join(answered, entry, "semi"))
-        self.rejections.replace(months, self.rejections.read(months).join(answered, entry, "anti"))
-        silent = unloaded.join(answered, "delivery_id", "anti").toDF("fetch_id", "run_date")
-        judged = self.fetches().join(silent, "fetch_id").withColumn("verdict", F.lit("empty"))
+        months = self.answered.periods_of(gates.listing("price_fetches", fetches))
+        answered = self.answered.read(months).withColumn("reason", F.lit("empty"))
+        entry, recorded = ["delivery_id", "reason"], self.rejections
+        outdated = recorded.periods_of(recorded.read(months).join(answered, entry, "semi"))
+        recorded.replace(outdated, recorded.read(outdated).join(answered, entry, "anti"))
+        unloaded = gates.untaken(self.warehouse, "price_fetches", fetches)
+        silent = unloaded.join(answered, F.expr("fetch_id = delivery_id"), "anti")
+        judged = silent.selectExpr("*", "date(extracted_at) AS run_date", "'empty' AS verdict")
         gates.record_rejections(self.warehouse, "price_fetches", judged)
 
     def read(self) -> DataFrame:

@@ -18,13 +18,19 @@ _FEEDS = {
 }
 
 
-def untaken(warehouse: Warehouse, feed: str, deliveries: DataFrame) -> DataFrame:
-    """The ``delivery_id`` and ``run_date`` of the deliveries that no earlier load has taken."""
+def listing(feed: str, deliveries: DataFrame) -> DataFrame:
+    """The ``delivery_id`` and ``run_date`` of a feed's deliveries."""
     id_column = _FEEDS[feed][0]
-    ids = deliveries.selectExpr(f"{id_column} AS delivery_id", "date(extracted_at) AS run_date")
-    taken = warehouse.taken(feed)
-    months = taken.periods_of(ids) if taken.periods() else []
-    return ids.join(taken.read(months), "delivery_id", "anti")
+    return deliveries.selectExpr(f"{id_column} AS delivery_id", "date(extracted_at) AS run_date")
+
+
+def untaken(warehouse: Warehouse, feed: str, deliveries: DataFrame) -> DataFrame:
+    """The deliveries that no earlier load has taken."""
+    taken, id_column = warehouse.taken(feed), _FEEDS[feed][0]
+    if not taken.periods():
+        return deliveries
+    done = taken.read(taken.periods_of(listing(feed, deliveries)))
+    return deliveries.join(done.selectExpr(f"delivery_id AS {id_column}"), id_column, "anti")
 
 
 def among(rows: DataFrame, feed: str, listed: DataFrame) -> DataFrame:
@@ -33,9 +39,9 @@ def among(rows: DataFrame, feed: str, listed: DataFrame) -> DataFrame:
     return with_ids(rows, listed.select(F.col("delivery_id").alias(id_column)), id_column)
 
 
-def mark_taken(warehouse: Warehouse, feed: str, listed: DataFrame) -> None:
+def mark_taken(warehouse: Warehouse, feed: str, deliveries: DataFrame) -> None:
     """Note that deliveries are done with. A load does this last, so a stop only repeats work."""
-    warehouse.taken(feed).append_new(listed, ["delivery_id"])
+    warehouse.taken(feed).append_new(listing(feed, deliveries), ["delivery_id"])
 
 
 def record_rejections(

@@ -26,7 +26,7 @@ from barloom.warehouse.layout import Warehouse
 class Feed:
     """One kind of delivery and the table that it goes to.
 
-    ``admit`` gates and lands some of the ``deliveries``, and returns the rows for ``merge``.
+    ``admit`` gates and lands some of the ``deliveries``, and returns their rows for ``merge``.
     """
 
     name: str
@@ -85,7 +85,8 @@ def load_start(warehouse: Warehouse, feeds: Sequence[Feed], as_of: date) -> None
 def _load(warehouse: Warehouse, feed: Feed, as_of: date, notes: str) -> DataFrame:
     """Do one feed's part of a start, or what is left of it, and return its entry."""
     due = feed.deliveries.where(F.to_date("extracted_at") <= as_of)
-    claim = warehouse.save_once(f"{notes}/deliveries", gates.untaken(warehouse, feed.kind, due))
+    new = gates.listing(feed.kind, gates.untaken(warehouse, feed.kind, due))
+    claim = warehouse.save_once(f"{notes}/deliveries", new)
     taken = gates.among(feed.deliveries, feed.kind, claim)
     rows = feed.admit(taken)
 
@@ -97,7 +98,7 @@ def _load(warehouse: Warehouse, feed: Feed, as_of: date, notes: str) -> DataFram
         keys.selectExpr("count(*) - count(known) AS inserted_keys", "count(known) AS matched_keys"),
     )
     feed.merge(rows)
-    gates.mark_taken(warehouse, feed.kind, claim)
+    gates.mark_taken(warehouse, feed.kind, taken)
 
     def total(frame: DataFrame, sql: str = "count(*)") -> Column:
         return frame.selectExpr(sql).scalar()

@@ -11,7 +11,7 @@ from barloom.functions.numbers import with_finite_numbers
 from barloom.models.bars import BEFORE_ANY_DELIVERY, judge_fetches
 from barloom.models.payloads import judge_payloads, labelled
 from barloom.operators.checks import QualityError
-from barloom.operators.rows import in_id_range
+from barloom.operators.rows import id_range
 from barloom.operators.upsert import replace_keys, upsert
 from barloom.schemas import ACTIONS, MACRO_COLUMNS, MACRO_KEY, OHLCV, PRICE_COLUMNS, PRICE_KEY
 from barloom.session import side_by_side
@@ -136,14 +136,17 @@ def admit_prices(
     def record() -> None:
         gates.record_rejections(warehouse, "price_fetches", judged, strict)
 
-    bars = in_id_range(bars, fetches, "fetch_id")
+    earlier_runs = set(warehouse.landed_prices.periods())
+    in_range = id_range(fetches, "fetch_id")
+    bars = bars.where(in_range)
     with materialized(judge_fetches(fetches, bars).drop("bar_count")) as judged:
         if strict:
             record()
             run_dates = land()
         else:
             run_dates, _ = side_by_side(warehouse.spark, land, record)
-    return warehouse.landed_prices.read(run_dates).join(fetches, "fetch_id", "semi")
+    landed = warehouse.landed_prices.read(run_dates).where(in_range)
+    return landed.join(fetches, "fetch_id", "semi") if earlier_runs & set(run_dates) else landed
 
 
 def admit_macro(warehouse: Warehouse, payloads: DataFrame, strict: bool = False) -> DataFrame:
@@ -162,9 +165,11 @@ def admit_macro(warehouse: Warehouse, payloads: DataFrame, strict: bool = False)
     def record() -> None:
         gates.record_rejections(warehouse, "macro_payloads", judged)
 
+    earlier_runs = set(warehouse.landed_macro.periods())
     with materialized(judge_payloads(payloads)) as judged:
         run_dates, _ = side_by_side(warehouse.spark, land, record)
-    return warehouse.landed_macro.read(run_dates).join(payloads, "payload_id", "semi")
+    landed = warehouse.landed_macro.read(run_dates)
+    return landed.join(payloads, "payload_id", "semi") if earlier_runs & set(run_dates) else landed
 
 
 def load_prices(
@@ -175,15 +180,14 @@ def load_prices(
     strict: bool = False,
 ) -> None:
     """Take the new price deliveries through the gate and the landing zone into the stored table."""
-    with materialized(gates.untaken(warehouse, "price_fetches", fetches)) as new:
-        fetches = gates.among(fetches, "price_fetches", new)
-        landed, _ = side_by_side(
-            warehouse.spark,
-            lambda: admit_prices(warehouse, fetches, bars, strict),
-            lambda: start_prices(warehouse, snapshot),
-        )
-        merge_bars(warehouse, landed)
-        gates.mark_taken(warehouse, "price_fetches", new)
+    new = gates.untaken(warehouse, "price_fetches", fetches)
+    landed, _ = side_by_side(
+        warehouse.spark,
+        lambda: admit_prices(warehouse, new, bars, strict),
+        lambda: start_prices(warehouse, snapshot),
+    )
+    merge_bars(warehouse, landed)
+    gates.mark_taken(warehouse, "price_fetches", new)
 
 
 def load_macro(
@@ -194,16 +198,17 @@ def load_macro(
     Fails if no configured series has answered at all, or if there are new answers and none passes.
     """
     payloads = labelled(payloads, series)
-    with materialized(gates.untaken(warehouse, "macro_payloads", payloads)) as new:
-        if new.isEmpty() and payloads.isEmpty() and not series.isEmpty():
-            raise QualityError("Every configured macro series failed: none answered")
-        landed, _ = side_by_side(
-            warehouse.spark,
-            lambda: admit_macro(warehouse, gates.among(payloads, "macro_payloads", new), True),
-            lambda: start_macro(warehouse, snapshot),
-        )
-        warehouse.macro.merge(landed, with_observations)
-        gates.mark_taken(warehouse, "macro_payloads", new)
+    new = gates.untaken(warehouse, "macro_payloads", payloads)
+    landed, _, unanswered = side_by_side(
+        warehouse.spark,
+        lambda: admit_macro(warehouse, new, strict=True),
+        lambda: start_macro(warehouse, snapshot),
+        lambda: payloads.isEmpty() and not series.isEmpty(),
+    )
+    if unanswered:
+        raise QualityError("Every configured macro series failed: none answered")
+    warehouse.macro.merge(landed, with_observations)
+    gates.mark_taken(warehouse, "macro_payloads", new)
 
 
 def restore_prices(warehouse: Warehouse, snapshot: DataFrame, last_run: date) -> DataFrame:

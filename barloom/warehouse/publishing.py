@@ -87,6 +87,8 @@ def update_marts(
     """
     changed = changed.select("date", F.expr(CLEAN_TICKER_SQL).alias("ticker"))
     months = warehouse.prices.periods_of(changed)
+    if not months:
+        return
     stored = warehouse.calendar("stg_prices")
     stored.replace_months(months, incremental.calendar_of(prices_in(months)))
     with (
@@ -116,7 +118,9 @@ def update_marts(
 def _update_correlations(warehouse: Warehouse, calendar: DataFrame, pairs: DataFrame) -> None:
     """A pair's windows count the dates both tickers share, so its reach is found separately."""
     reach = ROLLING_WINDOW - 1
-    shared = incremental.pair_calendar(calendar, pairs)
+    members = pairs.withColumn("ticker", F.explode(F.array(*PAIR)))
+    touched = members.join(calendar.where("changed > 0"), "ticker", "semi").select(*PAIR).distinct()
+    shared = incremental.pair_calendar(calendar, touched)
     with materialized(incremental.months_to_read(shared, PAIR, reach)) as plan:
         returns = warehouse.mart("fct_daily_returns").read(incremental.listed_months(plan))
         fresh = marts.correlations(marts.matched_in_months(returns, plan))

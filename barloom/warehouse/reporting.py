@@ -1,6 +1,7 @@
 """Quality reports and the alert outbox."""
 
 import logging
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -15,6 +16,9 @@ from barloom.warehouse.layout import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Steps that run side by side take turns at the outbox, since a table has one writer at a time.
+_OUTBOX_WRITER = threading.Lock()
+
 
 def write_report(
     warehouse: Warehouse,
@@ -58,7 +62,8 @@ def audit_marts(warehouse: Warehouse, tickers: suites.Universe, as_of: date) ->
 
 def queue_alerts(warehouse: Warehouse, *batches: DataFrame) -> None:
     """Add alerts to the outbox, except those it holds for that run date. Nothing is sent."""
-    warehouse.outbox.append_new(alerts.with_payloads(*batches), ["run_date", "kind", "subject"])
+    with _OUTBOX_WRITER:
+        warehouse.outbox.append_new(alerts.with_payloads(*batches), ["run_date", "kind", "subject"])
 
 
 @contextmanager
