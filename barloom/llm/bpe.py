@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding of documents, equal to those of the ``tokenizers`` library.
 
-Every function maps rows to rows without a shuffle, one result for each input row, also for repeated
-rows and null ids. A null text has no tokens. ``carry`` names the columns that are passed through;
-others are ignored, and one that has the name of a result is replaced by it. The tokenizer file is
-read once, where the job is started, and sent to the executors.
+Every function gives one result for each input row, without a shuffle: also for repeated rows and
+null ids, and none for an empty table. A null or empty text has no tokens, a text or word of any
+length is encoded whole, and of merges with equal rank the leftmost goes first. ``carry`` names the
+columns that are passed through; others are ignored, and one that has the name of a result is
+replaced by it. The tokenizer file is read where the job is started, and sent to the executors.
 """
 
 import os

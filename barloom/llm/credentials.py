@@ -6,8 +6,10 @@ lies within ``reach`` characters in the same scope, and one of the two is a secr
 end at blank lines and before ``[section]`` headings.
 
 Spans are counted in code points, from 0, with an exclusive end. They cover the value alone, not the
-name that it is assigned to. A null text is empty. Every input row gets its result, also repeated
-rows and rows without an id; columns other than ``doc_id`` and ``text`` are not read.
+name that it is assigned to; spans that start together follow the order of ``DETECTORS``. A null
+text is empty, and one of any length is scanned whole. Every input row gets its result, also
+repeated rows and rows without an id, and no rows give no rows. Columns other than ``doc_id`` and
+``text`` are not read, whatever their names.
 """
 
 from typing import NamedTuple

@@ -3,7 +3,7 @@
 A vector is unusable if it is null, empty or zero, or holds a null or non-finite component. Vectors
 of different lengths are compared as if the shorter ones ended in zeros. Rows without a ``vec_id``
 are left out, and rows that share one count once, with the greatest of their usable vectors.
-Other columns are ignored.
+Other columns are ignored, whatever their names.
 """
 
 from collections.abc import Iterator

@@ -12,7 +12,8 @@ Words are runs of anything but ASCII white space, with A to Z in lower case. A d
 its distinct runs of ``shingle_words`` words, compared by 64-bit hashes; a shorter text is one
 shingle. A null or wordless text has an empty set, which links with nothing. A similarity equal to
 the threshold links. Rows without a ``doc_id`` are left out. Rows that share one count as a single
-document with the greatest of their texts. Other columns are ignored; no rows give no rows.
+document with the greatest of their texts. Texts of any length are read whole. Other columns are
+ignored, whatever their names, and no rows give no rows.
 """
 
 from fractions import Fraction

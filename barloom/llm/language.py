@@ -5,6 +5,7 @@ text. The machines of a family see only its own languages, so their weights go t
 that tell close relatives apart.
 """
 
+import logging
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from barloom.llm.documents import with_fields
 from barloom.llm.svm import Example, OneVersusOne
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # ISO 639-1 codes by language family. Any other label is a family of its own.
@@ -95,6 +98,8 @@ def fit_language_model(
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "semi").distinct()
     rows = sample.mapInArrow(_examples, "lang string, draw long, places binary, values binary")
     table = rows.toArrow().sort_by([("draw", "ascending"), ("places", "ascending")])
+    if not len(table):
+        logger.warning("No labelled text to learn from; every language will be %s", UNDETERMINED)
 
     family_of = {lang: family for family, members in families.items() for lang in members}
     by_family = defaultdict(lambda: defaultdict(list))
@@ -111,8 +116,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, to every row. Only ``text`` is read.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has
-    learned nothing. Ties go to the first language by name. Repeated rows stay, and columns that
-    have the name of a result are replaced. There is no shuffle.
+    learned nothing. Texts of any length are read whole, and ties go to the first family and
+    language by name. Repeated rows stay, no rows give no rows, and columns that have the name of a
+    result are replaced. There is no shuffle.
     """
     verdict = _verdict(model)
     return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})

@@ -44,7 +44,7 @@ def drop_recurring_lines(
     Returns all rows and columns, with the remaining lines as ``text``, the number of lines before
     as ``n_lines`` and the number removed as ``n_dropped``; columns of these names are replaced.
     A null text stays null and has no lines; an empty one has one blank line. A text that loses all
-    its lines becomes empty.
+    its lines becomes empty. Texts and lines of any length are read whole; no rows give no rows.
 
     In a large family of copies every line recurs. With ``keep_originals`` such a family keeps one
     text: that of the document with the least id, and its exact copies, keep the lines that they are

@@ -53,8 +53,10 @@ def extract_main_text(
     """The ``carry`` columns of every row, the main ``text`` of its ``html``, and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. A null page, or one without content, gives an empty text. Pages are judged
-    one by one, without a shuffle, so repeated rows and null ids pass. Other columns are ignored.
+    joined by line feeds. A null or empty page, or one without content, gives an empty text. Pages
+    of any length are read whole, and of paths that tie the first in the page is the best. Pages are
+    judged one by one, without a shuffle, so repeated rows and null ids pass and no rows give no
+    rows. Other columns are ignored, whatever their names.
     """
 
     @F.arrow_udf("string")

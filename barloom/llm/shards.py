@@ -101,9 +101,10 @@ def write_shards(
     only when it is complete, and a retried task writes the same bytes. The shards are made in so
     many ``waves``; each reads all tokens again, but shuffles only its own share of them.
 
-    A null or empty text adds nothing to the stream. Repeated rows and rows without a ``doc_id`` are
-    written like any other, in the order of their tokens. Other columns are ignored. Without any
-    tokens there are no shards.
+    A null or empty text adds nothing to the stream, and a long one runs on through as many
+    sequences as it needs. Repeated rows and rows without a ``doc_id`` are written like any other;
+    where ids tie, the tokens decide the order. Other columns are ignored, whatever their names.
+    Without any tokens, as for an empty table, there are no shards.
     """
     spark = docs.sparkSession
     if min(sequence_length, shard_sequences, waves) < 1:
