@@ -1,7 +1,8 @@
 """From raw documents to packed training contexts, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
-extra ones included, with ``n_chars`` following the text. An empty table passes through as empty.
+extra ones of any name included, with ``n_chars`` following the text. Every stage reads texts of any
+length whole, settles ties as its operator does, and passes an empty table on as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
