@@ -12,6 +12,7 @@ repeated rows and rows without an id, and no rows give no rows. Columns other th
 ``text`` are not read, whatever their names.
 """
 
+from codecs import BOM_UTF32_BE
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,13 +102,29 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", reach: int =
         .groupBy("key")
         .agg(F.expr(f"sort_array(collect_list({gap})) AS gaps"), F.max("end").alias("tail"))
     )
-    kept = F.expr(
-        """array_append(
-            transform(gaps, gap -> substr(document.text, gap.first + 1, gap.start - gap.first)),
-            substr(document.text, tail + 1))"""
-    )
-    redacted = F.coalesce(F.array_join(kept, placeholder), "document.text")
-    return with_fields(beside_documents(docs, gaps), text=redacted)
+    kept = _cut_out(F.col("document.text"), F.col("gaps"), F.col("tail"))
+    redacted = F.when(F.col("gaps").isNotNull(), F.array_join(kept, placeholder))
+    return with_fields(beside_documents(docs, gaps), text=F.coalesce(redacted, "document.text"))
+
+
+def _cut_out(text: Column, gaps: Column, tail: Column) -> Column:
+    """The pieces of a text from each gap's ``first`` to its ``start``, and from ``tail`` on.
+
+    ``substr`` walks a string from its beginning, which would take quadratic time on a long text
+    with many secrets. In UTF-32 every code point has four bytes, so each piece is found at once.
+    """
+
+    def pieces(wide: Column) -> Column:
+        def piece(first: Column, stop: Column) -> Column:
+            cut = F.substr(wide, 4 * first + 1, 4 * (stop - first))
+            # Decoding swallows one leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
+
+        between = F.transform(gaps, lambda gap: piece(gap["first"], gap["start"]))
+        return F.array_append(between, piece(tail, F.length(text)))
+
+    # As the argument of a lambda, the text is encoded once and not again for every piece.
+    return F.transform(F.array(F.encode(text, "UTF-32")), pieces)[0]
 
 
 def _reported(docs: DataFrame, reach: int) -> DataFrame:

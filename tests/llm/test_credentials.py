@@ -83,12 +83,19 @@ def test_redaction_covers_overlapping_spans_once(spark):
         None: None,
         "nothing here": "nothing here",
         ACCESS_ID: "[SECRET]",
+        f"\ufeff{ACCESS_ID}\ufeff\x00{ACCESS_ID}\ufffe": "\ufeff[SECRET]\ufeff\x00[SECRET]\ufffe",
         f'😀 token = "x{"0f" * 12}x" and\n\n{ACCESS_ID}.': '😀 token = "[SECRET]" and\n\n[SECRET].',
     }
     redacted = credentials.redact_secrets(with_clashing_columns(texts(spark, cases)))
     assert rows_of(redacted) == [(*row, *CLASHING) for row in enumerate(cases.values())]
 
 
+def test_redaction_of_a_long_text_full_of_secrets(spark):
+    log = "".join(f"é😀 commit {number:040x} done\n" for number in range(60_000))
+    (redacted,) = credentials.redact_secrets(texts(spark, [log])).collect()
+    assert redacted.text == "é😀 commit [SECRET] done\n" * 60_000
+
+
 def test_no_python_runs_on_the_executors(spark):
     linked = credentials._corroborated(credentials._parts(texts(spark, ["text"])), 256)
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(linked))
