@@ -21,22 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.furniture import find_furniture, naming_words, without_announced
 from barloom.llm.markup import HEADINGS, PROSE, Block, Element, read_blocks
 
-# Elements, and words in a class, id or role, that mark page furniture.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright discussion
-    disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-
-# Class names that start like this describe their element instead of naming it: "has-sidebar".
-_MODIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
 _STORY_WORDS = frozenset("article entry post story".split())
-_LANDMARKS = ("article", "main", "h1")
 _PUNCTUATION = ".,;:!?。、，！？।؟،"
 
 # What remains of a score outside a page's article, and after a step through an unrelated container.
@@ -98,7 +86,7 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     elements, blocks = read_blocks(html)
     path_of = _paths(elements, blocks)
     paths = list(dict.fromkeys(path_of.values()))
-    blocks = [block for block in blocks if path_of[block.element].eligible]
+    blocks = [block for block in without_announced(blocks) if path_of[block.element].eligible]
     route = [path_of[block.element] for block in blocks]
     _measure(blocks, route)
     _fuse_ratios(paths)
@@ -113,19 +101,18 @@ def main_text(html: str, threshold: float = 0.35) -> str:
 
 def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """The path of each element, parents first."""
-    wrappers = _wrappers(elements, blocks)
+    furniture, wrappers = find_furniture(elements, blocks)
     root, *others = elements
     path_of, steps = {root: _Path(root.tag, None)}, {}
     for element in others:
-        parent, tag, wraps = path_of[element.parent], element.tag, element in wrappers
-        if (step := (parent, tag, element.names, wraps)) not in steps:
-            naming = (name for name in element.names if not name.startswith(_MODIFIERS))
-            words = {tag, *"-".join(naming).split("-")}
-            marked = tag in FURNITURE_TAGS or tag not in HEADINGS and bool(words & FURNITURE_WORDS)
+        parent, tag = path_of[element.parent], element.tag
+        marked, wraps = element in furniture, element in wrappers
+        if (step := (parent, tag, element.names, marked, wraps)) not in steps:
+            words = naming_words(tag, element.names)
             steps[step] = _Path(
                 tag,
                 parent,
-                furniture=parent.furniture or marked and not wraps,
+                furniture=parent.furniture or marked,
                 in_article=parent.in_article or tag == "article",
                 in_story=parent.in_story or tag == "main" or bool(words & _STORY_WORDS),
                 in_header=parent.in_header or "header" in words and not wraps,
@@ -134,27 +121,6 @@ def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]
     return path_of
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements that are no furniture whatever they are called, like a form around a whole page.
-
-    They hold a landmark of the article and most of the page's text.
-    """
-    held = Counter()
-    for block in blocks:
-        held[block.element] += len(block.text) - block.linked
-    for element in reversed(elements):
-        held[element.parent] += held[element]
-    wrappers = set()
-    for tag in _LANDMARKS:
-        element = next((element for element in elements if element.tag == tag), None)
-        own = held[element] if tag == "h1" else 0
-        while element:
-            if 2 * (held[element] - own) > held[elements[0]]:
-                wrappers.add(element)
-            element = element.parent
-    return wrappers
-
-
 def _is_link(block: Block) -> bool:
     """Whether a block is little more than a link. A title may link to its own page."""
     return block.linked >= 0.7 * len(block.text) and block.element.tag != "h1"

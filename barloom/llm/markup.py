@@ -19,6 +19,13 @@ _BLOCKS = PROSE | frozenset(
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("body head html".split())
+_LISTINGS = ("dl", "ol", "table", "ul")
+
+# Words in a class or id that mark an advert, and classes for text that only screen readers speak.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert advertisement adverts sponsor sponsored".split()
+)
+_UNSEEN_NAMES = frozenset("screen-reader-text sr-only visually-hidden".split())
 
 # Start tags that end an open element whose end tag may be left out.
 _ENDS = {
@@ -43,7 +50,7 @@ _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role."""
+    """A block-level element. ``names`` are the words of its class, id, role and labels."""
 
     tag: str
     names: tuple[str, ...]
@@ -86,10 +93,22 @@ def _decoded(raw: str) -> str:
 def _describe(attributes: str) -> tuple[tuple[str, ...], bool, bool]:
     """The words that name an element, whether it is hidden, and whether it leads somewhere."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    # A longer label is a phrase, whose single words say nothing about the element.
+    if (label := values.get("aria-label", "")).isalpha():
+        naming += f" {label}"
     names = tuple(re.sub(r"(?<=[a-z])(?=[A-Z])|[\d_]+", "-", naming).lower().split())
-    hidden = "hidden" in values or bool(_UNSEEN_STYLE.search(values.get("style", "")))
-    return names, hidden or values.get("aria-hidden") == "true", "href" in values
+    hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or bool(_UNSEEN_STYLE.search(values.get("style", "")))
+        or not _UNSEEN_NAMES.isdisjoint(names)
+    )
+    return names, hidden, "href" in values
+
+
+def _is_inline_advert(tag: str, names: tuple[str, ...]) -> bool:
+    return tag not in _BLOCKS and any(name.split("-")[0] in ADVERT_WORDS for name in names)
 
 
 class _Reader:
@@ -110,6 +129,8 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         empty = tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a"
+        if self._hidden_depth and self._ends_hidden(tag):
+            self._hidden_depth = 0
         if self._hidden_depth:
             self._hidden_depth += tag == self._hidden_tag and not empty
             self._opened_in_hiding[tag] += 1
@@ -123,7 +144,7 @@ class _Reader:
             self._break_line()
         elif empty or tag in _FRAME:
             return
-        elif hidden or tag in _INVISIBLE:
+        elif hidden or tag in _INVISIBLE or _is_inline_advert(tag, names):
             self._hidden_tag, self._hidden_depth = tag, 1
             self._opened_in_hiding.clear()
         elif tag == "a":
@@ -155,6 +176,13 @@ class _Reader:
                 self.blocks.append(Block(self._current, text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
+    def _ends_hidden(self, tag: str) -> bool:
+        """Whether a start tag ends the hidden element, whose end tag may be left out."""
+        if self._hidden_tag == "p":
+            return tag in _BLOCKS
+        nested = any(self._opened_in_hiding[listing] > 0 for listing in _LISTINGS)
+        return self._hidden_tag in _ENDS.get(tag, ()) and not nested
+
     def _break_line(self) -> None:
         """A single break inside a paragraph is a space. Any other starts a new paragraph."""
         if self._current.tag not in PROSE or self._after_break:

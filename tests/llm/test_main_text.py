@@ -45,6 +45,54 @@ def test_only_the_article_remains(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<section><h2>2 Comments</h2>{f'<div><b>Ann</b><p>{REMARK}</p></div>' * 2}</section>",
+        f"<h3>Reader comments</h3><ol>{f'<li><h3>Ann</h3><p>{REMARK}</p>' * 2}</ol>",
+        f"<section>{f'<article><p>{REMARK * 9}</p></article>' * 2}</section>",
+        f'<section aria-label="Comments"><p>{REMARK}</p></section>',
+        f'<section id="cookie-notice"><h2>Cookie notice</h2><p>{REMARK}</p></section>',
+        f'<div itemprop="comment"><p>{REMARK}</p></div>',
+        *(f"<div id={name}><p>{REMARK}</p></div>" for name in ("usercomments", "cookiebar")),
+        '<span class="ad">Buy now.</span><ins class="adsbygoogle">Buy more.</ins>',
+        "<div><p>Advertisement</p></div>",
+        '<p class="sr-only">End of the story.</p>',
+    ],
+)
+def test_furniture_inside_the_article(furniture):
+    assert main_text(f"<article><h1>Harbour</h1>{BODY}{furniture}</article>") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "story",
+    [
+        f'<article class="post comments-open"><h1>Harbour</h1>{BODY}</article>',
+        f'<div class="layout-sidebar"><article><h1>Harbour</h1>{BODY}</article></div>',
+        f'<div class="nav-open"><main><h1>Harbour</h1>{BODY}</main></div>',
+        f'<form><div class="menu">{MENU}</div><div><h2>Harbour</h2>{BODY}</div></form>',
+        f"""<div class="content-sidebar-wrap"><div><h2>Harbour</h2>{BODY}</div>
+            <div class="sidebar"><p>{REMARK}</p></div></div>""",
+    ],
+)
+def test_a_story_under_a_misleading_name_is_kept_however_long_the_comments(story):
+    assert main_text(f'{story}<div class="comments">{f"<p>{REMARK}</p>" * 20}</div>') == ARTICLE
+
+
+def test_sections_that_only_sound_like_furniture_are_kept():
+    page = f"""<article><h1>Harbour</h1><h2>Comments</h2><p>{FIRST}</p><h2>Later</h2>
+        <section id="side-effects"><h2>Side effects</h2><p>{SECOND}</p></section>
+        <pre>go() <span class="comment"># now</span></pre><p>Copyright 1920 ran out.</p></article>"""
+    assert main_text(page).split("\n") == [
+        *["Harbour", "Comments", FIRST, "Later", "Side effects", SECOND],
+        *["go() # now", "Copyright 1920 ran out."],
+    ]
+
+
+def test_a_closing_copyright_line_goes():
+    assert main_text(f"<h1>Harbour</h1>{BODY}<hr><p>&copy; 2020 Site.</p>") == ARTICLE
+
+
 @pytest.mark.parametrize("body", BODIES)
 @pytest.mark.parametrize("naming", NAMINGS)
 def test_random_pages(naming, body):
@@ -62,6 +110,8 @@ def test_random_pages(naming, body):
         ("<p><b>open<p>1 < 2, <a href=x>a link</a> in it</div></p>", "open\n1 < 2, a link in it"),
         ("<p>seen<span hidden>un<span>se</span>en</span><svg><text>no</text></svg>!", "seen!"),
         ("<div><p>one<i style='display: none'>never closed</p><p>two<!-- nor this", "one\ntwo"),
+        ("<p hidden>old<p>one<p>two", "one\ntwo"),
+        ("<ul><li hidden>old<ul><li>older</ul><li>one<li>two</ul>", "one\ntwo"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{MENU}</nav><div class=ad>{REMARK}</div><article></article>", ""),
         ("<p>&#" + "9" * 5000 + ";", "�"),
