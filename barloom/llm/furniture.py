@@ -61,7 +61,7 @@ def find_furniture(
     return marked - wrappers, wrappers
 
 
-def without_announced(blocks: list[Block]) -> list[Block]:
+def without_announced(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop advert labels, a page's closing copyright line, and tails headed like "3 comments".
 
     A tail runs to the end of its container. If a heading of the same rank follows there, it is just
@@ -70,23 +70,36 @@ def without_announced(blocks: list[Block]) -> list[Block]:
     if blocks and _COPYRIGHT.fullmatch(blocks[-1].text):
         if not any(above.tag in ("article", "main") for above in _upwards(blocks[-1].element)):
             blocks = blocks[:-1]
-    kept, tail, opening, inside = [], [], None, {}
-    for block in blocks:
+    last_block = _last_blocks(elements, blocks)
+    kept, tail, opening = [], [], None
+    for place, block in enumerate(blocks):
         element = block.element
         opens = element.tag in HEADINGS and element.tag != "h1" and _OPENING.fullmatch(block.text)
-        if opening and not _is_inside(element, inside):
+        if opening and place > last_block[opening.parent]:
+            opening, tail = None, []
+        elif opening and not opens and _starts_next_section(element, opening):
+            kept += tail
             opening, tail = None, []
-        elif opening and not opens and element.tag in HEADINGS and element.tag <= opening.tag:
-            if element.parent is opening.parent:
-                kept += tail
-                opening, tail = None, []
         if opens and not opening:
-            opening, inside = element, {element.parent: True, None: False}
+            opening = element
         if not _ADVERT_LABEL.fullmatch(block.text):
             (tail if opening else kept).append(block)
     return kept
 
 
+def _starts_next_section(element: Element, heading: Element) -> bool:
+    beside = element.parent is heading.parent
+    return beside and element.tag in HEADINGS and element.tag <= heading.tag
+
+
+def _last_blocks(elements: list[Element], blocks: list[Block]) -> Counter:
+    """The place of the last block below each element."""
+    last = Counter({block.element: place for place, block in enumerate(blocks)})
+    for element in reversed(elements):
+        last[element.parent] = max(last[element.parent], last[element])
+    return last
+
+
 @lru_cache(4096)
 def _is_marked(tag: str, names: tuple[str, ...], anchor: str | None) -> bool:
     words = naming_words(tag, tuple(name for name in names if name != anchor))
@@ -168,13 +181,3 @@ def _upwards(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
-
-
-def _is_inside(element: Element, known: dict[Element | None, bool]) -> bool:
-    """The answer of the nearest ``known`` element above, which is noted for those on the way."""
-    passed = []
-    while element not in known:
-        passed.append(element)
-        element = element.parent
-    known.update(dict.fromkeys(passed, known[element]))
-    return known[element]

@@ -4,7 +4,7 @@ The blocks of an article hang below few root-to-leaf tag paths, which hold much
 per node and per container. Menus, teasers and comments spread little text over many. For each page:
 
 1. Text length outside links and punctuation are summed per path, and their ratios are fused into
-   one score. A path through page furniture, such as ``nav`` or ``class="sidebar"``, scores nothing.
+   one score. A path through page furniture (:mod:`barloom.llm.furniture`) scores nothing.
 2. Scores are smoothed over the tree of paths, so that headings, lists and tables share the score
    of the paragraphs beside them, and then along the page, with a Gaussian kernel.
 3. Blocks that reach ``threshold`` times the best path's score are the content.
@@ -86,7 +86,8 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     elements, blocks = read_blocks(html)
     path_of = _paths(elements, blocks)
     paths = list(dict.fromkeys(path_of.values()))
-    blocks = [block for block in without_announced(blocks) if path_of[block.element].eligible]
+    blocks = without_announced(elements, blocks)
+    blocks = [block for block in blocks if path_of[block.element].eligible]
     route = [path_of[block.element] for block in blocks]
     _measure(blocks, route)
     _fuse_ratios(paths)

@@ -124,6 +124,7 @@ def test_markup(markup, text):
 def test_very_long_deep_and_broken_pages():
     assert main_text("<p>Line.</p>" * 30_000).count("\n") == 29_999
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
+    assert main_text("<div>" * 20_000 + "deep" + "<div><h2>Comments</h2></div>" * 20_000) == "deep"
     for piece in ("<", "<a ", "<a b='", "<!--", "<script>", "&"):
         main_text(piece * 50_000)
     rng = random.Random(0)
