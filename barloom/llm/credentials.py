@@ -13,6 +13,8 @@ repeated rows and rows without an id, and no rows give no rows. Columns other th
 """
 
 from codecs import BOM_UTF32_BE
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +26,10 @@ from barloom.sources.scratch import Scratch, materialize
 
 
 class Detector(NamedTuple):
-    """Finds ``value`` after ``lead``, leftmost and without overlaps, and drops short values."""
+    """Finds ``value`` after ``lead``, leftmost and without overlaps, and drops short values.
+
+    Every match holds one of the ``cues``, so a text without any is spared the slower pattern.
+    """
 
     kind: str
     role: str
@@ -32,12 +37,15 @@ class Detector(NamedTuple):
     value: str
     shortest: int = 1
     strong: bool = False
+    cues: tuple[str, ...] = ()
 
 
 def _assigned(names: str) -> str:
     return rf"""(?i:{names})["']?\x20*+[:=]\x20*+["']?"""
 
 
+_SEPARATORS = (":", "=")
+
 _MIXED_BASE64 = (
     r"(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z]*+[0-9+/])"
     r"[A-Za-z0-9+/]++={0,2}"
@@ -52,16 +60,18 @@ DETECTORS = (
         r"[A-Za-z0-9+/_.=-]+",
         shortest=6,
         strong=True,
+        cues=_SEPARATORS,
     ),
-    Detector("access", "identifier", "", r"AKIA[A-Z0-9]{16,}", strong=True),
+    Detector("access", "identifier", "", r"AKIA[A-Z0-9]{16,}", strong=True, cues=("AKIA",)),
     Detector("hex", "secret", "", r"[0-9a-f]{24,}", strong=True),
-    Detector("identifier", "identifier", "", r"ASIA[A-Z0-9]{16,}"),
+    Detector("identifier", "identifier", "", r"ASIA[A-Z0-9]{16,}", cues=("ASIA",)),
     Detector(
         "identifier",
         "identifier",
         _assigned("user(?:_?name)?|login|(?:client|app|account|key)[_-]?id")
         + r"|://(?=[^\s:/@]++:[^\s/@]++@)",
         r"[A-Za-z0-9+_.%-]+(?:@[A-Za-z0-9.-]+)?",
+        cues=_SEPARATORS,
     ),
     Detector(
         "password",
@@ -69,6 +79,7 @@ DETECTORS = (
         _assigned("pass(?:word|wd|phrase)?|pwd|secret|token|key")
         + r"|://[^\s:/@]*+:(?=[^\s/@]++@)",
         r"""[^\s"',;\[](?:[^\s/@]{0,255}+(?=@[\w-]+[.:/])|[^\s"',;]*)""",
+        cues=_SEPARATORS,
     ),
     Detector("key", "secret", r"(?<![A-Za-z0-9+/])", _MIXED_BASE64),
     Detector(
@@ -76,6 +87,7 @@ DETECTORS = (
         "endpoint",
         _assigned("host(?:name)?|server|endpoint") + r"(?![\w+:]{1,20}://)|://(?:[^\s/@]*+@)?",
         r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]+)?",
+        cues=_SEPARATORS,
     ),
 )
 
@@ -157,7 +169,10 @@ def _matches(number: int, detector: Detector) -> Column:
             F.length(piece["value"]).alias("width"),
         ),
     )
-    return F.when(F.regexp_like("text", pattern), measured).otherwise(F.array())
+    found = F.regexp_like("text", pattern)
+    if detector.cues:
+        found = reduce(or_, map(F.col("text").contains, detector.cues)) & found
+    return F.when(found, measured).otherwise(F.array())
 
 
 def _parts(docs: DataFrame) -> DataFrame:
