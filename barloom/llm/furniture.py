@@ -14,10 +14,11 @@ from barloom.llm.markup import ADVERT_WORDS, HEADINGS, Block, Element
 # Elements, and words in a class, id or role, that mark page furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    """alert banner breadcrumb comment complementary consent contentinfo cookie copyright discussion
-    disqus foot footer gdpr login masthead menu modal nav navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side signup
-    social subscribe toolbar topbar widget""".split()
+    """alert banner breadcrumb comentario comment commentaire complementary consent contentinfo
+    cookie copyright discussion disqus foot footer gdpr kommentare login masthead menu modal nav
+    navigation newsletter notice pager pagination popup promo publicidad publicite recommended
+    related replies reply respond share sharing side signup social subscribe toolbar topbar werbung
+    widget""".split()
 )
 
 # Such a word may be run together with one that tells its place or shape: "topnav", "cookiebar".
@@ -29,13 +30,25 @@ _FURNITURE_NAME = re.compile(
 # Class names that start like this describe their element instead of naming it: "has-sidebar".
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
-# English wording that opens readers' comments or teasers, labels an advert, or closes a page.
-_OPENING = re.compile(
-    r"(?:(?:\d+|no|readers?'?|user) )?comments?(?: \(\d+\))?|\d+ (?:repl(?:y|ies)|responses?)"
+# Headings that open readers' comments or teasers, and labels of adverts, by language.
+_OPENINGS = {
+    "en": r"(?:(?:no|readers?'?|user) )?comments?|\d+ (?:repl(?:y|ies)|responses?)"
     r"|leave a (?:comment|reply)|(?:more|related) (?:articles|posts|stories)",
-    re.IGNORECASE,
+    "de": r"(?:keine |leser)?kommentare|\d+ kommentar|kommentar schreiben|ähnliche artikel",
+    "es": r"(?:sin )?comentarios|\d+ comentario|deja un comentario|artículos relacionados",
+    "fr": r"commentaires|(?:\d+|aucun|laisser un) commentaire|articles (?:liés|similaires)",
+}
+_ADVERT_LABELS = {
+    "en": r"advertisement|sponsored(?: content| links)?",
+    "de": r"anzeige|werbung",
+    "es": r"publicidad",
+    "fr": r"publicité",
+}
+
+_OPENING = re.compile(
+    rf"(?:\d+ )?(?:{'|'.join(_OPENINGS.values())})(?: \(\d+\))?(?: ?:)?", re.IGNORECASE
 )
-_ADVERT_LABEL = re.compile(r"advertisement|sponsored(?: content| links)?", re.IGNORECASE)
+_ADVERT_LABEL = re.compile("|".join(_ADVERT_LABELS.values()), re.IGNORECASE)
 _COPYRIGHT = re.compile(r"(?:©|copyright (?:©|\(c\)|\d{4})).{0,160}", re.IGNORECASE)
 
 

@@ -89,6 +89,30 @@ def test_sections_that_only_sound_like_furniture_are_kept():
     ]
 
 
+@pytest.mark.parametrize(
+    ("label", "heading"),
+    [
+        ("Anzeige", "3 Kommentare"),
+        ("WERBUNG", "Ähnliche Artikel"),
+        ("Publicité", "Commentaires (12)"),
+        ("Publicité", "Laisser un commentaire :"),
+        ("Publicidad", "1 comentario"),
+        ("Publicidad", "Artículos relacionados"),
+        ("Advertisement", "Comments:"),
+    ],
+)
+def test_labels_and_tails_go_in_several_languages(label, heading):
+    story = f"<h1>Harbour</h1><p>{FIRST}</p><p>{label}</p><p>{SECOND}</p>"
+    page = f"<article>{story}<h2>{heading}</h2><p>{REMARK}</p></article>"
+    assert main_text(page).split("\n") == ["Harbour", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("name", ["kommentare", "commentaires", "comentarios", "werbung"])
+def test_furniture_may_be_named_in_several_languages(name):
+    page = f'<article><h1>Harbour</h1>{BODY}<div class="{name}"><p>{REMARK}</p></div></article>'
+    assert main_text(page) == ARTICLE
+
+
 def test_a_closing_copyright_line_goes():
     assert main_text(f"<h1>Harbour</h1>{BODY}<hr><p>&copy; 2020 Site.</p>") == ARTICLE
 
