@@ -3,4 +3,7 @@
 Text operators read the columns ``doc_id`` and ``text``, vector operators ``vec_id`` and
 ``embedding``. Intermediate tables go to the folder in ``spark.checkpoint.dir``, so a job survives
 the loss of any executor. :mod:`barloom.llm.queries` applies each operator to a folder of tables.
+
+Bytes that are not UTF-8 stop no operator. They read as U+FFFD wherever a text is interpreted or
+rewritten; duplicates are found by the bytes as they are, and an untouched text keeps them.
 """

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.documents import beside_documents, document_key, with_fields
+from barloom.llm.documents import beside_documents, document_key, readable, with_fields
 from barloom.operators.rows import with_column_once
 from barloom.sources.scratch import Scratch, materialize
 
@@ -114,7 +114,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", reach: int =
         .groupBy("key")
         .agg(F.expr(f"sort_array(collect_list({gap})) AS gaps"), F.max("end").alias("tail"))
     )
-    kept = _cut_out(F.col("document.text"), F.col("gaps"), F.col("tail"))
+    kept = _cut_out(readable("document.text"), F.col("gaps"), F.col("tail"))
     redacted = F.when(F.col("gaps").isNotNull(), F.array_join(kept, placeholder))
     return with_fields(beside_documents(docs, gaps), text=F.coalesce(redacted, "document.text"))
 
@@ -180,7 +180,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     detectors = (*DETECTORS, _SCOPE_END)
     *candidates, scope_ends = (_matches(*numbered) for numbered in enumerate(detectors))
     matches = (
-        with_column_once(docs.select(document_key(), "text"), "found", F.concat(*candidates))
+        with_column_once(docs.select(document_key(), readable()), "found", F.concat(*candidates))
         .where(F.size("found") > 0)
         .select("key", F.inline(F.concat("found", scope_ends)))
         .where("width IS NOT NULL")

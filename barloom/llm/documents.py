@@ -1,4 +1,4 @@
-"""Finding the way back from per-document results to the rows they came from."""
+"""Reading documents, and finding the way back from per-document results to their rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,11 @@ _KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 KEY_FIELD = f"key {_KEY_TYPE}"
 
 
+def readable(text: str = "text") -> Column:
+    """A column as ``text``, with U+FFFD for any bytes that are not UTF-8. Spark does not check."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def document_key() -> Column:
     """The ``key`` of a row. Only rows with the same id, null or not, and the same text share it."""
     return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE).alias("key")

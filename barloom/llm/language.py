@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.documents import with_fields
+from barloom.llm.documents import readable, with_fields
 from barloom.llm.svm import Example, OneVersusOne
 
 logger = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def fit_language_model(
     partitioning of the input. Rows without a language or a letter are not used; copies count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    usable = usable.select("lang", readable(), F.xxhash64("text").alias("draw"))
     known = labelled.agg(F.count_distinct("lang")).first()[0]
     if known > max_rows:
         raise ValueError(f"{known} languages cannot be learned from {max_rows} rows")
@@ -150,7 +150,7 @@ def _verdict(model: LanguageModel) -> Column:
         fields = [pa.array(languages, pa.string()), scores]
         return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
-    return judge(F.when(_has_letter(), F.col("text")))
+    return judge(F.when(_has_letter(), readable()))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import Words, cut, mix, offsets_of, ranges
 from barloom.llm.counting import with_corpus_counts
-from barloom.llm.documents import KEY_FIELD, beside_documents, document_key, with_fields
+from barloom.llm.documents import KEY_FIELD, beside_documents, document_key, readable, with_fields
 from barloom.operators.skew import lookup_join
 from barloom.sources.scratch import Scratch, materialize
 
@@ -86,7 +86,8 @@ def recurring_templates(
     """Each ``template`` that :func:`drop_recurring_lines` removes, with its ``n_documents``."""
     with Scratch(docs.sparkSession) as scratch:
         lines = _templates(docs, min_documents, depth, similarity, scratch)
-        return materialize(_recurring(lines, min_documents).drop("first"))
+        found = _recurring(lines, min_documents)
+        return materialize(found.select(readable("template").alias("template"), "n_documents"))
 
 
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.documents import readable
 from barloom.llm.furniture import find_furniture, naming_words, without_announced
 from barloom.llm.markup import HEADINGS, PROSE, Block, Element, read_blocks
 
@@ -53,7 +54,7 @@ def extract_main_text(
             yield pa.array((main_text(html.as_py() or "", threshold) for html in batch), "string")
 
     carried = [name for name in carry if name.lower() != "text"]
-    texts = pages.select(*carried, extract("html").alias("text"))
+    texts = pages.select(*carried, extract(readable("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -26,7 +26,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language. A fifth of the ids are ``held_out`` from the learning."""
+    """Predict each document's language. A fifth of the ids are ``held_out`` from the learning.
+
+    A row without an id is not learned from either; its ``held_out`` is null.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language.fit_language_model(docs.where("NOT held_out"))
