@@ -26,8 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines whose template recurs, and the documents that this leaves blank.
 
-    The first of a large family of copies keeps its text, for the next stage to choose from. Null
-    and blank texts stay, and repeated rows and rows without an id are treated like any other.
+    The first of a large family of copies keeps its text, for the next stage to choose from. Its
+    near copies keep only the lines that differ too much to share a template, and may then pass that
+    stage as short documents of their own. Null and blank texts stay, and repeated rows and rows
+    without an id are treated like any other.
     """
     rest = F.struct("*").withField("text", F.lit(""))
     rows = docs.select("doc_id", "text", rest.alias("document"))
