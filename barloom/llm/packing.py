@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barloom.llm.arrays import whole
 from barloom.llm.bpe import count_tokens
@@ -64,7 +65,9 @@ def pack_best_fit(items: DataFrame, capacity: int = 2048, batch_pieces: int = 40
         bins, offsets = best_fit(sizes, _codes(batch["source"]), _codes(batch["cluster"]), capacity)
         bin_ids = pa.array(bins * batches + key[0].as_py(), mask=sizes == 0)
         placed = batch.append_column("bin_id", bin_ids)
-        return placed.append_column("bin_offset", pa.array(offsets, mask=sizes == 0))
+        placed = placed.append_column("bin_offset", pa.array(offsets, mask=sizes == 0))
+        # A session may send large strings, but takes back only ordinary ones.
+        return placed.cast(to_arrow_schema(schema))
 
     schema = pieces.selectExpr("*", "bigint(NULL) AS bin_id", "bigint(NULL) AS bin_offset").schema
     batch = F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(batches))

@@ -86,6 +86,12 @@ def test_equal_texts_never_share_a_bin(spark):
     assert rows_of(packed, "doc_id", "bin_id") == [(1, 0), (2, 1), (3, 0), (4, None)]
 
 
+def test_sessions_that_send_large_arrow_strings(spark):
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    packed = packing.pack_best_fit(frame(spark, ITEMS, [(1, 2, "a", 1), (2, 2, "a", 2)]))
+    assert rows_of(packed, "doc_id", "source", "bin_id") == [(1, "a", 0), (2, "a", 1)]
+
+
 def test_the_query(spark, sample_dir):
     library = Tokenizer.from_file(bpe.tokenizer_file(queries.TRAINING_TOKENIZER))
     documents = rows_of(table(sample_dir, "documents"), "doc_id", "text")
