@@ -45,7 +45,7 @@ def nearest_neighbours(
     fewer than ``k`` vectors is compared with all, so it lacks neighbours only if there are no more.
 
     Unusable vectors take no part; see :mod:`barloom.llm.embeddings` for that and other odd rows.
-    If either table is empty, so is the result.
+    A product that overflows to NaN ranks last. If either table is empty, so is the result.
     """
     with Scratch(embeddings.sparkSession) as scratch:
         asking = scratch.save(vectors_by_id(queries).dropna())
@@ -85,7 +85,8 @@ def nearest_neighbours(
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Each query's best different hits. Spark cuts them to ``k`` per task before it shuffles."""
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    nearest_first = F.isnan("score"), F.desc("score"), "vec_id"
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(*nearest_first))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
@@ -100,7 +101,7 @@ def _best_in_block(
         # A matrix product rounds differently from place to place, so it only draws up a shortlist.
         rough = np.where(wanted, asked @ held.T, -np.inf)
         error = 4e-16 * dimension * np.abs(asked).sum(1, keepdims=True) * np.abs(held).max(1)
-        least = np.partition(rough - error, -k, 1)[:, [-k]]
+        least = np.partition(np.fmax(rough - error, -np.inf), -k, 1)[:, [-k]]
         wanted &= ~(rough + error < least)
     query, row = np.nonzero(wanted)
     scores = np.zeros(len(query))

@@ -126,3 +126,11 @@ def test_the_queries(spark, large_dir):
     links = (as_units(matrix) @ as_units(matrix).T >= 0.9).sum(1) - 1
     found = rows_of(queries.embedding_duplicates(spark, large_dir), "vec_id", "n_links")
     assert found == list(enumerate(links))
+
+
+def test_a_product_that_overflows_to_nan_ranks_last(spark):
+    rows = [(0, [4.0, 4.0]), (1, [1e308, -1e308]), (2, [1.0, 1.0]), (3, [2.0, 2.0])]
+    held = frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", rows)
+    for k, expected in ((2, [(1, 3), (2, 2)]), (3, [(1, 3), (2, 2), (3, 1)])):
+        found = nearest_neighbours(held.where("vec_id = 0"), held, k)
+        assert rows_of(found, "rank", "vec_id") == expected
