@@ -5,8 +5,8 @@ one, such as a user name, a short password or a host, is reported only if a part
 lies within ``reach`` characters in the same scope, and one of the two is a secret or strong. Scopes
 end at blank lines and before ``[section]`` headings.
 
-Spans are counted in code points, from 0, with an exclusive end. They cover the value alone, not the
-name that it is assigned to; spans that start together follow the order of ``DETECTORS``. A null
+Spans are counted in code points, from 0, with an exclusive end. By default they cover the value
+alone, not the name before it; spans that start together follow the order of ``DETECTORS``. A null
 text is empty, and one of any length is scanned whole. Every input row gets its result, also
 repeated rows and rows without an id, and no rows give no rows. Columns other than ``doc_id`` and
 ``text`` are not read, whatever their names.
@@ -94,9 +94,12 @@ DETECTORS = (
 _SCOPE_END = Detector("scope", "scope", "", r"\n(?=[\t\r ]*+(?:\n|\[[\w .-]++\][\t\r ]*+\n))")
 
 
-def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
-    """For every row its ``doc_id`` and ``spans``: structs of kind, start and end, in text order."""
-    found = docs.select(document_key()).join(_reported(docs, reach), "key", "left")
+def scan_secrets(docs: DataFrame, reach: int = 256, with_names: bool = False) -> DataFrame:
+    """For every row its ``doc_id`` and ``spans``: structs of kind, start and end, in text order.
+
+    ``with_names`` gives a strong candidate its whole match, so an assignment starts at its name.
+    """
+    found = docs.select(document_key()).join(_reported(docs, reach, with_names), "key", "left")
     return found.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -139,11 +142,14 @@ def _cut_out(text: Column, gaps: Column, tail: Column) -> Column:
     return F.transform(F.array(F.encode(text, "UTF-32")), pieces)[0]
 
 
-def _reported(docs: DataFrame, reach: int) -> DataFrame:
+def _reported(docs: DataFrame, reach: int, with_names: bool = False) -> DataFrame:
     """The ``key`` and ``spans`` of the documents that have any."""
     with Scratch(docs.sparkSession) as scratch:
         parts = scratch.save(_parts(docs))
-        reported = parts.where("strong").unionByName(_corroborated(parts, reach))
+        strong = parts.where("strong")
+        if with_names:
+            strong = strong.withColumn("start", F.col("end") - F.col("match_width"))
+        reported = strong.unionByName(_corroborated(parts, reach))
         ordered = "sort_array(collect_set(struct(start, detector, kind, end)))"
         spans = f"transform({ordered}, span -> struct(span.kind, span.start, span.end)) AS spans"
         return materialize(reported.groupBy("key").agg(F.expr(spans)))
@@ -167,6 +173,7 @@ def _matches(number: int, detector: Detector) -> Column:
             ordinal.alias("ordinal"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
             F.length(piece["value"]).alias("width"),
+            F.length(piece["match"]).alias("match_width"),
         ),
     )
     found = F.regexp_like("text", pattern)
@@ -201,7 +208,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         .withColumn("before", F.lag(F.struct("start", "end")).over(in_text))
         # A value that two detectors found is one candidate, unless both are strong.
         .where(f"role != '{_SCOPE_END.role}' AND (strong OR NOT before <=> struct(start, end))")
-        .select("key", "scope", "detector", "kind", "role", "strong", "start", "end")
+        .select("key", "scope", "detector", "kind", "role", "strong", "start", "end", "match_width")
     )
 
 

@@ -19,9 +19,9 @@ ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A
 STRONG = {"assign": (ASSIGN, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -101,10 +101,19 @@ def test_no_python_runs_on_the_executors(spark):
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(linked))
 
 
+def test_the_findings_list_an_assignment_from_its_name(spark, tmp_path):
+    text = f'😀 Token = "{"0f" * 12}" {ACCESS_ID}'
+    texts(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35,access:37:57"
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (0, 1, 1, 1, sha256(listed.encode()).hexdigest(), listed)
+    ]
+
+
 def test_the_query(spark, sample_dir):
     expected = []
     for doc_id, text in rows_of(table(sample_dir, "documents"), "doc_id", "text"):
-        spans = strong_spans(text)
+        spans = strong_spans(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in STRONG]
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
