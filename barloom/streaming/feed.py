@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.dates import hour_start, wall_clock_hour
 from barloom.models.bars import BAR_FAULTS, dated_bars, roll_up
 from barloom.operators.rows import with_column_once
+from barloom.operators.sieve import candidates
 from barloom.operators.upsert import replace_keys, upsert
 from barloom.schemas import OHLCV, OHLCV_FIELDS
 from barloom.streaming.live_table import LiveTable, Lookup
@@ -104,6 +105,7 @@ class HourlyBars(FetchedBars):
     def take(self, bars: DataFrame, fetches: DataFrame) -> None:
         """Merge the bars into the minute bars, then roll up their days again."""
         minute_level = fetches.where(F.col("bar_interval").isin(*_MINUTE_INTERVALS))
+        bars = candidates(bars, minute_level, ["fetch_id"])
         arrived = (
             dated_bars(bars.join(minute_level.select("fetch_id", "bar_interval"), "fetch_id"))
             .transform(with_column_once, "hour_start", wall_clock_hour(F.col("bar_time")))

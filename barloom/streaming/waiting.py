@@ -5,7 +5,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.sieve import candidates
 from barloom.schemas import INPUT_TABLES
+from barloom.sources.scratch import materialized
 from barloom.streaming.live_table import LiveTable, Lookup
 from barloom.warehouse.layout import Warehouse
 
@@ -33,9 +35,11 @@ class FetchedBars(LiveTable):
         """Take the bars whose fetch is known, and let the others wait."""
         fetches = self.fetches()
         self.take(batch, fetches)
-        unknown = batch.select("fetch_id").distinct().join(fetches, "fetch_id", "anti")
-        early = batch.join(unknown, "fetch_id", "semi").distinct()
-        self.waiting.append_new(early.withColumn("run_date", F.to_date("extracted_at")), ["bar_id"])
+        ids = batch.select("fetch_id").distinct()
+        with materialized(ids.join(fetches, "fetch_id", "anti")) as unknown:
+            early = candidates(batch, unknown, ["fetch_id"]).join(unknown, "fetch_id", "semi")
+            dated = early.distinct().withColumn("run_date", F.to_date("extracted_at"))
+            self.waiting.append_new(dated, ["bar_id"])
 
     def settle(self) -> None:
         """Take the waiting bars whose fetch has come."""
