@@ -59,3 +59,8 @@ def shuffles_of(spark, awkward_dir, monkeypatch):
 def test_hourly_bars_shuffle_no_daily_bars(shuffles_of):
     # Only minute bars reach the two that remain: the merge by key and the write by day.
     assert unsieved(shuffles_of("stream_hourly_bars", "minute_bars|waiting_bars"), "open") == 2
+
+
+def test_the_price_stream_gates_its_bars_where_they_lie(shuffles_of):
+    found = shuffles_of("stream_price_ingest", "raw_prices")
+    assert unsieved([shuffle for shuffle in found if "fetch_id" in shuffle[0]], "close") == 0
