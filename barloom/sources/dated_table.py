@@ -22,6 +22,9 @@ class DatedTable:
     atomically, so their new content is first written in full under ``_pending``. If the job stops
     while copying it into place, the next use of the table finishes the copy; no stored row is lost.
     A copy left by an earlier run is only marked ``_DONE``, never deleted.
+
+    A write shuffles its rows into few files per period, unless ``rebalance`` is off. Each task then
+    writes one file for every period that it has rows of.
     """
 
     spark: SparkSession
@@ -55,37 +58,40 @@ class DatedTable:
         """Whether :meth:`create_if_absent` or :meth:`overwrite` has run to its end."""
         return files.exists(self.spark, f"{self.path}/_CREATED")
 
-    def create_if_absent(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Start the table with ``rows``, unless an earlier call completed."""
         if not self.is_created():
-            self._write(rows, self.path)
+            self._write(rows, self.path, rebalance=rebalance)
             files.touch(self.spark, f"{self.path}/_CREATED")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table with rows derived from other tables."""
-        self._write(rows, self.path, scope="STATIC")
+        self._write(rows, self.path, scope="STATIC", rebalance=rebalance)
         files.touch(self.spark, f"{self.path}/_CREATED")
 
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rebalance: bool = True,
     ) -> list[date]:
         """Replace the periods of ``batch`` with ``combine(stored, batch)``, and return them."""
         if not self.periods():
-            self._write(combine(self.read([]), batch), self.path)
+            self._write(combine(self.read([]), batch), self.path, rebalance=rebalance)
             return self.periods()
         touched = self.periods_of(batch)
-        self.replace(touched, combine(self.read(touched), batch))
+        self.replace(touched, combine(self.read(touched), batch), rebalance)
         return touched
 
-    def replace(self, periods: Collection[date], rows: DataFrame) -> None:
+    def replace(self, periods: Collection[date], rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows``, which may be derived from this table, the whole content of ``periods``."""
         at_risk = set(periods) & set(self.periods())
         if not at_risk:
             if periods:
-                self._write(rows, self.path)
+                self._write(rows, self.path, rebalance=rebalance)
             return
         copy = f"{self.path}/_pending/{uuid.uuid4().hex}"
-        self._write(rows, copy, scope="STATIC")
+        self._write(rows, copy, scope="STATIC", rebalance=rebalance)
         for period in at_risk - set(self._dates_after(copy, f"{self._partition}=")):
             files.touch(self.spark, f"{copy}/_EMPTIED_{period}")
         files.touch(self.spark, f"{copy}/_READY")

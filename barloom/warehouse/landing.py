@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import macro_landing_key, price_landing_key
 from barloom.models.bars import normalized_bars, passing
 from barloom.models.payloads import newest_passing, observations
 from barloom.operators.checks import QualityError
-from barloom.operators.skew import lookup_join
 from barloom.sources import files
 from barloom.warehouse.layout import Warehouse
 
@@ -29,6 +28,25 @@ def last_fetches(rows: DataFrame, ticker: str = "fetch_ticker") -> DataFrame:
     return rows.groupBy("run_date", ticker).agg(F.max("fetch_id").alias("fetch_id"))
 
 
+def _bars_of(fetches: DataFrame, bars: DataFrame) -> DataFrame:
+    """The distinct bars of some fetches, each with its fetch's ``run_date`` and ``fetch_ticker``.
+
+    One shuffle by ranges of ids brings together a fetch, its bars and their copies. Ids rise with
+    arrival, so a range holds few run dates and can be written as it lies. A fetch is one vendor
+    answer, which bounds its size.
+    """
+    headers = fetches.select("fetch_id", F.struct("run_date", "fetch_ticker").alias("header"))
+    return (
+        bars.unionByName(headers, allowMissingColumns=True)
+        .where("fetch_id IS NOT NULL")
+        .repartitionByRange("fetch_id")
+        .withColumn("headers", F.collect_list("header").over(Window.partitionBy("fetch_id")))
+        .where("header IS NULL")
+        .distinct()
+        .select(*bars.columns, F.inline("headers"))
+    )
+
+
 def land_price_batch(
     warehouse: Warehouse, judged: DataFrame, bars: DataFrame, keep_reruns: bool = False
 ) -> list[date]:
@@ -44,9 +62,10 @@ def land_price_batch(
         if not keep_reruns:
             last = last_fetches(arriving.unionByName(landed.select(*arriving.columns)))
             kept, arriving = (rows.join(last, "fetch_id", "left_semi") for rows in (kept, arriving))
-        return kept.unionByName(lookup_join(normalized_bars(bars).distinct(), arriving, "fetch_id"))
+        fresh = _bars_of(arriving, normalized_bars(bars))
+        return kept.hint("rebalance", "run_date").unionByName(fresh)
 
-    run_dates = table.merge(fetches, combine)
+    run_dates = table.merge(fetches, combine, rebalance=False)
     if not run_dates:
         raise EmptyBatchError("No accepted price bars to land")
     return run_dates

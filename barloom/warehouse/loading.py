@@ -53,13 +53,13 @@ def with_observations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def start_prices(warehouse: Warehouse, snapshot: Snapshot) -> None:
     """Create the stored price table from a snapshot, unless it exists."""
     if not warehouse.prices.is_created():
-        warehouse.prices.create_if_absent(_stored_prices(snapshot()))
+        warehouse.prices.create_if_absent(_stored_prices(snapshot()), rebalance=False)
 
 
 def start_macro(warehouse: Warehouse, snapshot: Snapshot) -> None:
     """Create the stored macro table from a snapshot, unless it exists."""
     if not warehouse.macro.is_created():
-        warehouse.macro.create_if_absent(stored_macro(snapshot()))
+        warehouse.macro.create_if_absent(stored_macro(snapshot()), rebalance=False)
 
 
 def merge_bars(warehouse: Warehouse, normalized: DataFrame) -> None:

@@ -64,3 +64,9 @@ def test_hourly_bars_shuffle_no_daily_bars(shuffles_of):
 def test_the_price_stream_gates_its_bars_where_they_lie(shuffles_of):
     found = shuffles_of("stream_price_ingest", "raw_prices")
     assert unsieved([shuffle for shuffle in found if "fetch_id" in shuffle[0]], "close") == 0
+
+
+def test_bars_are_landed_with_one_shuffle(shuffles_of):
+    found = shuffles_of("ingest_prices", "landing/prices")
+    # The other two are for bars that were landed earlier, of which a first load has none.
+    assert unsieved(found, "header") == 1 and unsieved(found, "close") == 3
