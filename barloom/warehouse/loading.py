@@ -12,7 +12,8 @@ from barloom.models.bars import BEFORE_ANY_DELIVERY, judge_fetches
 from barloom.models.payloads import judge_payloads, labelled
 from barloom.operators.checks import QualityError
 from barloom.operators.rows import id_range
-from barloom.operators.upsert import replace_keys, upsert
+from barloom.operators.sieve import without_keys
+from barloom.operators.upsert import keep_latest, replace_keys, upsert
 from barloom.schemas import ACTIONS, MACRO_COLUMNS, MACRO_KEY, OHLCV, PRICE_COLUMNS, PRICE_KEY
 from barloom.session import side_by_side
 from barloom.sources.scratch import materialized
@@ -218,17 +219,17 @@ def restore_prices(warehouse: Warehouse, snapshot: DataFrame, last_run: date) ->
     """
     runs = [day for day in warehouse.landed_prices.periods() if day <= last_run]
     landed = warehouse.landed_prices.read(runs)
-    landed = landed.join(landing.last_fetches(landed), "fetch_id", "semi")
+    fetches = landed.select("run_date", "fetch_ticker", "fetch_id").distinct()
+    earlier = fetches.join(landing.last_fetches(fetches), "fetch_id", "anti").select("fetch_id")
     restored = warehouse.table(
         f"restored/raw_prices_{last_run:%Y%m%d}", STORED_PRICES, sort_by=["ticker", "date"]
     )
-    restored.overwrite(
-        upsert(
-            _stored_prices(snapshot).withColumn("run_date", F.lit(None).cast("date")),
-            landed.withColumn("first_bar_id", F.col("bar_id")),
-            PRICE_KEY,
-            "struct(run_date, bar_id)",
-            _INSERT_ONLY,
-        )
-    )
+    stored = _stored_prices(snapshot).withColumn("run_date", F.lit(None).cast("date"))
+    rule = PRICE_KEY, "struct(run_date, bar_id)", _INSERT_ONLY
+    with materialized(earlier) as superseded:
+        bars = without_keys(landed, superseded, ["fetch_id"])
+        replayed = upsert(stored.limit(0), bars.withColumn("first_bar_id", F.col("bar_id")), *rule)
+        # With one bar per key the calendar bounds a ticker, and a task can write whole histories.
+        histories = stored.unionByName(replayed).repartition("ticker")
+        restored.overwrite(keep_latest(histories, *rule), rebalance=False)
     return restored.read().select(*PRICE_COLUMNS)

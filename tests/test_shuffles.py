@@ -70,3 +70,8 @@ def test_bars_are_landed_with_one_shuffle(shuffles_of):
     found = shuffles_of("ingest_prices", "landing/prices")
     # The other two are for bars that were landed earlier, of which a first load has none.
     assert unsieved(found, "header") == 1 and unsieved(found, "close") == 3
+
+
+def test_a_restore_shuffles_the_snapshot_once(shuffles_of):
+    found = shuffles_of("restore_prices_to_run", "restored")
+    assert unsieved(found, "close") == 1 and unsieved(found, "month") == 0
