@@ -22,14 +22,21 @@ def keep_latest(
     ``insert_only`` columns come from the row that is lowest in ``insert_order`` (by default
     ``order``) instead. Both orders are SQL expressions; rows that tie in them must be copies.
     """
+    names = [name for name in rows.columns if name not in keys]
+    kinds = [kind for _, kind in rows.selectExpr(order, *names).dtypes]
+    # Every aggregate shuffles its own copy of the order, so columns share one where that is free:
+    # a struct rules out hash aggregation, which these types have done already.
+    together = any(kind.startswith(("string", "struct")) for kind in kinds)
 
     def pick(name: str) -> str:
-        if name in insert_only:
-            return f"min_by({name}, {insert_order or order}) AS {name}"
-        return f"max_by({name}, {order}) AS {name}"
-
-    picks = [F.expr(pick(name)) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks)
+        first = name in insert_only
+        function, by = ("min_by", insert_order or order) if first else ("max_by", order)
+        if not together:
+            return f"{function}({name}, {by}) AS {name}"
+        alike = ", ".join(other for other in names if (other in insert_only) == first)
+        return f"{function}(struct({alike}), {by}).{name} AS {name}"
+
+    return rows.groupBy(*keys).agg(*(F.expr(pick(name)) for name in names))
 
 
 def upsert(

@@ -75,3 +75,10 @@ def test_bars_are_landed_with_one_shuffle(shuffles_of):
 def test_a_restore_shuffles_the_snapshot_once(shuffles_of):
     found = shuffles_of("restore_prices_to_run", "restored")
     assert unsieved(found, "close") == 1 and unsieved(found, "month") == 0
+
+
+def test_a_compound_order_is_shuffled_once_for_all_columns(spark):
+    rows = frame(spark, "k INT, a INT, b INT, v STRING", [(1, 1, 2, "old"), (1, 2, 1, None)])
+    latest = upsert.keep_latest(rows, ["k"], "struct(a, b)")
+    assert [len(columns) for columns, _ in shuffles(latest)] == [3]
+    assert rows_of(latest) == [(1, 2, 1, None)]
