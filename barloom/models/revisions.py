@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from barloom.defaults import DAILY_INTERVAL
 from barloom.functions.numbers import is_finite_sql, with_finite_numbers
-from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars, dated_bars
+from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars, accepted_daily_bars, dated_bars
 from barloom.models.payloads import judge_payloads, observations
 from barloom.operators.asof import linked_asof_join
 from barloom.operators.upsert import keep_latest
 from barloom.operators.versions import value_versions
 from barloom.schemas import ACTIONS, MACRO_KEY, OHLCV, PRICE_KEY
+from barloom.sources.scratch import materialize
 
 
 def bar_versions(fetches: DataFrame, bars: DataFrame) -> DataFrame:
     """Each version of each accepted daily bar, with the arrivals between which it was current."""
-    accepted = accepted_bars(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
-    arrivals = accepted.select(*PRICE_KEY, "bar_id", *OHLCV)
+    arrivals = accepted_daily_bars(fetches, bars).select(*PRICE_KEY, "bar_id", *OHLCV)
     return value_versions(arrivals, PRICE_KEY, "bar_id", OHLCV).selectExpr(
         *PRICE_KEY, "version_no", *OHLCV, "bar_id AS from_bar_id", "replaced_at AS to_bar_id"
     )
@@ -35,7 +35,7 @@ def macro_revisions(raw_macro: DataFrame, payloads: DataFrame, series: DataFrame
     """Every delivered value that differs from the one before it for its series and date."""
     delivered = observations(judge_payloads(payloads.join(series, "series_id", "left_semi")))
     records = _macro_records(raw_macro, delivered)
-    arrivals = keep_latest(records, [*MACRO_KEY, "payload_id"], "entry_no")
+    arrivals = materialize(keep_latest(records, [*MACRO_KEY, "payload_id"], "entry_no"))
     return (
         value_versions(arrivals, MACRO_KEY, "payload_id", ["value"])
         .where("version_no > 1")

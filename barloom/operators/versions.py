@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from barloom.sources.scratch import materialize
 
+# Rows are counted per bucket of keys, so the list of the crowded ones is never longer than this.
+_BUCKETS = 1 << 13
+
 
 def value_versions(
     rows: DataFrame,
@@ -19,21 +22,33 @@ def value_versions(
 
     Adds ``version_no`` from 1, ``previous`` (a struct of the values replaced) and ``replaced_at``
     (the ``order`` of the next version). ``order`` is a whole number, and rows of a key that share
-    it are copies. Each key is cut into ranges of at most ``block_rows`` such numbers, so no block
-    has more rows than that, however they are spread. Blocks are handled by separate tasks and
-    stitched together from one summary row each.
+    it are copies. Rows with a null key or order are left out, and ``rows`` is read more than once.
+
+    A key that may have more than ``block_rows`` rows is cut into ranges of that many numbers, so no
+    block has more rows, however they are spread. Blocks are handled by separate tasks and stitched
+    together from one summary row each. All other keys need one shuffle and no stitching.
     """
     output = [*rows.columns, "version_no", "previous", "replaced_at"]
+    rows, bucket = rows.dropna(subset=[*keys, order]), F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    full = rows.groupBy(bucket).count().where(F.col("count") > block_rows)
+    crowded = [number for number, _ in full.collect()]
+    whole = _versions_within(rows.where(~bucket.isin(crowded)), keys, order, values)
+    if not crowded:
+        return whole.selectExpr(*output)
     block = F.shiftright(order, block_rows.bit_length() - 1)
-    blocked = rows.distinct().withColumns({"_values": F.struct(*values), "_block": block})
-    within = materialize(_versions_within(blocked, [*keys, "_block"], order))
-    return _stitch(within, keys, order).selectExpr(*output)
+    blocked = rows.where(bucket.isin(crowded)).distinct().withColumn("_block", block)
+    within = materialize(_versions_within(blocked, [*keys, "_block"], order, values))
+    return whole.selectExpr(*output).unionByName(_stitch(within, keys, order).selectExpr(*output))
 
 
-def _versions_within(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _versions_within(
+    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
+) -> DataFrame:
     arrivals = Window.partitionBy(*keys).orderBy(order)
     return (
-        rows.withColumn("previous", F.lag("_values").over(arrivals))
+        rows.repartition(*keys)
+        .withColumn("_values", F.struct(*values))
+        .withColumn("previous", F.lag("_values").over(arrivals))
         .where("NOT _values <=> previous")
         .withColumns(
             {

@@ -66,6 +66,10 @@ def test_the_price_stream_gates_its_bars_where_they_lie(shuffles_of):
     assert unsieved([shuffle for shuffle in found if "fetch_id" in shuffle[0]], "close") == 0
 
 
+def test_versions_of_ordinary_keys_take_one_shuffle(shuffles_of):
+    assert unsieved(shuffles_of("price_revision_history"), "close") == 1
+
+
 def test_bars_are_landed_with_one_shuffle(shuffles_of):
     found = shuffles_of("ingest_prices", "landing/prices")
     # The other two are for bars that were landed earlier, of which a first load has none.
