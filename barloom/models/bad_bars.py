@@ -8,13 +8,14 @@ only its close, and leaves everything else as on any other day.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.defaults import ANOMALY_THRESHOLD, DAILY_INTERVAL
+from barloom.defaults import ANOMALY_THRESHOLD
 from barloom.functions.numbers import with_finite_numbers
-from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_bars
+from barloom.models.bars import BEFORE_ANY_DELIVERY, accepted_daily_bars
 from barloom.operators.fitting import fit_probability
+from barloom.operators.sieve import candidates
 from barloom.operators.skew import lookup_join
 from barloom.schemas import OHLCV, PRICE_KEY
 from barloom.sources.scratch import materialize, materialized
@@ -47,16 +48,23 @@ def _all_bars(
 ) -> DataFrame:
     """Stored, delivered and reviewed bars with a usable close, by ``origin`` and ``row_id``."""
     columns = (*PRICE_KEY, *OHLCV, "stock_splits")
-    daily = accepted_bars(fetches.where(F.col("bar_interval") == DAILY_INTERVAL), bars)
+    daily = accepted_daily_bars(fetches, bars)
     stored = raw_prices.selectExpr("'stored' AS origin", "0L AS row_id", *columns)
-    delivered = daily.selectExpr("'delivered' AS origin", "bar_id AS row_id", *columns).distinct()
+    delivered = daily.selectExpr("'delivered' AS origin", "bar_id AS row_id", *columns)
     reviewed = labels.selectExpr("'reviewed' AS origin", "label_id AS row_id", *columns, "cause")
     rows = stored.unionByName(delivered).unionByName(reviewed, allowMissingColumns=True)
     return with_finite_numbers(rows).where("close > 0")
 
 
-def _earlier_sessions(bars: DataFrame) -> DataFrame:
-    """For each date and ticker, what the last stored or delivered bars of earlier dates show."""
+def _price_move(close: str) -> Column:
+    return F.expr(f"({close} - prev_close) / prev_close")
+
+
+def _alerting_sessions(bars: DataFrame, threshold: float) -> DataFrame:
+    """The dates and tickers on which some bar moves by more than ``threshold``.
+
+    Each comes with what the last stored or delivered bars of earlier dates show.
+    """
     arrival = f"""CASE origin WHEN 'delivered' THEN row_id
                               WHEN 'stored' THEN {BEFORE_ANY_DELIVERY}L END"""
     history = Window.partitionBy("ticker").orderBy("day")
@@ -66,9 +74,11 @@ def _earlier_sessions(bars: DataFrame) -> DataFrame:
     step = F.abs(F.ln("close") - F.ln("prev_close"))
     usual_move = F.avg(F.when(step > 0.1, 0.1).otherwise(step)).over(last_month)
     earlier_close = F.last(F.when(F.col("close") > 0, F.col("prev_close")), ignorenulls=True)
+    last = [F.expr(f"max_by({name}, {arrival}) AS {name}") for name in ("close", "volume")]
+    widest_move = F.greatest(F.abs(_price_move("lowest")), F.abs(_price_move("highest")))
     return (
         bars.groupBy(*PRICE_KEY)
-        .agg(*(F.expr(f"max_by({name}, {arrival}) AS {name}") for name in ("close", "volume")))
+        .agg(F.min("close").alias("lowest"), F.max("close").alias("highest"), *last)
         .withColumn("day", F.unix_date("date"))
         .withColumn("prev_close", F.last("close", ignorenulls=True).over(before))
         .select(
@@ -77,7 +87,10 @@ def _earlier_sessions(bars: DataFrame) -> DataFrame:
             earlier_close.over(before).alias("earlier_close"),
             F.coalesce(usual_move + 0.002, F.lit(0.02)).alias("usual_move"),
             F.expr("avg(ln(volume + 1D))").over(last_month).alias("usual_volume"),
+            widest_move.alias("widest_move"),
         )
+        .where(F.col("widest_move") > threshold)
+        .drop("widest_move")
     )
 
 
@@ -94,10 +107,13 @@ def error_scores(
     ``error_probability`` is how likely its cause is anything but the market. Reviews of sessions
     after ``train_until`` are not learned from.
     """
-    with materialized(_all_bars(raw_prices, fetches, bars, labels)) as rows:
+    rows, delivered = _all_bars(raw_prices, fetches, bars, labels), F.col("origin") == "delivered"
+    with materialized(_alerting_sessions(rows, threshold)) as sessions:
+        rows = candidates(rows, sessions, PRICE_KEY)
+        once_each = rows.where(~delivered).unionByName(rows.where(delivered).distinct())
         moves = materialize(
-            lookup_join(rows, _earlier_sessions(rows), list(PRICE_KEY))
-            .withColumn("price_move", F.expr("(close - prev_close) / prev_close"))
+            lookup_join(once_each, sessions, list(PRICE_KEY))
+            .withColumn("price_move", _price_move("close"))
             .where(F.abs("price_move") > threshold)
             .withColumns({name: F.expr(sql) for name, sql in _MOVES.items()})
             .withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})

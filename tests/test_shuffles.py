@@ -70,6 +70,12 @@ def test_versions_of_ordinary_keys_take_one_shuffle(shuffles_of):
     assert unsieved(shuffles_of("price_revision_history"), "close") == 1
 
 
+def test_only_bars_of_alerting_sessions_are_shuffled_whole(shuffles_of):
+    found = shuffles_of("bad_bar_scores")
+    assert [sieved for columns, sieved in found if "high" in columns][-2:] == [True, False]
+    assert unsieved(found, "high") == 1
+
+
 def test_bars_are_landed_with_one_shuffle(shuffles_of):
     found = shuffles_of("ingest_prices", "landing/prices")
     # The other two are for bars that were landed earlier, of which a first load has none.
