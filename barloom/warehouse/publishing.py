@@ -26,8 +26,11 @@ def publish_staging(warehouse: Warehouse, model: StagingModel, source_path: str)
 
 
 def publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a mart in full, record its rows per date, and read it back by name."""
-    warehouse.mart(name).overwrite(rows)
+    """Replace a mart in full, record its rows per date, and read it back by name.
+
+    The windows leave whole series in each task, so the rows are written where they were computed.
+    """
+    warehouse.mart(name).overwrite(rows, rebalance=False)
     warehouse.published_counts(name).overwrite(_rows_per_date(warehouse.mart(name).read()))
     return _register_mart(warehouse, name)
 

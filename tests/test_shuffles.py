@@ -92,3 +92,7 @@ def test_a_compound_order_is_shuffled_once_for_all_columns(spark):
     latest = upsert.keep_latest(rows, ["k"], "struct(a, b)")
     assert [len(columns) for columns, _ in shuffles(latest)] == [3]
     assert rows_of(latest) == [(1, 2, 1, None)]
+
+
+def test_a_mart_is_written_where_it_was_computed(shuffles_of):
+    assert len(shuffles_of("fct_volatility", "marts/")) == 1
