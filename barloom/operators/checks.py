@@ -1,13 +1,14 @@
 """Declarative data-quality checks, evaluated together in one pass over each table."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.text import as_column, sql_text
+from barloom.operators.sieve import candidates
 
 
 class QualityError(RuntimeError):
@@ -94,6 +95,31 @@ def between(
     return RowCheck(name, too_low if high is None else f"{too_low} OR {column} > {high}")
 
 
+def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values that occur more than once of a ``key`` that includes ``date``.
+
+    A series repeats a date only in a month where it has more rows than days. A first scan finds
+    those months, so that the second has to shuffle few rows.
+    """
+    rows = table.select(*key, F.trunc("date", "month").alias("_month"))
+    month = [name for name in rows.columns if name != "date"]
+    days = "coalesce(bit_count(bit_or(shiftleft(1L, dayofmonth(date)))), 0)"
+    crowded = rows.groupBy(*month).agg(F.expr(f"count(*) > {days} AS _crowded")).where("_crowded")
+    return candidates(rows, crowded, month).groupBy(*key).count().where("count > 1").select(*key)
+
+
+def for_stored_table(suite: Suite, table: DataFrame) -> Suite:
+    """The same suite for a table that is cheap to read again: it uses :func:`repeated_keys`."""
+
+    def adapted(check: Check) -> Check:
+        if not (isinstance(check, UniqueCheck) and "date" in check.key):
+            return check
+        repeated = repeated_keys(table, check.key)
+        return QueryCheck(check.name, "SELECT * FROM {repeated}", {"repeated": repeated})
+
+    return replace(suite, checks=[adapted(check) for check in suite.checks])
+
+
 def run_suites(tables: Mapping[str, DataFrame], suites: Iterable[Suite]) -> DataFrame:
     """Report every check, whether or not others fail.
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import alerts, suites
-from barloom.operators.checks import Suite, run_suites
+from barloom.operators.checks import Suite, for_stored_table, run_suites
 from barloom.schemas import MARTS
 from barloom.warehouse.layout import Warehouse
 
@@ -42,6 +42,7 @@ def check_published_models(
         suites.volatility_suite(),
     ]
     tables = {model: warehouse.catalog.table(model) for model in {suite.model for suite in checks}}
+    checks = [for_stored_table(suite, tables[suite.model]) for suite in checks]
     return write_report(warehouse, "models", tables, checks, as_of)
 
 
@@ -57,6 +58,7 @@ def audit_marts(warehouse: Warehouse, tickers: suites.Universe, as_of: date) ->
         *(suites.publication_suite(name, counts.read()) for name, counts in published.items()),
     ]
     tables = {name: warehouse.mart(name).read() for name in MARTS}
+    checks = [for_stored_table(suite, tables[suite.model]) for suite in checks]
     return write_report(warehouse, "mart_audit", tables, checks, as_of)
 
 

@@ -96,3 +96,13 @@ def test_a_compound_order_is_shuffled_once_for_all_columns(spark):
 
 def test_a_mart_is_written_where_it_was_computed(shuffles_of):
     assert len(shuffles_of("fct_volatility", "marts/")) == 1
+
+
+def test_repeated_keys_are_counted_only_in_months_that_have_some(spark):
+    first, last = date(2024, 1, 1), date(2024, 1, 31)
+    repeated = [(None, "A"), (first, None), (last, "B")]
+    single = [(None, "B"), (first, "B"), (first, "C"), (last, "C"), (date(2024, 2, 1), "C")]
+    table = frame(spark, "date DATE, ticker STRING", 3 * repeated + single)
+    found = checks.repeated_keys(table, ["date", "ticker"])
+    assert unsieved(shuffles(found), "date") == 0
+    assert rows_of(found) == repeated
