@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.sieve import candidates
 from barloom.operators.skew import fan_out_join
 from barloom.schemas import PAIR
 from barloom.sources.dated_table import DatedTable
@@ -79,12 +80,21 @@ def listed_months(plan: DataFrame) -> list[date]:
     return sorted(month for (month,) in plan.select("month").distinct().collect())
 
 
-def in_months(
-    rows: DataFrame, plan: DataFrame, keys: Sequence[str], how: str = "semi"
-) -> DataFrame:
-    """The rows whose series and month are in the plan, or with ``anti`` the others."""
-    dated = rows.withColumn("month", F.trunc("date", "month"))
-    return dated.join(plan.select(*keys, "month"), [*keys, "month"], how).select(*rows.columns)
+def in_months(rows: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose series and month are in the plan.
+
+    The join is by series alone, so it shares its shuffle with the windows before or after it.
+    """
+    months = plan.groupBy(*keys).agg(F.collect_set("month").alias("_months"))
+    listed = F.array_contains("_months", F.trunc("date", "month"))
+    return rows.join(months, list(keys)).where(listed).select(*rows.columns)
+
+
+def outside_months(stored: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose series and month are not in the plan. Few of the others are shuffled."""
+    dated, month = stored.withColumn("month", F.trunc("date", "month")), [*keys, "month"]
+    spared = dated.select(*month).distinct().join(plan, month, "anti")
+    return candidates(dated, spared, month).join(plan, month, "anti").select(*stored.columns)
 
 
 def splice(
@@ -93,6 +103,6 @@ def splice(
     """Put the ``fresh`` rows, or none, in place of the months within ``reach``; return these."""
     replaced = plan.where(F.col("distance") < reach)
     months = listed_months(replaced)
-    kept = in_months(table.read(months), replaced, keys, "anti")
-    table.replace(months, kept.unionByName(in_months(fresh, replaced, keys)))
+    kept = outside_months(table.read(months), replaced, keys)
+    table.replace(months, kept.unionByName(in_months(fresh, replaced, keys)), rebalance=False)
     return months

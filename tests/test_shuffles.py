@@ -106,3 +106,13 @@ def test_repeated_keys_are_counted_only_in_months_that_have_some(spark):
     found = checks.repeated_keys(table, ["date", "ticker"])
     assert unsieved(shuffles(found), "date") == 0
     assert rows_of(found) == repeated
+
+
+def test_choosing_months_shares_the_shuffle_of_the_series(spark):
+    days = [(ticker, date(2024, month, 9)) for ticker in "AB" for month in (1, 2)]
+    rows = frame(spark, "ticker STRING, date DATE", days)
+    plan = frame(spark, "ticker STRING, month DATE", [("A", date(2024, 1, 1))] * 2)
+    chosen = incremental.in_months(rows.repartition("ticker"), plan, ["ticker"])
+    assert unsieved(shuffles(chosen), "date") == 1
+    assert rows_of(chosen) == days[:1]
+    assert rows_of(incremental.outside_months(rows, plan, ["ticker"])) == days[1:]
