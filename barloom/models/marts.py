@@ -12,10 +12,14 @@ from barloom.functions.numbers import (
 )
 from barloom.operators.asof import with_series_values
 from barloom.operators.rolling import rolling_correlation, rolling_deviation
-from barloom.operators.series import with_previous, without_repeated_dates
-from barloom.operators.skew import fan_out_join
+from barloom.operators.series import gathered, with_previous, without_repeated_dates
+from barloom.operators.skew import fan_out_join, lookup_join, salted
 from barloom.schemas import PAIR, PRICE_KEY
 
+# Where a pair is matched: with the more popular of its tickers, in one slice of that one's pairs.
+_VENUE = ("_host", "_slice")
+_PAIRS_PER_SLICE = 64
+
 
 def _consecutive_closes(staged: DataFrame, carried: tuple[str, ...]) -> DataFrame:
     """Each close but a ticker's first, with the one before. All columns order a repeated date."""
@@ -92,15 +96,74 @@ def one_watchlist(prices: DataFrame) -> DataFrame:
     return prices.selectExpr("0L AS watchlist_id", "ticker").distinct()
 
 
-def matched_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both returns of each pair on the dates they share, as ``return_a`` and ``return_b``."""
+def _yearly_returns(returns: DataFrame) -> DataFrame:
+    """One row per ticker and ``year``: a struct of its sorted ``dates`` and their returns.
 
-    def side(letter: str) -> DataFrame:
-        return returns.selectExpr(
-            "date", f"ticker AS ticker_{letter}", f"double(daily_return) AS return_{letter}"
+    These are integer ``units`` of 1e-8 where that loses nothing, and otherwise ``doubles``.
+    """
+    rows = returns.selectExpr(*PRICE_KEY, "double(daily_return) AS value").dropna(subset=PRICE_KEY)
+    return (
+        gathered(rows, ["ticker"])
+        .withColumn("units", F.expr("try_cast(rint(value * 1e8) AS INT)"))
+        .groupBy("ticker", F.year("date"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(date, units, value))) AS days"),
+            F.expr("bool_and(units / 1e8 <=> value) AS exact"),
+        )
+        .selectExpr(
+            "ticker",
+            """struct(days.date AS dates, IF(exact, days.units, NULL) AS units,
+                      IF(exact, NULL, days.value) AS doubles) AS year""",
         )
+    )
+
+
+def _with_roles(pairs: DataFrame) -> DataFrame:
+    """Add each pair's ``_host``, the ticker that is in more pairs, and its ``_guest``."""
+    counts = pairs.select(F.explode(F.array(*PAIR)).alias("ticker")).groupBy("ticker").count()
+    counted = pairs
+    for side in PAIR:
+        counted = lookup_join(counted, counts.toDF(side, f"_{side}_pairs"), side)
+    return counted.selectExpr(
+        *pairs.columns,
+        "IF(_ticker_a_pairs < _ticker_b_pairs, ticker_b, ticker_a) AS _host",
+        "IF(_ticker_a_pairs < _ticker_b_pairs, ticker_a, ticker_b) AS _guest",
+    )
 
-    return fan_out_join(pairs, side("a"), "ticker_a").join(side("b"), ["ticker_b", "date"])
+
+def matched_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both returns of each pair on the dates they share, as ``return_a`` and ``return_b``.
+
+    Histories travel as arrays: the guest's once per pair, the host's once per slice. A pair's rows
+    are only made where the two meet. They keep the columns that name this place, so that
+    :func:`correlations` need not shuffle them. A repeated date gives every combination.
+    """
+
+    def value(role: str) -> str:
+        return f"coalesce({role}_year.units[{role}_at] / 1e8, {role}_year.doubles[{role}_at])"
+
+    years = _yearly_returns(returns)
+    hosts, guests = (years.toDF(role, f"{role}_year") for role in ("_host", "_guest"))
+    sliced, hosts = salted(_with_roles(pairs), hosts, "_host", _PAIRS_PER_SLICE)
+    left, right = (side.repartition(*_VENUE) for side in (sliced.join(guests, "_guest"), hosts))
+    same_date = """IF(_first < 0, NULL,
+        sequence(_first, size(_backwards) - int(array_position(_backwards, date))))"""
+    return (
+        left.join(right, list(_VENUE))
+        # An equality would become a third join key, and both sides would be shuffled again.
+        .where("year(_host_year.dates[0]) - year(_guest_year.dates[0]) = 0")
+        .withColumn("_backwards", F.reverse("_host_year.dates"))
+        .selectExpr("*", "posexplode(_guest_year.dates) AS (_guest_at, date)")
+        .withColumn("_first", F.expr("int(array_position(_host_year.dates, date)) - 1"))
+        .withColumn("_host_at", F.explode(F.expr(same_date)))
+        .selectExpr(
+            "date",
+            *pairs.columns,
+            f"IF(ticker_a = _host, {value('_host')}, {value('_guest')}) AS return_a",
+            f"IF(ticker_a = _host, {value('_guest')}, {value('_host')}) AS return_b",
+            *_VENUE,
+        )
+    )
 
 
 def matched_in_months(returns: DataFrame, pair_months: DataFrame) -> DataFrame:
@@ -113,7 +176,8 @@ def matched_in_months(returns: DataFrame, pair_months: DataFrame) -> DataFrame:
 def correlations(matched: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Pearson correlation over each full window of matched returns; null if a side is flat."""
     order = ["date", "return_a", "return_b"]
-    rolled = rolling_correlation(matched, PAIR, order, window, "return_a", "return_b")
+    keys = [*(name for name in _VENUE if name in matched.columns), *PAIR]
+    rolled = rolling_correlation(matched, keys, order, window, "return_a", "return_b")
     return rolled.where(f"obs_count = {window}").selectExpr(
         "date", *PAIR, f"CAST(correlation AS DECIMAL(5, 4)) AS correlation_{window}d", "obs_count"
     )

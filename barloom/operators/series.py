@@ -10,6 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, partitioned by series. Columns hold numbers, text, dates or timestamps.
+
+    A task sends its part of a series as one array per column, which is much smaller than its rows.
+    """
+    names = [name for name in rows.columns if name not in keys]
+    # A list skips nulls, so a value that all these types can take holds their places.
+    filled = (F.coalesce(name, F.lit("1970").cast(rows.schema[name].dataType)) for name in names)
+    lists = dict(zip(names, filled)) | {f"_has_{name}": F.isnotnull(name) for name in names}
+    return (
+        rows.groupBy(*keys)
+        .agg(*(F.collect_list(column).alias(name) for name, column in lists.items()))
+        .withColumn("_at", F.expr(f"explode(sequence(0, size({names[0]}) - 1))"))
+        .withColumns({name: F.expr(f"IF(_has_{name}[_at], {name}[_at], NULL)") for name in names})
+        .select(*rows.columns)
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *names: str
 ) -> DataFrame:

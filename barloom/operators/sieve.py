@@ -20,6 +20,14 @@ def candidates(
     return _marked(rows, wanted, keys, words).where("_marked").drop("_marked")
 
 
+def divided(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`candidates`, and all other rows. The rows of one key stay together."""
+    marked = _marked(rows, wanted, keys, words)
+    return marked.where("_marked").drop("_marked"), marked.where("NOT _marked").drop("_marked")
+
+
 def without_keys(
     rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], words: int = _WORDS
 ) -> DataFrame:

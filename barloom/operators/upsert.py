@@ -9,6 +9,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.series import gathered
+from barloom.operators.sieve import divided
+
 
 def keep_latest(
     rows: DataFrame,
@@ -52,6 +55,29 @@ def upsert(
     return keep_latest(rows, keys, order, insert_only, insert_order)
 
 
+def upsert_series(
+    stored: DataFrame,
+    batch: DataFrame,
+    series: str,
+    order: str,
+    insert_only: Collection[str] = (),
+    insert_order: str | None = None,
+    long_runs: bool = False,
+    max_rows: int = 8192,
+) -> DataFrame:
+    """An :func:`upsert` on ``date`` and ``series`` whose one shuffle leaves whole series in a task.
+
+    A series with over ``max_rows`` in the batch is first reduced to one row per date, so the
+    calendar bounds it. With ``long_runs`` of a series' rows in the input, they travel as arrays.
+    """
+    rule = ["date", series], order, insert_only, insert_order
+    batch = batch.selectExpr(*stored.columns)
+    crowded = batch.groupBy(series).count().where(F.col("count") > max_rows)
+    busy, quiet = divided(batch, crowded, [series])
+    rows = stored.unionByName(quiet).unionByName(keep_latest(busy, *rule))
+    return keep_latest(gathered(rows, [series]) if long_runs else rows.repartition(series), *rule)
+
+
 def replace_keys(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put recomputed rows in the place of the stored rows with the same key."""
     return stored.join(fresh, list(keys), "left_anti").unionByName(fresh)

@@ -1,7 +1,9 @@
 """Spark session set-up, and running independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +27,16 @@ LOCAL_TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Spark sizes tasks by compressed bytes, but a daily series is many times larger in a sort.
+SORTING_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
+# Per session: how many blocks are open, and the settings that the last one takes back.
+_SORTING: dict[SparkSession, tuple[int, list[str]]] = {}
+_LOCK = threading.Lock()
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +52,27 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def sorting_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tasks are small enough to sort in memory. The session's own sizes stay."""
+    with _LOCK:
+        users, added = _SORTING.get(spark, (0, []))
+        unset = [key for key in SORTING_TASKS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, SORTING_TASKS[key])
+        _SORTING[spark] = users + 1, added + unset
+    try:
+        yield
+    finally:
+        with _LOCK:
+            users, added = _SORTING.pop(spark)
+            if users > 1:
+                _SORTING[spark] = users - 1, added
+            else:
+                for key in added:
+                    spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent actions at once and return their results in order.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.schemas import column_names
+from barloom.session import sorting_tasks
 from barloom.sources import files
 
 
@@ -33,6 +34,7 @@ class DatedTable:
     date_column: str = "date"
     period: Literal["day", "month", "year"] = "month"
     sort_by: Sequence[str] = ()
+    compression: str = "snappy"
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some periods. A table that was never written is empty."""
@@ -154,13 +156,17 @@ class DatedTable:
         if rebalance:
             # Gathers small periods into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", self._partition)
-        (
+        writer = (
             rows.sortWithinPartitions(self._partition, *self.sort_by)
             .write.option("partitionOverwriteMode", scope)
             # With its own attempt id, a job does not commit the tasks that a killed one left.
             .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-            .parquet(folder, mode=mode, partitionBy=self._partition, compression="snappy")
+            # This version stores sorted ids, dates and text as differences.
+            .option("parquet.writer.version", "v2")
+            .option("compression", self.compression)
         )
+        with sorting_tasks(rows.sparkSession):
+            writer.parquet(folder, mode=mode, partitionBy=self._partition)
 
     def _publish(self, copy: str) -> None:
         rows = self._scan(copy)

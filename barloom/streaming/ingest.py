@@ -74,7 +74,7 @@ class StoredMacro(LiveTable):
         with materialized(judge_payloads(configured)) as judged:
             side_by_side(
                 self.warehouse.spark,
-                lambda: self.warehouse.macro.merge(observations(judged), loading.with_observations),
+                lambda: loading.merge_observations(self.warehouse, observations(judged)),
                 lambda: gates.record_rejections(self.warehouse, "macro_payloads", judged),
             )
 

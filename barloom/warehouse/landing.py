@@ -5,6 +5,7 @@ gives each ticker's logical key and the folder that holds its rows.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import reduce
 
@@ -15,7 +16,9 @@ from barloom.functions.text import macro_landing_key, price_landing_key
 from barloom.models.bars import normalized_bars, passing
 from barloom.models.payloads import newest_passing, observations
 from barloom.operators.checks import QualityError
+from barloom.operators.sieve import candidates, divided
 from barloom.sources import files
+from barloom.sources.scratch import materialized
 from barloom.warehouse.layout import Warehouse
 
 
@@ -28,17 +31,41 @@ def last_fetches(rows: DataFrame, ticker: str = "fetch_ticker") -> DataFrame:
     return rows.groupBy("run_date", ticker).agg(F.max("fetch_id").alias("fetch_id"))
 
 
-def _bars_of(fetches: DataFrame, bars: DataFrame) -> DataFrame:
+def _with_own_header(bars: DataFrame) -> DataFrame:
+    return bars.selectExpr("*", "date(extracted_at) AS run_date", "ticker AS fetch_ticker")
+
+
+def _irregular_ids(fetches: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ``fetch_id`` whose bars cannot simply be landed as they are.
+
+    They can if the fetch is listed once, all of them name its run date and ticker, and none is a
+    copy. Bars whose ids all differ in their last six bits are certainly no copies.
+    """
+    header = ["fetch_id", "run_date", "fetch_ticker"]
+    bit = "coalesce(shiftleft(1L, int(bar_id & 63)), 0) AS bit"
+    regular = "count_if(bit IS NULL) = 1 AND count(bit) <=> bit_count(bit_or(bit)) AS regular"
+    return (
+        _with_own_header(bars)
+        .selectExpr(*header, bit)
+        .unionByName(fetches, allowMissingColumns=True)
+        .groupBy(*header)
+        .agg(F.expr(regular))
+        .where("NOT regular")
+        .select("fetch_id")
+    )
+
+
+def _bars_of(fetches: DataFrame, bars: DataFrame, irregular: DataFrame) -> DataFrame:
     """The distinct bars of some fetches, each with its fetch's ``run_date`` and ``fetch_ticker``.
 
-    One shuffle by ranges of ids brings together a fetch, its bars and their copies. Ids rise with
-    arrival, so a range holds few run dates and can be written as it lies. A fetch is one vendor
-    answer, which bounds its size.
+    Only those that may be ``irregular`` move: one shuffle by ranges of ids brings together such a
+    fetch, its bars and their copies. Ids rise with arrival, so a range holds few run dates and can
+    be written as it lies. A fetch is one vendor answer, which bounds its size.
     """
     headers = fetches.select("fetch_id", F.struct("run_date", "fetch_ticker").alias("header"))
-    return (
-        bars.unionByName(headers, allowMissingColumns=True)
-        .where("fetch_id IS NOT NULL")
+    doubtful, plain = divided(bars.where("fetch_id IS NOT NULL"), irregular, ["fetch_id"])
+    return _with_own_header(plain).unionByName(
+        doubtful.unionByName(candidates(headers, irregular, ["fetch_id"]), allowMissingColumns=True)
         .repartitionByRange("fetch_id")
         .withColumn("headers", F.collect_list("header").over(Window.partitionBy("fetch_id")))
         .where("header IS NULL")
@@ -56,16 +83,18 @@ def land_price_batch(
     """
     table = warehouse.landed_prices
     fetches = passing(judged).selectExpr("run_date", "ticker AS fetch_ticker", "fetch_id")
+    bars = normalized_bars(bars)
 
     def combine(landed: DataFrame, arriving: DataFrame) -> DataFrame:
         kept = landed.join(arriving, "fetch_id", "left_anti")
         if not keep_reruns:
             last = last_fetches(arriving.unionByName(landed.select(*arriving.columns)))
             kept, arriving = (rows.join(last, "fetch_id", "left_semi") for rows in (kept, arriving))
-        fresh = _bars_of(arriving, normalized_bars(bars))
-        return kept.hint("rebalance", "run_date").unionByName(fresh)
+        irregular = scratch.enter_context(materialized(_irregular_ids(arriving, bars)))
+        return kept.hint("rebalance", "run_date").unionByName(_bars_of(arriving, bars, irregular))
 
-    run_dates = table.merge(fetches, combine, rebalance=False)
+    with ExitStack() as scratch:
+        run_dates = table.merge(fetches, combine, rebalance=False)
     if not run_dates:
         raise EmptyBatchError("No accepted price bars to land")
     return run_dates
@@ -82,13 +111,16 @@ def update_manifest(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
         .withColumns({"landing_key": price_landing_key("ticker", "run_date"), "path": folder})
     )
     others = ~F.col("run_date").isin([str(day) for day in run_dates])
-    warehouse.manifest.merge(entries, lambda old, new: old.where(others).unionByName(new))
+    warehouse.manifest.merge(
+        entries, lambda old, new: old.where(others).unionByName(new), rebalance=False
+    )
 
 
 def require_landed(warehouse: Warehouse, judged: DataFrame, run_dates: Sequence[date]) -> None:
     """Fail unless the manifest has a path for the ticker and run date of every passing fetch."""
     listed = warehouse.manifest.read({day.replace(day=1) for day in run_dates}).where("path != ''")
-    missing = passing(judged).join(listed, ["run_date", "ticker"], "left_anti").first()
+    due = passing(judged).select("run_date", "ticker")
+    missing = due.join(listed, ["run_date", "ticker"], "left_anti").first()
     if missing:
         raise QualityError(
             f"Nothing was landed for {missing.ticker!r} in the run of {missing.run_date}"
@@ -107,10 +139,11 @@ def land_macro_batch(
     def combine(landed: DataFrame, arriving: DataFrame) -> DataFrame:
         if not keep_reruns:
             return arriving
-        return landed.join(judged, "payload_id", "left_anti").unionByName(arriving)
+        kept = landed.join(judged, "payload_id", "left_anti")
+        return kept.hint("rebalance", "run_date").unionByName(arriving)
 
     chosen = judged if keep_reruns else newest_passing(judged, ["run_date", "series_id"])
-    run_dates = warehouse.landed_macro.merge(observations(chosen), combine)
+    run_dates = warehouse.landed_macro.merge(observations(chosen), combine, rebalance=False)
     if not run_dates:
         raise EmptyBatchError("No macro observations to land")
     return run_dates

@@ -37,8 +37,9 @@ class Warehouse:
         return cls(spark, folder, catalog_prefix=f"run_{uuid.uuid4().hex[:12]}_")
 
     def table(self, name: str, schema: str, **layout) -> DatedTable:
-        """A dated table below the root."""
-        return DatedTable(self.spark, f"{self.root}/{name}", schema, **layout)
+        """A dated table below the root. Readers of the landing zone expect Snappy."""
+        codec = "snappy" if name.startswith("landing/") else "zstd"
+        return DatedTable(self.spark, f"{self.root}/{name}", schema, compression=codec, **layout)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table below the root and read it back."""
@@ -88,7 +89,8 @@ class Warehouse:
             "run_date DATE, ticker STRING, fetch_id BIGINT, landing_key STRING, row_count BIGINT, "
             "path STRING"
         )
-        return self.table("landing/manifest", schema, date_column="run_date")
+        order = ["ticker", "run_date"]
+        return self.table("landing/manifest", schema, date_column="run_date", sort_by=order)
 
     @property
     def prices(self) -> DatedTable:

@@ -11,7 +11,8 @@ from barloom.functions.text import CLEAN_TICKER_SQL
 from barloom.models import marts
 from barloom.models.staging import StagingModel
 from barloom.operators import incremental
-from barloom.schemas import INPUT_TABLES, MARTS, PAIR
+from barloom.operators.series import gathered
+from barloom.schemas import INPUT_TABLES, MARTS, PAIR, PRICE_KEY
 from barloom.session import side_by_side
 from barloom.sources.scratch import materialized
 from barloom.warehouse.layout import Warehouse
@@ -37,9 +38,10 @@ def publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 def publish_returns(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     """Replace the returns mart, and the calendar of its prices that updates are planned on."""
+    closes = gathered(prices.select(*PRICE_KEY, "close", "volume", "extracted_at"), ["ticker"])
     returns, _ = side_by_side(
         warehouse.spark,
-        lambda: publish_mart(warehouse, "fct_daily_returns", marts.daily_returns(prices)),
+        lambda: publish_mart(warehouse, "fct_daily_returns", marts.daily_returns(closes)),
         lambda: warehouse.calendar("stg_prices").overwrite(incremental.calendar_of(prices)),
     )
     return returns
@@ -66,10 +68,12 @@ def rebuild_marts(
     """Replace all four marts from staged data: the returns first, then the three that read them."""
     returns = publish_returns(warehouse, prices)
     matched = marts.matched_returns(returns, pairs)
+    bare = returns.selectExpr(*PRICE_KEY, "double(daily_return) AS daily_return")
+    volatility = marts.volatility(gathered(bare, ["ticker"]))
     side_by_side(
         warehouse.spark,
         lambda: publish_mart(warehouse, "fct_correlations", marts.correlations(matched)),
-        lambda: publish_mart(warehouse, "fct_volatility", marts.volatility(returns)),
+        lambda: publish_mart(warehouse, "fct_volatility", volatility),
         lambda: publish_mart(warehouse, "fct_macro_overlay", marts.macro_overlay(returns, macro)),
     )
 
