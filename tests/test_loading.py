@@ -297,6 +297,15 @@ def test_a_database_reload_replaces_keys_and_adds_no_duplicates(spark, awkward_d
     assert rows_of(loaded, "ticker", "close") == list(zip(spellings, [1.0, 2.0, 1.0, 1.0]))
 
 
+@pytest.mark.parametrize(("loads", "copies"), [(2, 1), (1, 2)])
+def test_equal_bars_whose_tickers_differ_in_trailing_spaces_all_stay(spark, loads, copies):
+    database = Database.from_environment(spark)
+    rows = [(DAY, ticker, 1.0) for ticker in ("A", "A ", "A  ")]
+    for _ in range(loads):
+        database.load_prices(frame(spark, "raw_prices", rows * copies), "prices")
+    assert rows_of(database.read_prices("prices"), "date", "ticker", "open") == rows
+
+
 def test_rows_of_a_retried_task_are_loaded_once(spark):
     database = Database.from_environment(spark)
     database.load_prices(frame(spark, "raw_prices", [(DAY, "A", 1.0)] * 2), "prices")
